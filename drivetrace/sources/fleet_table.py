@@ -1,0 +1,38 @@
+"""The fleet's fused rows as one table, into which uploads are merged day by day."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from drivetrace.functions.clock import MINUTE_NS, period_no
+from drivetrace.operators.uploads import merge_uploads
+from drivetrace.sources.revisions import RevisedTable
+
+
+class FleetTable:
+    """One row per run and timestamp, from its latest upload.
+
+    A load rewrites only the minutes it has rows for and becomes visible as a whole or not at all. Its record is part
+    of the same revision, so the table and the list of applied loads cannot disagree.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = RevisedTable(spark, path, ["run_id", "minute"])
+
+    def applied(self) -> Mapping[date, int]:
+        """The upload days merged so far, each with the number of stored rows that its load had."""
+        return {date.fromisoformat(note["day"]): note["rows"] for note in self.table.notes()}
+
+    def apply(self, load: DataFrame, day: date, row_count: int) -> None:
+        """Upsert one day's uploads. Loads may come in any order and any number of times."""
+        revision = self.table.next_revision()
+        minute = period_no(MINUTE_NS).alias("minute")
+        stored = self.table.read(load.select("run_id", minute).distinct()) if revision else None
+        merged = merge_uploads(load, stored).select("*", minute)
+        self.table.publish(revision, merged, note={"day": day.isoformat(), "rows": row_count})
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the number of uploads that held it."""
+        return self.table.read().withColumn("upload_count", F.size("uploads").cast("long")).drop("uploads", "minute")

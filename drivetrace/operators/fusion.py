@@ -5,6 +5,7 @@ then works on ticks, in slices of the run.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ from drivetrace.sources.tables import Sensors
 STATE = (*ORIENTATION, *SIGNAL_NAMES, "pos_x", "pos_y")
 
 _KEYS = ["run_id", "tick"]
+_STEP = [*_KEYS, *ROTATION, *TILT]
+
+
+class TickInputs(NamedTuple):
+    """What the sensors contribute to each tick that has anything; a tick's row depends on its own sensor rows alone.
+
+    `outline` has only the OBD-II values and each run's first and last tick, and is much cheaper to compute.
+    """
+
+    rows: DataFrame
+    outline: DataFrame
 
 
 def fuse(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
@@ -37,18 +49,16 @@ def fuse(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
     return as_fused_rows(track(tick_inputs(marked, settings), settings), settings)
 
 
-def tick_inputs(marked: Sensors, settings: FusionSettings = ON_BOARD, *others: DataFrame) -> DataFrame:
-    """What the sensors contribute to each tick that has anything. LiDAR points come from `mark_forward`.
-
-    A tick's row depends on that tick's sensor rows alone. `others` are further tables with one row per tick.
-    """
+def tick_inputs(marked: Sensors, settings: FusionSettings = ON_BOARD, *others: DataFrame) -> TickInputs:
+    """Reduce the sensors to ticks. LiDAR points come from `mark_forward`; `others` add columns to some ticks."""
     density = tick_counts(marked.lidar, settings).selectExpr(
         *_KEYS, f"forward_used / {settings.sector.volume_m3}D AS lidar_density_fwd"
     )
-    return _motion_inputs(marked.imu, marked.can, settings, density, *others)
+    steps = tick_steps(marked.imu, settings).select(*_STEP, *motion_outputs())
+    return _combine([steps, density, *others], marked.can, marked, settings)
 
 
-def track(inputs: DataFrame, settings: FusionSettings = ON_BOARD, resume_from: DataFrame | None = None) -> DataFrame:
+def track(inputs: TickInputs, settings: FusionSettings = ON_BOARD, resume_from: DataFrame | None = None) -> DataFrame:
     """Carry the `STATE` through every tick of each run, in double precision.
 
     The vehicle moves at the held wheel speed along the filter's heading, also through empty ticks. Beside the
@@ -61,12 +71,13 @@ def track(inputs: DataFrame, settings: FusionSettings = ON_BOARD, resume_from: D
         # A saved state is a tick like any other: it turns the identity into its orientation and jumps to its place.
         turn = [f"{component} AS {name}" for component, name in zip(ORIENTATION, ROTATION)]
         resumed = resume_from.selectExpr(*_KEYS, *turn, *SIGNAL_NAMES, "pos_x AS _jump_x", "pos_y AS _jump_y")
-        inputs = union_all([inputs, resumed])
+        inputs = TickInputs(*(union_all([part, resumed]) for part in inputs))
         step = {axis: f"coalesce(_jump_{axis}, {step[axis]})" for axis in "xy"}
 
-    oriented = orient(inputs, [settings.gyro_weight]).drop(*ROTATION, *TILT, "gyro_weight", "correction")
+    held = fill_steps(inputs.rows, TICKS, dict.fromkeys(SIGNAL_NAMES, LATEST), inputs.outline)
     moves = (
-        fill_steps(oriented, TICKS, dict.fromkeys([*ORIENTATION, *SIGNAL_NAMES], LATEST))
+        orient(held, [settings.gyro_weight])
+        .drop(*ROTATION, *TILT, "gyro_weight", "correction")
         .withColumns({"yaw_rad": yaw(), **{name: F.zeroifnull(name) for name in SIGNAL_NAMES}})
         .selectExpr("*", "speed_mps * cos(yaw_rad) AS vel_x", "speed_mps * sin(yaw_rad) AS vel_y")
         .selectExpr("*", f"{step['x']} AS pos_x", f"{step['y']} AS pos_y", f"{settings.tick_s}D * speed_mps distance_m")
@@ -90,7 +101,7 @@ def as_fused_rows(states: DataFrame, settings: FusionSettings = ON_BOARD, tallie
 
 def reckon(imu: DataFrame, can: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """Heading, velocity, position and distance driven for every tick, from inertial samples and wheel speed."""
-    return track(_motion_inputs(imu, can, settings), settings).select(
+    return _drive(imu, can, [imu, can], settings).select(
         *_KEYS, "yaw_rad", "speed_mps", "vel_x", "vel_y", "pos_x", "pos_y", "distance_m"
     )
 
@@ -98,7 +109,7 @@ def reckon(imu: DataFrame, can: DataFrame, settings: FusionSettings = ON_BOARD)
 def frame_poses(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """The fused state at the start of each LiDAR turn, and the straight distance from the turn before."""
     anchors = frame_anchors(sensors.lidar).withColumn("tick", floor_div("anchor_ns", settings.tick_ns))
-    states = track(_motion_inputs(sensors.imu, sensors.can, settings, anchors.select(*_KEYS)), settings)
+    states = _drive(sensors.imu, sensors.can, sensors, settings)
     columns = ["run_id", "frame_no", "anchor_ns", *ORIENTATION, "yaw_rad", "pos_x", "pos_y", "speed_mps"]
     poses = anchors.join(states, _KEYS).select(*columns)
     return with_previous(poses, Timeline(("frame_no",), 6000), ["pos_x", "pos_y"]).selectExpr(
@@ -108,8 +119,8 @@ def frame_poses(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFr
 
 def occupancy_grid(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """Place the points at vehicle height along each run's path and count them in cells of one metre."""
-    inputs = _motion_inputs(sensors.imu, sensors.can, settings, _end_ticks([sensors.lidar], settings))
-    poses = track(inputs, settings).selectExpr(*_KEYS, "pos_x", "pos_y", "cos(yaw_rad) AS cos", "sin(yaw_rad) AS sin")
+    states = _drive(sensors.imu, sensors.can, sensors, settings)
+    poses = states.selectExpr(*_KEYS, "pos_x", "pos_y", "cos(yaw_rad) AS cos", "sin(yaw_rad) AS sin")
     points = sensors.lidar.where(is_at_vehicle_height(settings.sector)).withColumn("tick", period_no(settings.tick_ns))
     # Rounding to micrometres keeps a point on a cell's border from changing sides by a rounding error.
     placed = points.join(poses, _KEYS).selectExpr(
@@ -125,20 +136,23 @@ def occupancy_grid(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> Dat
     )
 
 
-def _motion_inputs(imu: DataFrame, can: DataFrame, settings: FusionSettings, *others: DataFrame) -> DataFrame:
-    """A full outer join of the per-tick tables, as one aggregation."""
-    parts = union_all(
-        [
-            tick_steps(imu, settings).select(*_KEYS, *motion_outputs(), *ROTATION, *TILT),
-            tick_readings(readings(can), settings).drop("reading_count"),
-            _end_ticks([imu, can], settings),
-            *others,
-        ]
-    )
-    return parts.groupBy(*_KEYS).agg(*[F.expr(f"max({name}) AS {name}") for name in parts.drop(*_KEYS).columns])
+def _drive(imu: DataFrame, can: DataFrame, spanning: Sequence[DataFrame], settings: FusionSettings) -> DataFrame:
+    """Track the vehicle alone, without the columns that only the export needs."""
+    return track(_combine([tick_steps(imu, settings).select(*_STEP)], can, spanning, settings), settings)
 
 
-def _end_ticks(tables: Sequence[DataFrame], settings: FusionSettings) -> DataFrame:
-    """Each run's first and last tick, so that even rows which fusion cannot use extend the run."""
-    ticks = union_all(rows.select("run_id", period_no(settings.tick_ns).alias("tick")) for rows in tables)
-    return ticks.groupBy("run_id").agg(F.expr("explode(array(min(tick), max(tick))) AS tick"))
+def _combine(
+    per_tick: Sequence[DataFrame], can: DataFrame, spanning: Sequence[DataFrame], settings: FusionSettings
+) -> TickInputs:
+    """Join tables with one row per tick and the OBD-II values. All rows in `spanning` extend a run, usable or not."""
+    stamps = union_all(rows.select("run_id", "timestamp_ns") for rows in spanning)
+    ends = (
+        stamps.groupBy("run_id")
+        .agg(F.expr("explode(array(min(timestamp_ns), max(timestamp_ns))) AS timestamp_ns"))
+        .select("run_id", period_no(settings.tick_ns).alias("tick"))
+    )
+    outline = union_all([ends, tick_readings(readings(can), settings).drop("reading_count")])
+    # One aggregation does the work of a full outer join of all parts.
+    parts = union_all([outline, *per_tick])
+    merged = [F.expr(f"max({name}) AS {name}") for name in parts.columns if name not in _KEYS]
+    return TickInputs(parts.groupBy(*_KEYS).agg(*merged), outline)

@@ -8,13 +8,15 @@ from drivetrace.functions.lidar import COORDINATES, RING_COUNT, is_echo, is_forw
 from drivetrace.functions.numeric import finite, norm
 from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.can import speed_readings
-from drivetrace.operators.joins import is_small
 from drivetrace.operators.repeats import count_once, distinct_rows
 from drivetrace.operators.runs import vehicles
 from drivetrace.operators.timeline import TICKS, fill_steps
 from drivetrace.settings import ON_BOARD, ForwardSector, FusionSettings
 from drivetrace.sources.workspace import checkpoint
 
+# At most this many ticks over the limit, 4 MB, are broadcast to pick out their points.
+FEW_CROWDED_TICKS = 100_000
+
 _TICK_KEYS = ["tick", "run_id"]
 
 
@@ -39,17 +41,23 @@ def tick_counts(marked: DataFrame, settings: FusionSettings = ON_BOARD) -> DataF
     limit = settings.max_points
     points = marked.select("run_id", "seq", "timestamp_ns", "is_forward", period_no(settings.tick_ns).alias("tick"))
     totals = count_once(points, _TICK_KEYS, {"point_count": "true", "forward_points": "is_forward"})
+    all_used = ["*", "point_count AS points_used", "forward_points AS forward_used"]
     if limit is None:
-        return totals.selectExpr("*", "point_count AS points_used", "forward_points AS forward_used")
+        return totals.selectExpr(*all_used)
 
     totals = checkpoint(totals)
-    crowded = totals.where(f"point_count > {limit}").select(*_TICK_KEYS)
-    if is_small(crowded):
-        points = points.join(F.broadcast(crowded), _TICK_KEYS, "left_semi")
-    heads = _ranked(_task_heads(points, limit), limit).groupBy(*_TICK_KEYS).agg(F.count_if("is_forward").alias("head"))
-    return totals.join(heads, _TICK_KEYS, "left").selectExpr(
-        *totals.columns, f"least(point_count, {limit}) AS points_used", "coalesce(head, forward_points) AS forward_used"
+    crowded = totals.where(f"point_count > {limit}")
+    (crowded_points,) = crowded.selectExpr("coalesce(sum(point_count), 0)").first()
+    if crowded_points <= FEW_CROWDED_TICKS * limit:
+        candidates = points.join(F.broadcast(crowded), _TICK_KEYS)
+    else:
+        candidates = _task_heads(points, limit).join(crowded, _TICK_KEYS)
+    heads = (
+        _ranked(candidates, limit)
+        .groupBy(*totals.columns)
+        .agg(F.expr("count(*) AS points_used"), F.expr("count_if(is_forward) AS forward_used"))
     )
+    return totals.where(f"point_count <= {limit}").selectExpr(*all_used).unionByName(heads)
 
 
 def forward_density(points: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:

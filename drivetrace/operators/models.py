@@ -1,7 +1,8 @@
 """Models learned from the whole fleet's fused rows. Training is aggregation; only the parameters are collected."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -112,38 +113,46 @@ class DrivingStates(_Parameters):
         mean = ", ".join(f"coalesce(avg({name}), 0)" for name in STATE_FEATURES)
         scale = ", ".join(f"IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0)" for name in STATE_FEATURES)
         count, *scaling = seconds.selectExpr("count(*)", f"array({mean})", f"array({scale})").first()
-        model = cls(*scaling, centres=[[0.0] * len(STATE_FEATURES)] * states)
-        model, _ = model._recentre(_speed_bands(seconds, states, count), "band", "band")
-        improved, _ = model._recentre(seconds, model._nearest(), "NULL")
+        model = cls(*scaling, centres=[])
+        bands = _speed_bands(seconds, states, count).groupBy("band").avg(*STATE_FEATURES).collect()
+        centres = (np.array([band[1:] for band in sorted(bands)] or [model.mean]) - model.mean) * model.scale
+        improved, _ = model._step(seconds, centres, centres)
         while True:
-            following, moved = improved._recentre(seconds, improved._nearest(), model._nearest())
+            following, moved = model._step(seconds, improved, centres)
             if moved <= unsettled_share * count:
-                return model
-            model, improved = improved, following
+                return replace(model, centres=centres.tolist())
+            centres, improved = improved, following
 
     def label(self, seconds: DataFrame) -> DataFrame:
         """Add `state_no`, the number of the nearest centre."""
-        return seconds.selectExpr("*", f"{self._nearest()} AS state_no")
-
-    def _standardised(self) -> list[str]:
-        return [f"{term} * {scale}D" for term, scale in zip(_deviations(STATE_FEATURES, self.mean), self.scale)]
-
-    def _nearest(self) -> str:
-        distances = ", ".join(_sum_of_squares(_deviations(self._standardised(), centre)) for centre in self.centres)
-        return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
-
-    def _recentre(self, seconds: DataFrame, state: str, earlier_state: str) -> tuple[Self, int]:
-        """Move each centre to the mean of its state, and count the rows whose state differs from the earlier one."""
-        means = ", ".join(f"avg({value})" for value in self._standardised())
-        groups = (
-            seconds.selectExpr("*", f"{state} AS state", f"{earlier_state} AS earlier_state")
-            .groupBy("state")
-            .agg(F.expr(f"array({means}) AS centre"), F.expr("count_if(state != earlier_state) AS moved"))
-            .collect()
+        scaled = [f"{term} * {scale}D" for term, scale in zip(_deviations(STATE_FEATURES, self.mean), self.scale)]
+        distances = ", ".join(_sum_of_squares(_deviations(scaled, centre)) for centre in self.centres)
+        return seconds.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+            *seconds.columns, "int(array_position(distances, array_min(distances)) - 1) AS state_no"
         )
-        found = {group.state: group.centre for group in groups}
-        centres = [found.get(number, centre) for number, centre in enumerate(self.centres)]
-        return replace(self, centres=centres), sum(group.moved for group in groups)
+
+    def _step(self, seconds: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
+        """Move each centre to the mean of its rows, and count the rows that the earlier centres place elsewhere.
+
+        Each task sums up its own rows. As SQL, every step's new centres would have Spark compile new code.
+        """
+        tally = partial(_tally_states, mean=self.mean, scale=self.scale, centres=centres, earlier=earlier)
+        partials = seconds.select(*STATE_FEATURES).mapInArrow(tally, "totals array<double>").collect()
+        totals = np.reshape(partials, (-1, len(centres), len(STATE_FEATURES) + 2)).sum(axis=0)
+        sizes, moved, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+        return np.where(sizes > 0, sums / sizes.clip(min=1), centres), int(moved.sum())
+
+
+def _tally_states(
+    batches: Iterator[pa.RecordBatch], mean: Vector, scale: Vector, centres: np.ndarray, earlier: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One row that holds, for each centre, its rows, how many of them changed state, and their sums."""
+    totals = np.zeros((len(centres), len(mean) + 2))
+    for batch in batches:
+        points = (np.column_stack(batch.columns) - mean) * scale
+        state, before = (((points[:, None] - among) ** 2).sum(axis=2).argmin(axis=1) for among in (centres, earlier))
+        np.add.at(totals, state, np.column_stack([np.ones(len(points)), state != before, points]))
+    yield pa.record_batch({"totals": [totals.ravel()]})
 
 
 def _speed_bands(seconds: DataFrame, bands: int, count: int) -> DataFrame:
@@ -154,7 +163,7 @@ def _speed_bands(seconds: DataFrame, bands: int, count: int) -> DataFrame:
     return ranked.selectExpr("*", f"(rank - 1) * {bands} div {max(count, 1)} AS band")
 
 
-def _deviations(values: Sequence[str] | Mapping[str, str], origin: Vector) -> list[str]:
+def _deviations(values: Iterable[str], origin: Vector) -> list[str]:
     return [f"({value} - {offset}D)" for value, offset in zip(values, origin)]
 
 

@@ -71,8 +71,8 @@ def orient(
         .drop("_warm_up")
     )
     states = checkpoint(_replay(overlapping, slice_ticks))
-    while not (restarts := checkpoint(_restarts(states, tolerance))).isEmpty():
-        restarts = broadcast_if_small(restarts)
+    while not (restarts := _restarts(states, tolerance)).isEmpty():
+        restarts = broadcast_if_small(checkpoint(restarts))
         replayed = _replay(states.drop(*_RESULTS).join(restarts, _SLICE_KEYS), slice_ticks)
         states = checkpoint(states.join(restarts, _SLICE_KEYS, "left_anti").unionByName(replayed))
     return states.drop("_slice", "_seam")

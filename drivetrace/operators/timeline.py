@@ -98,19 +98,23 @@ def running(
     )
 
 
-def fill_steps(rows: DataFrame, line: Timeline, folds: Mapping[str, Fold] | None = None) -> DataFrame:
+def fill_steps(
+    rows: DataFrame, line: Timeline, folds: Mapping[str, Fold] | None = None, outline: DataFrame | None = None
+) -> DataFrame:
     """Give each timeline one row for every step from its first to its last.
 
-    The line is ordered by one integer column, the step, and `rows` hold each step at most once; they are read
-    twice. Columns in `folds` become running values as in `running`. The others are null in added rows. Added rows
-    are made by the task that owns their slice, so a long pause is spread out and never shuffled.
+    The line is ordered by one integer column, the step, and `rows` hold each step at most once. Columns in `folds`
+    become running values as in `running`; the others are null in added rows. Added rows are made by the task that
+    owns their slice, so a long pause is spread out and never shuffled.
+
+    The rows are read twice, unless there is an `outline` with the same first and last steps and totals per slice.
     """
     (step,) = line.order
     folds = folds or {}
-    sliced = line.sliced(rows)
+    openers = _slice_openers(line.sliced(rows if outline is None else outline), line, folds)
     within = Window.partitionBy(_SLICE, *line.keys).orderBy(step, F.desc("_stop"))
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    spans = sliced.unionByName(_slice_openers(sliced, line, folds), allowMissingColumns=True).withColumns(
+    spans = line.sliced(rows).unionByName(openers, allowMissingColumns=True).withColumns(
         {
             "_next": F.coalesce(F.lead(step).over(within), F.max("_stop").over(so_far)),
             **{name: fold.over_window(name).over(so_far) for name, fold in folds.items()},

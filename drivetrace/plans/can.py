@@ -1,9 +1,12 @@
 """Jobs on the CAN traffic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.operators import can
 from drivetrace.operators.repeats import count_once, distinct_rows
+from drivetrace.session import run_together
 from drivetrace.settings import ON_BOARD, UNTIL_DONE, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import ValidationError
 from drivetrace.sources.sinks import write_table
@@ -20,11 +23,13 @@ def obd_decode(spark: SparkSession, data: Location, output_dir: str | None = Non
     """Decode speed, engine speed and throttle, keep the other frames apart with a reason, and account for all."""
     output_dir, frames = job_dir(spark, output_dir), _frames(spark, data)
     readings, rejects = can.split_classified(can.classify_frames(frames))
-    readings = write_table(distinct_rows(readings), output_dir, "readings")
-    rejects = write_table(distinct_rows(rejects), output_dir, "rejects")
-
+    readings, rejects, expected = run_together(
+        spark,
+        partial(write_table, distinct_rows(readings), output_dir, "readings"),
+        partial(write_table, distinct_rows(rejects), output_dir, "rejects"),
+        lambda: count_once(frames, [], {"frames": "true"}).first().frames or 0,
+    )
     written = readings.select("seq").union(rejects.select("seq")).count()
-    expected = count_once(frames, [], {"frames": "true"}).first().frames or 0
     if written != expected:
         raise ValidationError(f"{expected} distinct frames became {written} readings and rejects")
     return readings

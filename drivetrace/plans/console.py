@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.operators import console
+from drivetrace.session import run_together
 from drivetrace.settings import UNTIL_DONE, StreamSettings
 from drivetrace.sources.sinks import write_table
 from drivetrace.sources.tables import Location, read_checked, read_table, stream_table
@@ -17,8 +18,12 @@ def _lines(spark: SparkSession, data: Location) -> DataFrame:
 def console_metrics_parse(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
     """Store the five-second report lines as a typed table, and the damaged ones apart."""
     output_dir, lines = job_dir(spark, output_dir), _lines(spark, data)
-    write_table(console.damaged_reports(lines), output_dir, "damaged_reports")
-    return write_table(console.parse_reports(lines), output_dir, "logged_reports")
+    reports, _ = run_together(
+        spark,
+        lambda: write_table(console.parse_reports(lines), output_dir, "logged_reports"),
+        lambda: write_table(console.damaged_reports(lines), output_dir, "damaged_reports"),
+    )
+    return reports
 
 
 def console_queue_depths(spark: SparkSession, data: Location) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs that take in the raw recordings and tell how complete and punctual they are."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivetrace.operators import coverage, ingest
 from drivetrace.operators.repeats import distinct_rows
+from drivetrace.session import run_together
 from drivetrace.settings import ON_BOARD, UNTIL_DONE, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import SENSOR_TABLES
 from drivetrace.sources.sinks import append_new
@@ -21,8 +24,11 @@ def sensor_ingest(spark: SparkSession, data: Location, output_dir: str | None =
     output_dir = job_dir(spark, output_dir)
     judged = ingest.with_reasons(Sensors(*(read_checked(spark, data, name) for name in SENSOR_TABLES.values())))
     status = F.expr("IF(reason IS NULL, 'accepted', 'quarantined')")
-    for rows, name in zip(judged, SENSOR_TABLES.values()):
-        append_new(distinct_rows(rows).withColumn("status", status), f"{output_dir}/{name}", folder="status")
+    loads = [
+        partial(append_new, distinct_rows(rows).withColumn("status", status), f"{output_dir}/{name}", folder="status")
+        for rows, name in zip(judged, SENSOR_TABLES.values())
+    ]
+    run_together(spark, *loads)
     return ingest.account(judged)
 
 

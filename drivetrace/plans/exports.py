@@ -1,12 +1,11 @@
 """Jobs that write, check, merge and archive fused files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from drivetrace.operators import uploads
+from drivetrace.plans.fleet_table import FleetTable
 from drivetrace.settings import ARCHIVE, ROTATED, UNTIL_DONE, ExportSettings, StreamSettings
-from drivetrace.sources.fleet_table import FleetTable
-from drivetrace.sources.schemas import TABLES, ValidationError
+from drivetrace.sources.schemas import ValidationError
 from drivetrace.sources.sinks import describe_rotated, write_archive, write_rotated, write_table
 from drivetrace.sources.tables import Location, read_checked, read_table, stream_table
 from drivetrace.sources.workspace import job_dir
@@ -54,15 +53,7 @@ def export_file_report(spark: SparkSession, data: Location) -> DataFrame:
 def export_upload_merge(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
     """Merge the uploads of each day that is new, or has grown, into one fleet table in which later uploads win."""
     fleet = FleetTable(spark, f"{job_dir(spark, output_dir)}/fleet")
-    exports = read_table(spark, data, "fused_exports").withColumn("day", F.col("uploaded_at").cast("date"))
-    applied = fleet.applied()
-    pending = {day: rows for day, rows in exports.groupBy("day").count().collect() if applied.get(day) != rows}
-
-    # Sorting the input into loads once spares every load a scan of all the others.
-    loads = job_dir(spark, None)
-    exports.where(F.col("day").isin(*pending)).write.parquet(loads, partitionBy="day")
-    for day, rows in sorted(pending.items()):
-        fleet.apply(spark.read.schema(TABLES["fused_exports"]).parquet(f"{loads}/day={day}"), day, rows)
+    fleet.merge(read_table(spark, data, "fused_exports"))
     return fleet.read()
 
 

@@ -1,13 +1,15 @@
-"""Folders and small notes on whichever file system the session can reach."""
+"""Small marker files on whichever file system the session can reach."""
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no interface of its own for them."""
     context = spark.sparkContext
-    resolved = context._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(context._jsc.hadoopConfiguration()), resolved
 
 
@@ -16,18 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it is missing."""
-    file_system, resolved = _resolve(spark, folder)
-    if not file_system.exists(resolved):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(resolved)]
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, resolved = _resolve(spark, pattern)
+    return len(file_system.globStatus(resolved) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears with its whole text or not at all."""
     file_system, resolved = _resolve(spark, path)
-    with closing(file_system.create(resolved)) as stream:
+    draft = resolved.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
+    if not file_system.rename(draft, resolved):
+        raise OSError(f"could not publish {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,16 +2,16 @@
 
 A table is divided into slices, such as one minute of one run. Each change is a numbered revision in new folders:
 
-    rows/revision=N/      the rows that it wrote
-    notes/N.json          optionally, what the change was
-    slices/revision=N/    the slices that it covers; written last, its _SUCCESS file publishes the revision
+    rows/revision=N/    the rows that it wrote
+    slices/N/           the slices that it covers; revision 0 replaces nothing and needs no such list
+    published/N.json    written last: it makes the revision visible, and may say what the change was
 
 Nothing published is ever rewritten. So readers never see half a change, a job that stops anywhere can repeat the
-revision, and the list of slices lets a job open only the revisions that hold the slices it needs.
+revision, and the lists of slices let a job open only the revisions that hold the slices it needs.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,76 +25,77 @@ SERIES = 32
 _REVISION = T.StructField("revision", T.LongType())
 
 
+def _series(revision: int) -> int:
+    return (revision + SERIES - 1) // SERIES
+
+
 class Journal:
-    """A table to whose slices each revision adds rows."""
+    """A table to whose slices each revision adds rows. It has one writer, which numbers revisions from 0."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema: T.StructType | None = None
-
-    def revisions(self, before: int | None = None) -> list[int]:
-        """The published revisions of the newest series, which suffice to find everything."""
-        names = files.list_names(self.spark, f"{self.path}/slices")
-        numbers = (int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
-        found: list[int] = []
-        for number in sorted((number for number in numbers if before is None or number < before), reverse=True):
-            if found and number // SERIES != found[0] // SERIES:
-                break
-            if self.is_published(number):
-                found.insert(0, number)
-        return found
-
-    def is_published(self, revision: int) -> bool:
-        return files.exists(self.spark, f"{self._folder('slices', revision)}/_SUCCESS")
+        self._known = 0
 
     def next_revision(self) -> int:
-        return max(self.revisions(), default=-1) + 1
+        """The number of revisions published so far."""
+        if not self._known:
+            self._known = files.count_matches(self.spark, f"{self.path}/published/*.json")
+        while files.exists(self.spark, self._marker(self._known)):
+            self._known += 1
+        return self._known
 
     def notes(self) -> list[dict]:
-        """The notes of all published revisions, oldest first."""
-        numbers = sorted(int(name.removesuffix(".json")) for name in files.list_names(self.spark, f"{self.path}/notes"))
-        return [json.loads(files.read_text(self.spark, self._note(n))) for n in numbers if self.is_published(n)]
+        """What each published revision said about itself, oldest first."""
+        return [json.loads(files.read_text(self.spark, self._marker(n))) for n in range(self.next_revision())]
 
-    def publish(self, revision: int, rows: DataFrame, slices: DataFrame | None = None, note: dict | None = None) -> None:
+    def publish(self, revision: int, rows: DataFrame, slices: DataFrame | None = None, **note: object) -> None:
         """Write a revision, unless it is published already. It covers `slices`, by default those of its rows."""
-        if self.is_published(revision):
+        expected = self.next_revision()
+        if revision < expected:
             return
+        if revision > expected:
+            raise ValueError(f"{self.path} lacks revision {expected}, which has to come before {revision}")
         self._schema = rows.schema
-        if note is not None:
-            files.write_text(self.spark, self._note(revision), json.dumps(note))
-        rows.write.parquet(self._folder("rows", revision), mode="overwrite")
-        covered = self.written(revision).select(*self.keys).distinct() if slices is None else slices
-        listed = covered.selectExpr(*self.keys, f"{revision}L AS revision")
-        earlier = self.revisions(before=revision)
-        if earlier and earlier[0] // SERIES != revision // SERIES:
-            listed = listed.unionByName(self.index(before=revision))
-        writer = listed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder("slices", revision), mode="overwrite")
+        rows.write.parquet(f"{self.path}/rows/revision={revision}", mode="overwrite")
+        if revision:
+            listed = self._list(revision, slices)
+            if _series(revision) != _series(revision - 1):
+                listed = listed.unionByName(self.index(before=revision))
+            listed.write.parquet(f"{self.path}/slices/{revision}", mode="overwrite")
+        files.publish_text(self.spark, self._marker(revision), json.dumps(note))
 
     def written(self, revision: int) -> DataFrame:
         """The rows that one revision wrote."""
-        return self._read("rows", [revision]).drop("revision")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows/revision={revision}")
 
     def touched(self, revision: int) -> DataFrame:
         """The slices that one revision covered."""
-        return self._read("slices", [revision]).where(f"revision = {revision}").drop("revision")
+        return self._lists([revision]).where(f"revision = {revision}").drop("revision")
 
     def index(self, before: int | None = None) -> DataFrame:
-        """Each slice with the revisions that hold its current rows."""
-        return self._read("slices", self.revisions(before))
+        """Each slice with the revisions that hold its rows, now or before a revision."""
+        last = (self.next_revision() if before is None else before) - 1
+        return self._lists(n for n in range(max(last - SERIES, 0), last + 1) if _series(n) == _series(last))
 
     def read(self, within: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a revision, of the slices that match `within` in its columns."""
-        if self.revisions(before) == [0]:
+        """The rows, now or before a revision, of all slices or of those that match `within` in its columns."""
+        before = self.next_revision() if before is None else before
+        if before == 1:
             rows = self.written(0)
             return rows if within is None else rows.join(within, within.columns, "left_semi").select(*rows.columns)
         index = self.index(before)
         if within is not None:
             index = index.join(within, within.columns, "left_semi")
-        needed = [row.revision for row in index.select("revision").distinct().collect()]
-        return self._read("rows", needed).join(index, index.columns, "left_semi").select(*self.schema.names)
+        return self.fetch(index, [row.revision for row in index.select("revision").distinct().collect()])
+
+    def fetch(self, entries: DataFrame, revisions: Iterable[int]) -> DataFrame:
+        """The rows behind some entries of the index, all of which lie in the given revisions."""
+        reader = self.spark.read.schema(T.StructType([*self.schema, _REVISION])).option("basePath", f"{self.path}/rows")
+        rows = reader.parquet(*[f"{self.path}/rows/revision={revision}" for revision in revisions])
+        return rows.join(entries, [*self.keys, "revision"], "left_semi").select(*self.schema.names)
 
     def read_touched(self, revision: int, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows, old and new, of the slices that a revision touched, or of all that share `keys` with one."""
@@ -104,7 +105,7 @@ class Journal:
 
     def unseen(self, rows: DataFrame, revision: int) -> DataFrame:
         """The rows whose seq no earlier revision holds in their slice."""
-        if not self.revisions(before=revision):
+        if revision == 0:
             return rows
         seen = self.read(rows.select(*self.keys).distinct(), before=revision)
         return rows.join(seen, [*self.keys, "seq"], "left_anti").select(*rows.columns)
@@ -112,27 +113,22 @@ class Journal:
     @property
     def schema(self) -> T.StructType:
         if self._schema is None:
-            published = self.revisions()
-            if not published:
+            if not self.next_revision():
                 raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-            self._schema = self.spark.read.parquet(self._folder("rows", published[-1])).schema
+            self._schema = self.spark.read.parquet(f"{self.path}/rows/revision={self.next_revision() - 1}").schema
         return self._schema
 
-    def _note(self, revision: int) -> str:
-        return f"{self.path}/notes/{revision}.json"
-
-    def _folder(self, part: str, revision: int) -> str:
-        return f"{self.path}/{part}/revision={revision}"
-
-    def _read(self, part: str, revisions: Sequence[int]) -> DataFrame:
-        fields = [field for field in self.schema if part == "rows" or field.name in self.keys]
-        reader = self.spark.read.schema(T.StructType([*fields, _REVISION]))
-        if part == "rows":
-            reader = reader.option("basePath", f"{self.path}/rows")
-        else:
-            # Lists carry their own revision column, which the folder's name must not override.
-            reader = reader.option("recursiveFileLookup", True)
-        return reader.parquet(*[self._folder(part, revision) for revision in revisions])
+    def _marker(self, revision: int) -> str:
+        return f"{self.path}/published/{revision}.json"
+
+    def _list(self, revision: int, slices: DataFrame | None = None) -> DataFrame:
+        covered = self.written(revision).select(*self.keys).distinct() if slices is None else slices
+        return covered.selectExpr(*self.keys, f"{revision}L AS revision")
+
+    def _lists(self, revisions: Iterable[int]) -> DataFrame:
+        paths = [f"{self.path}/slices/{revision}" for revision in revisions if revision]
+        schema = T.StructType([*(self.schema[key] for key in self.keys), _REVISION])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._list(0)
 
 
 class RevisedTable(Journal):

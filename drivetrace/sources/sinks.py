@@ -25,6 +25,7 @@ ROTATION_FOLDERS = ("run", "rotation")
 class ExportReport(NamedTuple):
     rows: int
     files: int
+    some_file: str | None
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -73,18 +74,19 @@ def read_rotated(spark: SparkSession, path: str, schema: T.StructType = FUSED) -
 
 def count_written(stored: DataFrame) -> ExportReport:
     """Count, and log, the rows and the files that hold them."""
-    per_file = stored.groupBy("_metadata.file_path").count()
-    report = ExportReport(*per_file.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
-    log.info("the export holds %d rows in %d files", *report)
+    report = ExportReport(
+        *stored.selectExpr("count(*)", "count_if(_metadata.row_index = 0)", "first(_metadata.file_path)").first()
+    )
+    log.info("the export holds %d rows in %d files", report.rows, report.files)
     return report
 
 
 def verify_export(stored: DataFrame, schema: T.StructType = FUSED) -> ExportReport:
-    """Check that an export, as read back, has rows and that its files have the schema."""
+    """Check that an export, as read back, has rows and was written with the schema."""
     report = count_written(stored)
     if not report.rows:
         raise ValidationError("the export has no rows")
-    written = stored.sparkSession.read.parquet(unquote(stored.inputFiles()[0])).schema
+    written = stored.sparkSession.read.parquet(unquote(report.some_file)).schema
     check_schema(written, schema, "the export", ordered=True)
     return report
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import floor_div, period_no
-from drivetrace.operators.fusion import STATE, as_fused_rows, tick_inputs, track
+from drivetrace.operators.fusion import STATE, TickInputs, as_fused_rows, tick_inputs, track
 from drivetrace.operators.lidar import mark_forward
 from drivetrace.operators.repeats import count_once
 from drivetrace.settings import ON_BOARD, ROTATED, ExportSettings, FusionSettings
@@ -56,7 +56,7 @@ class LiveFusion(RevisingJob):
     def deliver(self, prepared: DataFrame) -> None:
         """Merge prepared rows in without a stream. A delivery that was interrupted is finished first."""
         revision = self.rows.next_revision()
-        if revision and not self.states.is_published(revision - 1):
+        if self.states.next_revision() < revision:
             self._refresh(revision - 1)
         self.apply(prepared, revision)
 
@@ -77,8 +77,8 @@ class LiveFusion(RevisingJob):
 
     def _refresh(self, revision: int) -> None:
         self.ticks.publish(revision, self._reduce(self.rows.read_touched(revision)), self.rows.touched(revision))
-        inputs, saved = (self.ticks.written(0), None) if revision == 0 else self._resume(revision)
-        states = checkpoint(track(inputs.drop("rotation"), self.fusion, saved))
+        ticks, saved = self._resume(revision) if revision else (self.ticks.written(0), None)
+        states = checkpoint(track(TickInputs(ticks.drop("rotation"), ticks), self.fusion, saved))
         write_rotated(as_fused_rows(states, self.fusion, list(self.tallies)), self.path, self.export)
         closing = states.groupBy("run_id", self._rotation().alias("rotation")).agg(
             F.max("tick").alias("tick"), *[F.expr(f"max_by({name}, tick) AS {name}") for name in STATE]
@@ -91,7 +91,8 @@ class LiveFusion(RevisingJob):
             noted = rows.where(" OR ".join(self.tallies.values())).withColumn("tick", period_no(self.fusion.tick_ns))
             per_sensor = count_once(noted, ["run_id", "tick", "sensor"], self.tallies)
             counted = [per_sensor.groupBy("run_id", "tick").agg(*[F.sum(name).alias(name) for name in self.tallies])]
-        return tick_inputs(Sensors.from_tagged(rows), self.fusion, *counted).withColumn("rotation", self._rotation())
+        inputs = tick_inputs(Sensors.from_tagged(rows), self.fusion, *counted)
+        return inputs.rows.withColumn("rotation", self._rotation())
 
     def _resume(self, revision: int) -> tuple[DataFrame, DataFrame]:
         """The ticks to track again and the states to start from.

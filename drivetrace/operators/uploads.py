@@ -46,7 +46,8 @@ def validate_uploads(exports: DataFrame) -> DataFrame:
 
 def file_report(exports: DataFrame, runs: DataFrame, output_hz: int = ON_BOARD.output_hz) -> DataFrame:
     """Per file over all its uploads: rows, time covered, share of a full rotation, and seconds until it arrived."""
-    delay_us = F.timestamp_diff("MICROSECOND", wall_time("last_ns"), "first_upload")
+    # Unlike `timestamp_diff`, subtraction does not apply the summer time of the session's zone.
+    delay_s = (F.col("first_upload") - wall_time("last_ns")).cast("decimal(20, 6)").cast("double")
     return (
         exports.groupBy("run_id", "file_name")
         .agg(
@@ -60,7 +61,7 @@ def file_report(exports: DataFrame, runs: DataFrame, output_hz: int = ON_BOARD.o
         .select(
             *("run_id", "file_name", "upload_count", "row_count", "first_ns", "last_ns"),
             F.expr(f"IF(rotation_sec > 0, row_count / ({output_hz}L * rotation_sec), NULL) AS fill_share"),
-            (delay_us / 1e6).alias("upload_delay_s"),
+            delay_s.alias("upload_delay_s"),
         )
     )
 

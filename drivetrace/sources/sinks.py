@@ -119,7 +119,10 @@ def _replace_folders(
     rows: DataFrame, path: str, folders: tuple[str, ...], order: list[str], settings: ExportSettings
 ) -> None:
     writer = rows.sortWithinPartitions(*folders, *order).write.options(**parquet_options(settings))
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(folders))
+    # Replacing folders one by one costs the commit an extra move for each, which a first write can do without.
+    if exists(rows.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=list(folders))
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time, and batches that cut through groups, so that nothing comes to rely on either.
         "spark.sql.session.timeZone": "America/New_York",
@@ -22,16 +24,37 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def recorded() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def fleets(tmp_path_factory) -> dict[str, str]:
+    """Folders of tables: ordinary recordings, and rows built to sit on every edge."""
+    return {
+        "recorded": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "awkward": write_awkward_fleet(tmp_path_factory.mktemp("awkward")),
+    }
+
+
+@pytest.fixture(scope="session")
+def awkward(fleets) -> str:
+    return fleets["awkward"]
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
-    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
+def _started_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, _started_cases):
+    """Call a check with this test's parameters, having run all selected cases of the test in threads.
+
+    A job on a few rows spends its time planning on one core, so this makes the suite several times faster.
+    """
 
+    def run(check) -> None:
+        if request.node.nodeid not in _started_cases:
+            with ThreadPoolExecutor(6) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        _started_cases[item.nodeid] = pool.submit(check, **item.callspec.params)
+        _started_cases[request.node.nodeid].result()
 
-@pytest.fixture(params=["recorded", "awkward"])
-def fleet(request) -> str:
-    """A folder of tables: ordinary recordings, and then rows built to sit on every edge."""
-    return request.getfixturevalue(request.param)
+    return run

@@ -2,14 +2,17 @@
 
 import math
 from collections.abc import Iterable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from drivetrace.cli import JOBS
 from drivetrace.sources.schemas import TABLES
 
 MS = 1_000_000
@@ -27,6 +30,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_rows(name, rows), TABLES[name])
 
 
+def frame(spark: SparkSession, records: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows of whole numbers under space-separated column names."""
+    arrays = [pa.array(values, pa.int64()) for values in zip(*records)]
+    return spark.createDataFrame(pa.table(arrays, names=columns.split()))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all fleet tables into a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -49,6 +58,12 @@ def point(timestamp_ns: int, x=5.0, y=0.0, z=0.0, **others) -> dict:
     return {"timestamp_ns": timestamp_ns, "x": x, "y": y, "z": z, "ring_id": 0, **others}
 
 
+def specification(name: str) -> str | None:
+    """The SQL beside a job; a streaming job shares that of its batch form."""
+    statements = vars(import_module(f"{JOBS[name].__module__}_sql"))
+    return statements.get(name.upper()) or statements.get(name.removesuffix("_stream").upper())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     connection = duckdb.connect()
     for name in TABLES:
@@ -57,23 +72,36 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """The rows, sorted by their exact columns first so that rounding cannot reorder them."""
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that rounding cannot reorder the rows."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
     flat = [field for field in rows.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
-    return [tuple(row.values()) for row in rows.sort_by(order).to_pylist()]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return rows.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in _sorted(rows).to_pylist()]
 
 
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order, with floats equal up to rounding."""
     schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema, True)
-    assert actual.schema.simpleString() == schema.simpleString()
-    tolerances = [2e-7 if "float" in kind else 1e-9 for _, kind in actual.dtypes]
-    got, wanted = tuples(actual), tuples(expected)
-    for row, wanted_row in zip(got, wanted):
-        assert all(map(_is_close, row, wanted_row, tolerances)), f"{actual.columns}\n{row}\n{wanted_row}"
-    assert len(got) == len(wanted)
+    assert actual.schema.simpleString() == schema.simpleString(), f"{actual.schema} is not {schema}"
+    got, wanted = _sorted(actual), _sorted(expected)
+    assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
+    for name, kind in actual.dtypes:
+        wrong = np.flatnonzero(~_agrees(got[name], wanted[name], tolerance=2e-7 if "float" in kind else 1e-9))[:1]
+        assert not wrong.size, f"{name} differs:\n{got.take(wrong).to_pylist()}\n{wanted.take(wrong).to_pylist()}"
+
+
+def _agrees(left: pa.ChunkedArray, right: pa.ChunkedArray, tolerance: float) -> np.ndarray:
+    if pa.types.is_floating(left.type):
+        close = np.isclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=1e-9, equal_nan=True)
+        return close & (left.is_null().to_numpy() == right.is_null().to_numpy())
+    if left.equals(right):
+        return np.ones(len(left), bool)
+    return np.array([_is_close(*pair, tolerance) for pair in zip(left.to_pylist(), right.to_pylist())], bool)
 
 
 def _is_close(left, right, tolerance: float) -> bool:

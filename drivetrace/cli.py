@@ -36,8 +36,8 @@ _OPTIONS = {
 
 
 def _default_settings(job: Callable[..., DataFrame]) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if dataclasses.is_dataclass(parameter.default)}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if dataclasses.is_dataclass(default)}
 
 
 def _add_options(parser: argparse.ArgumentParser, settings: object) -> None:

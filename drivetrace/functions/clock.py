@@ -22,6 +22,11 @@ def period_no(width_ns: int) -> Column:
     return floor_div("timestamp_ns", width_ns)
 
 
+def to_nanoseconds(seconds: str, nanoseconds: str) -> Column:
+    """A clock reading from its two parts, as the operating system reports them."""
+    return F.expr(f"bigint({seconds}) * {SECOND_NS} + {nanoseconds}")
+
+
 def wall_time(clock_ns: str = "timestamp_ns", boot_time: str = "boot_time") -> Column:
     """UTC time of a clock reading, cut down to microseconds. It does not depend on the session's time zone."""
     return F.timestamp_add("MICROSECOND", floor_div(clock_ns, MICROSECOND_NS), boot_time)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from drivetrace.functions.clock import FRAME_NS, MILLISECOND_NS, MINUTE_NS, SECOND_NS, floor_div, period_no
 from drivetrace.functions.numeric import translate
 from drivetrace.operators.joins import join_per_run
-from drivetrace.operators.repeats import count_once, distinct_rows
+from drivetrace.operators.repeats import count_once
 from drivetrace.operators.runs import vehicles
 from drivetrace.operators.timeline import MAX, SUM, TICKS, Timeline, fill_steps, running, with_previous
 from drivetrace.settings import ON_BOARD, REPORT_INTERVAL_S, FusionSettings
@@ -21,6 +21,7 @@ from drivetrace.sources.workspace import checkpoint
 # The longest silence of each sensor that is not yet a dropout.
 DROPOUT_LIMITS_NS = {"imu": 10 * MILLISECOND_NS, "can": 100 * MILLISECOND_NS, "lidar": 100 * MILLISECOND_NS}
 
+_SLOTS = 16
 _ROW_COUNTS = {f"{sensor}_count": f"sensor = '{sensor}'" for sensor in Sensors._fields}
 
 
@@ -122,11 +123,24 @@ def availability(sensors: Sensors, runs: DataFrame, slot_ns: int = FRAME_NS) ->
 
 
 def lateness(sensors: Sensors) -> DataFrame:
-    """For each distinct row, `lateness_ns`: how far the newest time of its sensor was ahead when it arrived."""
-    rows = stamps(sensors).selectExpr("*", "timestamp_ns AS newest_ns")
-    by_arrival = Timeline(("seq",), 1 << 16, ("run_id", "sensor"))
-    return running(distinct_rows(rows), by_arrival, {"newest_ns": MAX}, outline=rows).selectExpr(
-        "run_id", "sensor", "seq", "newest_ns - timestamp_ns AS lateness_ns"
+    """For each distinct row, `lateness_ns`: how far the newest time of its sensor was ahead when it arrived.
+
+    The times of consecutive arrivals are pivoted into one row, which merges copies and leaves far fewer to sort.
+    """
+    times = [f"time_{slot}" for slot in range(_SLOTS)]
+    pivoted = (
+        stamps(sensors)
+        .withColumn("slot", F.pmod("seq", _SLOTS))
+        .groupBy("run_id", "sensor", floor_div("seq", _SLOTS).alias("block"))
+        .agg(*[F.expr(f"max(IF(slot = {slot}, timestamp_ns, NULL)) AS {time}") for slot, time in enumerate(times)])
+        .withColumn("newest_ns", F.greatest(*times))
+    )
+    delays = [f"greatest(newest_ns, {', '.join(times[: slot + 1])}) - {time}" for slot, time in enumerate(times)]
+    return (
+        running(pivoted, Timeline(("block",), 1 << 14, ("run_id", "sensor")), {"newest_ns": MAX}, exclusive=True)
+        .selectExpr("run_id", "sensor", "block", f"posexplode(array({', '.join(delays)})) AS (slot, lateness_ns)")
+        .where("lateness_ns IS NOT NULL")
+        .selectExpr("run_id", "sensor", f"block * {_SLOTS} + slot AS seq", "lateness_ns")
     )
 
 

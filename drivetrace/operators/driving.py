@@ -94,6 +94,21 @@ def window_averages(exports: DataFrame, runs: DataFrame, width_ns: int = SECOND_
     )
 
 
+def fleet_averages(exports: DataFrame, runs: DataFrame, width: str = "1 second") -> DataFrame:
+    """Mean speed and engine speed over all runs that were recording, per window of the wall clock."""
+    rows = join_per_run(latest_uploads(exports, ["speed_mps", "rpm"]), boot_times(runs))
+    return (
+        rows.groupBy(F.window(wall_time(), width))
+        .agg(
+            F.count_distinct("run_id").alias("run_count"),
+            F.count("*").alias("row_count"),
+            F.avg(finite("speed_mps")).alias("avg_speed_mps"),
+            F.avg(finite("rpm")).alias("avg_rpm"),
+        )
+        .selectExpr("window.start AS window_start_time", "run_count", "row_count", "avg_speed_mps", "avg_rpm")
+    )
+
+
 def daily_summaries(exports: DataFrame, runs: DataFrame) -> DataFrame:
     """Per vehicle and UTC day: runs, time recorded, distance, top speed, mean engine values and sudden rows."""
     values = ["speed_mps", "rpm", "throttle_pct", "lin_accel_x"]

@@ -1,6 +1,6 @@
 """Frames anchored on the turns of the LiDAR: assembling them from raw rows, and analysing logged ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.can import RPM, SPEED, THROTTLE, last_reading
@@ -11,7 +11,7 @@ from drivetrace.operators.asof import TOLERANCE_NS, asof_interpolate, asof_neare
 from drivetrace.operators.can import mask_identifiers
 from drivetrace.operators.imu import valid_samples
 from drivetrace.operators.joins import interval_join, join_per_run
-from drivetrace.operators.repeats import distinct_rows
+from drivetrace.operators.repeats import distinct_packs, distinct_rows
 from drivetrace.operators.timeline import SAMPLES, with_previous
 from drivetrace.settings import ON_BOARD, SUDDEN_MPS2, ForwardSector
 from drivetrace.sources.schemas import MAG, MOTION
@@ -50,7 +50,7 @@ def interpolate_at_points(points: DataFrame, imu: DataFrame, tolerance_ns: int =
 
 def frame_messages(points: DataFrame, can: DataFrame) -> DataFrame:
     """One row per frame and CAN message sent within one turn from its anchor. The windows may overlap."""
-    return _messages_in_windows(frame_anchors(points), can).selectExpr(
+    return _messages_in_windows(frame_anchors(points), distinct_rows(can)).selectExpr(
         *("run_id", "frame_no", "seq AS can_seq", "anchor_ns", "timestamp_ns - anchor_ns AS offset_ns"),
         *("can_id", "dlc", "data"),
     )
@@ -62,17 +62,13 @@ def assemble_frames(sensors: Sensors) -> DataFrame:
     Without a valid sample within the tolerance, a frame gets the latest earlier one, if any, and `imu_stale`.
     """
     anchors = frame_anchors(sensors.lidar)
-    clouds = (
-        distinct_rows(sensors.lidar.select("run_id", "seq", "timestamp_ns", *_POINT_FIELDS))
-        .groupBy(period_no(FRAME_NS).alias("frame_no"), "run_id")
-        .agg(F.count("*").alias("num_points"), _in_time_order(_POINT_FIELDS).alias("points"))
-    )
-    messages = _messages_in_windows(anchors, sensors.can).groupBy(*_KEYS)
+    clouds = _lists(sensors.lidar.withColumn("frame_no", period_no(FRAME_NS)), _POINT_FIELDS, "points")
+    messages = _lists(_messages_in_windows(anchors, sensors.can), _MESSAGE_FIELDS, "messages")
     return (
         clouds.join(_frame_samples(anchors, sensors.imu), _KEYS, "left")
-        .join(messages.agg(_in_time_order(_MESSAGE_FIELDS).alias("messages")), _KEYS, "left")
+        .join(messages, _KEYS, "left")
         .selectExpr(
-            *("run_id", "frame_no", "anchor_ns", "num_points", "points", "imu", "imu_stale"),
+            *("run_id", "frame_no", "anchor_ns", "bigint(size(points)) AS num_points", "points", "imu", "imu_stale"),
             "coalesce(messages, array()) AS can_messages",
         )
     )
@@ -142,13 +138,15 @@ def _stamped(anchors: DataFrame) -> DataFrame:
     return anchors.selectExpr("*", "anchor_ns AS timestamp_ns")
 
 
-def _in_time_order(fields: tuple[str, ...]) -> Column:
-    """Aggregate one frame's rows into an array of structs, by time and then seq."""
-    return F.expr(f"sort_array(collect_list(struct(timestamp_ns, seq, struct({', '.join(fields)}) AS entry))).entry")
+def _lists(rows: DataFrame, fields: tuple[str, ...], name: str) -> DataFrame:
+    """Each frame's distinct rows as one array of structs, by time and then seq."""
+    entries = rows.selectExpr(*_KEYS, "timestamp_ns", "seq", f"struct({', '.join(fields)}) AS entry")
+    packs = distinct_packs(entries, ["frame_no"]).groupBy(*_KEYS)
+    return packs.agg(F.expr(f"sort_array(flatten(collect_list(pack))).entry AS {name}"))
 
 
 def _messages_in_windows(anchors: DataFrame, can: DataFrame) -> DataFrame:
-    messages = distinct_rows(mask_identifiers(can.select("run_id", "seq", *_MESSAGE_FIELDS)))
+    messages = mask_identifiers(can.select("run_id", "seq", *_MESSAGE_FIELDS))
     return interval_join(anchors, messages, "anchor_ns", f"anchor_ns + {FRAME_NS}", FRAME_NS)
 
 

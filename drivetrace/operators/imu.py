@@ -12,7 +12,7 @@ from drivetrace.functions.clock import period_no
 from drivetrace.functions.numeric import is_finite, norm
 from drivetrace.functions.quaternion import ORIENTATION, ROTATION, segment_products
 from drivetrace.operators.asof import TOLERANCE_NS
-from drivetrace.operators.repeats import distinct_rows
+from drivetrace.operators.repeats import distinct_neighbours, distinct_rows
 from drivetrace.operators.timeline import LATEST, TICKS, fill_steps
 from drivetrace.settings import GRAVITY, ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import ACCEL, GYRO, MOTION, OMEGA
@@ -73,7 +73,7 @@ def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame
     out of the sequential part of the filter.
     """
     ordered = (
-        _distinct_by_tick(imu, settings)
+        distinct_rows(_ticked(imu, settings))
         .repartition("tick", "run_id")
         .sortWithinPartitions("tick", "run_id", "timestamp_ns", "seq")
         .select(*_TICK_KEYS, *MOTION)
@@ -98,13 +98,13 @@ def latest_per_tick(
     )
 
 
-def _distinct_by_tick(imu: DataFrame, settings: FusionSettings) -> DataFrame:
-    return distinct_rows(valid_samples(imu)).withColumn("tick", period_no(settings.tick_ns))
+def _ticked(imu: DataFrame, settings: FusionSettings) -> DataFrame:
+    return valid_samples(imu).withColumn("tick", period_no(settings.tick_ns))
 
 
 def _tick_sums(imu: DataFrame, settings: FusionSettings) -> DataFrame:
-    sums = [F.expr(f"sum({name}) AS {name}") for name in MOTION]
-    return _distinct_by_tick(imu, settings).groupBy(*_TICK_KEYS).agg(F.count("*").alias("sample_count"), *sums)
+    ticks = distinct_neighbours(_ticked(imu, settings).drop("timestamp_ns")).groupBy(*_TICK_KEYS)
+    return ticks.agg(F.count("*").alias("sample_count"), *[F.expr(f"sum({name}) AS {name}") for name in MOTION])
 
 
 def _as_means(sums: DataFrame, settings: FusionSettings) -> DataFrame:

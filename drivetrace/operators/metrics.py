@@ -81,9 +81,10 @@ def interval_totals(
 
 def accumulate_reports(partial: DataFrame, spans: DataFrame, interval_s: int) -> DataFrame:
     """Turn all of a run's `interval_totals` into its reports."""
+    elapsed_ns = f"interval_no * {interval_s * SECOND_NS}"
     intervals = (
-        partial.join(spans, "run_id")
-        .where(f"interval_no <= (end_ns - start_ns) div {interval_s * SECOND_NS}")
+        join_per_run(partial, spans, clock=elapsed_ns)
+        .where(f"{elapsed_ns} <= end_ns - start_ns")
         .groupBy("interval_no", "run_id")
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in _TOTALS], *[F.expr(f"max({n}) AS {n}") for n in _PEAKS])
     )

@@ -53,8 +53,8 @@ def orient(
     """Filter each run once per gyroscope weight, starting level. The result is checkpointed.
 
     Args:
-        steps: At most one row per run and tick, with its `ROTATION` and `TILT`. A tick without the first does not
-            turn, and one without the second does not blend. Other columns are passed through.
+        steps: At most one row per run and tick, with its `ROTATION` and `TILT`. A tick without the first changes
+            nothing, and one without the second does not blend. Other columns are passed through.
         weights: The shares of the gyroscope in a blend.
         tolerance: How far a slice's start may lie from the end of the slice before it.
         slice_ticks: The length of a slice, which bounds the rows that a task holds.
@@ -139,8 +139,9 @@ def _replay(steps: DataFrame, slice_ticks: int) -> DataFrame:
         rows = rows.sort_by("tick")
         weight, slice_no, start = (rows[name][0].as_py() for name in ("gyro_weight", "_slice", "_start"))
         turns, tilts = (np.stack([rows[name].to_numpy() for name in names]) for names in (ROTATION, TILT))
-        turns = np.where(np.isnan(turns), np.array(IDENTITY)[:, None], turns)
-        path = _follow(start or IDENTITY, turns, tilts, weight)
+        sampled = ~np.isnan(turns[0])
+        turns[:, ~sampled] = np.reshape(IDENTITY, (4, 1))
+        path = _follow(start or IDENTITY, turns[:, sampled], tilts[:, sampled], weight)[:, np.r_[0, sampled.cumsum()]]
 
         warm_up = np.searchsorted(rows["tick"].to_numpy(), slice_no * slice_ticks)
         rows = rows.slice(warm_up).drop_columns("_start")

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from drivetrace.functions.clock import MICROSECOND_NS, MINUTE_NS
 from drivetrace.functions.numeric import translate
 from drivetrace.operators.asof import carry_onto
+from drivetrace.operators.joins import join_per_run
+from drivetrace.operators.percentiles import distribution
 from drivetrace.operators.repeats import distinct_rows, latest_by
 from drivetrace.operators.timeline import Chains, Timeline, with_previous
 from drivetrace.settings import QUEUE_CAPACITIES, STAGE_QUEUES
 
+# A queue that is at least this full is high.
+HIGH_SHARE = 0.8
+
 _QUEUE = ("run_id", "queue_name")
 _BY_TIME = Timeline(("timestamp_ns",), 30 * MINUTE_NS, _QUEUE)
 
@@ -44,7 +49,7 @@ def merge_gauges(gauges: DataFrame) -> DataFrame:
 
 
 def backpressure_episodes(
-    depths: DataFrame, capacities: Mapping[str, int] = QUEUE_CAPACITIES, high_share: float = 0.8
+    depths: DataFrame, capacities: Mapping[str, int] = QUEUE_CAPACITIES, high_share: float = HIGH_SHARE
 ) -> DataFrame:
     """Each unbroken series of samples at or above `high_share` of capacity, and the time of the sample after it."""
     known = _with_capacity(depths, capacities).selectExpr("*", f"depth >= {high_share}D * capacity AS high")
@@ -91,6 +96,25 @@ def drops_by_fill(events: DataFrame, depths: DataFrame, capacities: Mapping[str,
     )
 
 
+def sizing(depths: DataFrame, runs: DataFrame, capacities: Mapping[str, int] = QUEUE_CAPACITIES) -> DataFrame:
+    """Per board and queue: its 99.9th percentile of depth, and the least power of two that this would not fill high.
+
+    A queue that is often high was probably cut off by its capacity, so its suggestion is only a lower bound.
+    """
+    known = _with_capacity(depths, capacities).where("depth >= 0")
+    located = join_per_run(known, runs.select("run_id", "board"), "left")
+    samples = distinct_rows(located.drop("timestamp_ns").fillna("unknown", "board"))
+    keys = ["board", "queue_name", "capacity"]
+    return distribution(samples, keys, "depth", {"p999_depth": 0.999}, f"depth >= {HIGH_SHARE}D * capacity").selectExpr(
+        *keys,
+        "value_count AS sample_count",
+        "p999_depth",
+        "max_value AS max_depth",
+        "flagged_count / value_count AS high_share",
+        f"shiftleft(1L, least(62, length(bin(floor(p999_depth / {HIGH_SHARE}D))))) AS suggested_capacity",
+    )
+
+
 def _with_capacity(depths: DataFrame, capacities: Mapping[str, int]) -> DataFrame:
     known = depths.where(F.col("queue_name").isin(*capacities) & F.isnotnull("depth"))
     return known.withColumn("capacity", translate("queue_name", capacities))

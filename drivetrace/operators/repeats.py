@@ -9,9 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivetrace.functions.clock import floor_div
+
+# A pack holds the rows of this many consecutive values of seq, and so never more rows than that.
+PACK_ROWS = 4096
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One row per run_id and seq. Rows that share both are copies left by a retried write."""
+    """One row per run_id and seq. Rows that share both are exact copies, left by a retried write."""
     # Text and bytes go into the key: as aggregated values they would make Spark sort instead of hash.
     # Floats stay out of it, because keys lose the sign of zero.
     return rows.dropDuplicates(
@@ -19,6 +24,21 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_packs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows as arrays in the column `pack`, beside run_id and the `keys` that a pack's rows share."""
+    fields = [name for name in rows.columns if name not in ("run_id", *keys)]
+    packs = rows.groupBy(floor_div("seq", PACK_ROWS).alias("_pack_no"), "run_id", *keys)
+    return packs.agg(F.expr(f"collect_set(struct({', '.join(fields)})) AS pack")).drop("_pack_no")
+
+
+def distinct_neighbours(rows: DataFrame) -> DataFrame:
+    """Like `distinct_rows`, but rows that arrived together stay in one task instead of being scattered.
+
+    An aggregation by tick or frame that follows can then still shrink the data before its own shuffle.
+    """
+    return distinct_packs(rows).selectExpr("run_id", "inline(pack)")
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """Per key, the `values` of the row with the greatest `version`, nulls included."""
     return rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in values])

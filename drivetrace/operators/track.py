@@ -2,7 +2,7 @@
 
 A leg is the part of a path between two kept rows. It is split at the row farthest from the segment between them
 until no row is farther than the tolerance. Legs do not influence each other, so a long run is first split by
-distributed searches for the farthest row, and every leg that fits a task is then finished there.
+distributed searches, and every leg that fits a task is then finished there.
 """
 
 import numpy as np
@@ -12,98 +12,153 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import MINUTE_NS
 from drivetrace.functions.numeric import is_finite
-from drivetrace.operators.joins import broadcast_if_small, interval_join
+from drivetrace.operators.joins import broadcast_if_small, interval_join, join_per_run, union_all
 from drivetrace.operators.repeats import latest_uploads
-from drivetrace.operators.timeline import SUM, Timeline, running
+from drivetrace.operators.timeline import SUM, Timeline, running, with_previous
 from drivetrace.sources.workspace import checkpoint
 
-# The most rows that one task holds: 32 MB, or nearly three hours of driving.
+# The most rows that one task holds: 40 MB, or nearly three hours of driving.
 TASK_ROWS = 1_000_000
 
-_BUCKET_NS = 10 * MINUTE_NS
-_POINT = "struct(timestamp_ns, pos_x, pos_y)"
-_VERTICES = "run_id bigint, timestamp_ns bigint, vertex_no bigint, pos_x double, pos_y double"
+_BY_TIME = Timeline(("timestamp_ns",), 10 * MINUTE_NS)
+_POINT = ("timestamp_ns", "place", "pos_x", "pos_y")
+
+# The strips into which the extent of a long run is cut to outline the middle of a leg.
+_STRIPS = 16_384
 
 
 def simplify_tracks(exports: DataFrame, tolerance_m: float = 0.05, task_rows: int = TASK_ROWS) -> DataFrame:
     """The rows needed to draw each run's path within the tolerance, numbered by `vertex_no` in time order."""
     points = checkpoint(latest_uploads(exports, ["pos_x", "pos_y"]).where(is_finite("pos_x", "pos_y")))
-    long_runs = points.groupBy("run_id").count().where(f"count > {task_rows}").select("run_id")
+    extent = F.expr("hypot(max(pos_x) - min(pos_x), max(pos_y) - min(pos_y)) AS extent_m")
+    long_runs = points.groupBy("run_id").agg(F.count("*").alias("size"), extent).where(f"size > {task_rows}")
     if long_runs.isEmpty():
         return _simplify_in_tasks(points, ["run_id"], tolerance_m)
-    long_runs = broadcast_if_small(checkpoint(long_runs))
-    return _simplify_in_tasks(points.join(long_runs, "run_id", "left_anti"), ["run_id"], tolerance_m).unionByName(
-        _simplify_long_runs(checkpoint(points.join(long_runs, "run_id", "left_semi")), tolerance_m, task_rows)
+    long_runs = checkpoint(long_runs)
+    short = points.join(broadcast_if_small(long_runs), "run_id", "left_anti")
+    return _simplify_in_tasks(short, ["run_id"], tolerance_m).unionByName(
+        _simplify_long_runs(join_per_run(points, long_runs), tolerance_m, task_rows)
     )
 
 
 def _simplify_long_runs(points: DataFrame, tolerance_m: float, task_rows: int) -> DataFrame:
-    # `rows` is an upper bound on the rows that a leg still has to look at.
-    legs = checkpoint(
-        points.groupBy("run_id").agg(F.expr(f"min({_POINT}) a"), F.expr(f"max({_POINT}) b"), F.expr("count(*) rows"))
-    )
-    while not (oversized := legs.where(f"rows > {task_rows}")).isEmpty():
-        legs = checkpoint(legs.where(f"rows <= {task_rows}").unionByName(_split(oversized, points, tolerance_m)))
-
-    unfinished = _rows_of(legs.where("rows > 0"), points).selectExpr(*points.columns, "a.timestamp_ns AS leg")
-    vertices = (
-        _simplify_in_tasks(unfinished, ["leg", "run_id"], tolerance_m)
-        .drop("vertex_no")
-        .unionByName(legs.selectExpr("run_id", "inline(array(a, b))"))
-        .dropDuplicates(["run_id", "timestamp_ns"])
-        .selectExpr("*", "1L AS vertex_no")
-    )
-    counted = running(checkpoint(vertices), Timeline(("timestamp_ns",), _BUCKET_NS), {"vertex_no": SUM})
-    return counted.withColumn("vertex_no", F.col("vertex_no") - 1)
+    points = checkpoint(_numbered(points, "place"))
+    # A kept row is `flat` if the leg that ends in it is known to need no split.
+    kept = checkpoint(points.where("place IN (0, size - 1)").selectExpr("run_id", *_POINT, "false AS flat"))
+    while not (oversized := _open_legs(kept).where(f"b.place - a.place >= {task_rows}")).isEmpty():
+        rows = _rows_of(checkpoint(oversized), points)
+        found = union_all([kept, _farthest(rows, tolerance_m), _splits_near_the_ends(rows, tolerance_m, task_rows)])
+        kept = checkpoint(found.groupBy("run_id", *_POINT).agg(F.expr("bool_or(flat) IS TRUE AS flat")))
+
+    rows = _rows_of(checkpoint(_open_legs(kept)), points).selectExpr("run_id", *_POINT, "a.place AS leg")
+    inner = _simplify_in_tasks(rows, ["leg", "run_id"], tolerance_m)
+    vertices = inner.drop("vertex_no").unionByName(kept.drop("place", "flat")).distinct()
+    return _numbered(checkpoint(vertices), "vertex_no")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    counted = running(rows.selectExpr("*", f"1L AS {name}"), _BY_TIME, {name: SUM})
+    return counted.withColumn(name, F.col(name) - 1)
+
+
+def _open_legs(kept: DataFrame) -> DataFrame:
+    """The legs that may still need a split, from the kept row `a` to the kept row `b`."""
+    pairs = with_previous(kept, _BY_TIME, _POINT, keep="previous IS NOT NULL AND NOT flat")
+    return pairs.select("run_id", F.col("previous").alias("a"), F.struct(*_POINT).alias("b"))
 
 
 def _rows_of(legs: DataFrame, points: DataFrame) -> DataFrame:
-    return interval_join(legs, points, "a.timestamp_ns", "b.timestamp_ns + 1", _BUCKET_NS)
+    return interval_join(legs, points, "a.timestamp_ns", "b.timestamp_ns + 1", MINUTE_NS)
 
 
-def _split(legs: DataFrame, points: DataFrame, tolerance_m: float) -> DataFrame:
+def _farthest(rows: DataFrame, tolerance_m: float) -> DataFrame:
+    """Each leg's farthest row if that is beyond the tolerance, and else its last row, marked as flat."""
     return (
-        _rows_of(legs, points)
-        .selectExpr(
-            "*", "pos_x - a.pos_x AS px", "pos_y - a.pos_y AS py", "b.pos_x - a.pos_x AS dx", "b.pos_y - a.pos_y AS dy"
-        )
+        rows.selectExpr("*", "pos_x - a.pos_x AS px", "pos_y - a.pos_y AS py")
+        .selectExpr("*", "b.pos_x - a.pos_x AS dx", "b.pos_y - a.pos_y AS dy")
         .selectExpr("*", "least(1D, greatest(0D, try_divide(px * dx + py * dy, dx * dx + dy * dy))) AS along")
         .selectExpr("*", "px - along * dx AS ex", "py - along * dy AS ey")
         .selectExpr("*", "sqrt(ex * ex + ey * ey) AS distance")
-        .groupBy("run_id", "a", "b")
-        .agg(F.expr(f"max((distance, -timestamp_ns AS earliness, {_POINT} AS point)) far"), F.expr("count(*) rows"))
-        .selectExpr(
-            "run_id",
-            f"""inline(IF(far.distance > {tolerance_m}D,
-                          array((a, far.point AS b, rows), (far.point AS a, b, rows)),
-                          array((a, b, 0L AS rows))))""",
-        )
+        .groupBy("run_id", "b")
+        .agg(F.expr(f"max((distance, -place AS earliness, ({', '.join(_POINT)}) AS point)) AS far"))
+        .selectExpr("*", f"far.distance <= {tolerance_m}D AS flat")
+        .selectExpr("run_id", "flat", "IF(flat, b, far.point) AS point")
+        .select("run_id", "point.*", "flat")
+    )
+
+
+def _splits_near_the_ends(rows: DataFrame, tolerance_m: float, task_rows: int) -> DataFrame:
+    """As many successive splits of each leg as can be proven from its two ends and an outline of its middle.
+
+    On a circuit, every split takes about one lap off an end of the leg, and each would cost a pass over the run.
+    """
+    near_an_end = f"least(place - a.place, b.place - place) <= {task_rows // 2}"
+    ends = rows.where(near_an_end).selectExpr("run_id", "a.place AS leg", *_POINT)
+
+    def split(given: pa.Table) -> pa.Table:
+        is_corner = given["place"].is_null()
+        known, outline = given.drop_null().sort_by("place"), _positions(given.filter(is_corner))
+        path, found = _positions(known), []
+        first, last = 0, known.num_rows - 1
+        while True:
+            distances = _distances(path[:, first : last + 1], path[:, first], path[:, last])
+            bound = _distances(outline, path[:, first], path[:, last]).max(initial=tolerance_m)
+            # The margin covers the rounding in the outline's corners.
+            if not distances.max() > bound + 1e-12 * np.abs(outline).max(initial=0):
+                return known.take(pa.array(found, pa.int64()))
+            found.append(first + int(distances.argmax()))
+            first, last = (found[-1], last) if 2 * found[-1] < known.num_rows else (first, found[-1])
+
+    given = union_all([ends, _outline(rows.where(f"NOT ({near_an_end})"))])
+    return given.groupBy("leg", "run_id").applyInArrow(split, ", ".join(map(" ".join, ends.dtypes))).drop("leg")
+
+
+def _outline(rows: DataFrame) -> DataFrame:
+    """The corners of boxes, in strips across each leg, that contain the rows. No row is farther out than all."""
+    corner = "(u{0} * c - v{1} * s AS pos_x, u{0} * s + v{1} * c AS pos_y)"
+    corners = ", ".join(corner.format(along, across) for along in (0, 1) for across in (0, 1))
+    return (
+        rows.selectExpr("*", "atan2(b.pos_y - a.pos_y, b.pos_x - a.pos_x) AS heading", "a.place AS leg")
+        .selectExpr("*", "cos(heading) AS c", "sin(heading) AS s")
+        .selectExpr("*", "pos_x * c + pos_y * s AS u", "pos_y * c - pos_x * s AS v")
+        .groupBy("run_id", "leg", "c", "s", F.expr(f"rint(try_divide(u, extent_m) * {_STRIPS})"))
+        .agg(F.min("u").alias("u0"), F.max("u").alias("u1"), F.min("v").alias("v0"), F.max("v").alias("v1"))
+        .selectExpr("run_id", "leg", f"inline(array({corners}))")
     )
 
 
 def _simplify_in_tasks(points: DataFrame, leg: list[str], tolerance_m: float) -> DataFrame:
     def simplify(rows: pa.Table) -> pa.Table:
         rows = rows.select(["run_id", "timestamp_ns", "pos_x", "pos_y"]).sort_by("timestamp_ns")
-        kept = _douglas_peucker(rows["pos_x"].to_numpy(), rows["pos_y"].to_numpy(), tolerance_m)
+        kept = _douglas_peucker(_positions(rows), tolerance_m)
         return rows.take(kept).add_column(2, "vertex_no", pa.array(np.arange(len(kept))))
 
-    return points.groupBy(*leg).applyInArrow(simplify, _VERTICES)
+    schema = "run_id bigint, timestamp_ns bigint, vertex_no bigint, pos_x double, pos_y double"
+    return points.groupBy(*leg).applyInArrow(simplify, schema)
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, tolerance_m: float) -> list[int]:
-    kept = {0, len(x) - 1}
-    legs = [(0, len(x) - 1)]
+def _douglas_peucker(path: np.ndarray, tolerance_m: float) -> list[int]:
+    legs = [(0, path.shape[1] - 1)]
+    kept = set(legs[0])
     while legs:
         first, last = legs.pop()
         if last - first < 2:
             continue
-        px, py = x[first + 1 : last] - x[first], y[first + 1 : last] - y[first]
-        dx, dy = x[last] - x[first], y[last] - y[first]
-        along = ((px * dx + py * dy) / (dx * dx + dy * dy or 1.0)).clip(0, 1)
-        distance = np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)
-        farthest = int(distance.argmax())
-        if distance[farthest] > tolerance_m:
+        distances = _distances(path[:, first + 1 : last], path[:, first], path[:, last])
+        farthest = int(distances.argmax())
+        if distances[farthest] > tolerance_m:
             vertex = first + 1 + farthest
             kept.add(vertex)
             legs += [(first, vertex), (vertex, last)]
     return sorted(kept)
+
+
+def _positions(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows["pos_x"].to_numpy(), rows["pos_y"].to_numpy()])
+
+
+def _distances(positions: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """From a segment, by the same steps as in `_farthest`, so that both round alike."""
+    (px, py), (dx, dy) = positions - start[:, None], end - start
+    along = ((px * dx + py * dy) / (dx * dx + dy * dy or 1.0)).clip(0, 1)
+    return np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)

@@ -8,7 +8,8 @@ _REPORT = (
 )
 _DEPTH = rf"^\[metrics\] +queue\[([a-z0-9_]+)\] +depth={_N}$"
 
-_LINES = "lines AS (SELECT DISTINCT run_id, line_no, trim(message, ' ' || chr(9) || chr(13)) AS line FROM console_lines)"
+_LINES = """lines AS (
+    SELECT DISTINCT run_id, line_no, trim(message, ' ' || chr(9) || chr(13)) AS line FROM console_lines)"""
 
 _REPORTS = f"""{_LINES}, reports AS (
     SELECT run_id, line_no, n[1]::DOUBLE AS uptime_s, n[2]::BIGINT AS lidar_per_s, n[3]::BIGINT AS imu_per_s,

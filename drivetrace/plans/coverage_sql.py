@@ -12,7 +12,8 @@ WITH judged AS (
     SELECT run_id, 'lidar', seq, timestamp_ns, isfinite(x) AND isfinite(y) AND isfinite(z) AND ring_id BETWEEN 0 AND 15
     FROM lidar_points)
 SELECT run_id, sensor, count(*) AS rows_read, count(*) - count(DISTINCT seq) AS repeat_rows,
-    count(DISTINCT seq) FILTER (sound IS NOT TRUE) AS quarantined_rows, count(DISTINCT seq) FILTER (sound) AS accepted_rows,
+    count(DISTINCT seq) FILTER (sound IS NOT TRUE) AS quarantined_rows,
+    count(DISTINCT seq) FILTER (sound) AS accepted_rows,
     min(timestamp_ns) FILTER (sound) AS first_ns, max(timestamp_ns) FILTER (sound) AS last_ns
 FROM judged GROUP BY ALL
 """
@@ -27,7 +28,8 @@ FROM {every_tick("stamps")} LEFT JOIN stamps USING (run_id, tick) GROUP BY run_i
 
 SENSOR_THROUGHPUT = f"""
 WITH {STAMPS}, timed AS (
-    SELECT *, 5 * ((timestamp_ns - min(timestamp_ns) OVER (PARTITION BY run_id)) // 5000000000 + 1) AS uptime_s FROM stamps
+    SELECT *, 5 * ((timestamp_ns - min(timestamp_ns) OVER (PARTITION BY run_id)) // 5000000000 + 1) AS uptime_s
+    FROM stamps
 ), slots AS (
     SELECT *, unnest(['imu', 'can', 'lidar']) AS sensor
     FROM (SELECT run_id, unnest(range(5, max(uptime_s) + 1, 5)) AS uptime_s FROM timed GROUP BY run_id)
@@ -50,7 +52,8 @@ FROM stamps QUALIFY duration_ns > if(sensor = 'imu', 10000000, 100000000)
 LATE_ARRIVALS = f"""
 WITH {STAMPS}, {LATENESS}
 SELECT run_id, sensor, count(*) AS row_count, count(*) FILTER (lateness_ns > 0) AS late_rows,
-    count(*) FILTER (lateness_ns > 10000000) AS over_10ms_rows, count(*) FILTER (lateness_ns > 1000000000) AS over_1s_rows,
+    count(*) FILTER (lateness_ns > 10000000) AS over_10ms_rows,
+    count(*) FILTER (lateness_ns > 1000000000) AS over_1s_rows,
     max(lateness_ns) AS max_lateness_ns
 FROM lateness GROUP BY ALL
 """

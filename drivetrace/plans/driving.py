@@ -28,6 +28,11 @@ def speed_rpm_per_second_stream(
     return job.run(stream_table(spark, data, "fused_exports", pace), pace)
 
 
+def fleet_speed_rpm_timeline(spark: SparkSession, data: Location) -> DataFrame:
+    """Average speed and engine speed over the whole fleet for each second of the wall clock, in time order."""
+    return driving.fleet_averages(_exports(spark, data), read_table(spark, data, "runs")).orderBy("window_start_time")
+
+
 def sudden_acceleration(spark: SparkSession, data: Location) -> DataFrame:
     """Detect episodes of sudden acceleration and hard braking."""
     return driving.sudden_episodes(_exports(spark, data))

@@ -4,7 +4,8 @@ from drivetrace.plans.shared_sql import LATEST, SECOND, wall_time
 
 _DRIVEN = f"""{LATEST}, driven AS (
     SELECT run_id, timestamp_ns, CASE WHEN isfinite(speed_mps) THEN speed_mps END AS speed,
-        CASE WHEN isfinite(rpm) THEN rpm END AS engine, CASE WHEN isfinite(throttle_pct) THEN throttle_pct END AS throttle,
+        CASE WHEN isfinite(rpm) THEN rpm END AS engine,
+        CASE WHEN isfinite(throttle_pct) THEN throttle_pct END AS throttle,
         CASE WHEN isfinite(lin_accel_x) THEN lin_accel_x END AS accel
     FROM latest)"""
 
@@ -15,6 +16,13 @@ SELECT run_id, window_start_ns, {wall_time("window_start_ns")} AS window_start_t
 FROM windowed LEFT JOIN runs USING (run_id) GROUP BY ALL ORDER BY run_id, window_start_ns
 """
 
+FLEET_SPEED_RPM_TIMELINE = f"""
+WITH {_DRIVEN}
+SELECT date_trunc('second', {wall_time("timestamp_ns")}) AS window_start_time, count(DISTINCT run_id) AS run_count,
+    count(*) AS row_count, avg(speed) AS avg_speed_mps, avg(engine) AS avg_rpm
+FROM driven JOIN runs USING (run_id) WHERE boot_time IS NOT NULL GROUP BY ALL ORDER BY window_start_time
+"""
+
 SUDDEN_ACCELERATION = f"""
 WITH {_DRIVEN}, sudden AS (
     SELECT *, if(accel > 0, 'accelerate', 'brake') AS kind,

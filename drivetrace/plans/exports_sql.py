@@ -5,7 +5,8 @@ from drivetrace.sources.schemas import FUSED_VALUES
 
 EXPORT_ROTATED_FILES = f"""
 WITH {LATEST}, files AS (
-    SELECT run_id, {MINUTE} AS rotation, count(*) AS row_count, min(timestamp_ns) AS first_ns, max(timestamp_ns) AS last_ns
+    SELECT run_id, {MINUTE} AS rotation, count(*) AS row_count, min(timestamp_ns) AS first_ns,
+        max(timestamp_ns) AS last_ns
     FROM latest GROUP BY ALL)
 SELECT run_id, rotation, row_number() OVER (PARTITION BY run_id ORDER BY rotation) - 1 AS file_seq,
     strftime({wall_time("first_ns")}, 'telemetry_%Y%m%d_%H%M%S_') || printf('%04d', file_seq) AS label,

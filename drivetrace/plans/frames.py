@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 def frame_assembly(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
     """Build and store one nested frame per LiDAR turn: its points, nearest IMU sample and CAN messages."""
     stored = write_table(frames.assemble_frames(read_sensors(spark, data)), job_dir(spark, output_dir), "frames")
-    log.info("%d frames assembled, %d with a stale sample", *stored.selectExpr("count(*)", "count_if(imu_stale)").first())
+    counts = stored.selectExpr("count(*)", "count_if(imu_stale)").first()
+    log.info("%d frames assembled, %d with a stale inertial sample", *counts)
     return stored
 
 

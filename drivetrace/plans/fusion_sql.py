@@ -34,7 +34,8 @@ def _tracked(corrected: bool = False, sensors: str = "'imu', 'can', 'lidar'") ->
 _FUSED_COLUMNS = """run_id, (tick + 1) * 10000000 AS timestamp_ns,
     qw::FLOAT AS qw, qx::FLOAT AS qx, qy::FLOAT AS qy, qz::FLOAT AS qz,
     coalesce(omega_x, 0)::FLOAT AS omega_x, coalesce(omega_y, 0)::FLOAT AS omega_y,
-    coalesce(omega_z, 0)::FLOAT AS omega_z, coalesce(ax, 0)::FLOAT AS lin_accel_x, coalesce(ay, 0)::FLOAT AS lin_accel_y,
+    coalesce(omega_z, 0)::FLOAT AS omega_z, coalesce(ax, 0)::FLOAT AS lin_accel_x,
+    coalesce(ay, 0)::FLOAT AS lin_accel_y,
     coalesce(az - 9.80665, 0)::FLOAT AS lin_accel_z, pos_x, pos_y, 0::DOUBLE AS pos_z,
     speed_mps::FLOAT AS speed_mps, rpm::FLOAT AS rpm, throttle_pct::FLOAT AS throttle_pct,
     coalesce(density, 0)::FLOAT AS lidar_density_fwd"""

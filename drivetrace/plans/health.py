@@ -89,3 +89,8 @@ def queue_backpressure_episodes(spark: SparkSession, data: Location) -> DataFram
 def drops_by_queue_fill(spark: SparkSession, data: Location) -> DataFrame:
     """Relate drops and latency to how full the receiving queue was, for sizing the queues."""
     return queues.drops_by_fill(_events(spark, data), _depths(spark, data))
+
+
+def queue_capacity_advice(spark: SparkSession, data: Location) -> DataFrame:
+    """Suggest a capacity for each queue on each hardware board from the depths that the fleet has seen."""
+    return queues.sizing(_depths(spark, data), read_table(spark, data, "runs"))

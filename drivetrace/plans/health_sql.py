@@ -8,10 +8,11 @@ _TRACE = """trace AS (
         CASE WHEN latency_ns >= 0 THEN latency_ns / 1000 END AS us
     FROM stage_events)"""
 
-_GAUGED = """gauged AS (
-    SELECT run_id, queue_name, timestamp_ns, arg_max(depth, seq) AS depth,
-        CASE WHEN queue_name = 'lidar' THEN 65536 WHEN queue_name = 'imu' THEN 8192
-             WHEN queue_name IN ('can_raw', 'obd', 'fused') THEN 4096 END AS capacity
+_CAPACITY = """CASE WHEN queue_name = 'lidar' THEN 65536 WHEN queue_name = 'imu' THEN 8192
+    WHEN queue_name IN ('can_raw', 'obd', 'fused') THEN 4096 END"""
+
+_GAUGED = f"""gauged AS (
+    SELECT run_id, queue_name, timestamp_ns, arg_max(depth, seq) AS depth, {_CAPACITY} AS capacity
     FROM queue_depths WHERE depth IS NOT NULL GROUP BY ALL)"""
 
 
@@ -47,7 +48,8 @@ _FATES = ", ".join(
 
 RUN_SUMMARY = f"""
 WITH {_TRACE}, exported AS (
-    SELECT run_id, count(DISTINCT file_name) AS files, count(DISTINCT timestamp_ns) AS n FROM fused_exports GROUP BY ALL)
+    SELECT run_id, count(DISTINCT file_name) AS files, count(DISTINCT timestamp_ns) AS n
+    FROM fused_exports GROUP BY ALL)
 SELECT run_id, {_FATES}, coalesce(max(us) FILTER (stage = 'fused'), 0) AS max_latency_us,
     coalesce(max(files), 0) AS file_count, coalesce(max(n), 0) AS row_count
 FROM trace FULL JOIN exported USING (run_id) GROUP BY run_id
@@ -78,7 +80,8 @@ FROM trace LEFT JOIN runs USING (run_id) WHERE us IS NOT NULL GROUP BY ALL
 LATENCY_HISTOGRAM = f"""
 WITH {_TRACE}, bins AS (SELECT (1::BIGINT << n) // 2 AS low_us, 1::BIGINT << n AS high_us FROM range(55) t(n)),
 measured AS (SELECT stage, latency_ns // 1000 AS whole_us FROM trace WHERE us IS NOT NULL), shown AS (
-    SELECT stage, low_us, high_us FROM (SELECT stage, min(whole_us) AS lo, max(whole_us) AS hi FROM measured GROUP BY ALL)
+    SELECT stage, low_us, high_us
+    FROM (SELECT stage, min(whole_us) AS lo, max(whole_us) AS hi FROM measured GROUP BY ALL)
     JOIN bins ON high_us > lo AND low_us <= hi)
 SELECT stage, low_us, high_us, count(*) FILTER (whole_us >= low_us AND whole_us < high_us) AS event_count,
     count(*) FILTER (whole_us < high_us) / count(*) AS cumulative_share
@@ -132,3 +135,15 @@ SELECT stage, if(depth IS NULL, -1, greatest(0, least(9, floor(10::DOUBLE * dept
 FROM feeding e ASOF LEFT JOIN gauged g ON e.run_id = g.run_id AND fed = queue_name AND e.timestamp_ns >= g.timestamp_ns
 GROUP BY 1, 2
 """
+
+QUEUE_CAPACITY_ADVICE = f"""
+WITH described AS (
+    SELECT coalesce(board, 'unknown') AS board, queue_name, capacity, count(*) AS sample_count,
+        quantile_cont(depth, 0.999) AS p999_depth, max(depth) AS max_depth,
+        count(*) FILTER (depth >= 0.8 * capacity) / count(*) AS high_share
+    FROM (SELECT DISTINCT *, {_CAPACITY} AS capacity FROM queue_depths) LEFT JOIN runs USING (run_id)
+    WHERE depth >= 0 AND capacity IS NOT NULL GROUP BY ALL)
+SELECT *, (SELECT min(1::BIGINT << n) FROM range(1, 63) t(n) WHERE n = 62 OR p999_depth < 0.8 * 2 ** n)
+    AS suggested_capacity
+FROM described
+"""

@@ -30,7 +30,8 @@ POINTS = f"""points AS (
 RANKED_POINTS = f"""{POINTS}, ranked_points AS (
     SELECT *, row_number() OVER (PARTITION BY run_id, tick ORDER BY timestamp_ns, seq) AS point_rank FROM points)"""
 
-ANCHORS = f"anchors AS (SELECT run_id, {FRAME} AS frame_no, min(timestamp_ns) AS anchor_ns FROM lidar_points GROUP BY ALL)"
+ANCHORS = f"""anchors AS (
+    SELECT run_id, {FRAME} AS frame_no, min(timestamp_ns) AS anchor_ns FROM lidar_points GROUP BY ALL)"""
 
 CAN = f"""can AS (
     SELECT DISTINCT * REPLACE (can_id & 536870911 AS can_id), {TICK} AS tick,

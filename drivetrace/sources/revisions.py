@@ -22,6 +22,9 @@ from drivetrace.sources import files
 # The first revision in each series of this many lists all earlier slices too, so that older lists need no reading.
 SERIES = 32
 
+# Up to this many wanted runs are named in the scan, which then skips the row groups of all others.
+FEW_RUNS = 1000
+
 _REVISION = T.StructField("revision", T.LongType())
 
 
@@ -30,7 +33,10 @@ def _series(revision: int) -> int:
 
 
 class Journal:
-    """A table to whose slices each revision adds rows. It has one writer, which numbers revisions from 0."""
+    """A table to whose slices each revision adds rows.
+
+    `keys` name a slice and begin with run_id. The table has one writer, which numbers the revisions from 0.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
@@ -83,12 +89,15 @@ class Journal:
     def read(self, within: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows, now or before a revision, of all slices or of those that match `within` in its columns."""
         before = self.next_revision() if before is None else before
-        if before == 1:
-            rows = self.written(0)
-            return rows if within is None else rows.join(within, within.columns, "left_semi").select(*rows.columns)
+        if within is None and before == 1:
+            return self.written(0)
         index = self.index(before)
         if within is not None:
             index = index.join(within, within.columns, "left_semi")
+            wanted = index.select("revision", "run_id").distinct().take(FEW_RUNS + 1)
+            if len(wanted) <= FEW_RUNS:
+                runs = ", ".join({str(row.run_id) for row in wanted}) or "NULL"
+                return self.fetch(index, {row.revision for row in wanted}).where(f"run_id IN ({runs})")
         return self.fetch(index, [row.revision for row in index.select("revision").distinct().collect()])
 
     def fetch(self, entries: DataFrame, revisions: Iterable[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from drivetrace.functions.clock import MINUTE_NS, period_no
 from drivetrace.settings import ARCHIVE, ROTATED, ExportSettings
-from drivetrace.sources.files import exists
+from drivetrace.sources.files import count_matches, exists
 from drivetrace.sources.schemas import FUSED, ValidationError, check_schema
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,11 @@ class ExportReport(NamedTuple):
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write, or replace, the job's table `name` in its output folder and return the stored rows."""
-    path = f"{output_dir}/{name}"
+    spark, path = rows.sparkSession, f"{output_dir}/{name}"
+    if count_matches(spark, f"{path}/*") > count_matches(spark, f"{path}/{{part-*.parquet,_*,.*}}"):
+        raise FileExistsError(f"{path} holds files that are no part of a table, so it is not replaced")
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str, folder: str) -> None:
@@ -108,8 +110,8 @@ def write_archive(rows: DataFrame, path: str, settings: ExportSettings = ARCHIVE
     limit = settings.max_rows_per_file or ARCHIVE.max_rows_per_file
     # There is one of these per calendar day.
     shards = dict(rows.groupBy("archive_day").agg(F.ceil(F.count("*") / limit)).collect())
-    shard_count = F.create_map(*[F.lit(item) for pair in shards.items() for item in pair])[F.col("archive_day")]
-    shard = F.pmod(F.xxhash64("run_id", period_no(MINUTE_NS)), shard_count.cast("long"))
+    shard_counts = F.create_map(*[F.lit(item) for pair in shards.items() for item in pair]).cast("map<string, long>")
+    shard = F.pmod(F.xxhash64("run_id", period_no(MINUTE_NS)), shard_counts[F.col("archive_day")])
     dealt = rows.repartition(max(2 * sum(shards.values()), 1), "archive_day", shard)
     _replace_folders(dealt, path, ("archive_day",), ["run_id", "timestamp_ns"], settings)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("archive_day").isin(*shards))

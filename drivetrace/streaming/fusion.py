@@ -101,9 +101,8 @@ class LiveFusion(RevisingJob):
         """
         first_touched = self.rows.touched(revision).groupBy("run_id").agg(F.min("rotation").alias("touched"))
         last_tracked = self.states.index(before=revision).groupBy("run_id").agg(F.max("rotation").alias("tracked"))
-        restarts = checkpoint(
-            first_touched.join(last_tracked, "run_id", "left").selectExpr("run_id", "least(touched, tracked) AS restart")
-        )
+        progress = first_touched.join(last_tracked, "run_id", "left")
+        restarts = checkpoint(progress.selectExpr("run_id", "least(touched, tracked) AS restart"))
         onwards = self.ticks.index(before=revision + 1).join(restarts, "run_id").where("rotation >= restart")
         return (
             self.ticks.read(onwards.select(*_SLICE), before=revision + 1),

@@ -83,7 +83,9 @@ class LiveFrames(RevisingJob):
             .withColumn("fallback", F.last(F.expr("IF(has_imu, this, NULL)"), ignorenulls=True).over(earlier))
         )
         stale = slices.where("changed OR fallback.changed OR (next.changed AND next.slice = slice + 1)")
-        sources = "'lidar', slice, 'can', slice, 'can', slice + 1, 'imu', fallback.slice, 'imu', slice, 'imu', slice + 1"
+        sources = """'lidar', slice,
+                     'can', slice, 'can', slice + 1,
+                     'imu', fallback.slice, 'imu', slice, 'imu', slice + 1"""
         return checkpoint(stale.selectExpr("run_id", f"stack(6, {sources}) AS (sensor, slice)"))
 
 

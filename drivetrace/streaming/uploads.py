@@ -55,7 +55,8 @@ class _UploadJob(RevisingJob):
         self.uploads = self.journal("uploads", "run_id", "minute")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("run_id", "timestamp_ns", "uploaded_at", *self.values, period_no(MINUTE_NS).alias("minute"))
+        versions = stream.select("run_id", "timestamp_ns", "uploaded_at", *self.values)
+        return versions.withColumn("minute", period_no(MINUTE_NS))
 
 
 class LiveAverages(_UploadJob):

@@ -9,21 +9,24 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from drivetrace.sources.schemas import FUSED_VALUES, IMU_CHANNELS, MAG, MOTION
+from drivetrace.sources.schemas import FUSED_VALUES, IMU_CHANNELS, MAG, MOTION, TABLES
 from tests.support import MS, SECOND, G, write_tables
 
 ORIGINS = {1: 0, 2: 1800 * SECOND, 3: 1800 * SECOND * 2**17, -4: -60 * SECOND, 5: 600 * SECOND, 6: 7 * SECOND}
 CLUSTERS_S = (-1, 0, 1, 5, 10, 60, 61, 240)
 
+# The first run's clock reads 0 within the hour that New York skips; the second crosses midnight.
 RUNS = [
-    # The first run's clock reads 0 within the hour that New York skips; the second crosses midnight.
-    {"run_id": 1, "vehicle_id": 10, "boot_time": datetime(2025, 3, 9, 2, 30), "board": " A ", "firmware": "R1"},
-    {"run_id": 2, "vehicle_id": 10, "boot_time": datetime(2025, 3, 3, 23, 29, 59, 999999), "board": "a", "firmware": "r1 "},
-    {"run_id": 3, "vehicle_id": 11, "boot_time": None, "board": None, "firmware": "", "rotation_sec": 0},
-    {"run_id": -4, "vehicle_id": 12, "boot_time": datetime(2025, 3, 5), "board": "a", "firmware": "r2", "rotation_sec": 60},
-    {"run_id": 5, "vehicle_id": None, "boot_time": datetime(2025, 3, 6), "board": "b", "rotation_sec": 2**31 - 1},
+    (1, 10, datetime(2025, 3, 9, 2, 30), " A ", "R1", None),
+    (2, 10, datetime(2025, 3, 3, 23, 29, 59, 999999), "a", "r1 ", None),
+    (3, 11, None, None, "", 0),
+    (-4, 12, datetime(2025, 3, 5), "a", "r2", 60),
+    (5, None, datetime(2025, 3, 6), "b", None, 2**31 - 1),
 ]
 
+EDGE_LATENCIES_NS = [-1, 0, 999, 1000, 4000, 10 * MS]
+FROZEN_MOTIONS = [[0.0] * 6, [1.0, 0.0, G, 0.5, 0.0, 0.0], [0.0, 0.0, -1.0, 0.0, 0.0, 9.0]]
+
 # Made-up console output, some of it garbled on purpose.
 REPORT = "[metrics] uptime={}.0s  lidar=1/s imu=2/s   can=3/s fused=4/s drops={} fusion_lat avg={}us max=9.9us"
 OTHER_LINES = [
@@ -73,10 +76,11 @@ class _Builder:
         rows, frozen = [], None
         for time in self.times(run_id, 90, MS, 40):
             if self.random.random() < 0.04:
-                frozen = self.pick([None, None, [0.0] * 6, [1.0, 0.0, G, 0.5, 0.0, 0.0], [0.0, 0.0, -1.0, 0.0, 0.0, 9.0]])
+                frozen = self.pick([None, None, *FROZEN_MOTIONS])
             motion = frozen or [self.random.gauss(mean, 4) for mean in (0, 0, G, 0, 0, 20)]
             values = [*motion, 20.0, -2.0, 45.0, 30.0 if run_id == 3 else self.random.uniform(10, 40)]
-            rows.append({"timestamp_ns": time, **{name: self.damaged(v, 0.01) for name, v in zip(IMU_CHANNELS, values)}})
+            channels = {name: self.damaged(value, 0.01) for name, value in zip(IMU_CHANNELS, values)}
+            rows.append({"timestamp_ns": time, **channels})
         return self.delivered(run_id, rows)
 
     def message(self, time: int) -> dict:
@@ -138,7 +142,7 @@ class _Builder:
                 "stage": self.pick(["lidar", "imu", "can", "fused", "fused", "export", "Fused"]),
                 "frame_no": self.damaged(time // (10 * MS), 0.1),
                 "item_count": self.damaged(self.pick([0, 10, 3000]), 0.1),
-                "latency_ns": self.damaged(self.pick([-1, 0, 999, 1000, 4000, 10 * MS, self.random.randrange(20 * MS)])),
+                "latency_ns": self.damaged(self.pick([*EDGE_LATENCIES_NS, self.random.randrange(20 * MS)])),
                 "dropped": self.pick([False, False, True, None]),
             }
             for time in self.times(run_id, 40, 2 * MS, 10)
@@ -160,7 +164,8 @@ class _Builder:
         rows, line_no = [], 0
         for _ in range(self.pick([2, 150, 150])):
             line_no += self.pick([1] * 9 + [4999, 30_000])
-            report = REPORT.format(line_no, self.pick([0, 3, 9]) * (run_id != 1), self.pick(["0.3", "9999.9", "10000.0"]))
+            drops = self.pick([0, 3, 9]) * (run_id != 1)
+            report = REPORT.format(line_no, drops, self.pick(["0.3", "9999.9", "10000.0"]))
             message = self.pick([report, self.pick(OTHER_LINES), self.pick(OTHER_LINES)])
             padded = message and self.pick(["", "", "  ", "\t"]) + message + self.pick(["", "", " \r", "\n"])
             rows.append({"run_id": run_id, "line_no": line_no, "message": padded})
@@ -181,4 +186,5 @@ def write_awkward_fleet(folder: Path, seed: int = 1) -> str:
     }
     tables = {name: build.stored([row for run in runs for row in make(run)]) for name, (make, runs) in makers.items()}
     whitelist = [{"can_id": can_id} for can_id in (0x7E8, 0x7E8, 0x80000123, 0x555)]
-    return write_tables(folder, runs=RUNS, can_whitelist=whitelist, **tables)
+    runs = [dict(zip(TABLES["runs"].names, run)) for run in RUNS]
+    return write_tables(folder, runs=runs, can_whitelist=whitelist, **tables)

@@ -67,7 +67,8 @@ def test_a_long_winding_wall_is_one_obstacle(spark):
 
 
 def test_point_sample_is_exact_in_size_fair_and_repeatable(spark):
-    echoes = [point(seq, x=seq + 1.0, run_id=run, seq=seq) for run, size in ((1, 20_000), (2, 40)) for seq in range(size)]
+    sizes = {1: 20_000, 2: 40}
+    echoes = [point(seq, x=seq + 1.0, run_id=run, seq=seq) for run, size in sizes.items() for seq in range(size)]
     misses = [point(0, x=x, seq=-1 - index) for index, x in enumerate([0.0, None, math.nan, math.inf] * 50)]
     drawn = tuples(sample_points(table(spark, "lidar_points", echoes + misses)))
     assert drawn == tuples(sample_points(table(spark, "lidar_points", echoes[:3000] * 2 + echoes[::-1])))

@@ -1,13 +1,12 @@
 """Small cases whose answers were worked out by hand."""
 
 import math
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from drivetrace import ExportSettings, ForwardSector, FusionSettings
-from drivetrace.functions.clock import file_label, floor_div, ns_to_timestamp
+from drivetrace.functions.clock import file_label, floor_div, ns_to_timestamp, to_nanoseconds
 from drivetrace.functions.quaternion import IDENTITY, unit
 from drivetrace.operators import can, console, imu, lidar, metrics
 from drivetrace.operators.fusion import fuse
@@ -109,15 +108,16 @@ def test_report_lines_are_parsed_or_set_aside(spark):
 
 
 def test_clock_arithmetic(spark):
-    row = spark.sql("SELECT -1L AS early, 9007199254740993L AS late, TIMESTAMP_NTZ '2025-03-09 02:30:59.9' AS at").select(
+    clocks = spark.sql("SELECT -1L AS early, 9007199254740993L AS late, TIMESTAMP_NTZ '2025-03-09 02:30:59.9' AS at")
+    row = clocks.select(
         floor_div("early", 10),
         floor_div("late", 1),
         F.unix_micros(ns_to_timestamp("early", epoch_offset_ns=3000)),
         file_label("at", F.lit(12345)),
-        "at",
+        to_nanoseconds("72000", "5"),
     )
     label = "telemetry_20250309_023059_12345"
-    assert tuple(row.first()) == (-1, 9007199254740993, 2, label, datetime(2025, 3, 9, 2, 30, 59, 900000))
+    assert tuple(row.first()) == (-1, 9007199254740993, 2, label, 72_000_000_000_005)
 
 
 @pytest.mark.parametrize(

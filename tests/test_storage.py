@@ -1,40 +1,83 @@
-"""Revised tables and the shared folder."""
+"""Revised tables, the units' own files, and the shared folder."""
 
+import os
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from drivetrace.sources import revisions
 from drivetrace.sources.revisions import Journal, RevisedTable
+from drivetrace.sources.schemas import FUSED_FIELDS
+from drivetrace.sources.sinks import write_table
+from drivetrace.sources.units import read_unit_exports, read_unit_logs
 from drivetrace.sources.workspace import shared_dir
-from tests.support import frame, tuples
+from tests.support import arrow_rows, assert_same, frame, tuples
 
 
 def test_revisions_replace_and_empty_slices_across_series(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(revisions, "SERIES", 2)
-    table = RevisedTable(spark, str(tmp_path), ["key"])
-    changes = [([(1, 10), (2, 20), (3, 30)], [1, 2, 3]), ([(1, 11), (1, 12)], [1, 2]), ([(4, 40)], [4]), ([(4, 41)], [4])]
+    table = RevisedTable(spark, str(tmp_path), ["run_id"])
+    changes = [
+        ([(1, 10), (2, 20), (3, 30)], [1, 2, 3]),
+        ([(1, 11), (1, 12)], [1, 2]),
+        ([(4, 40)], [4]),
+        ([(4, 41)], [4]),
+    ]
     for revision, (rows, covered) in enumerate(changes):
-        table.publish(revision, frame(spark, rows, "key value"), frame(spark, zip(covered), "key"))
-    table.publish(3, frame(spark, [(4, 99)], "key value"))
+        table.publish(revision, frame(spark, rows, "run_id value"), frame(spark, zip(covered), "run_id"))
+    table.publish(3, frame(spark, [(4, 99)], "run_id value"))
 
-    reopened = RevisedTable(spark, str(tmp_path), ["key"])
+    reopened = RevisedTable(spark, str(tmp_path), ["run_id"])
     assert tuples(reopened.read()) == [(1, 11), (1, 12), (3, 30), (4, 41)]
-    assert tuples(reopened.read(frame(spark, [(2,), (4,)], "key"), before=3)) == [(4, 40)]
-    opened = [path for path in reopened.read(frame(spark, [(1,)], "key")).inputFiles() if "/rows/" in path]
+    assert tuples(reopened.read(frame(spark, [(2,), (4,)], "run_id"), before=3)) == [(4, 40)]
+    opened = [path for path in reopened.read(frame(spark, [(1,)], "run_id")).inputFiles() if "/rows/" in path]
     assert opened and all("revision=1/" in path for path in opened)
     with pytest.raises(ValueError, match="lacks revision 4"):
-        reopened.publish(5, frame(spark, [(5, 50)], "key value"))
+        reopened.publish(5, frame(spark, [(5, 50)], "run_id value"))
 
 
-def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), ["key"])
+@pytest.mark.parametrize("few_runs", [0, 1000])
+def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path, monkeypatch, few_runs):
+    monkeypatch.setattr(revisions, "FEW_RUNS", few_runs)
+    journal = Journal(spark, str(tmp_path), ["run_id"])
     for revision, rows in enumerate([[(1, 1)], [(1, 1), (1, 2)], [(1, 1), (1, 2), (2, 1)], [(3, 1)]]):
-        journal.publish(revision, journal.unseen(frame(spark, rows, "key seq"), revision))
+        journal.publish(revision, journal.unseen(frame(spark, rows, "run_id seq"), revision))
     assert tuples(journal.read()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
     assert tuples(journal.read_touched(1)) == [(1, 1), (1, 2)]
 
 
+def test_a_table_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
+    for value in (1, 2):
+        assert tuples(write_table(frame(spark, [(value,)], "value"), str(tmp_path), "report")) == [(value,)]
+    (tmp_path / "report" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(frame(spark, [(3,)], "value"), str(tmp_path), "report")
+
+
+def test_unit_files_become_fused_exports(spark, tmp_path):
+    name, written = "telemetry_20250309_023000_0000.parquet", datetime(2025, 3, 9, 7, 31)
+    rows = arrow_rows("fused_exports", [{"file_name": name, "uploaded_at": written, "timestamp_ns": 5, "rpm": 800.0}])
+    (tmp_path / "run_id=1").mkdir()
+    pq.write_table(rows.select(FUSED_FIELDS.names), tmp_path / "run_id=1" / name)
+    os.utime(tmp_path / "run_id=1" / name, (0, written.replace(tzinfo=UTC).timestamp()))
+    assert_same(read_unit_exports(spark, str(tmp_path)), rows)
+
+
+def test_unit_logs_keep_their_line_numbers_across_blocks_and_files(spark, tmp_path):
+    lines = [f"made-up line {number}\r" if number % 7 else "" for number in range(1, 301)]
+    for run_id, name, part in ((1, "a.log", lines[:200]), (1, "b.log", lines[200:]), (2, "a.log", lines[:3])):
+        (tmp_path / f"run_id={run_id}").mkdir(exist_ok=True)
+        (tmp_path / f"run_id={run_id}" / name).write_text("\n".join(part) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        read = tuples(read_unit_logs(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read == [(run_id, *line) for run_id, size in ((1, 300), (2, 3)) for line in enumerate(lines[:size], 1)]
+
+
 class FakeContext:
     def __init__(self, master: str) -> None:
         self.master, self.folder = master, None

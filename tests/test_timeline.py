@@ -80,8 +80,8 @@ def test_chains(rows, line):
 
 def test_count_once_ignores_copies_for_any_seq(spark):
     seqs = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
-    records = [(run_id, seq) for run_id in (1, 2) for seq in seqs] * 3
-    counts = count_once(frame(spark, records, "run_id seq"), [], {"rows": "true", "early": "seq < 0"}, stored=("sum", "1"))
+    stored = frame(spark, [(run_id, seq) for run_id in (1, 2) for seq in seqs] * 3, "run_id seq")
+    counts = count_once(stored, [], {"rows": "true", "early": "seq < 0"}, stored=("sum", "1"))
     assert tuples(counts) == [(20, 8, 60)]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import SECOND_NS, floor_div
+from drivetrace.session import spread
 
 _SLICE = "_slice"
 
@@ -114,7 +115,8 @@ def fill_steps(
     openers = _slice_openers(line.sliced(rows if outline is None else outline), line, folds)
     within = Window.partitionBy(_SLICE, *line.keys).orderBy(step, F.desc("_stop"))
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    spans = line.sliced(rows).unionByName(openers, allowMissingColumns=True).withColumns(
+    opened = line.sliced(rows).unionByName(openers, allowMissingColumns=True)
+    spans = spread(opened, _SLICE, *line.keys).withColumns(
         {
             "_next": F.coalesce(F.lead(step).over(within), F.max("_stop").over(so_far)),
             **{name: fold.over_window(name).over(so_far) for name, fold in folds.items()},

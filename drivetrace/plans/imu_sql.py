@@ -45,8 +45,10 @@ def filtered(weights: str, gravity_seed: float = 9.80665) -> str:
                 qw * w - qx * x - qy * y - qz * z AS gw, qw * x + qx * w + qy * z - qz * y AS gx,
                 qw * y + qy * w + qz * x - qx * z AS gy, qw * z + qz * w + qx * y - qy * x AS gz,
                 (gw - tw) ** 2 + (gx - tx) ** 2 + (gy - ty) ** 2 + (gz - tz) ** 2 AS miss,
-                coalesce(weight * gw + (1 - weight) * tw, gw) AS bw, coalesce(weight * gx + (1 - weight) * tx, gx) AS bx,
-                coalesce(weight * gy + (1 - weight) * ty, gy) AS bj, coalesce(weight * gz + (1 - weight) * tz, gz) AS bz,
+                coalesce(weight * gw + (1 - weight) * tw, gw) AS bw,
+                coalesce(weight * gx + (1 - weight) * tx, gx) AS bx,
+                coalesce(weight * gy + (1 - weight) * ty, gy) AS bj,
+                coalesce(weight * gz + (1 - weight) * tz, gz) AS bz,
                 sqrt(bw * bw + bx * bx + bj * bj + bz * bz) AS size
             FROM states q JOIN steps s ON s.run_id = q.run_id AND s.step = q.step + 1)
     ), filtered AS (
@@ -89,14 +91,16 @@ FROM filtered GROUP BY ALL
 
 TICK_IMU_FALLBACK = f"""
 WITH {SAMPLES}, stored AS (SELECT run_id, {TICK} AS tick FROM imu_samples), newest AS (
-    SELECT * FROM samples QUALIFY row_number() OVER (PARTITION BY run_id, tick ORDER BY timestamp_ns DESC, seq DESC) = 1)
+    SELECT * FROM samples
+    QUALIFY row_number() OVER (PARTITION BY run_id, tick ORDER BY timestamp_ns DESC, seq DESC) = 1)
 SELECT t.run_id, t.tick, seq AS imu_seq, (t.tick + 1) * 10000000 - timestamp_ns AS age_ns,
     coalesce(age_ns > 5000000, true) AS stale, accel_x, accel_y, accel_z, gyro_x, gyro_y, gyro_z
 FROM {every_tick("stored")} t ASOF LEFT JOIN newest n ON t.run_id = n.run_id AND t.tick >= n.tick
 """
 
 IMU_DRIFT = f"""
-WITH {SAMPLES}, timed AS (SELECT *, {SECOND} AS second_no, (timestamp_ns - second_no * 1000000000) / 1e9 AS t FROM samples)
+WITH {SAMPLES}, timed AS (
+    SELECT *, {SECOND} AS second_no, (timestamp_ns - second_no * 1000000000) / 1e9 AS t FROM samples)
 SELECT run_id, second_no, count(*) AS sample_count,
     avg(gyro_x) AS offset_x, avg(gyro_y) AS offset_y, avg(gyro_z) AS offset_z,
     CASE WHEN min(t) < max(t) THEN regr_slope(gyro_x, t) END AS drift_x,
@@ -123,7 +127,8 @@ WITH intervals AS (
     SELECT run_id, timestamp_ns - lag(timestamp_ns) OVER (PARTITION BY run_id ORDER BY timestamp_ns) AS ns
     FROM (SELECT DISTINCT run_id, seq, timestamp_ns FROM imu_samples))
 SELECT run_id, count(*) AS interval_count, min(ns) AS min_ns, quantile_cont(ns, 0.5) AS p50_ns,
-    quantile_cont(ns, 0.99) AS p99_ns, max(ns) AS max_ns, count(*) FILTER (ns < 900000 OR ns > 1100000) AS off_period_count
+    quantile_cont(ns, 0.99) AS p99_ns, max(ns) AS max_ns,
+    count(*) FILTER (ns < 900000 OR ns > 1100000) AS off_period_count
 FROM intervals WHERE ns IS NOT NULL GROUP BY run_id
 """
 
@@ -170,7 +175,8 @@ WITH {READINGS}, standing AS (
     WHERE speed_mps = 0 AND i.timestamp_ns - s.timestamp_ns <= 100000000 AND vehicle_id IS NOT NULL
         AND isfinite(gyro_x) AND isfinite(gyro_y) AND isfinite(gyro_z) AND isfinite(temperature_c)
 ), fits AS (
-    SELECT vehicle_id, axis, CASE WHEN min(warmth) < max(warmth) THEN regr_slope(gyro, warmth) ELSE 0 END AS slope_per_c,
+    SELECT vehicle_id, axis,
+        CASE WHEN min(warmth) < max(warmth) THEN regr_slope(gyro, warmth) ELSE 0 END AS slope_per_c,
         avg(gyro) - slope_per_c * avg(warmth) AS bias_at_25c
     FROM standing GROUP BY vehicle_id, axis)
 SELECT vehicle_id, axis, count(*) AS sample_count, bias_at_25c, slope_per_c,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivetrace.functions.clock import MINUTE_NS, period_no
+from drivetrace.session import spread
 from drivetrace.settings import ARCHIVE, ROTATED, ExportSettings
 from drivetrace.sources.files import count_matches, exists
 from drivetrace.sources.schemas import FUSED, ValidationError, check_schema
@@ -56,10 +57,8 @@ def parquet_options(settings: ExportSettings) -> dict[str, str]:
 
 def by_rotation(rows: DataFrame, settings: ExportSettings) -> DataFrame:
     """Add the `ROTATION_FOLDERS` and bring each rotation into one task."""
-    # Opening files is what costs here, so the tasks are not left to be merged by their bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumns({"run": F.col("run_id"), "rotation": period_no(settings.rotation_ns)})
-    return placed.repartition(tasks, *ROTATION_FOLDERS)
+    return spread(placed, *ROTATION_FOLDERS)
 
 
 def write_rotated(rows: DataFrame, path: str, settings: ExportSettings = ROTATED) -> None:

@@ -48,11 +48,10 @@ def test_joins_in_time_never_compare_all_pairs(spark, awkward, capsys, name):
     ids=["running", "with_previous", "one_long_pause"],
 )
 def test_a_single_run_is_spread_over_the_tasks(spark, operator):
-    one_run = spark.range(600_000, numPartitions=1).selectExpr("id div 600000 AS run_id", "id AS tick", "id AS value")
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
-        tasks = operator(one_run).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert len(tasks) == 600_000
-    assert max(tasks.value_counts().field("counts").to_pylist()) < 600_000 / 4
+    one_run = spark.range(600_000, numPartitions=2).selectExpr("id div 600000 AS run_id", "id AS tick", "id AS value")
+    # Enough bytes that adaptive execution has no reason to merge tasks, except in the pause.
+    weighty = one_run.selectExpr("*", "sha2(string(tick), 256) AS payload")
+    placed = operator(weighty).select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
+    sizes = [task.rows for task in placed.groupBy("task").agg(F.count("*").alias("rows"), F.max("content")).collect()]
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 600_000 / 4

@@ -63,7 +63,7 @@ def find_obstacles(points: DataFrame, sector: ForwardSector = ON_BOARD.sector, c
     Cells touch by a side or a corner. Points are reduced to cells first, so the grid bounds the size of a frame.
     """
     located = points.where(is_at_vehicle_height(sector)).select(
-        *("run_id", "seq", "x", "y"),
+        "run_id", "seq", "x", "y",
         period_no(FRAME_NS).alias("frame_no"),
         is_forward(sector).alias("is_forward"),
         *[F.expr(f"int(floor({axis} * {cells_per_m})) AS cell_{axis}") for axis in "xy"],

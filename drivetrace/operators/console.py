@@ -90,8 +90,8 @@ def acceptance(lines: DataFrame, exports: DataFrame, limit_ms: float = LATENCY_L
         .join(logged, "run_id", "left")
         .join(exported_per_run(exports), "run_id", "full")
         .selectExpr(
-            *("run_id", "coalesce(row_count, 0) AS row_count", "coalesce(value_count, 0) AS report_count"),
-            *("max_drops", "p99_latency_us"),
+            "run_id", "coalesce(row_count, 0) AS row_count", "coalesce(value_count, 0) AS report_count",
+            "max_drops", "p99_latency_us",
             f"(row_count > 0 AND max_drops = 0 AND p99_latency_us < {limit_ms * 1000}) IS TRUE AS passed",
         )
     )
@@ -108,7 +108,7 @@ def reconcile_files(lines: DataFrame, exports: DataFrame) -> DataFrame:
         .agg(F.expr("min(line_no) AS closed_line_no"), F.expr("coalesce(max(rows), 0) AS row_count"))
         .join(exports.selectExpr("run_id", "true AS run_uploaded").distinct(), "run_id", "left")
         .selectExpr(
-            *(*file, "closed_line_no", "row_count"),
+            *file, "closed_line_no", "row_count",
             """CASE WHEN closed_line_no IS NULL THEN 'unlogged'
                     WHEN row_count > 0 THEN 'ok'
                     WHEN run_uploaded THEN 'missing'

@@ -61,9 +61,9 @@ def throughput(sensors: Sensors, interval_s: int = REPORT_INTERVAL_S) -> DataFra
             f"stack({len(totals)}, {by_sensor}) AS (sensor, row_count, total_count)",
         )
         .selectExpr(
-            *("run_id", "sensor", "uptime_s"),
-            *("row_count", f"row_count / {interval_s} AS interval_per_s"),
-            *("total_count", "total_count / uptime_s AS since_start_per_s"),
+            "run_id", "sensor", "uptime_s",
+            "row_count", f"row_count / {interval_s} AS interval_per_s",
+            "total_count", "total_count / uptime_s AS since_start_per_s",
         )
     )
 
@@ -87,7 +87,7 @@ def dropouts_between(sensor_bursts: DataFrame) -> DataFrame:
     """The silences between neighbouring bursts that exceed the sensor's limit."""
     line = Timeline(("first_ns",), MINUTE_NS, ("run_id", "sensor"))
     return with_previous(sensor_bursts, line, ["last_ns"], keep="first_ns - previous.last_ns > limit_ns").selectExpr(
-        *("run_id", "sensor", "previous.last_ns AS start_ns", "first_ns AS end_ns"),
+        "run_id", "sensor", "previous.last_ns AS start_ns", "first_ns AS end_ns",
         "first_ns - previous.last_ns AS duration_ns",
     )
 

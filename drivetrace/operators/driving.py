@@ -139,7 +139,7 @@ def braking_clips(exports: DataFrame, runs: DataFrame, clips: int = 3, margin_ns
         .agg(F.expr("min((lin_accel_x, timestamp_ns)) AS hardest"))
         .join(vehicles(runs), "run_id")
         .selectExpr(
-            *("vehicle_id", "run_id", "hardest.timestamp_ns AS moment_ns"),
+            "vehicle_id", "run_id", "hardest.timestamp_ns AS moment_ns",
             "row_number() OVER (PARTITION BY vehicle_id ORDER BY hardest.lin_accel_x, run_id) AS brake_rank",
         )
         .where(f"brake_rank <= {clips}")

@@ -51,8 +51,8 @@ def interpolate_at_points(points: DataFrame, imu: DataFrame, tolerance_ns: int =
 def frame_messages(points: DataFrame, can: DataFrame) -> DataFrame:
     """One row per frame and CAN message sent within one turn from its anchor. The windows may overlap."""
     return _messages_in_windows(frame_anchors(points), distinct_rows(can)).selectExpr(
-        *("run_id", "frame_no", "seq AS can_seq", "anchor_ns", "timestamp_ns - anchor_ns AS offset_ns"),
-        *("can_id", "dlc", "data"),
+        "run_id", "frame_no", "seq AS can_seq", "anchor_ns", "timestamp_ns - anchor_ns AS offset_ns",
+        "can_id", "dlc", "data",
     )
 
 
@@ -68,7 +68,7 @@ def assemble_frames(sensors: Sensors) -> DataFrame:
         clouds.join(_frame_samples(anchors, sensors.imu), _KEYS, "left")
         .join(messages, _KEYS, "left")
         .selectExpr(
-            *("run_id", "frame_no", "anchor_ns", "bigint(size(points)) AS num_points", "points", "imu", "imu_stale"),
+            "run_id", "frame_no", "anchor_ns", "bigint(size(points)) AS num_points", "points", "imu", "imu_stale",
             "coalesce(messages, array()) AS can_messages",
         )
     )
@@ -120,7 +120,7 @@ def diagnose_frames(frames: DataFrame, sector: ForwardSector = ON_BOARD.sector)
     )
     in_order = SAMPLES._replace(width=10 * MINUTE_NS)
     return with_previous(join_per_run(measured, baselines, "left"), in_order, ["timestamp_ns"]).selectExpr(
-        *("run_id", "seq", "timestamp_ns", "point_count", "forward_density", "can_per_s"),
+        "run_id", "seq", "timestamp_ns", "point_count", "forward_density", "can_per_s",
         "double(gyro_z) - first_gyro_z AS gyro_z_drift",
         f"(abs(accel_x) > {SUDDEN_MPS2}D) IS TRUE AS sudden_acceleration",
         "timestamp_ns - previous.timestamp_ns AS gap_ns",

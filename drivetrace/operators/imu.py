@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivetrace.functions.clock import period_no
+from drivetrace.functions.clock import SECOND_NS, period_no
 from drivetrace.functions.numeric import is_finite, norm
 from drivetrace.functions.quaternion import ORIENTATION, ROTATION, segment_products
 from drivetrace.operators.asof import TOLERANCE_NS
@@ -21,6 +21,9 @@ from drivetrace.sources.workspace import checkpoint
 # At or below this acceleration, in m/s², the sensor is falling or dead and says nothing about where down is.
 MIN_TILT_ACCEL = 0.5
 
+# More stored samples than this in one second of a run cannot have come from the sensor.
+FLOOD_ROWS_PER_S = 50_000
+
 TILT = ("tilt_w", "tilt_x", "tilt_y", "tilt_z")
 
 _TICK_KEYS = ("run_id", "tick")
@@ -72,11 +75,14 @@ def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame
     A tick's rotation does not depend on the orientation it is applied to, which takes the work at the sample rate
     out of the sequential part of the filter.
     """
+    samples = _ticked(imu, settings)
+    # Sorting puts copies side by side, where they are dropped for free. Only a flood of them needs its own shuffle.
+    if not imu.groupBy("run_id", period_no(SECOND_NS)).count().where(f"count > {FLOOD_ROWS_PER_S}").isEmpty():
+        samples = distinct_rows(samples)
     ordered = (
-        distinct_rows(_ticked(imu, settings))
-        .repartition("tick", "run_id")
+        samples.repartition("tick", "run_id")
         .sortWithinPartitions("tick", "run_id", "timestamp_ns", "seq")
-        .select(*_TICK_KEYS, *MOTION)
+        .select(*_TICK_KEYS, "seq", *MOTION)
     )
     sums = ordered.mapInArrow(partial(_integrate_ticks, half_step_s=0.5 / settings.imu_rate_hz), _INTEGRATED)
     return _with_tilt(_as_means(sums, settings)).select(*sums.columns, *TILT)
@@ -133,26 +139,35 @@ def _with_tilt(means: DataFrame) -> DataFrame:
 
 
 def _integrate_ticks(batches: Iterator[pa.RecordBatch], half_step_s: float) -> Iterator[pa.RecordBatch]:
-    """Reduce sorted samples to each tick's count, sums and ordered product of gyroscope turns.
+    """Reduce sorted samples to each tick's count, sums and ordered product of gyroscope turns, skipping copies.
 
-    The last tick of a batch may go on in the next, so its result so far enters that batch like one more sample.
+    The last tick of a batch may go on in the next, so its result so far enters that batch in place of its last sample.
     """
 
     def as_batch(keys: np.ndarray, sums: np.ndarray, turns: np.ndarray) -> pa.RecordBatch:
-        columns = [*keys, sums[0].astype(np.int64), *sums[1:], *turns]
+        columns = [*keys[:-1], sums[0].astype(np.int64), *sums[1:], *turns]
         return pa.record_batch(columns, names=[*_TICK_KEYS, "sample_count", *MOTION, *ROTATION])
 
     unfinished = None
     for batch in batches:
         ones = np.ones(batch.num_rows)
-        keys = np.stack([batch[name].to_numpy() for name in _TICK_KEYS])
+        keys = np.stack([batch[name].to_numpy() for name in (*_TICK_KEYS, "seq")])
         sums = np.stack([ones, *(batch[name].to_numpy() for name in MOTION)])
         turns = np.vstack([ones, half_step_s * sums[-len(GYRO) :]])
         if unfinished:
             keys, sums, turns = (np.hstack(pair) for pair in zip(unfinished, (keys, sums, turns)))
-        starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-        ticks = keys[:, starts], np.add.reduceat(sums, starts, axis=1), segment_products(turns, starts)
+        distinct = _changes(keys)
+        keys, sums, turns = (part.take(distinct, axis=1) for part in (keys, sums, turns))
+
+        starts = _changes(keys[:-1])
+        lasts = np.roll(starts, -1) - 1
+        ticks = keys[:, lasts], np.add.reduceat(sums, starts, axis=1), segment_products(turns, starts)
         yield as_batch(*(part[:, :-1] for part in ticks))
         unfinished = [part[:, -1:] for part in ticks]
     if unfinished:
         yield as_batch(*unfinished)
+
+
+def _changes(keys: np.ndarray) -> np.ndarray:
+    """The positions at which any of the keys differs from the position before."""
+    return np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])

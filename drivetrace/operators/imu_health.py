@@ -47,8 +47,8 @@ def stuck_stretches(imu: DataFrame, min_samples: int = 10) -> DataFrame:
     unchanged = " AND ".join(f"{name} = previous.{name}" for name in MOTION)
     repeats = with_previous(distinct_rows(valid_samples(imu)), SAMPLES, ["timestamp_ns", "seq", *MOTION], unchanged)
     links = repeats.selectExpr(
-        *("run_id", "previous.seq AS first_seq", "seq AS last_seq"),
-        *("previous.timestamp_ns AS start_ns", "timestamp_ns AS end_ns", "1L AS links"),
+        "run_id", "previous.seq AS first_seq", "seq AS last_seq",
+        "previous.timestamp_ns AS start_ns", "timestamp_ns AS end_ns", "1L AS links",
         " AND ".join(f"{name} = 0" for name in MOTION) + " AS all_zero",
     )
     stretches = Chains(
@@ -81,8 +81,8 @@ def sampling_jitter(imu: DataFrame, rate_hz: int = ON_BOARD.imu_rate_hz) -> Data
     )
     off_period = f"abs(interval_ns - {period_ns}) > {period_ns // 10}"
     return distribution(intervals, ["run_id"], "interval_ns", {"p50_ns": 0.5, "p99_ns": 0.99}, off_period).selectExpr(
-        *("run_id", "value_count AS interval_count", "min_value AS min_ns", "p50_ns", "p99_ns"),
-        *("max_value AS max_ns", "flagged_count AS off_period_count"),
+        "run_id", "value_count AS interval_count", "min_value AS min_ns", "p50_ns", "p99_ns",
+        "max_value AS max_ns", "flagged_count AS off_period_count",
     )
 
 
@@ -137,7 +137,7 @@ def wheel_consistency(imu: DataFrame, can: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sample_count"), F.avg("accel_x").alias("imu_accel_mps2"))
     )
     return wheels.join(felt, ["run_id", "second_no"]).selectExpr(
-        *("run_id", "second_no", "reading_count", "sample_count"),
+        "run_id", "second_no", "reading_count", "sample_count",
         "gained_mps / elapsed_s AS wheel_accel_mps2",
         "imu_accel_mps2",
         "imu_accel_mps2 - gained_mps / elapsed_s AS residual_mps2",

@@ -38,8 +38,8 @@ def account(judged: Sensors) -> DataFrame:
         first_ns=("min", accepted_ns),
         last_ns=("max", accepted_ns),
     ).selectExpr(
-        *("run_id", "sensor", "rows_read", "rows_read - quarantined_rows - accepted_rows AS repeat_rows"),
-        *("quarantined_rows", "accepted_rows", "first_ns", "last_ns"),
+        "run_id", "sensor", "rows_read", "rows_read - quarantined_rows - accepted_rows AS repeat_rows",
+        "quarantined_rows", "accepted_rows", "first_ns", "last_ns",
     )
 
 

@@ -28,7 +28,7 @@ def mark_forward(points: DataFrame, sector: ForwardSector = ON_BOARD.sector) ->
 def tick_head(points: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """The points that fusion looks at, with their `point_rank` in the tick by time and then seq, and `is_forward`."""
     return _ranked(points.withColumn("tick", period_no(settings.tick_ns)), settings.max_points).select(
-        *("run_id", "seq", "tick", "point_rank", "timestamp_ns", *COORDINATES, "intensity", "ring_id"),
+        "run_id", "seq", "tick", "point_rank", "timestamp_ns", *COORDINATES, "intensity", "ring_id",
         is_forward(settings.sector).alias("is_forward"),
     )
 

@@ -30,8 +30,8 @@ def as_gauges(samples: DataFrame) -> DataFrame:
     """Each sample as the gauge of a queue that has seen nothing else."""
     return samples.selectExpr(
         *_QUEUE,
-        *("timestamp_ns AS latest_ns", "seq AS latest_seq", "depth AS latest_depth"),
-        *("depth AS max_depth", "1L AS sample_count"),
+        "timestamp_ns AS latest_ns", "seq AS latest_seq", "depth AS latest_depth",
+        "depth AS max_depth", "1L AS sample_count",
     )
 
 
@@ -56,9 +56,9 @@ def backpressure_episodes(
     samples = latest_by(known, [*_QUEUE, "timestamp_ns"], "seq", ["depth", "high"])
     # The first low sample after an episode joins it, only to tell when it ended.
     members = with_previous(samples, _BY_TIME, ["high"], keep="high OR previous.high").selectExpr(
-        *(*_QUEUE, "timestamp_ns", "previous.high IS TRUE AS follows_high"),
-        *("IF(high, timestamp_ns, NULL) AS start_ns", "IF(high, timestamp_ns, NULL) AS end_ns"),
-        *("bigint(high) AS sample_count", "IF(high, depth, NULL) AS peak_depth"),
+        *_QUEUE, "timestamp_ns", "previous.high IS TRUE AS follows_high",
+        "IF(high, timestamp_ns, NULL) AS start_ns", "IF(high, timestamp_ns, NULL) AS end_ns",
+        "bigint(high) AS sample_count", "IF(high, depth, NULL) AS peak_depth",
         "IF(high, NULL, timestamp_ns) AS recovered_ns",
     )
     episodes = Chains(

@@ -1,6 +1,6 @@
 """Bookkeeping of the fused files that units upload: validity, completeness, delay, and merging of repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import file_label, wall_time
@@ -59,7 +59,7 @@ def file_report(exports: DataFrame, runs: DataFrame, output_hz: int = ON_BOARD.o
         )
         .join(runs, "run_id", "left")
         .select(
-            *("run_id", "file_name", "upload_count", "row_count", "first_ns", "last_ns"),
+            "run_id", "file_name", "upload_count", "row_count", "first_ns", "last_ns",
             F.expr(f"IF(rotation_sec > 0, row_count / ({output_hz}L * rotation_sec), NULL) AS fill_share"),
             delay_s.alias("upload_delay_s"),
         )
@@ -104,16 +104,37 @@ def current_rows(exports: DataFrame) -> DataFrame:
     return latest_uploads(exports, FUSED_VALUES)
 
 
-def merge_uploads(load: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Upsert uploaded rows into rows merged earlier: the latest upload of each wins as a whole.
+def daily_versions(exports: DataFrame) -> DataFrame:
+    """Per fused row and `day` of upload: that day's latest version, and in `uploads` the day's count of uploads."""
+    return (
+        exports.dropDuplicates([*_ROW, "uploaded_at", "day", "file_name"])
+        .groupBy("timestamp_ns", "run_id", "day")
+        .agg(_latest_version(), F.expr("map(day, count(*)) AS uploads"))
+        .select(*_ROW, "latest.*", "uploads", "day")
+    )
+
+
+def merge_versions(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """Upsert one day's versions into those merged earlier. The latest upload of each row wins as a whole.
 
-    `uploads` keeps the times at which a row's file was sent. It makes the merge indifferent to order and repetition.
+    Uploads stay counted by day, which makes the merge indifferent to the order of loads and to their repetition.
     """
-    versions = load.selectExpr(*_ROW, *_VERSIONED, "uploaded_at AS sent_at")
-    if stored is not None:
-        versions = versions.unionByName(stored.selectExpr(*_ROW, *_VERSIONED, "explode(uploads) AS sent_at"))
+    counts = "coalesce(first(uploads) FILTER (WHERE is_new = {}), map())"
+    uploads = f"map_zip_with({counts.format(False)}, {counts.format(True)}, (day, old, new) -> greatest(old, new))"
     return (
-        versions.groupBy("timestamp_ns", "run_id")
-        .agg(F.max_by(F.struct(*_VERSIONED), "uploaded_at").alias("latest"), F.collect_set("sent_at").alias("uploads"))
+        load.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        .groupBy("timestamp_ns", "run_id")
+        .agg(_latest_version(), F.expr(f"{uploads} AS uploads"))
         .select(*_ROW, "latest.*", "uploads")
     )
+
+
+def with_upload_count(versions: DataFrame) -> DataFrame:
+    """Replace the counts by day with their total, `upload_count`."""
+    total = "aggregate(map_values(uploads), 0L, (total, count) -> total + count)"
+    return versions.selectExpr(*_ROW, *_VERSIONED, f"{total} AS upload_count")
+
+
+def _latest_version() -> Column:
+    return F.expr(f"max_by(struct({', '.join(_VERSIONED)}), uploaded_at) AS latest")

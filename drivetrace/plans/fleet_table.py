@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import MINUTE_NS, period_no
-from drivetrace.operators.uploads import merge_uploads
+from drivetrace.operators.uploads import daily_versions, merge_versions, with_upload_count
 from drivetrace.sources.revisions import RevisedTable
 from drivetrace.sources.schemas import TABLES
 from drivetrace.sources.workspace import checkpoint, job_dir
@@ -29,8 +29,8 @@ class FleetTable:
 
     def merge(self, exports: DataFrame) -> None:
         """Upsert, one after the other, the loads that are new or have grown since they were applied."""
-        dated = _by_minute(exports).withColumn("day", F.col("uploaded_at").cast("date"))
-        minutes = checkpoint(dated.groupBy("day", *self.table.keys).count())
+        dated = _by_day(exports)
+        minutes = checkpoint(_by_minute(dated).groupBy("day", *self.table.keys).count())
         applied = self.applied()
         sizes = {day: rows for day, rows in minutes.groupBy("day").sum("count").collect() if applied.get(day) != rows}
         if not sizes:
@@ -40,23 +40,22 @@ class FleetTable:
         overlaps = plan.select("revision", "holder").dropna().distinct().collect()
 
         # Sorting the input into loads once spares every load a scan of all the others.
-        loads = job_dir(self.spark, None)
-        dated.where(F.col("day").isin(days)).drop("minute").write.parquet(loads, partitionBy="day")
+        loads, versions = job_dir(self.spark, None), daily_versions(dated.where(F.col("day").isin(days)))
+        versions.write.parquet(loads, partitionBy="day")
+        schema = versions.drop("day").schema
         for revision, day in enumerate(days, first):
-            load = self.spark.read.schema(TABLES["fused_exports"]).parquet(f"{loads}/day={day}")
+            rows = self.spark.read.schema(schema).parquet(f"{loads}/day={day}")
             touched = plan.where(f"revision = {revision}")
-            holders = [overlap.holder for overlap in overlaps if overlap.revision == revision]
-            stored = self.table.fetch(touched.withColumn("revision", F.col("holder")), holders) if holders else None
-            merged = _by_minute(merge_uploads(load, stored))
-            self.table.publish(revision, merged, touched, day=day.isoformat(), row_count=sizes[day])
+            if holders := [overlap.holder for overlap in overlaps if overlap.revision == revision]:
+                stored = self.table.fetch(touched.withColumn("revision", F.col("holder")), holders)
+                rows = merge_versions(rows, stored.drop("minute"))
+            self.table.publish(revision, _by_minute(rows), touched, day=day.isoformat(), row_count=sizes[day])
 
     def read(self) -> DataFrame:
         """The current rows, each with the number of uploads that held it."""
         if self.table.next_revision():
-            rows = self.table.read()
-        else:
-            rows = merge_uploads(self.spark.createDataFrame([], TABLES["fused_exports"]))
-        return rows.withColumn("upload_count", F.size("uploads").cast("long")).drop("uploads", "minute")
+            return with_upload_count(self.table.read())
+        return with_upload_count(daily_versions(_by_day(self.spark.createDataFrame([], TABLES["fused_exports"]))))
 
     def _plan(self, minutes: DataFrame, days: list[date], first: int) -> DataFrame:
         """Each minute that a load will touch, with the load's revision and the `holder` of the minute until then."""
@@ -68,5 +67,9 @@ class FleetTable:
         return checkpoint(history.selectExpr("*", holder).where(f"revision >= {first}"))
 
 
+def _by_day(exports: DataFrame) -> DataFrame:
+    return exports.withColumn("day", F.col("uploaded_at").cast("date"))
+
+
 def _by_minute(rows: DataFrame) -> DataFrame:
     return rows.withColumn("minute", period_no(MINUTE_NS))

@@ -30,12 +30,12 @@ FROZEN_MOTIONS = [[0.0] * 6, [1.0, 0.0, G, 0.5, 0.0, 0.0], [0.0, 0.0, -1.0, 0.0,
 # Made-up console output, some of it garbled on purpose.
 REPORT = "[metrics] uptime={}.0s  lidar=1/s imu=2/s   can=3/s fused=4/s drops={} fusion_lat avg={}us max=9.9us"
 OTHER_LINES = [
-    *(None, "", "unit: shutdown complete", "shutdown complete!", "[metrics] uptime", "[metrics] uptime=7.5s lid"),
-    *("[metrics] uptime=x", "[metrics]   queue[can_raw] depth=7", "[metrics] queue[obd] depth=007"),
+    None, "", "unit: shutdown complete", "shutdown complete!", "[metrics] uptime", "[metrics] uptime=7.5s lid",
+    "[metrics] uptime=x", "[metrics]   queue[can_raw] depth=7", "[metrics] queue[obd] depth=007",
     *("[metrics] queue[OBD] depth=1", "[metrics] queue[imu] depth=" + "9" * 19, "[metrics] queue[imu] depth=٣"),
-    *("LiDAR  published=5 dropped=1", "LiDAR published=8 dropped=0", "IMU published=6 dropped=2", "IMU published=6"),
+    "LiDAR  published=5 dropped=1", "LiDAR published=8 dropped=0", "IMU published=6 dropped=2", "IMU published=6",
     *("Fusion published=" + "9" * 18, "Parquet files=1  rows=2", "parquet_exporter: closed .parquet"),
-    *("parquet_exporter: closed /prüf stand/f0.parquet", "parquet_exporter: closed lost.parquet"),
+    "parquet_exporter: closed /prüf stand/f0.parquet", "parquet_exporter: closed lost.parquet",
     *("parquet_exporter: closed f1.parquet.tmp", REPORT.format(1, 2, "3.0").replace("] ", "]  ")),
 ]
 

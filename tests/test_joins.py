@@ -63,8 +63,8 @@ def nothing_is_small(spark, monkeypatch):
 @pytest.mark.parametrize(
     "name",
     [
-        *("can_whitelist_filter", "firmware_latency_comparison", "frame_can_messages", "frame_diagnostics"),
-        *("hardest_braking_clips", "lidar_cap_loss", "metrics_report", "sensor_throughput", "vehicle_daily_summary"),
+        "can_whitelist_filter", "firmware_latency_comparison", "frame_can_messages", "frame_diagnostics",
+        "hardest_braking_clips", "lidar_cap_loss", "metrics_report", "sensor_throughput", "vehicle_daily_summary",
     ],
 )
 def test_results_are_the_same_without_broadcasts(spark, awkward, side_by_side, name):

@@ -1,7 +1,8 @@
 """As-of joins: give each row of one stream the values that another stream had at that time.
 
 Both sides are merged into one timeline and read off with a window, so the cost is that of one sort however dense
-either side is. The left side keeps all its rows. Among right rows that share a time, the highest seq counts.
+either side is. Among right rows that share a time, the highest seq counts. All left rows stay, but if they have a
+seq, their copies count once.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import MILLISECOND_NS, SECOND_NS, floor_div, period_no
 from drivetrace.operators.joins import union_all
-from drivetrace.operators.repeats import latest_by
 from drivetrace.operators.timeline import LATEST, SAMPLES, Timeline, running
 
 # How far apart two sensors' timestamps may be and still describe the same moment.
@@ -21,15 +21,16 @@ TOLERANCE_NS = 5 * MILLISECOND_NS
 def carry_onto(left: DataFrame, right: DataFrame, columns: Sequence[str], line: Timeline = SAMPLES) -> DataFrame:
     """Add the latest non-null value of each right column, on its own, at or before each left row, however old.
 
-    `line` is the order of the right rows. The left rows need only its keys and its first order column.
+    `line` is the order of both sides. Left rows may lack its tie-breaking columns; where they have them, the line
+    says whether their copies count once.
     """
     time, *ties = line.order
-    tie_names = [f"_{name}" for name in ties]
-    updates = right.selectExpr(*line.keys, time, "0 AS _side", *[f"{name} AS _{name}" for name in ties], *columns)
+    left_ties = [name for name in ties if name in left.columns]
+    updates = right.selectExpr(*line.keys, *line.order, "0 AS _side", *columns)
     occupied = left.select(*line.keys, (floor_div(time, line.width) * line.width).alias(time)).distinct()
     merged = running(
         union_all([left.withColumn("_side", F.lit(1)), updates]),
-        line._replace(order=(time, "_side", *tie_names)),
+        line._replace(order=(time, "_side", *ties), has_copies=line.has_copies and left_ties == ties),
         dict.fromkeys(columns, LATEST),
         outline=union_all([updates, occupied]),
     )
@@ -100,16 +101,19 @@ def _with_neighbours(left: DataFrame, right: DataFrame, columns: Sequence[str],
     """
     width = max(SECOND_NS, 20 * tolerance_ns)
     reach = [floor_div(f"timestamp_ns + {shift}", width) for shift in (-tolerance_ns, tolerance_ns)]
-    candidates = latest_by(right, ["run_id", "timestamp_ns"], "seq", columns).select(
-        "run_id",
-        "timestamp_ns",
+    candidates = right.select(
+        "run_id", "timestamp_ns", "seq",
         F.struct("timestamp_ns", *columns).alias("_row"),
         F.explode(F.sequence(*reach)).alias("_slice"),
     )
-    in_time_order = "OVER (PARTITION BY _slice, run_id ORDER BY timestamp_ns, _is_left)"
+    in_time_order = "OVER (PARTITION BY _slice, run_id ORDER BY timestamp_ns, _is_left, seq)"
+    following = {name: f"lead({name}) {in_time_order}" for name in ("timestamp_ns", "_is_left", "seq")}
+    superseded = "timestamp_ns = {timestamp_ns} AND IF(_is_left, seq = {seq}, NOT {_is_left})".format(**following)
     return (
         union_all([left.withColumn("_slice", period_no(width)), candidates])
         .selectExpr("*", "_row IS NULL AS _is_left")
+        .selectExpr("*", f"{superseded} AS _superseded")
+        .where("_superseded IS NOT TRUE")
         .selectExpr(
             "*",
             f"lag(_row) IGNORE NULLS {in_time_order} AS _before",

@@ -11,8 +11,8 @@ from drivetrace.operators.asof import TOLERANCE_NS, asof_interpolate, asof_neare
 from drivetrace.operators.can import mask_identifiers
 from drivetrace.operators.imu import valid_samples
 from drivetrace.operators.joins import interval_join, join_per_run
-from drivetrace.operators.repeats import distinct_packs, distinct_rows
-from drivetrace.operators.timeline import SAMPLES, with_previous
+from drivetrace.operators.repeats import distinct_packs, distinct_rows, without_floods
+from drivetrace.operators.timeline import Timeline, with_previous
 from drivetrace.settings import ON_BOARD, SUDDEN_MPS2, ForwardSector
 from drivetrace.sources.schemas import MAG, MOTION
 from drivetrace.sources.tables import Sensors
@@ -44,8 +44,8 @@ def nearest_samples(points: DataFrame, imu: DataFrame, tolerance_ns: int = TOLER
 
 def interpolate_at_points(points: DataFrame, imu: DataFrame, tolerance_ns: int = TOLERANCE_NS) -> DataFrame:
     """Acceleration and turn rate at the exact time of every point, for undoing the motion within a turn."""
-    stamps = distinct_rows(points.select("run_id", "seq", "timestamp_ns"))
-    return asof_interpolate(stamps, valid_samples(imu), MOTION, tolerance_ns)
+    stamps = without_floods(points).select("run_id", "seq", "timestamp_ns")
+    return asof_interpolate(stamps, valid_samples(without_floods(imu)), MOTION, tolerance_ns)
 
 
 def frame_messages(points: DataFrame, can: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def diagnose_frames(frames: DataFrame, sector: ForwardSector = ON_BOARD.sector)
         .groupBy("run_id")
         .agg(F.expr("min_by(gyro_z, (timestamp_ns, seq)) AS first_gyro_z"))
     )
-    in_order = SAMPLES._replace(width=10 * MINUTE_NS)
+    in_order = Timeline(("timestamp_ns", "seq"), 10 * MINUTE_NS)
     return with_previous(join_per_run(measured, baselines, "left"), in_order, ["timestamp_ns"]).selectExpr(
         "run_id", "seq", "timestamp_ns", "point_count", "forward_density", "can_per_s",
         "double(gyro_z) - first_gyro_z AS gyro_z_drift",
@@ -153,7 +153,8 @@ def _messages_in_windows(anchors: DataFrame, can: DataFrame) -> DataFrame:
 def _around_anchors(anchors: DataFrame, samples: DataFrame, tolerance_ns: int) -> DataFrame:
     """The samples, about one in ten, that lie near an anchor or between it and the start of its turn."""
     start = f"least(frame_no * {FRAME_NS}, anchor_ns - {tolerance_ns})"
-    return interval_join(anchors, samples, start, f"anchor_ns + {tolerance_ns + 1}", FRAME_NS).select(*samples.columns)
+    nearby = interval_join(anchors, samples, start, f"anchor_ns + {tolerance_ns + 1}", FRAME_NS)
+    return distinct_rows(nearby.select(*samples.columns))
 
 
 def _frame_samples(anchors: DataFrame, imu: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivetrace.functions.clock import SECOND_NS, period_no
+from drivetrace.functions.clock import period_no
 from drivetrace.functions.numeric import is_finite, norm
 from drivetrace.functions.quaternion import ORIENTATION, ROTATION, segment_products
 from drivetrace.operators.asof import TOLERANCE_NS
-from drivetrace.operators.repeats import distinct_neighbours, distinct_rows
+from drivetrace.operators.repeats import distinct_neighbours, without_floods
 from drivetrace.operators.timeline import LATEST, TICKS, fill_steps
 from drivetrace.settings import GRAVITY, ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import ACCEL, GYRO, MOTION, OMEGA
@@ -21,9 +21,6 @@ from drivetrace.sources.workspace import checkpoint
 # At or below this acceleration, in m/s², the sensor is falling or dead and says nothing about where down is.
 MIN_TILT_ACCEL = 0.5
 
-# More stored samples than this in one second of a run cannot have come from the sensor.
-FLOOD_ROWS_PER_S = 50_000
-
 TILT = ("tilt_w", "tilt_x", "tilt_y", "tilt_z")
 
 _TICK_KEYS = ("run_id", "tick")
@@ -75,12 +72,9 @@ def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame
     A tick's rotation does not depend on the orientation it is applied to, which takes the work at the sample rate
     out of the sequential part of the filter.
     """
-    samples = _ticked(imu, settings)
-    # Sorting puts copies side by side, where they are dropped for free. Only a flood of them needs its own shuffle.
-    if not imu.groupBy("run_id", period_no(SECOND_NS)).count().where(f"count > {FLOOD_ROWS_PER_S}").isEmpty():
-        samples = distinct_rows(samples)
     ordered = (
-        samples.repartition("tick", "run_id")
+        _ticked(without_floods(imu), settings)
+        .repartition("tick", "run_id")
         .sortWithinPartitions("tick", "run_id", "timestamp_ns", "seq")
         .select(*_TICK_KEYS, "seq", *MOTION)
     )

@@ -11,7 +11,7 @@ from drivetrace.operators.can import readings, speed_readings
 from drivetrace.operators.imu import valid_samples
 from drivetrace.operators.joins import broadcast_if_small, join_per_run
 from drivetrace.operators.percentiles import distribution
-from drivetrace.operators.repeats import distinct_rows, latest_by
+from drivetrace.operators.repeats import distinct_rows, is_first_copy, latest_by, without_floods
 from drivetrace.operators.runs import vehicles
 from drivetrace.operators.timeline import MAX, SAMPLES, Chains, running, with_previous
 from drivetrace.settings import ON_BOARD
@@ -45,7 +45,7 @@ def drift_per_second(imu: DataFrame) -> DataFrame:
 def stuck_stretches(imu: DataFrame, min_samples: int = 10) -> DataFrame:
     """Stretches of at least `min_samples` (2 or more) valid samples in a row with the very same six values."""
     unchanged = " AND ".join(f"{name} = previous.{name}" for name in MOTION)
-    repeats = with_previous(distinct_rows(valid_samples(imu)), SAMPLES, ["timestamp_ns", "seq", *MOTION], unchanged)
+    repeats = with_previous(valid_samples(without_floods(imu)), SAMPLES, ["timestamp_ns", "seq", *MOTION], unchanged)
     links = repeats.selectExpr(
         "run_id", "previous.seq AS first_seq", "seq AS last_seq",
         "previous.timestamp_ns AS start_ns", "timestamp_ns AS end_ns", "1L AS links",
@@ -73,9 +73,9 @@ def stuck_stretches(imu: DataFrame, min_samples: int = 10) -> DataFrame:
 def sampling_jitter(imu: DataFrame, rate_hz: int = ON_BOARD.imu_rate_hz) -> DataFrame:
     """Per run, the spread of the intervals between samples and how many miss the period by more than a tenth."""
     period_ns = SECOND_NS // rate_hz
-    times = imu.selectExpr(*_RECORD, "timestamp_ns AS previous_ns")
+    times = without_floods(imu).selectExpr(*_RECORD, "timestamp_ns AS previous_ns")
     intervals = (
-        running(distinct_rows(times), SAMPLES, {"previous_ns": MAX}, exclusive=True, outline=times)
+        running(times, SAMPLES, {"previous_ns": MAX}, exclusive=True)
         .where("previous_ns IS NOT NULL")
         .selectExpr("run_id", "timestamp_ns - previous_ns AS interval_ns")
     )
@@ -98,10 +98,13 @@ def plot_envelope(imu: DataFrame, bucket_ns: int = 100 * MILLISECOND_NS) -> Data
     }
     summary = "struct(" + ", ".join(f"{formula} AS {name}" for name, formula in statistics.items()) + ") AS {0}"
     keys = ["bucket_start_ns", "run_id"]
+    in_order = Window.partitionBy(*keys).orderBy("timestamp_ns", "seq")
     return (
-        distinct_rows(imu.select(*_RECORD, *[finite(name).alias(name) for name in IMU_CHANNELS]))
+        without_floods(imu)
+        .select(*_RECORD, *[finite(name).alias(name) for name in IMU_CHANNELS])
         .withColumn("bucket_start_ns", period_no(bucket_ns) * bucket_ns)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("timestamp_ns", "seq")))
+        .withColumns({"place": F.row_number().over(in_order), "counts": is_first_copy(in_order)})
+        .where("counts")
         .groupBy(*keys)
         .agg(*[F.expr(summary.format(name)) for name in IMU_CHANNELS])
         .unpivot(keys, list(IMU_CHANNELS), "channel", "summary")
@@ -113,7 +116,7 @@ def plot_envelope(imu: DataFrame, bucket_ns: int = 100 * MILLISECOND_NS) -> Data
 def with_latest_obd(imu: DataFrame, can: DataFrame) -> DataFrame:
     """Give every sample the latest value of each OBD-II signal, zeros included, and the age of the speed."""
     decoded = readings(can).selectExpr("*", "IF(speed_mps IS NULL, NULL, timestamp_ns) AS speed_ns")
-    return carry_onto(distinct_rows(imu.select(*_RECORD)), decoded, [*SIGNAL_NAMES, "speed_ns"]).selectExpr(
+    return carry_onto(without_floods(imu).select(*_RECORD), decoded, [*SIGNAL_NAMES, "speed_ns"]).selectExpr(
         *_RECORD, *SIGNAL_NAMES, "timestamp_ns - speed_ns AS speed_age_ns"
     )
 
@@ -157,7 +160,7 @@ def fit_gyro_bias(imu: DataFrame, can: DataFrame, runs: DataFrame) -> DataFrame:
             sqrt(greatest(0, var_pop(gyro_{axis}) - pow({slope}, 2) * var_pop(warmth))) AS rmse)"""
 
     return (
-        _at_standstill(imu.where(is_finite(*GYRO, "temperature_c")), can, runs)
+        _at_standstill(imu, can, runs)
         .selectExpr("*", f"double(temperature_c) - {CALIBRATION_C} AS warmth")
         .groupBy("vehicle_id")
         .agg(F.expr(f"array({', '.join(fit(axis) for axis in 'xyz')}) AS fits"))
@@ -166,14 +169,16 @@ def fit_gyro_bias(imu: DataFrame, can: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _at_standstill(imu: DataFrame, can: DataFrame, runs: DataFrame) -> DataFrame:
-    """The samples, with their vehicle, whose latest speed is a fresh 0. Seconds without one are never sorted."""
+    """The usable samples, with their vehicle, whose latest speed is a fresh 0. Seconds without one are never sorted."""
     speeds = checkpoint(join_per_run(speed_readings(can), vehicles(runs)))
     vouched = F.sequence(period_no(SECOND_NS), floor_div(f"timestamp_ns + {STANDSTILL_NS}", SECOND_NS))
     seconds = speeds.where("speed_mps = 0").select("run_id", F.explode(vouched).alias("second_no")).distinct()
     candidates = (
-        imu.withColumn("second_no", period_no(SECOND_NS))
+        without_floods(imu)
+        .where(is_finite(*GYRO, "temperature_c"))
+        .withColumn("second_no", period_no(SECOND_NS))
         .join(broadcast_if_small(seconds), ["second_no", "run_id"], "left_semi")
         .select(*_RECORD, *GYRO, "temperature_c")
     )
-    matched = asof_backward(distinct_rows(candidates), speeds, ["speed_mps", "vehicle_id"], STANDSTILL_NS)
+    matched = asof_backward(candidates, speeds, ["speed_mps", "vehicle_id"], STANDSTILL_NS)
     return matched.where("speed_mps = 0")

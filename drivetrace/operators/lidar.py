@@ -8,7 +8,7 @@ from drivetrace.functions.lidar import COORDINATES, RING_COUNT, is_echo, is_forw
 from drivetrace.functions.numeric import finite, norm
 from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.can import speed_readings
-from drivetrace.operators.repeats import count_once, distinct_rows
+from drivetrace.operators.repeats import FLOOD_ROWS, count_once, distinct_rows, is_first_copy, without_floods
 from drivetrace.operators.runs import vehicles
 from drivetrace.operators.timeline import TICKS, fill_steps
 from drivetrace.settings import ON_BOARD, ForwardSector, FusionSettings
@@ -27,7 +27,8 @@ def mark_forward(points: DataFrame, sector: ForwardSector = ON_BOARD.sector) ->
 
 def tick_head(points: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """The points that fusion looks at, with their `point_rank` in the tick by time and then seq, and `is_forward`."""
-    return _ranked(points.withColumn("tick", period_no(settings.tick_ns)), settings.max_points).select(
+    ticked = without_floods(points).withColumn("tick", period_no(settings.tick_ns))
+    return _ranked(ticked, settings.max_points).select(
         "run_id", "seq", "tick", "point_rank", "timestamp_ns", *COORDINATES, "intensity", "ring_id",
         is_forward(settings.sector).alias("is_forward"),
     )
@@ -40,22 +41,23 @@ def tick_counts(marked: DataFrame, settings: FusionSettings = ON_BOARD) -> DataF
     """
     limit = settings.max_points
     points = marked.select("run_id", "seq", "timestamp_ns", "is_forward", period_no(settings.tick_ns).alias("tick"))
-    totals = count_once(points, _TICK_KEYS, {"point_count": "true", "forward_points": "is_forward"})
-    all_used = ["*", "point_count AS points_used", "forward_points AS forward_used"]
+    counts = {"point_count": "true", "forward_points": "is_forward"}
+    totals = count_once(points, _TICK_KEYS, counts, stored=("sum", "1"))
+    all_used = [*_TICK_KEYS, *counts, "point_count AS points_used", "forward_points AS forward_used"]
     if limit is None:
         return totals.selectExpr(*all_used)
 
     totals = checkpoint(totals)
     crowded = totals.where(f"point_count > {limit}")
-    (crowded_points,) = crowded.selectExpr("coalesce(sum(point_count), 0)").first()
-    if crowded_points <= FEW_CROWDED_TICKS * limit:
-        candidates = points.join(F.broadcast(crowded), _TICK_KEYS)
-    else:
-        candidates = _task_heads(points, limit).join(crowded, _TICK_KEYS)
+    crowded_ticks, is_flooded = crowded.selectExpr("count(*)", f"max(stored - point_count) > {FLOOD_ROWS}").first()
+    if crowded_ticks <= FEW_CROWDED_TICKS:
+        crowded = F.broadcast(crowded)
+        points = points.join(crowded, _TICK_KEYS, "left_semi")
     heads = (
-        _ranked(candidates, limit)
-        .groupBy(*totals.columns)
+        _ranked(distinct_rows(points) if is_flooded else points, limit)
+        .groupBy(*_TICK_KEYS)
         .agg(F.expr("count(*) AS points_used"), F.expr("count_if(is_forward) AS forward_used"))
+        .join(crowded.drop("stored"), _TICK_KEYS)
     )
     return totals.where(f"point_count <= {limit}").selectExpr(*all_used).unionByName(heads)
 
@@ -167,16 +169,7 @@ def ring_health(points: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _ranked(points: DataFrame, limit: int | None) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*_TICK_KEYS).orderBy("timestamp_ns", "seq"))
-    ranked = distinct_rows(points).withColumn("point_rank", rank)
-    return ranked if limit is None else ranked.where(f"point_rank <= {limit}")
-
-
-def _task_heads(points: DataFrame, limit: int) -> DataFrame:
-    """Drop the points that are beyond the limit even among those that one task reads.
-
-    Spark applies this before it shuffles, which removes five points in six at the sensor's full rate.
-    """
-    rank = F.dense_rank().over(Window.partitionBy(*_TICK_KEYS, "_task").orderBy("timestamp_ns", "seq"))
-    ranked = points.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
-    return ranked.where(f"_rank <= {limit}").select(*points.columns)
+    """Each tick's first points, once each. Spark applies the limit before the shuffle too: five in six at full rate."""
+    in_order = Window.partitionBy(*_TICK_KEYS).orderBy("timestamp_ns", "seq")
+    ranked = points.withColumns({"point_rank": F.dense_rank().over(in_order), "counts": is_first_copy(in_order)})
+    return ranked.where("counts" if limit is None else f"counts AND point_rank <= {limit}")

@@ -10,7 +10,7 @@ from drivetrace.functions.numeric import translate
 from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.joins import join_per_run
 from drivetrace.operators.percentiles import distribution
-from drivetrace.operators.repeats import distinct_rows, latest_by
+from drivetrace.operators.repeats import distinct_rows, latest_by, without_floods
 from drivetrace.operators.timeline import Chains, Timeline, with_previous
 from drivetrace.settings import QUEUE_CAPACITIES, STAGE_QUEUES
 
@@ -82,10 +82,10 @@ def drops_by_fill(events: DataFrame, depths: DataFrame, capacities: Mapping[str,
     fills = _with_capacity(depths, capacities).selectExpr(
         *_QUEUE, "timestamp_ns", "seq", "int(10 * least(greatest(depth, 0), capacity - 1) div capacity) AS fill_tenth"
     )
-    feeding = distinct_rows(events.where(F.col("stage").isin(*STAGE_QUEUES)).drop("frame_no", "item_count"))
+    feeding = without_floods(events).where(F.col("stage").isin(*STAGE_QUEUES))
     feeding = feeding.withColumn("queue_name", translate("stage", STAGE_QUEUES))
     return (
-        carry_onto(feeding, fills, ["fill_tenth"], _BY_TIME._replace(order=("timestamp_ns", "seq")))
+        carry_onto(feeding, fills, ["fill_tenth"], _BY_TIME._replace(order=("timestamp_ns", "seq"), has_copies=True))
         .groupBy("stage", F.expr("coalesce(fill_tenth, -1) AS fill_tenth"))
         .agg(
             F.expr("count(*) AS event_count"),

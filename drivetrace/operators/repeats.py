@@ -1,12 +1,12 @@
 """Counting repeated rows and repeated uploads once.
 
-All of these are aggregations, so copies collapse inside the task that reads them: a row that was written a
-billion times costs the shuffle no more than one row per task.
+Aggregation collapses copies inside the task that reads them: a row that was written a billion times costs the
+shuffle no more than one row per task.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import floor_div
@@ -14,6 +14,9 @@ from drivetrace.functions.clock import floor_div
 # A pack holds the rows of this many consecutive values of seq, and so never more rows than that.
 PACK_ROWS = 4096
 
+# More stored rows than this for one pack are a flood of copies.
+FLOOD_ROWS = 16 * PACK_ROWS
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per run_id and seq. Rows that share both are exact copies, left by a retried write."""
@@ -24,6 +27,20 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def without_floods(rows: DataFrame) -> DataFrame:
+    """The rows, with their copies collapsed only if a narrow scan finds so many that they would overload a task.
+
+    This is for operators that sort anyway and can then skip the few copies for free, which saves a whole shuffle.
+    """
+    flooded = rows.groupBy("run_id", floor_div("seq", PACK_ROWS)).count().where(f"count > {FLOOD_ROWS}")
+    return rows if flooded.isEmpty() else distinct_rows(rows)
+
+
+def is_first_copy(in_order: WindowSpec) -> Column:
+    """Whether a row is the first of those that tie in an order which ends in seq."""
+    return F.rank().over(in_order) == F.row_number().over(in_order)
+
+
 def distinct_packs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct rows as arrays in the column `pack`, beside run_id and the `keys` that a pack's rows share."""
     fields = [name for name in rows.columns if name not in ("run_id", *keys)]

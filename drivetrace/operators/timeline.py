@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import SECOND_NS, floor_div
+from drivetrace.operators.repeats import is_first_copy
 from drivetrace.session import spread
 
 _SLICE = "_slice"
 
 
 class Timeline(NamedTuple):
-    """Rows that share `keys`, sorted by `order`, in slices that are `width` wide in the first order column."""
+    """Rows that share `keys`, sorted by `order`, in slices that are `width` wide in the first order column.
+
+    With `has_copies`, rows that tie in the order are copies, and `running` and `with_previous` keep one of them.
+    """
 
     order: tuple[str, ...]
     width: int
     keys: tuple[str, ...] = ("run_id",)
+    has_copies: bool = False
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SLICE, floor_div(self.order[0], self.width))
@@ -30,12 +35,16 @@ class Timeline(NamedTuple):
         # Spark's sort compares its first column fastest, and in a long run only the slice tells rows apart.
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
+    def counts(self) -> Column:
+        """Whether a row of a slice counts, as opposed to being a further copy."""
+        return is_first_copy(self.within_slice()) if self.has_copies else F.lit(True)
+
     def across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
 TICKS = Timeline(("tick",), 6000)
-SAMPLES = Timeline(("timestamp_ns", "seq"), 10 * SECOND_NS)
+SAMPLES = Timeline(("timestamp_ns", "seq"), 10 * SECOND_NS, has_copies=True)
 
 
 class Fold(NamedTuple):
@@ -87,12 +96,16 @@ def running(
         exclusive: Stop just before each row.
         outline: A cheaper frame that occupies the same slices and has the same totals in each.
     """
+    if line.has_copies and SUM in folds.values():
+        raise ValueError("a running sum needs distinct rows, because copies would enter the totals of their slices")
     carried = _carried_in(line.sliced(rows if outline is None else outline), line, folds)
     carried = carried.selectExpr(*line.keys, _SLICE, *[f"{name} AS _carried_{name}" for name in folds])
     so_far = line.within_slice().rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    local = {name: fold.over_window(name).over(so_far) for name, fold in folds.items()}
     return (
         line.sliced(rows)
-        .withColumns({name: fold.over_window(name).over(so_far) for name, fold in folds.items()})
+        .withColumns({**local, "_counts": line.counts()})
+        .where("_counts")
         .join(carried, [_SLICE, *line.keys], "left")
         .withColumns({name: fold.combine(F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()})
         .select(*rows.columns)
@@ -159,13 +172,14 @@ def with_previous(rows: DataFrame, line: Timeline, columns: Sequence[str], keep:
 
     `keep` is a SQL condition on the result. Rows inside a slice that fail it are spared the second shuffle.
     """
-    row_before = F.lag(F.struct(*columns)).over(line.within_slice())
+    row_before = F.lag(F.struct(*columns))
+    within = _pool_edges(line.sliced(rows), line, previous=row_before.over(line.within_slice()), _counts=line.counts())
+    copies_last = line.within_slice().orderBy(*line.order, F.desc("_counts"))
     return (
-        _pool_edges(line.sliced(rows), line, previous=row_before)
-        .where(f"{_SLICE} IS NULL OR ({keep})")
-        .withColumn("previous", F.coalesce("previous", row_before))
-        .where(keep)
-        .drop(_SLICE)
+        within.where(f"{_SLICE} IS NULL OR (_counts AND ({keep}))")
+        .withColumn("previous", F.coalesce("previous", row_before.over(copies_last)))
+        .where(f"_counts AND ({keep})")
+        .drop(_SLICE, "_counts")
     )
 
 

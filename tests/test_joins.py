@@ -1,9 +1,9 @@
-"""As-of joins, and the ways that joins take when a side is too large to broadcast."""
+"""As-of joins, and the ways that jobs take when a side is too large to broadcast or copies flood a table."""
 
 import pytest
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import joins, lidar
+from drivetrace.operators import joins, lidar, repeats
 from drivetrace.operators.asof import asof_backward, asof_interpolate, asof_nearest
 from tests.support import MS, SECOND, assert_same, frame, run_sql, specification, tuples
 
@@ -50,10 +50,17 @@ def test_size_is_measured_with_the_length_of_texts(spark, monkeypatch):
     assert not joins.is_small(spark.range(10).selectExpr("id", "repeat('long', 50) AS text"))
 
 
+def test_only_a_flood_of_copies_is_collapsed_ahead_of_a_sort(spark):
+    assert repeats.without_floods(spark.range(200_000).selectExpr("1L AS run_id", "id div 2 AS seq")).count() == 200_000
+    assert repeats.without_floods(spark.range(200_000).selectExpr("1L AS run_id", "id % 2 AS seq")).count() == 2
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(lidar, "FEW_CROWDED_TICKS", 0)
+    monkeypatch.setattr(lidar, "FLOOD_ROWS", 0)
+    monkeypatch.setattr(repeats, "FLOOD_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -65,7 +72,8 @@ def nothing_is_small(spark, monkeypatch):
     [
         "can_whitelist_filter", "firmware_latency_comparison", "frame_can_messages", "frame_diagnostics",
         "hardest_braking_clips", "lidar_cap_loss", "metrics_report", "sensor_throughput", "vehicle_daily_summary",
+        "imu_stuck_readings", "orientation_filter", "point_imu_interpolation",
     ],
 )
-def test_results_are_the_same_without_broadcasts(spark, awkward, side_by_side, name):
+def test_the_ways_for_large_and_flooded_input_give_the_same_result(spark, awkward, side_by_side, name):
     side_by_side(lambda name: assert_same(JOBS[name](spark, awkward), run_sql(specification(name), awkward)))

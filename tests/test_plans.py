@@ -33,6 +33,10 @@ def test_filters_reach_the_scan(spark, awkward, capsys):
     assert "GreaterThanOrEqual(latency_ns,0)" in plan_of(JOBS["latency_histogram"](spark, awkward), capsys)
 
 
+def test_the_point_limit_applies_before_the_shuffle(spark, awkward, capsys):
+    assert re.search(r"dense_rank\(.*\), 500, Partial", plan_of(JOBS["lidar_tick_head"](spark, awkward), capsys))
+
+
 @pytest.mark.parametrize("name", ["frame_can_messages", "point_imu_interpolation", "imu_latest_obd"])
 def test_joins_in_time_never_compare_all_pairs(spark, awkward, capsys, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(JOBS[name](spark, awkward), capsys))

@@ -63,6 +63,12 @@ def test_with_previous(rows, line):
     ]
 
 
+def test_copies_count_once(rows, line):
+    tripled, forgiving = rows.union(rows).union(rows), line._replace(has_copies=True)
+    assert tuples(running(tripled, forgiving, {"peak": MAX}, True)) == tuples(running(rows, line, {"peak": MAX}, True))
+    assert tuples(with_previous(tripled, forgiving, ["step"])) == tuples(with_previous(rows, line, ["step"]))
+
+
 def test_chains(rows, line):
     expected = []
     for run_id, steps in RUNS.items():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from drivetrace.functions.clock import MILLISECOND_NS, SECOND_NS, floor_div, period_no
 from drivetrace.operators.joins import union_all
 from drivetrace.operators.timeline import LATEST, SAMPLES, Timeline, running
+from drivetrace.sources.workspace import checkpoint
 
 # How far apart two sensors' timestamps may be and still describe the same moment.
 TOLERANCE_NS = 5 * MILLISECOND_NS
@@ -25,16 +26,19 @@ def carry_onto(left: DataFrame, right: DataFrame, columns: Sequence[str], line:
     says whether their copies count once.
     """
     time, *ties = line.order
-    left_ties = [name for name in ties if name in left.columns]
+    has_copies = line.has_copies and set(ties) <= set(left.columns)
+    merged_line = line._replace(order=(time, "_side", *ties), has_copies=has_copies)
+    asking = left.withColumn("_side", F.lit(1))
     updates = right.selectExpr(*line.keys, *line.order, "0 AS _side", *columns)
-    occupied = left.select(*line.keys, (floor_div(time, line.width) * line.width).alias(time)).distinct()
-    merged = running(
-        union_all([left.withColumn("_side", F.lit(1)), updates]),
-        line._replace(order=(time, "_side", *ties), has_copies=line.has_copies and left_ties == ties),
-        dict.fromkeys(columns, LATEST),
-        outline=union_all([updates, occupied]),
-    )
-    return merged.where("_side = 1").select(*left.columns, *columns)
+    merged = union_all([asking, updates])
+    if merged_line.is_overfull(merged):
+        distinct_updates = updates.dropDuplicates([*line.keys, *line.order])
+        merged, outline = merged_line.cut_evenly(union_all([asking, distinct_updates])), None
+    else:
+        occupied = left.select(*line.keys, (floor_div(time, line.width) * line.width).alias(time)).distinct()
+        outline = union_all([updates, occupied])
+    carried = running(merged, merged_line, dict.fromkeys(columns, LATEST), outline=outline)
+    return carried.where("_side = 1").select(*left.columns, *columns)
 
 
 def asof_backward(
@@ -95,22 +99,28 @@ def asof_interpolate(
 
 
 def _with_neighbours(left: DataFrame, right: DataFrame, columns: Sequence[str], tolerance_ns: int) -> DataFrame:
-    """Add the right rows `_before` (or at) and `_after` each left row, where they lie within the tolerance.
-
-    Slices are independent: a right row near a border is simply given to the slices on both sides.
-    """
-    width = max(SECOND_NS, 20 * tolerance_ns)
-    reach = [floor_div(f"timestamp_ns + {shift}", width) for shift in (-tolerance_ns, tolerance_ns)]
-    candidates = right.select(
-        "run_id", "timestamp_ns", "seq",
-        F.struct("timestamp_ns", *columns).alias("_row"),
-        F.explode(F.sequence(*reach)).alias("_slice"),
+    """Add the right rows `_before` (or at) and `_after` each left row, where they lie within the tolerance."""
+    line = SAMPLES._replace(width=max(SECOND_NS, 20 * tolerance_ns))
+    packed = right.select("run_id", "timestamp_ns", "seq", F.struct("timestamp_ns", *columns).alias("_row"))
+    if line.is_overfull(union_all([left, packed])):
+        paired = _look_both_ways(left, packed, line)
+    else:
+        paired = _look_within_slices(left, packed, line.width, tolerance_ns)
+    return paired.selectExpr(
+        *left.columns,
+        f"IF(timestamp_ns - _before.timestamp_ns <= {tolerance_ns}, _before, NULL) AS _before",
+        f"IF(_after.timestamp_ns - timestamp_ns <= {tolerance_ns}, _after, NULL) AS _after",
     )
+
+
+def _look_within_slices(left: DataFrame, packed: DataFrame, width_ns: int, tolerance_ns: int) -> DataFrame:
+    """Find both neighbours with one sort. A right row near a border is simply given to the slices on both sides."""
+    reach = F.sequence(*[floor_div(f"timestamp_ns + {shift}", width_ns) for shift in (-tolerance_ns, tolerance_ns)])
     in_time_order = "OVER (PARTITION BY _slice, run_id ORDER BY timestamp_ns, _is_left, seq)"
     following = {name: f"lead({name}) {in_time_order}" for name in ("timestamp_ns", "_is_left", "seq")}
     superseded = "timestamp_ns = {timestamp_ns} AND IF(_is_left, seq = {seq}, NOT {_is_left})".format(**following)
     return (
-        union_all([left.withColumn("_slice", period_no(width)), candidates])
+        union_all([left.withColumn("_slice", period_no(width_ns)), packed.withColumn("_slice", F.explode(reach))])
         .selectExpr("*", "_row IS NULL AS _is_left")
         .selectExpr("*", f"{superseded} AS _superseded")
         .where("_superseded IS NOT TRUE")
@@ -120,9 +130,13 @@ def _with_neighbours(left: DataFrame, right: DataFrame, columns: Sequence[str],
             f"lead(_row) IGNORE NULLS {in_time_order} AS _after",
         )
         .where("_is_left")
-        .selectExpr(
-            *left.columns,
-            f"IF(timestamp_ns - _before.timestamp_ns <= {tolerance_ns}, _before, NULL) AS _before",
-            f"IF(_after.timestamp_ns - timestamp_ns <= {tolerance_ns}, _after, NULL) AS _after",
-        )
     )
+
+
+def _look_both_ways(left: DataFrame, packed: DataFrame, line: Timeline) -> DataFrame:
+    """Find the neighbours however the rows crowd: the row after is the row before on a clock that runs backwards."""
+    backwards = -F.col("timestamp_ns")
+    with_before = checkpoint(carry_onto(left, packed.withColumnRenamed("_row", "_before"), ["_before"], line))
+    later = packed.withColumnRenamed("_row", "_after").withColumn("timestamp_ns", backwards + 1)
+    with_both = carry_onto(with_before.withColumn("timestamp_ns", backwards), later, ["_after"], line)
+    return with_both.withColumn("timestamp_ns", backwards)

@@ -1,18 +1,18 @@
 """Frames anchored on the turns of the LiDAR: assembling them from raw rows, and analysing logged ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.can import RPM, SPEED, THROTTLE, last_reading
 from drivetrace.functions.clock import FRAME_NS, MINUTE_NS, SECOND_NS, period_no
 from drivetrace.functions.lidar import COORDINATES, count_forward, is_forward
 from drivetrace.functions.numeric import finite, is_finite, norm
-from drivetrace.operators.asof import TOLERANCE_NS, asof_interpolate, asof_nearest, carry_onto
+from drivetrace.operators.asof import TOLERANCE_NS, asof_interpolate
 from drivetrace.operators.can import mask_identifiers
 from drivetrace.operators.imu import valid_samples
-from drivetrace.operators.joins import interval_join, join_per_run
-from drivetrace.operators.repeats import distinct_packs, distinct_rows, without_floods
-from drivetrace.operators.timeline import Timeline, with_previous
+from drivetrace.operators.joins import interval_join, join_per_run, merge_on
+from drivetrace.operators.repeats import distinct_packs, distinct_rows
+from drivetrace.operators.timeline import FRAMES, MAX, Timeline, running, with_previous
 from drivetrace.settings import ON_BOARD, SUDDEN_MPS2, ForwardSector
 from drivetrace.sources.schemas import MAG, MOTION
 from drivetrace.sources.tables import Sensors
@@ -36,16 +36,16 @@ def frame_anchors(points: DataFrame) -> DataFrame:
 def nearest_samples(points: DataFrame, imu: DataFrame, tolerance_ns: int = TOLERANCE_NS) -> DataFrame:
     """Each frame with the valid inertial sample nearest its anchor, or with nulls if none is within the tolerance."""
     anchors = frame_anchors(points)
-    nearby = _around_anchors(anchors, valid_samples(imu), tolerance_ns).withColumn("imu_seq", F.col("seq"))
-    return asof_nearest(_stamped(anchors), nearby, ["imu_seq", *MOTION], tolerance_ns).select(
-        "run_id", "frame_no", "anchor_ns", "imu_seq", "offset_ns", *MOTION
+    nearest = _nearest_to_anchors(anchors, valid_samples(imu), f"anchor_ns - {tolerance_ns}", tolerance_ns)
+    return anchors.join(nearest, _KEYS, "left").selectExpr(
+        "run_id", "frame_no", "anchor_ns", "nearest.seq AS imu_seq", "nearest.timestamp_ns - anchor_ns AS offset_ns",
+        *[f"nearest.{name}" for name in MOTION],
     )
 
 
 def interpolate_at_points(points: DataFrame, imu: DataFrame, tolerance_ns: int = TOLERANCE_NS) -> DataFrame:
     """Acceleration and turn rate at the exact time of every point, for undoing the motion within a turn."""
-    stamps = without_floods(points).select("run_id", "seq", "timestamp_ns")
-    return asof_interpolate(stamps, valid_samples(without_floods(imu)), MOTION, tolerance_ns)
+    return asof_interpolate(points.select("run_id", "seq", "timestamp_ns"), valid_samples(imu), MOTION, tolerance_ns)
 
 
 def frame_messages(points: DataFrame, can: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def diagnose_frames(frames: DataFrame, sector: ForwardSector = ON_BOARD.sector)
         .agg(F.expr("min_by(gyro_z, (timestamp_ns, seq)) AS first_gyro_z"))
     )
     in_order = Timeline(("timestamp_ns", "seq"), 10 * MINUTE_NS)
-    return with_previous(join_per_run(measured, baselines, "left"), in_order, ["timestamp_ns"]).selectExpr(
+    rows = join_per_run(in_order.balanced(measured), baselines, "left")
+    return with_previous(rows, in_order, ["timestamp_ns"]).selectExpr(
         "run_id", "seq", "timestamp_ns", "point_count", "forward_density", "can_per_s",
         "double(gyro_z) - first_gyro_z AS gyro_z_drift",
         f"(abs(accel_x) > {SUDDEN_MPS2}D) IS TRUE AS sudden_acceleration",
@@ -134,10 +135,6 @@ def flagged_frames(diagnosed: DataFrame) -> DataFrame:
     return diagnosed.where("sudden_acceleration OR lidar_dropout OR imu_dropout")
 
 
-def _stamped(anchors: DataFrame) -> DataFrame:
-    return anchors.selectExpr("*", "anchor_ns AS timestamp_ns")
-
-
 def _lists(rows: DataFrame, fields: tuple[str, ...], name: str) -> DataFrame:
     """Each frame's distinct rows as one array of structs, by time and then seq."""
     entries = rows.selectExpr(*_KEYS, "timestamp_ns", "seq", f"struct({', '.join(fields)}) AS entry")
@@ -150,27 +147,32 @@ def _messages_in_windows(anchors: DataFrame, can: DataFrame) -> DataFrame:
     return interval_join(anchors, messages, "anchor_ns", f"anchor_ns + {FRAME_NS}", FRAME_NS)
 
 
-def _around_anchors(anchors: DataFrame, samples: DataFrame, tolerance_ns: int) -> DataFrame:
-    """The samples, about one in ten, that lie near an anchor or between it and the start of its turn."""
-    start = f"least(frame_no * {FRAME_NS}, anchor_ns - {tolerance_ns})"
+def _packed(samples: DataFrame) -> Column:
+    """A sample as a struct that compares by time and then seq."""
+    return F.struct("timestamp_ns", "seq", *samples.drop("run_id", "timestamp_ns", "seq").columns)
+
+
+def _nearest_to_anchors(anchors: DataFrame, samples: DataFrame, start: str, tolerance_ns: int) -> DataFrame:
+    """Per frame, the `nearest` of the samples from the time `start` until the tolerance after its anchor.
+
+    Anchors are a turn apart, so this join discards most samples and is cheaper than a general as-of join.
+    """
+    nearness = F.expr("(-abs(timestamp_ns - anchor_ns), -timestamp_ns, seq)")
     nearby = interval_join(anchors, samples, start, f"anchor_ns + {tolerance_ns + 1}", FRAME_NS)
-    return distinct_rows(nearby.select(*samples.columns))
+    return nearby.groupBy(*_KEYS).agg(F.max_by(_packed(samples), nearness).alias("nearest"))
 
 
 def _frame_samples(anchors: DataFrame, imu: DataFrame) -> DataFrame:
-    """Each frame's `imu` and `imu_stale`. A fallback from before the frame's own turn is the last of some turn."""
+    """Each frame's `imu` and `imu_stale`. A fallback lies in the frame's own turn or is the last of an earlier one."""
     samples = valid_samples(imu, (*MOTION, *MAG))
-    last_of_turn = (
-        samples.groupBy(period_no(FRAME_NS), "run_id")
-        .agg(F.max(F.struct("timestamp_ns", "seq", *MOTION, *MAG)).alias("last"))
-        .select("run_id", "last.*")
+    start = f"least(frame_no * {FRAME_NS}, anchor_ns - {TOLERANCE_NS})"
+    last_of_turn = samples.groupBy(period_no(FRAME_NS).alias("frame_no"), "run_id").agg(
+        F.max(_packed(samples)).alias("latest")
     )
-    candidates = checkpoint(
-        _around_anchors(anchors, samples, TOLERANCE_NS)
-        .unionByName(last_of_turn)
-        .select("run_id", "seq", "timestamp_ns", F.struct(*_SAMPLE_FIELDS).alias("nearest"))
-    )
-    with_fallback = carry_onto(_stamped(anchors), candidates.withColumnRenamed("nearest", "earlier"), ["earlier"])
-    return asof_nearest(with_fallback, candidates, ["nearest"]).selectExpr(
-        *_KEYS, "anchor_ns", "coalesce(nearest, earlier) AS imu", "nearest IS NULL AS imu_stale"
+    turns = merge_on(_KEYS, [anchors, _nearest_to_anchors(anchors, samples, start, TOLERANCE_NS), last_of_turn])
+    return (
+        running(checkpoint(turns), FRAMES, {"latest": MAX}, exclusive=True)
+        .where("anchor_ns IS NOT NULL")
+        .select(*_KEYS, "anchor_ns", F.coalesce("nearest", "latest").dropFields("seq").alias("imu"))
+        .selectExpr("*", f"(anchor_ns - imu.timestamp_ns <= {TOLERANCE_NS}) IS NOT TRUE AS imu_stale")
     )

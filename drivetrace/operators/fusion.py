@@ -17,11 +17,12 @@ from drivetrace.functions.quaternion import ORIENTATION, ROTATION, yaw
 from drivetrace.operators.can import readings, tick_readings
 from drivetrace.operators.frames import frame_anchors
 from drivetrace.operators.imu import TILT, motion_outputs, tick_steps
-from drivetrace.operators.joins import union_all
+from drivetrace.operators.joins import merge_on, union_all
 from drivetrace.operators.lidar import mark_forward, tick_counts
 from drivetrace.operators.orientation import orient
 from drivetrace.operators.repeats import count_once
-from drivetrace.operators.timeline import LATEST, SUM, TICKS, Timeline, fill_steps, running, with_previous
+from drivetrace.operators.timeline import FRAMES, LATEST, SUM, TICKS, fill_steps, running, with_previous
+from drivetrace.session import run_together
 from drivetrace.settings import ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import FUSED, LIN_ACCEL, OMEGA
 from drivetrace.sources.tables import Sensors
@@ -51,11 +52,11 @@ def fuse(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
 
 def tick_inputs(marked: Sensors, settings: FusionSettings = ON_BOARD, *others: DataFrame) -> TickInputs:
     """Reduce the sensors to ticks. LiDAR points come from `mark_forward`; `others` add columns to some ticks."""
-    density = tick_counts(marked.lidar, settings).selectExpr(
-        *_KEYS, f"forward_used / {settings.sector.volume_m3}D AS lidar_density_fwd"
+    counts, steps = run_together(
+        marked.imu.sparkSession, lambda: tick_counts(marked.lidar, settings), lambda: tick_steps(marked.imu, settings)
     )
-    steps = tick_steps(marked.imu, settings).select(*_STEP, *motion_outputs())
-    return _combine([steps, density, *others], marked.can, marked, settings)
+    density = counts.selectExpr(*_KEYS, f"forward_used / {settings.sector.volume_m3}D AS lidar_density_fwd")
+    return _combine([steps.select(*_STEP, *motion_outputs()), density, *others], marked.can, marked, settings)
 
 
 def track(inputs: TickInputs, settings: FusionSettings = ON_BOARD, resume_from: DataFrame | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def frame_poses(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFr
     states = _drive(sensors.imu, sensors.can, sensors, settings)
     columns = ["run_id", "frame_no", "anchor_ns", *ORIENTATION, "yaw_rad", "pos_x", "pos_y", "speed_mps"]
     poses = anchors.join(states, _KEYS).select(*columns)
-    return with_previous(poses, Timeline(("frame_no",), 6000), ["pos_x", "pos_y"]).selectExpr(
+    return with_previous(poses, FRAMES, ["pos_x", "pos_y"]).selectExpr(
         *columns, "hypot(pos_x - previous.pos_x, pos_y - previous.pos_y) AS step_m"
     )
 
@@ -123,7 +124,7 @@ def occupancy_grid(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> Dat
     poses = states.selectExpr(*_KEYS, "pos_x", "pos_y", "cos(yaw_rad) AS cos", "sin(yaw_rad) AS sin")
     points = sensors.lidar.where(is_at_vehicle_height(settings.sector)).withColumn("tick", period_no(settings.tick_ns))
     # Rounding to micrometres keeps a point on a cell's border from changing sides by a rounding error.
-    placed = points.join(poses, _KEYS).selectExpr(
+    placed = points.join(poses, ["tick", "run_id"]).selectExpr(
         "*", "floor(pos_x + x * cos - y * sin + 5e-7) AS cell_x", "floor(pos_y + x * sin + y * cos + 5e-7) AS cell_y"
     )
     return count_once(
@@ -152,7 +153,4 @@ def _combine(
         .select("run_id", period_no(settings.tick_ns).alias("tick"))
     )
     outline = union_all([ends, tick_readings(readings(can), settings).drop("reading_count")])
-    # One aggregation does the work of a full outer join of all parts.
-    parts = union_all([outline, *per_tick])
-    merged = [F.expr(f"max({name}) AS {name}") for name in parts.columns if name not in _KEYS]
-    return TickInputs(parts.groupBy(*_KEYS).agg(*merged), outline)
+    return TickInputs(merge_on(_KEYS, [outline, *per_tick]), outline)

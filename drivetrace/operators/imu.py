@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import period_no
 from drivetrace.functions.numeric import is_finite, norm
-from drivetrace.functions.quaternion import ORIENTATION, ROTATION, segment_products
+from drivetrace.functions.quaternion import IDENTITY, ORIENTATION, ROTATION, multiply, segment_products
 from drivetrace.operators.asof import TOLERANCE_NS
-from drivetrace.operators.repeats import distinct_neighbours, without_floods
-from drivetrace.operators.timeline import LATEST, TICKS, fill_steps
+from drivetrace.operators.repeats import distinct_neighbours, distinct_rows
+from drivetrace.operators.timeline import LATEST, SAMPLES, TICKS, fill_steps
 from drivetrace.settings import GRAVITY, ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import ACCEL, GYRO, MOTION, OMEGA
 from drivetrace.sources.workspace import checkpoint
@@ -72,13 +72,12 @@ def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame
     A tick's rotation does not depend on the orientation it is applied to, which takes the work at the sample rate
     out of the sequential part of the filter.
     """
-    ordered = (
-        _ticked(without_floods(imu), settings)
-        .repartition("tick", "run_id")
-        .sortWithinPartitions("tick", "run_id", "timestamp_ns", "seq")
-        .select(*_TICK_KEYS, "seq", *MOTION)
-    )
-    sums = ordered.mapInArrow(partial(_integrate_ticks, half_step_s=0.5 / settings.imu_rate_hz), _INTEGRATED)
+    samples = _ticked(imu, settings)
+    if SAMPLES.is_overfull(imu):
+        parts = distinct_rows(samples).repartitionByRange("run_id", "timestamp_ns", "seq")
+        sums = _merge_parts(checkpoint(_integrate(parts, settings).withColumn("part", F.spark_partition_id())))
+    else:
+        sums = _integrate(samples.repartition("tick", "run_id"), settings)
     return _with_tilt(_as_means(sums, settings)).select(*sums.columns, *TILT)
 
 
@@ -107,6 +106,27 @@ def _tick_sums(imu: DataFrame, settings: FusionSettings) -> DataFrame:
     return ticks.agg(F.count("*").alias("sample_count"), *[F.expr(f"sum({name}) AS {name}") for name in MOTION])
 
 
+def _integrate(samples: DataFrame, settings: FusionSettings) -> DataFrame:
+    """The count, sums and rotation of each tick's samples within each partition."""
+    ordered = samples.sortWithinPartitions("tick", "run_id", "timestamp_ns", "seq").select(*_TICK_KEYS, "seq", *MOTION)
+    return ordered.mapInArrow(partial(_integrate_ticks, half_step_s=0.5 / settings.imu_rate_hz), _INTEGRATED)
+
+
+def _merge_parts(parts: DataFrame) -> DataFrame:
+    """Join up the ticks that were too full for one task. A tick has at most one part from each."""
+    product = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("part", *ROTATION))),
+        F.lit(list(IDENTITY)).cast("array<double>"),
+        lambda so_far, part: F.array(*multiply([so_far[index] for index in range(4)], [part[c] for c in ROTATION])),
+    )
+    totals = ("sample_count", *MOTION)
+    return (
+        parts.groupBy(*_TICK_KEYS)
+        .agg(*[F.sum(name).alias(name) for name in totals], product.alias("turn"))
+        .selectExpr(*_TICK_KEYS, *totals, *[f"turn[{index}] AS {name}" for index, name in enumerate(ROTATION)])
+    )
+
+
 def _as_means(sums: DataFrame, settings: FusionSettings) -> DataFrame:
     seeds = {"accel_z": GRAVITY} if settings.seed_gravity else {}
     return sums.withColumns({name: F.expr(f"({seeds.get(name, 0)}D + {name}) / sample_count") for name in MOTION})

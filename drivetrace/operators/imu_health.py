@@ -1,6 +1,6 @@
 """The condition of the inertial sensors: drift, frozen values, timing, calibration, and agreement with the wheels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.can import SIGNAL_NAMES
@@ -11,9 +11,9 @@ from drivetrace.operators.can import readings, speed_readings
 from drivetrace.operators.imu import valid_samples
 from drivetrace.operators.joins import broadcast_if_small, join_per_run
 from drivetrace.operators.percentiles import distribution
-from drivetrace.operators.repeats import distinct_rows, is_first_copy, latest_by, without_floods
+from drivetrace.operators.repeats import distinct_rows, latest_by
 from drivetrace.operators.runs import vehicles
-from drivetrace.operators.timeline import MAX, SAMPLES, Chains, running, with_previous
+from drivetrace.operators.timeline import MAX, SAMPLES, SLICE, Chains, running, with_previous
 from drivetrace.settings import ON_BOARD
 from drivetrace.sources.schemas import GYRO, IMU_CHANNELS, MOTION
 from drivetrace.sources.workspace import checkpoint
@@ -45,9 +45,10 @@ def drift_per_second(imu: DataFrame) -> DataFrame:
 def stuck_stretches(imu: DataFrame, min_samples: int = 10) -> DataFrame:
     """Stretches of at least `min_samples` (2 or more) valid samples in a row with the very same six values."""
     unchanged = " AND ".join(f"{name} = previous.{name}" for name in MOTION)
-    repeats = with_previous(valid_samples(without_floods(imu)), SAMPLES, ["timestamp_ns", "seq", *MOTION], unchanged)
+    samples = SAMPLES.balanced(valid_samples(imu), like=imu)
+    repeats = with_previous(samples, SAMPLES, ["timestamp_ns", "seq", *MOTION], unchanged)
     links = repeats.selectExpr(
-        "run_id", "previous.seq AS first_seq", "seq AS last_seq",
+        SLICE, "run_id", "previous.seq AS first_seq", "seq AS last_seq",
         "previous.timestamp_ns AS start_ns", "timestamp_ns AS end_ns", "1L AS links",
         " AND ".join(f"{name} = 0" for name in MOTION) + " AS all_zero",
     )
@@ -73,7 +74,7 @@ def stuck_stretches(imu: DataFrame, min_samples: int = 10) -> DataFrame:
 def sampling_jitter(imu: DataFrame, rate_hz: int = ON_BOARD.imu_rate_hz) -> DataFrame:
     """Per run, the spread of the intervals between samples and how many miss the period by more than a tenth."""
     period_ns = SECOND_NS // rate_hz
-    times = without_floods(imu).selectExpr(*_RECORD, "timestamp_ns AS previous_ns")
+    times = SAMPLES.balanced(imu.selectExpr(*_RECORD, "timestamp_ns AS previous_ns"))
     intervals = (
         running(times, SAMPLES, {"previous_ns": MAX}, exclusive=True)
         .where("previous_ns IS NOT NULL")
@@ -97,17 +98,20 @@ def plot_envelope(imu: DataFrame, bucket_ns: int = 100 * MILLISECOND_NS) -> Data
         "end_value": "max_by({0}, IF({0} IS NULL, NULL, place))",
     }
     summary = "struct(" + ", ".join(f"{formula} AS {name}" for name, formula in statistics.items()) + ") AS {0}"
-    keys = ["bucket_start_ns", "run_id"]
-    in_order = Window.partitionBy(*keys).orderBy("timestamp_ns", "seq")
+    buckets = SAMPLES._replace(width=bucket_ns)
+    samples = imu.select(*_RECORD, *[finite(name).alias(name) for name in IMU_CHANNELS])
+    # A sample's place stands for its time and seq. Unlike the pair, it can be aggregated without another sort.
+    if buckets.is_overfull(imu):
+        ordered = distinct_rows(samples).orderBy("run_id", *buckets.order)
+        placed = buckets.sliced(checkpoint(ordered.withColumn("place", F.monotonically_increasing_id())))
+    else:
+        place = F.row_number().over(buckets.within_slice())
+        placed = buckets.sliced(samples).withColumns({"place": place, "counts": buckets.counts()}).where("counts")
     return (
-        without_floods(imu)
-        .select(*_RECORD, *[finite(name).alias(name) for name in IMU_CHANNELS])
-        .withColumn("bucket_start_ns", period_no(bucket_ns) * bucket_ns)
-        .withColumns({"place": F.row_number().over(in_order), "counts": is_first_copy(in_order)})
-        .where("counts")
-        .groupBy(*keys)
+        placed.groupBy(SLICE, "run_id")
         .agg(*[F.expr(summary.format(name)) for name in IMU_CHANNELS])
-        .unpivot(keys, list(IMU_CHANNELS), "channel", "summary")
+        .withColumn("bucket_start_ns", F.col(SLICE) * bucket_ns)
+        .unpivot(["run_id", "bucket_start_ns"], list(IMU_CHANNELS), "channel", "summary")
         .where("summary.value_count > 0")
         .select("run_id", "channel", "bucket_start_ns", "summary.*")
     )
@@ -116,7 +120,7 @@ def plot_envelope(imu: DataFrame, bucket_ns: int = 100 * MILLISECOND_NS) -> Data
 def with_latest_obd(imu: DataFrame, can: DataFrame) -> DataFrame:
     """Give every sample the latest value of each OBD-II signal, zeros included, and the age of the speed."""
     decoded = readings(can).selectExpr("*", "IF(speed_mps IS NULL, NULL, timestamp_ns) AS speed_ns")
-    return carry_onto(without_floods(imu).select(*_RECORD), decoded, [*SIGNAL_NAMES, "speed_ns"]).selectExpr(
+    return carry_onto(imu.select(*_RECORD), decoded, [*SIGNAL_NAMES, "speed_ns"]).selectExpr(
         *_RECORD, *SIGNAL_NAMES, "timestamp_ns - speed_ns AS speed_age_ns"
     )
 
@@ -174,8 +178,7 @@ def _at_standstill(imu: DataFrame, can: DataFrame, runs: DataFrame) -> DataFrame
     vouched = F.sequence(period_no(SECOND_NS), floor_div(f"timestamp_ns + {STANDSTILL_NS}", SECOND_NS))
     seconds = speeds.where("speed_mps = 0").select("run_id", F.explode(vouched).alias("second_no")).distinct()
     candidates = (
-        without_floods(imu)
-        .where(is_finite(*GYRO, "temperature_c"))
+        imu.where(is_finite(*GYRO, "temperature_c"))
         .withColumn("second_no", period_no(SECOND_NS))
         .join(broadcast_if_small(seconds), ["second_no", "run_id"], "left_semi")
         .select(*_RECORD, *GYRO, "temperature_c")

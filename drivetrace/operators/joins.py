@@ -1,6 +1,6 @@
 """Joins that stay balanced when one run holds most of the rows, and broadcast only what has been measured."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def merge_on(keys: Sequence[str], tables: Iterable[DataFrame]) -> DataFrame:
+    """A full outer join, by a single aggregation, of tables that each give a key at most one value per column."""
+    parts = union_all(tables)
+    return parts.groupBy(*keys).agg(*[F.expr(f"max({name}) AS {name}") for name in parts.columns if name not in keys])
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure, with one job, whether a table without nested columns may be sent to every executor."""
     lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]

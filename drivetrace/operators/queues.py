@@ -10,8 +10,8 @@ from drivetrace.functions.numeric import translate
 from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.joins import join_per_run
 from drivetrace.operators.percentiles import distribution
-from drivetrace.operators.repeats import distinct_rows, latest_by, without_floods
-from drivetrace.operators.timeline import Chains, Timeline, with_previous
+from drivetrace.operators.repeats import distinct_rows, latest_by
+from drivetrace.operators.timeline import SLICE, Chains, Timeline, with_previous
 from drivetrace.settings import QUEUE_CAPACITIES, STAGE_QUEUES
 
 # A queue that is at least this full is high.
@@ -53,10 +53,10 @@ def backpressure_episodes(
 ) -> DataFrame:
     """Each unbroken series of samples at or above `high_share` of capacity, and the time of the sample after it."""
     known = _with_capacity(depths, capacities).selectExpr("*", f"depth >= {high_share}D * capacity AS high")
-    samples = latest_by(known, [*_QUEUE, "timestamp_ns"], "seq", ["depth", "high"])
+    samples = _BY_TIME.balanced(latest_by(known, [*_QUEUE, "timestamp_ns"], "seq", ["depth", "high"]), like=depths)
     # The first low sample after an episode joins it, only to tell when it ended.
     members = with_previous(samples, _BY_TIME, ["high"], keep="high OR previous.high").selectExpr(
-        *_QUEUE, "timestamp_ns", "previous.high IS TRUE AS follows_high",
+        SLICE, *_QUEUE, "timestamp_ns", "previous.high IS TRUE AS follows_high",
         "IF(high, timestamp_ns, NULL) AS start_ns", "IF(high, timestamp_ns, NULL) AS end_ns",
         "bigint(high) AS sample_count", "IF(high, depth, NULL) AS peak_depth",
         "IF(high, NULL, timestamp_ns) AS recovered_ns",
@@ -82,7 +82,7 @@ def drops_by_fill(events: DataFrame, depths: DataFrame, capacities: Mapping[str,
     fills = _with_capacity(depths, capacities).selectExpr(
         *_QUEUE, "timestamp_ns", "seq", "int(10 * least(greatest(depth, 0), capacity - 1) div capacity) AS fill_tenth"
     )
-    feeding = without_floods(events).where(F.col("stage").isin(*STAGE_QUEUES))
+    feeding = events.where(F.col("stage").isin(*STAGE_QUEUES)).drop("frame_no", "item_count")
     feeding = feeding.withColumn("queue_name", translate("stage", STAGE_QUEUES))
     return (
         carry_onto(feeding, fills, ["fill_tenth"], _BY_TIME._replace(order=("timestamp_ns", "seq"), has_copies=True))

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from drivetrace.functions.clock import SECOND_NS, floor_div
 from drivetrace.operators.repeats import is_first_copy
 from drivetrace.session import spread
+from drivetrace.sources.workspace import checkpoint
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
+# The most stored rows that a slice of time may give one task. The fastest LiDAR delivers half of that in a second.
+SLICE_ROWS = 2_000_000
 
 
 class Timeline(NamedTuple):
@@ -29,21 +33,37 @@ class Timeline(NamedTuple):
     has_copies: bool = False
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, floor_div(self.order[0], self.width))
+        """The rows with their `SLICE`, unless they have been cut already."""
+        return rows if SLICE in rows.columns else rows.withColumn(SLICE, floor_div(self.order[0], self.width))
+
+    def is_overfull(self, rows: DataFrame) -> bool:
+        """Measure, by a narrow scan, whether a stuck clock or a flood of copies has overloaded any slice."""
+        return not self.sliced(rows).groupBy(*self.keys, SLICE).count().where(f"count > {SLICE_ROWS}").isEmpty()
+
+    def cut_evenly(self, rows: DataFrame) -> DataFrame:
+        """Cut rows into slices of equal size instead of equal time, at the price of a full sort and a checkpoint."""
+        position = [*self.keys, *self.order]
+        ordered = (rows.dropDuplicates(position) if self.has_copies else rows).repartitionByRange(*position)
+        return checkpoint(ordered.withColumn(SLICE, F.spark_partition_id().cast("long")))
+
+    def balanced(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Cut rows by time, or evenly if that would overload a slice. `like` is a superset that is cheaper to scan."""
+        return self.cut_evenly(rows) if self.is_overfull(rows if like is None else like) else self.sliced(rows)
 
     def within_slice(self) -> WindowSpec:
         # Spark's sort compares its first column fastest, and in a long run only the slice tells rows apart.
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
     def counts(self) -> Column:
         """Whether a row of a slice counts, as opposed to being a further copy."""
         return is_first_copy(self.within_slice()) if self.has_copies else F.lit(True)
 
     def across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
 
 
 TICKS = Timeline(("tick",), 6000)
+FRAMES = Timeline(("frame_no",), 6000)
 SAMPLES = Timeline(("timestamp_ns", "seq"), 10 * SECOND_NS, has_copies=True)
 
 
@@ -71,7 +91,7 @@ LATEST = Fold(
 def _carried_in(rows: DataFrame, line: Timeline, folds: Mapping[str, Fold]) -> DataFrame:
     """One row per occupied slice: its first and last position, and each fold over all the slices before it."""
     position = f"({', '.join(line.order)})"
-    totals = rows.groupBy(*line.keys, _SLICE).agg(
+    totals = rows.groupBy(*line.keys, SLICE).agg(
         F.min(line.order[0]).alias("_first"),
         F.max(line.order[0]).alias("_last"),
         *[fold.total(name, position).alias(name) for name, fold in folds.items()],
@@ -99,14 +119,14 @@ def running(
     if line.has_copies and SUM in folds.values():
         raise ValueError("a running sum needs distinct rows, because copies would enter the totals of their slices")
     carried = _carried_in(line.sliced(rows if outline is None else outline), line, folds)
-    carried = carried.selectExpr(*line.keys, _SLICE, *[f"{name} AS _carried_{name}" for name in folds])
+    carried = carried.selectExpr(*line.keys, SLICE, *[f"{name} AS _carried_{name}" for name in folds])
     so_far = line.within_slice().rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = {name: fold.over_window(name).over(so_far) for name, fold in folds.items()}
     return (
         line.sliced(rows)
         .withColumns({**local, "_counts": line.counts()})
         .where("_counts")
-        .join(carried, [_SLICE, *line.keys], "left")
+        .join(carried, [SLICE, *line.keys], "left")
         .withColumns({name: fold.combine(F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()})
         .select(*rows.columns)
     )
@@ -126,10 +146,10 @@ def fill_steps(
     (step,) = line.order
     folds = folds or {}
     openers = _slice_openers(line.sliced(rows if outline is None else outline), line, folds)
-    within = Window.partitionBy(_SLICE, *line.keys).orderBy(step, F.desc("_stop"))
+    within = Window.partitionBy(SLICE, *line.keys).orderBy(step, F.desc("_stop"))
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
     opened = line.sliced(rows).unionByName(openers, allowMissingColumns=True)
-    spans = spread(opened, _SLICE, *line.keys).withColumns(
+    spans = spread(opened, SLICE, *line.keys).withColumns(
         {
             "_next": F.coalesce(F.lead(step).over(within), F.max("_stop").over(so_far)),
             **{name: fold.over_window(name).over(so_far) for name, fold in folds.items()},
@@ -148,12 +168,12 @@ def _slice_openers(sliced: DataFrame, line: Timeline, folds: Mapping[str, Fold])
     across = line.across_slices()
     return (
         _carried_in(sliced, line, folds)
-        .withColumns({"_before": F.lag(_SLICE).over(across), "_after": F.lead(_SLICE).over(across)})
-        .selectExpr("*", f"explode(sequence(coalesce(_before + 1, {_SLICE}), {_SLICE})) AS _opened")
+        .withColumns({"_before": F.lag(SLICE).over(across), "_after": F.lead(SLICE).over(across)})
+        .selectExpr("*", f"explode(sequence(coalesce(_before + 1, {SLICE}), {SLICE})) AS _opened")
         .selectExpr(
             *line.keys,
             *folds,
-            f"_opened AS {_SLICE}",
+            f"_opened AS {SLICE}",
             f"IF(_before IS NULL, _first, _opened * {line.width}) AS {line.order[0]}",
             f"least((_opened + 1) * {line.width}, IF(_after IS NULL, _last + 1, NULL)) AS _stop",
         )
@@ -164,7 +184,7 @@ def _pool_edges(sliced: DataFrame, line: Timeline, **columns: Column) -> DataFra
     """Add window columns, and move the first and last row of each slice into one common slice, the null one."""
     within = line.within_slice()
     is_inner = F.lag(F.lit(True)).over(within) & F.lead(F.lit(True)).over(within)
-    return sliced.withColumns({**columns, _SLICE: F.when(is_inner, F.col(_SLICE))})
+    return sliced.withColumns({**columns, SLICE: F.when(is_inner, F.col(SLICE))})
 
 
 def with_previous(rows: DataFrame, line: Timeline, columns: Sequence[str], keep: str = "true") -> DataFrame:
@@ -173,13 +193,15 @@ def with_previous(rows: DataFrame, line: Timeline, columns: Sequence[str], keep:
     `keep` is a SQL condition on the result. Rows inside a slice that fail it are spared the second shuffle.
     """
     row_before = F.lag(F.struct(*columns))
-    within = _pool_edges(line.sliced(rows), line, previous=row_before.over(line.within_slice()), _counts=line.counts())
+    sliced = line.sliced(rows).withColumn("_own_slice", F.col(SLICE))
+    pooled = _pool_edges(sliced, line, previous=row_before.over(line.within_slice()), _counts=line.counts())
     copies_last = line.within_slice().orderBy(*line.order, F.desc("_counts"))
     return (
-        within.where(f"{_SLICE} IS NULL OR (_counts AND ({keep}))")
+        pooled.where(f"{SLICE} IS NULL OR (_counts AND ({keep}))")
         .withColumn("previous", F.coalesce("previous", row_before.over(copies_last)))
         .where(f"_counts AND ({keep})")
-        .drop(_SLICE, "_counts")
+        .withColumn(SLICE, F.col("_own_slice"))
+        .select(*rows.columns, "previous")
     )
 
 
@@ -202,11 +224,11 @@ class Chains(NamedTuple):
 
     def within_slices(self, pieces: DataFrame) -> DataFrame:
         """Merge only inside each slice. The result is again a valid input."""
-        return self._merge(self.line.sliced(pieces)).drop(_SLICE)
+        return self._merge(self.line.sliced(pieces)).drop(SLICE)
 
     def episodes(self, pieces: DataFrame) -> DataFrame:
         """Merge all that belongs together. Only a slice's first and last piece can reach into another slice."""
-        return self._merge(_pool_edges(self._merge(self.line.sliced(pieces)), self.line)).drop(_SLICE)
+        return self._merge(_pool_edges(self._merge(self.line.sliced(pieces)), self.line)).drop(SLICE)
 
     def _merge(self, sliced: DataFrame) -> DataFrame:
         within = self.line.within_slice()
@@ -214,7 +236,7 @@ class Chains(NamedTuple):
         return (
             sliced.withColumn("previous", F.lag(F.struct(*self.line.order)).over(within))
             .withColumn("_episode", breaks.over(within.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(_SLICE, *self.line.keys, "_episode")
+            .groupBy(SLICE, *self.line.keys, "_episode")
             .agg(*self.aggregates())
             .drop("_episode")
         )

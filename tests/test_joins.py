@@ -3,7 +3,7 @@
 import pytest
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import joins, lidar, repeats
+from drivetrace.operators import joins, lidar, repeats, timeline
 from drivetrace.operators.asof import asof_backward, asof_interpolate, asof_nearest
 from tests.support import MS, SECOND, assert_same, frame, run_sql, specification, tuples
 
@@ -61,9 +61,13 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(lidar, "FEW_CROWDED_TICKS", 0)
     monkeypatch.setattr(lidar, "FLOOD_ROWS", 0)
     monkeypatch.setattr(repeats, "FLOOD_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -72,7 +76,8 @@ def nothing_is_small(spark, monkeypatch):
     [
         "can_whitelist_filter", "firmware_latency_comparison", "frame_can_messages", "frame_diagnostics",
         "hardest_braking_clips", "lidar_cap_loss", "metrics_report", "sensor_throughput", "vehicle_daily_summary",
-        "imu_stuck_readings", "orientation_filter", "point_imu_interpolation",
+        "imu_stuck_readings", "orientation_filter", "point_imu_interpolation", "imu_plot_envelope", "imu_latest_obd",
+        "imu_sampling_jitter", "console_queue_depths", "queue_backpressure_episodes", "forward_clearance",
     ],
 )
 def test_the_ways_for_large_and_flooded_input_give_the_same_result(spark, awkward, side_by_side, name):

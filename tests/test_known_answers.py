@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drivetrace import ExportSettings, ForwardSector, FusionSettings
 from drivetrace.functions.clock import file_label, floor_div, ns_to_timestamp, to_nanoseconds
 from drivetrace.functions.quaternion import IDENTITY, unit
-from drivetrace.operators import can, console, imu, lidar, metrics
+from drivetrace.operators import can, console, imu, imu_health, lidar, metrics
 from drivetrace.operators.fusion import fuse
 from drivetrace.sources.tables import Sensors
 from tests.support import MS, SECOND, G, answer, point, sample, table, tuples
@@ -51,6 +51,14 @@ def test_tilt_is_level_or_unknown(spark):
     assert tuples(tilts) == [(0, *IDENTITY), (1, None, None, None, None)]
 
 
+def test_a_frozen_stretch_spans_slices_gaps_and_damaged_samples(spark):
+    frozen = [sample(second * SECOND, seq=second) for second in range(1, 36)]
+    frozen[9] = sample(10 * SECOND, gyro=(math.nan, 0.0, 0.0), seq=10)
+    moving = [sample(second * SECOND, gyro=(1.0, 0.0, 0.0), seq=second) for second in (0, *range(36, 45))]
+    stretches = imu_health.stuck_stretches(table(spark, "imu_samples", (frozen + moving) * 2))
+    assert tuples(stretches) == [(1, 1, SECOND, 35 * SECOND, 34, False)]
+
+
 def test_a_vanishing_quaternion_becomes_the_identity():
     assert unit(0.0, 1e-7, 0.0, 0.0) == IDENTITY
     assert unit(0.0, 3.0, 0.0, -4.0) == (0.0, 0.6, 0.0, -0.8)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators.timeline import SUM, TICKS, fill_steps, running, with_previous
+from drivetrace.operators.timeline import SAMPLES, SUM, TICKS, fill_steps, running, with_previous
 
 
 def plan_of(rows, capsys) -> str:
@@ -48,8 +48,9 @@ def test_joins_in_time_never_compare_all_pairs(spark, awkward, capsys, name):
         lambda rows: running(rows, TICKS, {"value": SUM}),
         lambda rows: with_previous(rows, TICKS, ["value"]),
         lambda rows: fill_steps(rows.where("tick IN (0, 599999)"), TICKS, {"value": SUM}),
+        lambda rows: SAMPLES.cut_evenly(rows.selectExpr("*", "tick div 600000 AS timestamp_ns", "tick AS seq")),
     ],
-    ids=["running", "with_previous", "one_long_pause"],
+    ids=["running", "with_previous", "one_long_pause", "stuck_clock"],
 )
 def test_a_single_run_is_spread_over_the_tasks(spark, operator):
     one_run = spark.range(600_000, numPartitions=2).selectExpr("id div 600000 AS run_id", "id AS tick", "id AS value")

@@ -63,6 +63,11 @@ def test_with_previous(rows, line):
     ]
 
 
+def test_rows_that_were_cut_before_keep_their_slices(rows, line):
+    for cut in (line.sliced(rows), line.cut_evenly(rows)):
+        assert tuples(with_previous(cut, line, ["step"]).drop("previous")) == tuples(cut)
+
+
 def test_copies_count_once(rows, line):
     tripled, forgiving = rows.union(rows).union(rows), line._replace(has_copies=True)
     assert tuples(running(tripled, forgiving, {"peak": MAX}, True)) == tuples(running(rows, line, {"peak": MAX}, True))

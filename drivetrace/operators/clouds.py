@@ -9,7 +9,8 @@ from drivetrace.functions.clock import FRAME_NS, floor_div, period_no
 from drivetrace.functions.lidar import COORDINATES, is_at_vehicle_height, is_echo, is_echo_in_range, is_forward
 from drivetrace.functions.numeric import finite
 from drivetrace.operators.joins import join_per_run
-from drivetrace.operators.repeats import count_once, distinct_neighbours, distinct_rows
+from drivetrace.operators.repeats import count_once, distinct_rows
+from drivetrace.operators.timeline import distinct_per_period
 from drivetrace.settings import ON_BOARD, ForwardSector
 from drivetrace.sources.workspace import checkpoint
 
@@ -24,7 +25,7 @@ def voxelise(points: DataFrame, voxels_per_m: int = 2) -> DataFrame:
     )
     voxel = [F.expr(f"int(floor({axis} * {voxels_per_m})) AS voxel_{axis}") for axis in COORDINATES]
     return (
-        distinct_neighbours(echoes)
+        distinct_per_period(echoes, "frame_no", like=points)
         .groupBy("run_id", "frame_no", *voxel)
         .agg(
             F.count("*").alias("point_count"),

@@ -130,6 +130,8 @@ def lateness(sensors: Sensors) -> DataFrame:
     times = [f"time_{slot}" for slot in range(_SLOTS)]
     pivoted = (
         stamps(sensors)
+        # Spark would add this to only one of the two reads below, and then could not let them share the shuffle.
+        .where("run_id IS NOT NULL")
         .withColumn("slot", F.pmod("seq", _SLOTS))
         .groupBy("run_id", "sensor", floor_div("seq", _SLOTS).alias("block"))
         .agg(*[F.expr(f"max(IF(slot = {slot}, timestamp_ns, NULL)) AS {time}") for slot, time in enumerate(times)])

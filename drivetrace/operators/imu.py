@@ -12,8 +12,8 @@ from drivetrace.functions.clock import period_no
 from drivetrace.functions.numeric import is_finite, norm
 from drivetrace.functions.quaternion import IDENTITY, ORIENTATION, ROTATION, multiply, segment_products
 from drivetrace.operators.asof import TOLERANCE_NS
-from drivetrace.operators.repeats import distinct_neighbours, distinct_rows
-from drivetrace.operators.timeline import LATEST, SAMPLES, TICKS, fill_steps
+from drivetrace.operators.repeats import distinct_rows
+from drivetrace.operators.timeline import LATEST, SAMPLES, TICKS, distinct_per_period, fill_steps
 from drivetrace.settings import GRAVITY, ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import ACCEL, GYRO, MOTION, OMEGA
 from drivetrace.sources.workspace import checkpoint
@@ -102,7 +102,7 @@ def _ticked(imu: DataFrame, settings: FusionSettings) -> DataFrame:
 
 
 def _tick_sums(imu: DataFrame, settings: FusionSettings) -> DataFrame:
-    ticks = distinct_neighbours(_ticked(imu, settings).drop("timestamp_ns")).groupBy(*_TICK_KEYS)
+    ticks = distinct_per_period(_ticked(imu, settings).drop("timestamp_ns"), "tick", like=imu).groupBy(*_TICK_KEYS)
     return ticks.agg(F.count("*").alias("sample_count"), *[F.expr(f"sum({name}) AS {name}") for name in MOTION])
 
 

@@ -10,7 +10,7 @@ from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.can import speed_readings
 from drivetrace.operators.repeats import FLOOD_ROWS, count_once, distinct_rows, is_first_copy, without_floods
 from drivetrace.operators.runs import vehicles
-from drivetrace.operators.timeline import TICKS, fill_steps
+from drivetrace.operators.timeline import TICKS, distinct_per_period, fill_steps
 from drivetrace.settings import ON_BOARD, ForwardSector, FusionSettings
 from drivetrace.sources.workspace import checkpoint
 
@@ -101,7 +101,7 @@ def frame_statistics(points: DataFrame, sector: ForwardSector = ON_BOARD.sector)
         F.when(is_echo(), norm(*COORDINATES)).alias("range_m"),
     )
     return (
-        distinct_rows(measured)
+        distinct_per_period(measured, "frame_no", like=points)
         .groupBy("run_id", "frame_no")
         .agg(
             F.expr("count(*) AS point_count"),

@@ -19,12 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from drivetrace.functions.clock import floor_div
 from drivetrace.functions.quaternion import IDENTITY, ORIENTATION, ROTATION, multiply, segment_products, unit, yaw
 from drivetrace.operators.imu import TILT, tick_steps
-from drivetrace.operators.joins import broadcast_if_small
+from drivetrace.operators.joins import broadcast_if_small, union_all
 from drivetrace.settings import ON_BOARD, FusionSettings
 from drivetrace.sources.workspace import checkpoint
 
@@ -35,7 +34,6 @@ EXACT = 1e-12
 APPROXIMATE = 1e-7
 
 _SLICE_KEYS = ["run_id", "gyro_weight", "_slice"]
-_QUATERNION = T.ArrayType(T.DoubleType())
 _RESTARTS = "run_id bigint, gyro_weight double, _slice bigint, _start array<double>"
 
 # A slice's last row tells where the slice started and ended, how far the gyroscope alone turned it, and how much of
@@ -67,14 +65,19 @@ def orient(
     own_and_next = F.sequence(floor_div("tick", slice_ticks), floor_div("tick + _warm_up", slice_ticks))
     overlapping = (
         steps.selectExpr("*", f"inline(array({', '.join(replays)})) AS (gyro_weight, _warm_up)")
-        .select("*", F.explode(own_and_next).alias("_slice"), F.lit(None).cast(_QUATERNION).alias("_start"))
+        .withColumn("_slice", F.explode(own_and_next))
         .drop("_warm_up")
     )
     states = checkpoint(_replay(overlapping, slice_ticks))
     while not (restarts := _restarts(states, tolerance)).isEmpty():
-        restarts = broadcast_if_small(checkpoint(restarts))
-        replayed = _replay(states.drop(*_RESULTS).join(restarts, _SLICE_KEYS), slice_ticks)
-        states = checkpoint(states.join(restarts, _SLICE_KEYS, "left_anti").unionByName(replayed))
+        restarts = checkpoint(restarts)
+        open_slices = broadcast_if_small(restarts.select(*_SLICE_KEYS))
+        # A corrected start is a warm-up of one tick that turns the identity into it.
+        turn = [f"_start[{index}] AS {name}" for index, name in enumerate(ROTATION)]
+        starts = restarts.selectExpr(*_SLICE_KEYS, f"_slice * {slice_ticks} - 1 AS tick", *turn)
+        reopened = states.drop(*_RESULTS).join(open_slices, _SLICE_KEYS, "left_semi")
+        replayed = _replay(union_all([reopened, starts]), slice_ticks)
+        states = checkpoint(states.join(open_slices, _SLICE_KEYS, "left_anti").unionByName(replayed))
     return states.drop("_slice", "_seam")
 
 
@@ -112,7 +115,6 @@ def integrate_gyro(imu: DataFrame, settings: FusionSettings = ON_BOARD, slice_ti
         *[F.expr(f"double(NULL) AS {name}") for name in TILT],
         F.lit(1.0).alias("gyro_weight"),
         floor_div("tick", slice_ticks).alias("_slice"),
-        F.lit(None).cast(_QUATERNION).alias("_start"),
     )
     local = checkpoint(_replay(unblended, slice_ticks).drop(*TILT))
     start = [F.expr(f"coalesce(_start[{index}], {level}D)") for index, level in enumerate(IDENTITY)]
@@ -132,29 +134,29 @@ def _warm_up_ticks(weight: float, tolerance: float, slice_ticks: int) -> int:
 
 
 def _replay(steps: DataFrame, slice_ticks: int) -> DataFrame:
-    """Filter each slice from its `_start`, or from the identity, and drop its warm-up rows."""
-    columns = [*steps.drop("_start").dtypes, *_RESULTS.items()]
+    """Filter each slice from the identity, and drop its warm-up rows."""
+    columns = [*steps.dtypes, *_RESULTS.items()]
 
     def replay_slice(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("tick")
-        weight, slice_no, start = (rows[name][0].as_py() for name in ("gyro_weight", "_slice", "_start"))
+        weight, slice_no = rows["gyro_weight"][0].as_py(), rows["_slice"][0].as_py()
         turns, tilts = (np.stack([rows[name].to_numpy() for name in names]) for names in (ROTATION, TILT))
         sampled = ~np.isnan(turns[0])
         turns[:, ~sampled] = np.reshape(IDENTITY, (4, 1))
-        path = _follow(start or IDENTITY, turns[:, sampled], tilts[:, sampled], weight)[:, np.r_[0, sampled.cumsum()]]
+        path = _follow(turns[:, sampled], tilts[:, sampled], weight)[:, np.r_[0, sampled.cumsum()]]
 
         warm_up = np.searchsorted(rows["tick"].to_numpy(), slice_no * slice_ticks)
-        rows = rows.slice(warm_up).drop_columns("_start")
+        rows = rows.slice(warm_up)
         results = _describe(path[:, warm_up:], turns[:, warm_up:], tilts[:, warm_up:], weight)
         return pa.table([*rows.columns, *results], names=[*rows.column_names, *_RESULTS])
 
     return steps.groupBy(*_SLICE_KEYS).applyInArrow(replay_slice, ", ".join(map(" ".join, columns)))
 
 
-def _follow(start: Sequence[float], turns: np.ndarray, tilts: np.ndarray, weight: float) -> np.ndarray:
-    """The filter itself: the start and the state after each of n ticks, as a 4 x (n + 1) array."""
-    state = start
-    path = list(start)
+def _follow(turns: np.ndarray, tilts: np.ndarray, weight: float) -> np.ndarray:
+    """The filter itself: the identity and the state after each of n ticks, as a 4 x (n + 1) array."""
+    state = IDENTITY
+    path = list(state)
     for turn, (pull_w, pull_x, pull_y, pull_z) in zip(zip(*turns.tolist()), zip(*((1 - weight) * tilts).tolist())):
         w, x, y, z = multiply(state, turn)
         if math.isnan(pull_w):

@@ -48,14 +48,6 @@ def distinct_packs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return packs.agg(F.expr(f"collect_set(struct({', '.join(fields)})) AS pack")).drop("_pack_no")
 
 
-def distinct_neighbours(rows: DataFrame) -> DataFrame:
-    """Like `distinct_rows`, but rows that arrived together stay in one task instead of being scattered.
-
-    An aggregation by tick or frame that follows can then still shrink the data before its own shuffle.
-    """
-    return distinct_packs(rows).selectExpr("run_id", "inline(pack)")
-
-
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """Per key, the `values` of the row with the greatest `version`, nulls included."""
     return rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in values])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import SECOND_NS, floor_div
-from drivetrace.operators.repeats import is_first_copy
+from drivetrace.operators.repeats import distinct_rows, is_first_copy
 from drivetrace.session import spread
 from drivetrace.sources.workspace import checkpoint
 
@@ -67,6 +67,15 @@ FRAMES = Timeline(("frame_no",), 6000)
 SAMPLES = Timeline(("timestamp_ns", "seq"), 10 * SECOND_NS, has_copies=True)
 
 
+def distinct_per_period(rows: DataFrame, period: str, like: DataFrame) -> DataFrame:
+    """Distinct rows for an aggregation by run and `period`, a second or less, at the cost of one shuffle for both.
+
+    `like` is the table that the rows come from. If any of its seconds is overloaded, the shuffle is not shared.
+    """
+    is_overfull = SAMPLES._replace(width=SECOND_NS).is_overfull(like)
+    return distinct_rows(rows if is_overfull else rows.repartition("run_id", period))
+
+
 class Fold(NamedTuple):
     """An associative aggregate, in the three forms that a sliced scan needs."""
 

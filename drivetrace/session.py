@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Fusion alone generates more classes than the default of 100, which a stream would compile anew for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows sent to Python are narrow, so their number bounds a batch and Spark need not weigh it after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 

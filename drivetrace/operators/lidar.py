@@ -14,8 +14,8 @@ from drivetrace.operators.timeline import TICKS, distinct_per_period, fill_steps
 from drivetrace.settings import ON_BOARD, ForwardSector, FusionSettings
 from drivetrace.sources.workspace import checkpoint
 
-# At most this many ticks over the limit, 4 MB, are broadcast to pick out their points.
-FEW_CROWDED_TICKS = 100_000
+# At most this many ticks, 32 MB, are broadcast to pick out their points.
+FEW_TICKS = 1_000_000
 
 _TICK_KEYS = ["tick", "run_id"]
 
@@ -40,24 +40,24 @@ def tick_counts(marked: DataFrame, settings: FusionSettings = ON_BOARD) -> DataF
     Order matters only in ticks that exceed the limit, so all ticks are counted first and only those are sorted.
     """
     limit = settings.max_points
-    points = marked.select("run_id", "seq", "timestamp_ns", "is_forward", period_no(settings.tick_ns).alias("tick"))
+    points = marked.select(
+        "run_id", "seq", "timestamp_ns", "is_forward",
+        period_no(settings.tick_ns).alias("tick"),
+        F.expr(f"pmod(timestamp_ns, {settings.tick_ns}) < {settings.tick_ns // 4} AS is_early"),
+    )
     counts = {"point_count": "true", "forward_points": "is_forward"}
-    totals = count_once(points, _TICK_KEYS, counts, stored=("sum", "1"))
+    totals = count_once(points, _TICK_KEYS, {**counts, "early_points": "is_early"}, stored=("sum", "1"))
     all_used = [*_TICK_KEYS, *counts, "point_count AS points_used", "forward_points AS forward_used"]
     if limit is None:
         return totals.selectExpr(*all_used)
 
     totals = checkpoint(totals)
     crowded = totals.where(f"point_count > {limit}")
-    crowded_ticks, is_flooded = crowded.selectExpr("count(*)", f"max(stored - point_count) > {FLOOD_ROWS}").first()
-    if crowded_ticks <= FEW_CROWDED_TICKS:
-        crowded = F.broadcast(crowded)
-        points = points.join(crowded, _TICK_KEYS, "left_semi")
     heads = (
-        _ranked(distinct_rows(points) if is_flooded else points, limit)
+        _ranked(_contenders(points, crowded, limit), limit)
         .groupBy(*_TICK_KEYS)
         .agg(F.expr("count(*) AS points_used"), F.expr("count_if(is_forward) AS forward_used"))
-        .join(crowded.drop("stored"), _TICK_KEYS)
+        .join(crowded.select(*_TICK_KEYS, *counts), _TICK_KEYS)
     )
     return totals.where(f"point_count <= {limit}").selectExpr(*all_used).unionByName(heads)
 
@@ -168,8 +168,26 @@ def ring_health(points: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(points: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """Drop points that cannot be among the first of a crowded tick, as far as a small broadcast can tell.
+
+    In thinned recordings few ticks are crowded. At the sensor's full rate all are, but nearly all of them reach the
+    limit within their early quarter, so the exceptions are few.
+    """
+    is_slow = f"early_points < {limit}"
+    crowded_ticks, slow_ticks, is_flooded = crowded.selectExpr(
+        "count(*)", f"count_if({is_slow})", f"max(stored - point_count) > {FLOOD_ROWS}"
+    ).first()
+    known = crowded.select(*_TICK_KEYS, "early_points")
+    if crowded_ticks <= FEW_TICKS:
+        points = points.join(F.broadcast(known), _TICK_KEYS).where(f"is_early OR {is_slow}")
+    elif slow_ticks <= FEW_TICKS:
+        points = points.join(F.broadcast(known.where(is_slow)), _TICK_KEYS, "left").where(f"is_early OR {is_slow}")
+    return distinct_rows(points) if is_flooded else points
+
+
 def _ranked(points: DataFrame, limit: int | None) -> DataFrame:
-    """Each tick's first points, once each. Spark applies the limit before the shuffle too: five in six at full rate."""
+    """Each tick's first points, once each. Spark applies the limit before the shuffle as well as after it."""
     in_order = Window.partitionBy(*_TICK_KEYS).orderBy("timestamp_ns", "seq")
     ranked = points.withColumns({"point_rank": F.dense_rank().over(in_order), "counts": is_first_copy(in_order)})
     return ranked.where("counts" if limit is None else f"counts AND point_rank <= {limit}")

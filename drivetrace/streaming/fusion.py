@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivetrace.functions.clock import floor_div, period_no
 from drivetrace.operators.fusion import STATE, TickInputs, as_fused_rows, tick_inputs, track
 from drivetrace.operators.lidar import mark_forward
 from drivetrace.operators.repeats import count_once
 from drivetrace.settings import ON_BOARD, ROTATED, ExportSettings, FusionSettings
+from drivetrace.sources import files
 from drivetrace.sources.schemas import FUSED, MOTION
 from drivetrace.sources.sinks import read_rotated, write_rotated
 from drivetrace.sources.tables import Sensors
@@ -55,6 +57,8 @@ class LiveFusion(RevisingJob):
 
     def deliver(self, prepared: DataFrame) -> None:
         """Merge prepared rows in without a stream. A delivery that was interrupted is finished first."""
+        if files.exists(self.spark, self.progress_dir):
+            raise FileExistsError(f"{self.output_dir} belongs to a stream; give the rows to that stream instead")
         revision = self.rows.next_revision()
         if self.states.next_revision() < revision:
             self._refresh(revision - 1)
@@ -66,9 +70,7 @@ class LiveFusion(RevisingJob):
         self._refresh(revision)
 
     def result(self) -> DataFrame:
-        schema = FUSED.toNullable()
-        for name in self.tallies:
-            schema = schema.add(name, "long")
+        schema = T.StructType([*FUSED, *(T.StructField(name, T.LongType()) for name in self.tallies)])
         return read_rotated(self.spark, self.path, schema).select(*schema.names)
 
     def _rotation(self) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from drivetrace.settings import UNTIL_DONE, StreamSettings
+from drivetrace.sources import files
 from drivetrace.sources.revisions import Journal, RevisedTable
 from drivetrace.sources.workspace import checkpoint, job_dir
 
@@ -17,6 +18,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.output_dir = job_dir(spark, output_dir)
+        self.progress_dir = f"{self.output_dir}/checkpoint"
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -28,7 +30,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, pace: StreamSettings = UNTIL_DONE) -> StreamingQuery:
         trigger = {"processingTime": f"{pace.trigger_s} seconds"} if pace.trigger_s else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        writer = self.writer(stream).option("checkpointLocation", self.progress_dir)
         return writer.trigger(**trigger).start()
 
     def run(self, stream: DataFrame, pace: StreamSettings = UNTIL_DONE) -> DataFrame:
@@ -53,6 +55,10 @@ class RevisingJob(StreamJob):
         """Bring the tables up to date with a batch of prepared rows."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # A new stream numbers its batches from 0, and they would be taken for replays of the revisions already there.
+        has_revisions = files.count_matches(self.spark, f"{self.output_dir}/*/published/0.json")
+        if has_revisions and not files.exists(self.spark, self.progress_dir):
+            raise FileExistsError(f"{self.output_dir} holds tables, but not the progress of a stream that wrote them")
         return self.prepare(stream).writeStream.foreachBatch(self.apply)
 
     def journal(self, name: str, *keys: str) -> Journal:

@@ -2,10 +2,11 @@
 
 import pytest
 
+from drivetrace import FusionSettings
 from drivetrace.cli import JOBS
 from drivetrace.operators import joins, lidar, repeats, timeline
 from drivetrace.operators.asof import asof_backward, asof_interpolate, asof_nearest
-from tests.support import MS, SECOND, assert_same, frame, run_sql, specification, tuples
+from tests.support import MS, SECOND, assert_same, frame, point, run_sql, specification, table, tuples
 
 BORDER = 10 * SECOND
 
@@ -55,10 +56,25 @@ def test_only_a_flood_of_copies_is_collapsed_ahead_of_a_sort(spark):
     assert repeats.without_floods(spark.range(200_000).selectExpr("1L AS run_id", "id % 2 AS seq")).count() == 2
 
 
+@pytest.mark.parametrize("few_ticks", [0, 1, 3])
+def test_crowded_ticks_count_their_first_points_whatever_is_broadcast(spark, monkeypatch, few_ticks):
+    monkeypatch.setattr(lidar, "FEW_TICKS", few_ticks)
+    ahead, behind = 1.0, -1.0
+    ticks = [
+        [(0, ahead), (2, behind), (9, ahead)],
+        [(0, behind), (0, behind), (1, ahead)],
+        [(1, ahead), (8, ahead), (9, ahead)],
+        [(1, ahead), (9, ahead)],
+    ]
+    rows = [point((10 * tick + ms) * MS, x) for tick, returns in enumerate(ticks) for ms, x in returns]
+    density = lidar.forward_density(table(spark, "lidar_points", rows), FusionSettings(max_points=2))
+    assert [row[2:4] for row in tuples(density)] == [(2, 1), (2, 0), (2, 2), (2, 2)]
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(lidar, "FEW_CROWDED_TICKS", 0)
+    monkeypatch.setattr(lidar, "FEW_TICKS", -1)
     monkeypatch.setattr(lidar, "FLOOD_ROWS", 0)
     monkeypatch.setattr(repeats, "FLOOD_ROWS", 0)
     monkeypatch.setattr(timeline, "SLICE_ROWS", 0)

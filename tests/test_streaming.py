@@ -13,11 +13,11 @@ from drivetrace.cli import JOBS
 from drivetrace.operators.fusion import fuse
 from drivetrace.sources import files
 from drivetrace.sources.schemas import TABLES
-from drivetrace.sources.tables import Sensors, stream_table
+from drivetrace.sources.tables import Sensors, stream_sensors, stream_table
 from drivetrace.streaming.fusion import LiveFusion
 from drivetrace.streaming.health import LiveQueueGauges
 from tests.awkward_fleet import ORIGINS
-from tests.support import SECOND, answer, arrow_rows, assert_same, run_sql, sample, specification, table, tuples
+from tests.support import SECOND, answer, arrow_rows, assert_same, frame, run_sql, sample, specification, table, tuples
 
 STREAMS = [name for name in JOBS if name.endswith("_stream")]
 
@@ -119,3 +119,13 @@ def test_a_job_with_a_trigger_runs_until_it_is_stopped(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(job.result()) == [(1, "imu", 5, 3, 8, 2)]
+
+
+def test_streams_and_single_deliveries_do_not_share_a_folder(spark, awkward, tmp_path):
+    job = LiveFusion(spark, str(tmp_path))
+    job.rows.publish(0, frame(spark, [(1, 0)], "run_id rotation"))
+    with pytest.raises(FileExistsError, match="not the progress"):
+        job.start(stream_sensors(spark, awkward).tagged())
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        job.deliver(job.rows.read())

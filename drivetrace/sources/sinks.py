@@ -1,6 +1,7 @@
 """Parquet outputs: report tables, rotated exports and the daily archive. Writing again never doubles a row."""
 
 import logging
+import secrets
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -43,7 +44,9 @@ def append_new(rows: DataFrame, path: str, folder: str) -> None:
     spark = rows.sparkSession
     if exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path), ["run_id", "seq"], "left_anti")
-    rows.write.parquet(path, mode="append", partitionBy=folder)
+    # Under the usual attempt number, the commit would also move in the finished tasks of a write that crashed.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(path, mode="append", partitionBy=folder)
 
 
 def parquet_options(settings: ExportSettings) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, and what happens when they run again or get the wrong input."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -71,6 +72,11 @@ def test_command_line_refuses_mistakes(mistake):
         cli.main(["fuse_and_export", "--output", "unused", *mistake])
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.JOBS)
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for arguments in ([], *([name] for name in cli.JOBS)):

@@ -10,7 +10,7 @@ import pytest
 from drivetrace.sources import revisions
 from drivetrace.sources.revisions import Journal, RevisedTable
 from drivetrace.sources.schemas import FUSED_FIELDS
-from drivetrace.sources.sinks import write_table
+from drivetrace.sources.sinks import append_new, write_table
 from drivetrace.sources.units import read_unit_exports, read_unit_logs
 from drivetrace.sources.workspace import shared_dir
 from tests.support import arrow_rows, assert_same, frame, tuples
@@ -56,6 +56,15 @@ def test_a_table_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
         write_table(frame(spark, [(3,)], "value"), str(tmp_path), "report")
 
 
+def test_an_append_ignores_what_a_crashed_one_left_behind(spark, tmp_path):
+    rows = frame(spark, [(1, 1, 0), (1, 2, 0)], "run_id seq status")
+    abandoned = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000" / "status=0"
+    abandoned.mkdir(parents=True)
+    pq.write_table(rows.drop("status").toArrow(), abandoned / "part-00000.parquet")
+    append_new(rows, str(tmp_path), folder="status")
+    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(rows)
+
+
 def test_unit_files_become_fused_exports(spark, tmp_path):
     name, written = "telemetry_20250309_023000_0000.parquet", datetime(2025, 3, 9, 7, 31)
     rows = arrow_rows("fused_exports", [{"file_name": name, "uploaded_at": written, "timestamp_ns": 5, "rpm": 800.0}])
@@ -86,12 +95,14 @@ class FakeContext:
         return self.folder
 
     def setCheckpointDir(self, folder: str) -> None:
-        self.folder = folder
+        self.folder = f"{folder}/application"
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
     named = SimpleNamespace(sparkContext=FakeContext("yarn"), conf={"spark.checkpoint.dir": "hdfs:///checkpoints"})
-    assert shared_dir(named) == "hdfs:///checkpoints"
+    assert shared_dir(named) == "hdfs:///checkpoints/application"
+    named.sparkContext.setCheckpointDir("/somewhere/else")
+    assert shared_dir(named) == "hdfs:///checkpoints/application"
     assert shared_dir(SimpleNamespace(sparkContext=FakeContext("local[2]"), conf={}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=FakeContext("yarn"), conf={}))

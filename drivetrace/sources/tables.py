@@ -59,16 +59,20 @@ def read_checked(spark: SparkSession, data: Location, name: str) -> DataFrame:
     return read_table(spark, data, name)
 
 
-def stream_table(spark: SparkSession, data: Location, name: str, pace: StreamSettings = UNTIL_DONE) -> DataFrame:
-    """The table's files, present and future, as a stream."""
-    reader = spark.readStream.schema(TABLES[name])
+def stream_files(spark: SparkSession, path: str, schema: StructType, pace: StreamSettings = UNTIL_DONE) -> DataFrame:
+    """The Parquet files at a path, present and future, as a stream."""
+    reader = spark.readStream.schema(schema)
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file or folder.
-    pattern = re.sub(r"(\w)/*$", r"[\1]", table_path(data, name))
+    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
     # By default it also skips files that are a week older than the newest, which late uploads may be.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
+def stream_table(spark: SparkSession, data: Location, name: str, pace: StreamSettings = UNTIL_DONE) -> DataFrame:
+    return stream_files(spark, table_path(data, name), TABLES[name], pace)
+
+
 def stream_sensors(spark: SparkSession, data: Location, pace: StreamSettings = UNTIL_DONE) -> Sensors:
     return Sensors(**{sensor: stream_table(spark, data, name, pace) for sensor, name in SENSOR_TABLES.items()})

@@ -1,0 +1,63 @@
+"""Joins and ranks that stay balanced when one key holds a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from drivetrace.session import shuffle_partitions
+
+# Work is dealt out in this many portions per shuffle partition, so that hashing evens it out.
+PORTIONS = 8
+MIN_PORTION_ROWS = 32
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, which may be many per key, with `lookup`, which has few (`how` is inner, left, semi or anti).
+
+    The rows of a key that holds more than one portion are dealt into portions by a hash of `spread_by`, and its
+    lookup rows are copied to each. Fewer keys than there are portions can be that large, which bounds the list that
+    is broadcast. `counts` (the keys, once each, and `count`) spares a pass over `rows` where the caller has it.
+    """
+    key_hash = F.xxhash64(*keys)
+    if counts is None:
+        sizes = rows.groupBy(key_hash.alias("_hot")).count()
+    else:
+        sizes = counts.select(key_hash.alias("_hot"), "count")
+    portions = PORTIONS * shuffle_partitions(rows.sparkSession)
+    portion = sizes.select(F.greatest(F.sum("count") / portions, F.lit(MIN_PORTION_ROWS))).scalar()
+    hot = sizes.select("_hot", F.ceil(F.col("count") / portion).alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], fraction: str, ties: Sequence[str]) -> DataFrame:
+    """Add `rank`, from 0, within each group in the order of `fraction` and then `ties`, and the group's `total`.
+
+    `fraction` should be spread evenly over [0, 1]. That range is cut into bands which are sorted side by side, so
+    only one row per band meets in a group's task. The result does not depend on the bands. `rows` is read twice.
+    """
+    keys = [*group, "_band"]
+    banded = rows.withColumn("_band", F.floor(F.col(fraction) * PORTIONS * shuffle_partitions(rows.sparkSession)))
+    whole_group = Window.partitionBy(*group)
+    bands = banded.groupBy(*keys).count().select(
+        *keys,
+        (F.sum("count").over(whole_group.orderBy("_band")) - F.col("count")).alias("_before"),
+        F.sum("count").over(whole_group).alias("total"),
+    )
+    within_band = F.row_number().over(Window.partitionBy(*keys).orderBy(fraction, *ties))
+    return banded.join(bands, keys).withColumn("rank", F.col("_before") + within_band - 1).drop("_band", "_before")

@@ -14,7 +14,7 @@ from drivetrace.llm.exact_dedup import ExactDeduplicator
 from drivetrace.llm.line_dedup import drop_boilerplate
 from drivetrace.llm.mixing import cyclic_weights, plan_mix
 from drivetrace.llm.near_dedup import near_duplicate_classes
-from drivetrace.llm.packing import TextEncoder, bucket_sequences, decompose
+from drivetrace.llm.packing import Vocabulary, bucket_sequences, decompose
 from drivetrace.llm.sharding import assign_shards
 from drivetrace.llm.substring_dedup import remove_repeated_passages
 from drivetrace.llm.tables import read_corpus
@@ -37,9 +37,10 @@ def quality_model(spark: SparkSession, data: Location) -> quality_classifier.Qua
     return quality_classifier.train(read_corpus(spark, data), read_corpus(spark, data, "labels").where(~_held_out()))
 
 
-def text_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
+def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The production tokenizer, from the given folder or else from the one that TOKENIZER_DIR names."""
-    return TextEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return Vocabulary.from_file(path, by_word=True)
 
 
 def quality_scores(spark: SparkSession, data: Location) -> DataFrame:
@@ -121,7 +122,7 @@ def near_duplicates(spark: SparkSession, data: Location) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data: Location, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut the tokens of every document into sequences whose lengths are powers of two up to 2,048."""
-    pieces = decompose(read_corpus(spark, data), text_encoder(tokenizer_dir), END_OF_DOCUMENT)
+    pieces = decompose(read_corpus(spark, data), vocabulary(tokenizer_dir), END_OF_DOCUMENT)
     return bucket_sequences(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
 
 

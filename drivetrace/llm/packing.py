@@ -6,9 +6,11 @@ are drawn. Every piece is a sequence of its own, so no sequence crosses document
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +29,36 @@ _CHUNK_BYTES = 1 << 21
 _CELL_BITS, _NUMBER_BITS = 26, 31
 
 
-class TextEncoder:
-    """A tokenizer file of the `tokenizers` library, sent to the executors with the job.
+class Vocabulary(NamedTuple):
+    """The content of a tokenizer file of the `tokenizers` library, which is sent to the executors with the job.
 
     With `by_word`, each distinct word is encoded once and remembered, which is several times faster. That is exact
     for tokenizers that drop white space and never merge across it, and wrong for others.
     """
 
-    def __init__(self, path: str, by_word: bool = False) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
+    definition: str
+    by_word: bool = False
+
+    @classmethod
+    def from_file(cls, path: str, by_word: bool = False) -> "Vocabulary":
+        return cls(Path(path).read_text(encoding="utf-8"), by_word)
+
 
-    @cached_property
-    def _encode(self) -> Callable[[str], bytes]:
+class TextEncoder:
+    """Turns batches of texts into token ids, inside a task."""
+
+    def __init__(self, definition: str, by_word: bool) -> None:
         # A task owns one core, so the library must not start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
         def encode(text: str) -> bytes:
             return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-        return lru_cache(CACHED_WORDS)(encode) if self._by_word else encode
+        self._by_word = by_word
+        self._encode = lru_cache(CACHED_WORDS)(encode) if by_word else encode
 
     def _encode_all(self, strings: pa.Array) -> pa.Array:
         return pa.array(list(map(self._encode, strings.to_numpy(zero_copy_only=False))), pa.large_binary())
@@ -66,7 +75,7 @@ class TextEncoder:
         return joined_bytes(encoded).view(np.uint32), sizes // 4
 
 
-def decompose(docs: DataFrame, encoder: TextEncoder, end_id: int, max_length: int = 2048) -> DataFrame:
+def decompose(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int = 2048) -> DataFrame:
     """Tokenise documents (doc_id, text), close each with `end_id`, and cut it into pieces, longest first.
 
     A document gives as many pieces of `max_length` as fit, and one for each binary digit of the rest. Returns
@@ -75,12 +84,14 @@ def decompose(docs: DataFrame, encoder: TextEncoder, end_id: int, max_length: in
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    # A worker keeps a broadcast value between tasks, and with it its encoder and the words which that remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(vocabulary=tuple(vocabulary), encoder=None))
     powers = max_length >> np.arange(max_length.bit_length())
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        ids, counts = shared.value(texts)
+        worker = shared.value
+        worker.encoder = worker.encoder or TextEncoder(*worker.vocabulary)
+        ids, counts = worker.encoder(texts)
         ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
         digits = counts[:, None] // powers
         digits[:, 1:] &= 1

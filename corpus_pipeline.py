@@ -7,7 +7,7 @@ stage before it kept. All but the last return their input's columns, extra ones
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.llm.exact_dedup import drop_exact_duplicates
-from drivetrace.llm.jobs import END_OF_DOCUMENT, SOURCE_WEIGHTS, quality_model, text_encoder
+from drivetrace.llm.jobs import END_OF_DOCUMENT, SOURCE_WEIGHTS, quality_model, vocabulary
 from drivetrace.llm.mixing import apply_mix, plan_mix
 from drivetrace.llm.near_dedup import drop_near_duplicates
 from drivetrace.llm.packing import bucket_sequences, decompose
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row, each copy on its own, into sequences of token ids whose lengths are powers of two."""
-    return bucket_sequences(decompose(docs, text_encoder(), END_OF_DOCUMENT).selectExpr("*", "crc32(ids) AS ids_crc32"))
+    return bucket_sequences(decompose(docs, vocabulary(), END_OF_DOCUMENT).selectExpr("*", "crc32(ids) AS ids_crc32"))
 
 
 STAGES = [

@@ -7,7 +7,8 @@ A document that hits an existing digest is compared with the witness byte for by
 digests merges two different texts.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from drivetrace.llm.columns import or_empty
 from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import broadcast_if_small, union_all
 from drivetrace.session import configured
 from drivetrace.settings import StreamSettings
 from drivetrace.sources import files
@@ -27,7 +29,7 @@ _LEDGER = "digest binary, doc_id bigint, file string, row_no bigint, delivery in
 _WITNESS = "struct<delivery: int, file: string, row_no: bigint>"
 _KEEPER = "struct<unnamed: boolean, doc_id: bigint, file: string, row_no: bigint>"
 _STATE = f"witness {_WITNESS}, keeper {_KEEPER}, count bigint"
-_COLLISIONS = "file string, row_no bigint, variant string"
+_TEXTS = "file string, row_no bigint, variant string"
 
 _STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = {
@@ -42,6 +44,9 @@ _ON_DISK = {
 # Files are wanted by a hash of their path, so that the list of those to open has a fixed bound.
 _FILE_BUCKETS = 1 << 16
 
+# The 64-bit words of bitmap in one pass over the files: 16 MB, for at least 32 million documents.
+PASS_WORDS = 500_000
+
 
 def normalised_text() -> Column:
     # Java's \s is ASCII white space. A single space needs no replacing, so the pattern passes over it.
@@ -109,7 +114,7 @@ class ExactDeduplicator:
         finished = F.col("delivery") <= latest
         rows = self._read("ledger", _LEDGER).where(finished)
         groups, keys = self._groups(latest).drop("witness"), ["digest"]
-        collisions = self._read("collisions", f"{_COLLISIONS}, delivery int").where(finished).drop("delivery")
+        collisions = self._read("collisions", f"{_TEXTS}, delivery int").where(finished).drop("delivery")
         if not collisions.isEmpty():
             # The state has counted different texts together, so the groups are formed anew with those told apart.
             rows = rows.join(collisions, LOCATOR, "left").withColumn("variant", F.array_compact(F.array("variant")))
@@ -139,18 +144,30 @@ class ExactDeduplicator:
             "witness.file != file OR witness.row_no != row_no"
         )
         both = "stack(2, false, file, row_no, true, witness.file, witness.row_no) AS (is_witness, file, row_no)"
-        texts = materialize(self._with_texts(materialize(hits.selectExpr("digest", both).distinct())))
+        wanted = materialize(hits.selectExpr("digest", both).distinct())
+        texts = materialize(self._texts_at(wanted).join(wanted, LOCATOR))
         witnesses = texts.where("is_witness").selectExpr("digest", "variant AS witnessed")
         compared = salted_join(texts.where("NOT is_witness"), witnesses, ["digest"], LOCATOR, counts=groups)
         return compared.where("variant != witnessed").select(*LOCATOR, "variant")
 
-    def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add to each locator its normalised text, as `variant`. Files that hold none of them are not opened."""
-        bucket = f"pmod(xxhash64(file), {_FILE_BUCKETS})"
-        buckets = [-1, *(number for (number,) in wanted.selectExpr(bucket).distinct().collect())]
+    def _texts_at(self, locators: DataFrame) -> DataFrame:
+        """The normalised text, as `variant`, at each of the locators.
+
+        The wanted rows are marked in a bitmap that is broadcast to the scan, so no other text is shuffled and no
+        other file is opened. The files are taken in as many passes as it needs to keep each bitmap small.
+        """
+        bit, bucket = "shiftleft(1L, int(row_no & 63))", f"pmod(file_hash, {_FILE_BUCKETS})"
+        word = {"file_hash": F.xxhash64("file"), "word_no": F.shiftright("row_no", 6)}
+        bitmap = materialize(locators.withColumns(word).groupBy(*word).agg(F.expr(f"bit_or({bit}) AS bits")))
         docs = self._documents()
-        opened = docs.select(*_locator(docs), "text").where(f"{bucket} IN ({', '.join(map(str, buckets))})")
-        return opened.join(wanted, LOCATOR).withColumn("variant", normalised_text()).drop("text")
+        located = docs.select(*_locator(docs), "text").withColumns(word)
+        found = [self._empty(_TEXTS)]
+        for buckets in _passes(bitmap.groupBy(F.expr(bucket)).count().collect()):
+            inside = f"{bucket} IN ({', '.join(map(str, buckets))})"
+            marked = located.where(inside).join(broadcast_if_small(bitmap.where(inside)), list(word))
+            wanted = marked.where(f"bits & {bit} != 0")
+            found.append(materialize(wanted.select(*LOCATOR, normalised_text().alias("variant"))))
+        return union_all(found)
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         query = writer.option("checkpointLocation", f"{self._dir}/{name}").trigger(availableNow=True).start()
@@ -189,6 +206,15 @@ def _locator(docs: DataFrame) -> list[Column]:
     return [metadata["file_path"].alias("file"), metadata["row_index"].alias("row_no")]
 
 
+def _passes(sizes: Iterable[tuple[int, int]]) -> Iterable[list[int]]:
+    """Pack buckets of files, given with their words of bitmap, into passes of about `PASS_WORDS`."""
+    passes, total = defaultdict(list), 0
+    for bucket, words in sorted(sizes):
+        passes[total // PASS_WORDS].append(bucket)
+        total += words
+    return passes.values()
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *LOCATOR)
 

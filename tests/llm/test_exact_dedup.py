@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from drivetrace.llm import exact_dedup
 from drivetrace.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates
 from tests.llm.corpus import documents, odd_documents
 
@@ -41,7 +42,9 @@ def test_deliveries_and_restarts_do_not_change_the_outcome(spark, tmp_path):
     assert (entry.keeper.doc_id, entry["count"], entry.witness.delivery, entry.witness.row_no) == (0, 4, 0, 2)
 
 
-def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
+def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PASS_WORDS", 1)
+
     def weak(text):
         return F.length(text).cast("string").cast("binary")
 

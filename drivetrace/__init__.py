@@ -4,9 +4,27 @@ import sys
 
 from pyspark import cloudpickle
 
-from drivetrace.settings import ExportSettings, ForwardSector, FusionSettings, StreamSettings
+from drivetrace.settings import (
+    BacklogSettings,
+    DecodeSettings,
+    ExportSettings,
+    ForwardSector,
+    FusionSettings,
+    QueueSettings,
+    ReportSettings,
+    StreamSettings,
+)
 
 # The few functions that run inside tasks travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["ExportSettings", "ForwardSector", "FusionSettings", "StreamSettings"]
+__all__ = [
+    "BacklogSettings",
+    "DecodeSettings",
+    "ExportSettings",
+    "ForwardSector",
+    "FusionSettings",
+    "QueueSettings",
+    "ReportSettings",
+    "StreamSettings",
+]

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from drivetrace.plans import can, console, coverage, driving, exports, frames, fusion, health, imu, lidar
+from drivetrace.plans import can, console, coverage, driving, exports, frames, fusion, health, imu, lidar, units
 from drivetrace.session import build_session
 from drivetrace.sources.schemas import TABLES
 from drivetrace.sources.sinks import write_table
@@ -16,7 +16,7 @@ from drivetrace.sources.tables import table_path
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (fusion, frames, can, imu, lidar, coverage, exports, driving, health, console)
+    for module in (fusion, frames, can, imu, lidar, coverage, exports, driving, health, console, units)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -26,12 +26,17 @@ def _count_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _counts(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
 _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     str: {"type": str},
     int | None: {"type": _count_or_none, "metavar": "N|none"},
+    tuple[int, ...]: {"type": _counts, "metavar": "N,N,..."},
 }
 
 
@@ -59,16 +64,26 @@ def _chosen(settings: object, arguments: argparse.Namespace) -> object:
     return dataclasses.replace(settings, **values)
 
 
+def _table_paths(arguments: argparse.Namespace) -> dict[str, str]:
+    paths = {name: table_path(arguments.data, name) for name in TABLES} | dict(arguments.table)
+    if unknown := paths.keys() - TABLES.keys():
+        raise ValueError(f"unknown table: {', '.join(sorted(unknown))}")
+    return paths
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="drivetrace", description="Sensor fusion and fleet telemetry jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=inspect.getdoc(job))
-        command.add_argument("--data", default=".", help="folder that holds NAME.parquet for each table")
-        command.add_argument(
-            "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table stored elsewhere"
-        )
+        if "folder" in inspect.signature(job).parameters:
+            command.add_argument("--folder", required=True, help="folder of the units' own files, by run_id=ID")
+        else:
+            command.add_argument("--data", default=".", help="folder that holds NAME.parquet for each table")
+            command.add_argument(
+                "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="a table kept elsewhere"
+            )
         command.add_argument("--output", required=True, help="folder for all that the job writes")
         command.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
         for settings in _default_settings(job).values():
@@ -81,10 +96,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
     job = JOBS[arguments.job]
-    paths = {name: table_path(arguments.data, name) for name in TABLES} | dict(arguments.table)
-    if unknown := paths.keys() - TABLES.keys():
-        parser.error(f"unknown table: {', '.join(sorted(unknown))}")
     try:
+        source = arguments.folder if "folder" in arguments else _table_paths(arguments)
         settings = {name: _chosen(default, arguments) for name, default in _default_settings(job).items()}
     except ValueError as error:
         parser.error(str(error))
@@ -93,6 +106,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("drivetrace").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     if "output_dir" in inspect.signature(job).parameters:
-        job(spark, paths, output_dir=arguments.output, **settings)
+        job(spark, source, output_dir=arguments.output, **settings)
     else:
-        write_table(job(spark, paths, **settings), arguments.output, arguments.job)
+        write_table(job(spark, source, **settings), arguments.output, arguments.job)

@@ -80,14 +80,10 @@ def alerts(reports: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
 
 def acceptance(lines: DataFrame, exports: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
     """Per run in either table: it passes if it exported rows, dropped none, and 99% of its reports were in time."""
-    reports = checkpoint(parse_reports(lines).select("run_id", "drops", "latency_avg_us"))
-    logged = distribution(reports, ["run_id"], "latency_avg_us", {"p99_latency_us": 0.99}).join(
-        reports.groupBy("run_id").agg(F.max("drops").alias("max_drops")), "run_id"
-    )
     return (
         lines.select("run_id")
         .distinct()
-        .join(logged, "run_id", "left")
+        .join(_report_summary(lines), "run_id", "left")
         .join(exported_per_run(exports), "run_id", "full")
         .selectExpr(
             "run_id", "coalesce(row_count, 0) AS row_count", "coalesce(value_count, 0) AS report_count",
@@ -97,6 +93,21 @@ def acceptance(lines: DataFrame, exports: DataFrame, limit_ms: float = LATENCY_L
     )
 
 
+def log_verdicts(lines: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
+    """Per run, from its distinct log lines alone: where drops began, fusion latency, and the rows lost at shutdown."""
+    return (
+        lines.groupBy("run_id")
+        .agg(F.count("*").alias("line_count"))
+        .join(shutdown_totals(lines), "run_id")
+        .join(_report_summary(lines), "run_id", "left")
+        .selectExpr(
+            "run_id", "line_count", "coalesce(value_count, 0) AS report_count", "max_drops", "p99_latency_us",
+            "first_drop_line", "clean_shutdown", "fused_published - row_count AS unexported_rows",
+            f"(max_drops = 0 AND p99_latency_us < {limit_ms * 1000}) IS TRUE AS passed",
+        )
+    )
+
+
 def reconcile_files(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """Match the files that logs announce with those uploaded: 'ok', 'unlogged', 'missing' or 'run_not_uploaded'."""
     file = ["run_id", "file_name"]
@@ -117,6 +128,15 @@ def reconcile_files(lines: DataFrame, exports: DataFrame) -> DataFrame:
     )
 
 
+def _report_summary(lines: DataFrame) -> DataFrame:
+    """Per run with reports: their `value_count`, p99_latency_us, max_drops and first_drop_line."""
+    reports = checkpoint(parse_reports(lines).select("run_id", "line_no", "drops", "latency_avg_us"))
+    drops = reports.groupBy("run_id").agg(
+        F.expr("max(drops) AS max_drops"), F.expr("min(line_no) FILTER (WHERE drops > 0) AS first_drop_line")
+    )
+    return distribution(reports, ["run_id"], "latency_avg_us", {"p99_latency_us": 0.99}).join(drops, "run_id")
+
+
 def _trimmed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("message", trimmed_message())
 

@@ -1,5 +1,7 @@
 """Frames anchored on the turns of the LiDAR: assembling them from raw rows, and analysing logged ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from drivetrace.operators.asof import TOLERANCE_NS, asof_interpolate
 from drivetrace.operators.can import mask_identifiers
 from drivetrace.operators.imu import valid_samples
 from drivetrace.operators.joins import interval_join, join_per_run, merge_on
-from drivetrace.operators.repeats import distinct_packs, distinct_rows
+from drivetrace.operators.repeats import distinct_rows
 from drivetrace.operators.timeline import FRAMES, MAX, Timeline, running, with_previous
 from drivetrace.settings import ON_BOARD, SUDDEN_MPS2, ForwardSector
 from drivetrace.sources.schemas import MAG, MOTION
@@ -74,9 +76,13 @@ def assemble_frames(sensors: Sensors) -> DataFrame:
     )
 
 
-def flatten_frames(frames: DataFrame) -> DataFrame:
-    """Turn nested frames into plain columns and arrays, with the last value of each OBD-II signal in the frame."""
+def flatten_frames(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn nested frames into plain columns and arrays, with the last value of each OBD-II signal in the frame.
+
+    `keep` names further columns to pass on. If the frames are partitioned by those, this needs no shuffle.
+    """
     return distinct_rows(frames.drop("num_points")).select(
+        *keep,
         "run_id",
         "seq",
         "timestamp_ns",
@@ -137,9 +143,8 @@ def flagged_frames(diagnosed: DataFrame) -> DataFrame:
 
 def _lists(rows: DataFrame, fields: tuple[str, ...], name: str) -> DataFrame:
     """Each frame's distinct rows as one array of structs, by time and then seq."""
-    entries = rows.selectExpr(*_KEYS, "timestamp_ns", "seq", f"struct({', '.join(fields)}) AS entry")
-    packs = distinct_packs(entries, ["frame_no"]).groupBy(*_KEYS)
-    return packs.agg(F.expr(f"sort_array(flatten(collect_list(pack))).entry AS {name}"))
+    entry = f"struct(timestamp_ns, seq, struct({', '.join(fields)}) AS entry)"
+    return rows.groupBy(*_KEYS).agg(F.expr(f"sort_array(collect_set({entry})).entry AS {name}"))
 
 
 def _messages_in_windows(anchors: DataFrame, can: DataFrame) -> DataFrame:

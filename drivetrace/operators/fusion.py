@@ -17,15 +17,16 @@ from drivetrace.functions.quaternion import ORIENTATION, ROTATION, yaw
 from drivetrace.operators.can import readings, tick_readings
 from drivetrace.operators.frames import frame_anchors
 from drivetrace.operators.imu import TILT, motion_outputs, tick_steps
-from drivetrace.operators.joins import merge_on, union_all
-from drivetrace.operators.lidar import mark_forward, tick_counts
+from drivetrace.operators.joins import merge_on, salted_join, union_all
+from drivetrace.operators.lidar import mark_forward, tick_counts, tick_totals
 from drivetrace.operators.orientation import orient
 from drivetrace.operators.repeats import count_once
-from drivetrace.operators.timeline import FRAMES, LATEST, SUM, TICKS, fill_steps, running, with_previous
+from drivetrace.operators.timeline import FRAMES, LATEST, SAMPLES, SUM, TICKS, fill_steps, running, with_previous
 from drivetrace.session import run_together
 from drivetrace.settings import ON_BOARD, FusionSettings
 from drivetrace.sources.schemas import FUSED, LIN_ACCEL, OMEGA
 from drivetrace.sources.tables import Sensors
+from drivetrace.sources.workspace import checkpoint
 
 # What a tick hands on to the next.
 STATE = (*ORIENTATION, *SIGNAL_NAMES, "pos_x", "pos_y")
@@ -52,11 +53,17 @@ def fuse(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
 
 def tick_inputs(marked: Sensors, settings: FusionSettings = ON_BOARD, *others: DataFrame) -> TickInputs:
     """Reduce the sensors to ticks. LiDAR points come from `mark_forward`; `others` add columns to some ticks."""
-    counts, steps = run_together(
-        marked.imu.sparkSession, lambda: tick_counts(marked.lidar, settings), lambda: tick_steps(marked.imu, settings)
+
+    def reduce_points() -> tuple[DataFrame, DataFrame]:
+        totals = tick_totals(marked.lidar, settings)
+        return tick_counts(marked.lidar, settings, totals), totals
+
+    (counts, lidar_ticks), (steps, imu_ticks) = run_together(
+        marked.imu.sparkSession, reduce_points, lambda: _reduce_samples(marked.imu, settings)
     )
     density = counts.selectExpr(*_KEYS, f"forward_used / {settings.sector.volume_m3}D AS lidar_density_fwd")
-    return _combine([steps.select(*_STEP, *motion_outputs()), density, *others], marked.can, marked, settings)
+    per_tick = [steps.select(*_STEP, *motion_outputs()), density, *others]
+    return _combine(per_tick, marked.can, [lidar_ticks, imu_ticks], settings)
 
 
 def track(inputs: TickInputs, settings: FusionSettings = ON_BOARD, resume_from: DataFrame | None = None) -> DataFrame:
@@ -102,7 +109,7 @@ def as_fused_rows(states: DataFrame, settings: FusionSettings = ON_BOARD, tallie
 
 def reckon(imu: DataFrame, can: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """Heading, velocity, position and distance driven for every tick, from inertial samples and wheel speed."""
-    return _drive(imu, can, [imu, can], settings).select(
+    return _drive(imu, can, [], settings).select(
         *_KEYS, "yaw_rad", "speed_mps", "vel_x", "vel_y", "pos_x", "pos_y", "distance_m"
     )
 
@@ -110,7 +117,7 @@ def reckon(imu: DataFrame, can: DataFrame, settings: FusionSettings = ON_BOARD)
 def frame_poses(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """The fused state at the start of each LiDAR turn, and the straight distance from the turn before."""
     anchors = frame_anchors(sensors.lidar).withColumn("tick", floor_div("anchor_ns", settings.tick_ns))
-    states = _drive(sensors.imu, sensors.can, sensors, settings)
+    states = _drive(sensors.imu, sensors.can, [anchors], settings)
     columns = ["run_id", "frame_no", "anchor_ns", *ORIENTATION, "yaw_rad", "pos_x", "pos_y", "speed_mps"]
     poses = anchors.join(states, _KEYS).select(*columns)
     return with_previous(poses, FRAMES, ["pos_x", "pos_y"]).selectExpr(
@@ -120,11 +127,13 @@ def frame_poses(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFr
 
 def occupancy_grid(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> DataFrame:
     """Place the points at vehicle height along each run's path and count them in cells of one metre."""
-    states = _drive(sensors.imu, sensors.can, sensors, settings)
+    points = sensors.lidar.withColumn("tick", period_no(settings.tick_ns))
+    sizes = checkpoint(points.groupBy(*_KEYS).count())
+    states = _drive(sensors.imu, sensors.can, [sizes], settings)
     poses = states.selectExpr(*_KEYS, "pos_x", "pos_y", "cos(yaw_rad) AS cos", "sin(yaw_rad) AS sin")
-    points = sensors.lidar.where(is_at_vehicle_height(settings.sector)).withColumn("tick", period_no(settings.tick_ns))
+    points = points.where(is_at_vehicle_height(settings.sector))
     # Rounding to micrometres keeps a point on a cell's border from changing sides by a rounding error.
-    placed = points.join(poses, ["tick", "run_id"]).selectExpr(
+    placed = salted_join(points, poses, ["tick", "run_id"], ["seq"], counts=sizes).selectExpr(
         "*", "floor(pos_x + x * cos - y * sin + 5e-7) AS cell_x", "floor(pos_y + x * sin + y * cos + 5e-7) AS cell_y"
     )
     return count_once(
@@ -137,20 +146,24 @@ def occupancy_grid(sensors: Sensors, settings: FusionSettings = ON_BOARD) -> Dat
     )
 
 
+def _reduce_samples(imu: DataFrame, settings: FusionSettings) -> tuple[DataFrame, DataFrame]:
+    """The steps of the valid samples, and some ticks that include each run's first and last with any sample."""
+    census = checkpoint(SAMPLES.census(imu))
+    extremes = census.select("run_id", F.explode("extent").alias("timestamp_ns"))
+    return tick_steps(imu, settings, census), extremes.withColumn("tick", period_no(settings.tick_ns))
+
+
 def _drive(imu: DataFrame, can: DataFrame, spanning: Sequence[DataFrame], settings: FusionSettings) -> DataFrame:
     """Track the vehicle alone, without the columns that only the export needs."""
-    return track(_combine([tick_steps(imu, settings).select(*_STEP)], can, spanning, settings), settings)
+    steps, imu_ticks = _reduce_samples(imu, settings)
+    return track(_combine([steps.select(*_STEP)], can, [imu_ticks, *spanning], settings), settings)
 
 
 def _combine(
     per_tick: Sequence[DataFrame], can: DataFrame, spanning: Sequence[DataFrame], settings: FusionSettings
 ) -> TickInputs:
-    """Join tables with one row per tick and the OBD-II values. All rows in `spanning` extend a run, usable or not."""
-    stamps = union_all(rows.select("run_id", "timestamp_ns") for rows in spanning)
-    ends = (
-        stamps.groupBy("run_id")
-        .agg(F.expr("explode(array(min(timestamp_ns), max(timestamp_ns))) AS timestamp_ns"))
-        .select("run_id", period_no(settings.tick_ns).alias("tick"))
-    )
+    """Join tables with one row per tick and the OBD-II values. CAN frames and the ticks in `spanning` extend a run."""
+    ticks = union_all(rows.select(*_KEYS) for rows in (can.withColumn("tick", period_no(settings.tick_ns)), *spanning))
+    ends = ticks.groupBy("run_id").agg(F.expr("explode(array(min(tick), max(tick))) AS tick"))
     outline = union_all([ends, tick_readings(readings(can), settings).drop("reading_count")])
     return TickInputs(merge_on(_KEYS, [outline, *per_tick]), outline)

@@ -66,14 +66,14 @@ def tick_tilts(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame
     )
 
 
-def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
+def tick_steps(imu: DataFrame, settings: FusionSettings = ON_BOARD, census: DataFrame | None = None) -> DataFrame:
     """All that the orientation filter needs of each tick with samples: the means, the `ROTATION` and the `TILT`.
 
     A tick's rotation does not depend on the orientation it is applied to, which takes the work at the sample rate
-    out of the sequential part of the filter.
+    out of the sequential part of the filter. A `census` of the samples, if the caller has one, spares a scan.
     """
     samples = _ticked(imu, settings)
-    if SAMPLES.is_overfull(imu):
+    if SAMPLES.is_overfull(imu, census):
         parts = distinct_rows(samples).repartitionByRange("run_id", "timestamp_ns", "seq")
         sums = _merge_parts(checkpoint(_integrate(parts, settings).withColumn("part", F.spark_partition_id())))
     else:

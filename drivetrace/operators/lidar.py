@@ -34,24 +34,24 @@ def tick_head(points: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFra
     )
 
 
-def tick_counts(marked: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
+def tick_totals(marked: DataFrame, settings: FusionSettings = ON_BOARD) -> DataFrame:
+    """One checkpointed row per tick with marked points, with the counts that need no order."""
+    counts = {"point_count": "true", "forward_points": "is_forward", "early_points": "is_early"}
+    return checkpoint(count_once(_ticked(marked, settings), _TICK_KEYS, counts, stored=("sum", "1")))
+
+
+def tick_counts(marked: DataFrame, settings: FusionSettings = ON_BOARD, totals: DataFrame | None = None) -> DataFrame:
     """Per tick with marked points: point_count and forward_points, and points_used and forward_used within the limit.
 
-    Order matters only in ticks that exceed the limit, so all ticks are counted first and only those are sorted.
+    Order matters only in ticks that exceed the limit, so all ticks are counted first, unless the caller has their
+    `tick_totals` already, and only those are sorted.
     """
-    limit = settings.max_points
-    points = marked.select(
-        "run_id", "seq", "timestamp_ns", "is_forward",
-        period_no(settings.tick_ns).alias("tick"),
-        F.expr(f"pmod(timestamp_ns, {settings.tick_ns}) < {settings.tick_ns // 4} AS is_early"),
-    )
-    counts = {"point_count": "true", "forward_points": "is_forward"}
-    totals = count_once(points, _TICK_KEYS, {**counts, "early_points": "is_early"}, stored=("sum", "1"))
+    limit, points, counts = settings.max_points, _ticked(marked, settings), ["point_count", "forward_points"]
+    totals = tick_totals(marked, settings) if totals is None else totals
     all_used = [*_TICK_KEYS, *counts, "point_count AS points_used", "forward_points AS forward_used"]
     if limit is None:
         return totals.selectExpr(*all_used)
 
-    totals = checkpoint(totals)
     crowded = totals.where(f"point_count > {limit}")
     heads = (
         _ranked(_contenders(points, crowded, limit), limit)
@@ -168,6 +168,14 @@ def ring_health(points: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _ticked(marked: DataFrame, settings: FusionSettings) -> DataFrame:
+    return marked.select(
+        "run_id", "seq", "timestamp_ns", "is_forward",
+        period_no(settings.tick_ns).alias("tick"),
+        F.expr(f"pmod(timestamp_ns, {settings.tick_ns}) < {settings.tick_ns // 4} AS is_early"),
+    )
+
+
 def _contenders(points: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
     """Drop points that cannot be among the first of a crowded tick, as far as a small broadcast can tell.
 

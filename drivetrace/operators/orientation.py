@@ -7,13 +7,14 @@ flipped, although q and -q blend differently.
 The recurrence is not associative, but it forgets: every blend shrinks an error in the state by the gyroscope weight.
 So a run is cut into slices that are replayed side by side, each after a warm-up on the ticks before it. Forgetting
 is not taken on trust. Every slice must start where the one before it ended; one that does not, as after a long
-dropout or free fall, is replayed from a corrected start until all seams close. The correction is that of the
-Parareal method (Lions, Maday and Turinici, 2001).
+dropout or free fall, is replayed from a corrected start until all seams close. Only such slices are stored again.
+Within a task the same idea turns the work into vector steps; see `lanes`.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +22,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import floor_div
-from drivetrace.functions.quaternion import IDENTITY, ORIENTATION, ROTATION, multiply, segment_products, unit, yaw
+from drivetrace.functions.quaternion import IDENTITY, ORIENTATION, ROTATION, multiply, yaw
 from drivetrace.operators.imu import TILT, tick_steps
 from drivetrace.operators.joins import broadcast_if_small, union_all
+from drivetrace.operators.lanes import Seam, better_starts, follow, summarise
 from drivetrace.settings import ON_BOARD, FusionSettings
 from drivetrace.sources.workspace import checkpoint
 
 SLICE_TICKS = 30_000
 
-# The widest seam left open: at the level of rounding errors, or well below what a 32-bit export can tell apart.
+# A task filters whole slices together until they have this many ticks.
+BATCH_TICKS = 250_000
+
+# The widest seam left open: at the level of rounding errors, or such that the result is still within 1e-4.
 EXACT = 1e-12
-APPROXIMATE = 1e-7
+APPROXIMATE = 2e-5
+
+# Further than this from the tilt, a blend widens an error in the orientation instead of shrinking it.
+UNSTABLE_CORRECTION = math.sqrt(2)
 
-_SLICE_KEYS = ["run_id", "gyro_weight", "_slice"]
+_REPLAY_KEYS = ["run_id", "gyro_weight"]
+_SLICE_KEYS = [*_REPLAY_KEYS, "_slice"]
 _RESTARTS = "run_id bigint, gyro_weight double, _slice bigint, _start array<double>"
 
-# A slice's last row tells where the slice started and ended, how far the gyroscope alone turned it, and how much of
-# an error in its start is left at its end.
-_SEAM = pa.struct([*((name, pa.list_(pa.float64())) for name in ("start", "end", "turn")), ("memory", pa.float64())])
+# A slice's last row holds its `Seam`, and whether any of its ticks was unstable.
+_SEAM = pa.struct(
+    dict.fromkeys(["start", "end", "turn"], pa.list_(pa.float64())) | {"memory": pa.float64(), "unstable": pa.bool_()}
+)
 _RESULTS = {
     **dict.fromkeys([*ORIENTATION, "correction"], "double"),
-    "_seam": "struct<start: array<double>, end: array<double>, turn: array<double>, memory: double>",
+    "_seam": "struct<start: array<double>, end: array<double>, turn: array<double>, memory: double, unstable: boolean>",
 }
 
 
@@ -68,17 +78,40 @@ def orient(
         .withColumn("_slice", F.explode(own_and_next))
         .drop("_warm_up")
     )
-    states = checkpoint(_replay(overlapping, slice_ticks))
-    while not (restarts := _restarts(states, tolerance)).isEmpty():
-        restarts = checkpoint(restarts)
+    states = checkpoint(_replay(overlapping, slice_ticks, tolerance))
+    seams = _seams(states)
+    if not _restarts(seams, tolerance).isEmpty():
+        states, seams = _repair(states, slice_ticks, tolerance)
+    states = states.drop("_slice", "_seam")
+
+    unstable = seams.where("unstable").select("run_id")
+    if tolerance <= EXACT or unstable.isEmpty():
+        return states
+    # An open seam could grow without bound in these runs, so they are filtered exactly.
+    unstable = broadcast_if_small(checkpoint(unstable.distinct()))
+    exact = orient(steps.join(unstable, "run_id", "left_semi"), weights, EXACT, slice_ticks)
+    return states.join(unstable, "run_id", "left_anti").unionByName(exact)
+
+
+def _repair(states: DataFrame, slice_ticks: int, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Replay open slices until all seams close, and return the states and seams of each slice's latest pass.
+
+    A pass works on the seams and stores only the slices that it replays. The passes are merged once, at the end.
+    """
+    passes = [states.withColumn("_pass", F.lit(0))]
+    seams = checkpoint(_seams(passes[0], "_pass"))
+    while not (restarts := checkpoint(_restarts(seams, tolerance))).isEmpty():
         open_slices = broadcast_if_small(restarts.select(*_SLICE_KEYS))
         # A corrected start is a warm-up of one tick that turns the identity into it.
         turn = [f"_start[{index}] AS {name}" for index, name in enumerate(ROTATION)]
         starts = restarts.selectExpr(*_SLICE_KEYS, f"_slice * {slice_ticks} - 1 AS tick", *turn)
         reopened = states.drop(*_RESULTS).join(open_slices, _SLICE_KEYS, "left_semi")
-        replayed = _replay(union_all([reopened, starts]), slice_ticks)
-        states = checkpoint(states.join(open_slices, _SLICE_KEYS, "left_anti").unionByName(replayed))
-    return states.drop("_slice", "_seam")
+        replayed = _replay(union_all([reopened, starts]), slice_ticks, tolerance)
+        passes.append(checkpoint(replayed.withColumn("_pass", F.lit(len(passes)))))
+        seams = checkpoint(seams.join(open_slices, _SLICE_KEYS, "left_anti").unionByName(_seams(passes[-1], "_pass")))
+    repaired = broadcast_if_small(seams.where("_pass > 0").selectExpr(*_SLICE_KEYS, "_pass AS _last_pass"))
+    merged = union_all(passes).join(repaired, _SLICE_KEYS, "left").where("_pass = coalesce(_last_pass, 0)")
+    return merged.select(*states.columns), seams
 
 
 def filter_orientation(imu: DataFrame, settings: FusionSettings = ON_BOARD, tolerance: float = EXACT) -> DataFrame:
@@ -116,10 +149,10 @@ def integrate_gyro(imu: DataFrame, settings: FusionSettings = ON_BOARD, slice_ti
         F.lit(1.0).alias("gyro_weight"),
         floor_div("tick", slice_ticks).alias("_slice"),
     )
-    local = checkpoint(_replay(unblended, slice_ticks).drop(*TILT))
+    local = checkpoint(_replay(unblended, slice_ticks, EXACT).drop(*TILT))
     start = [F.expr(f"coalesce(_start[{index}], {level}D)") for index, level in enumerate(IDENTITY)]
     attitude = multiply(start, [F.col(name) for name in ORIENTATION])
-    return local.join(_restarts(local, 0.0), _SLICE_KEYS, "left").select(
+    return local.join(_restarts(_seams(local), 0.0), _SLICE_KEYS, "left").select(
         *columns, *[component.alias(name) for component, name in zip(attitude, ORIENTATION)]
     )
 
@@ -133,79 +166,74 @@ def _warm_up_ticks(weight: float, tolerance: float, slice_ticks: int) -> int:
     return min(math.ceil(2 * math.log(tolerance, weight)), slice_ticks) if 0 < weight < 1 else 1
 
 
-def _replay(steps: DataFrame, slice_ticks: int) -> DataFrame:
+def _replay(steps: DataFrame, slice_ticks: int, tolerance: float) -> DataFrame:
     """Filter each slice from the identity, and drop its warm-up rows."""
-    columns = [*steps.dtypes, *_RESULTS.items()]
-
-    def replay_slice(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("tick")
-        weight, slice_no = rows["gyro_weight"][0].as_py(), rows["_slice"][0].as_py()
-        turns, tilts = (np.stack([rows[name].to_numpy() for name in names]) for names in (ROTATION, TILT))
-        sampled = ~np.isnan(turns[0])
-        turns[:, ~sampled] = np.reshape(IDENTITY, (4, 1))
-        path = _follow(turns[:, sampled], tilts[:, sampled], weight)[:, np.r_[0, sampled.cumsum()]]
-
-        warm_up = np.searchsorted(rows["tick"].to_numpy(), slice_no * slice_ticks)
-        rows = rows.slice(warm_up)
-        results = _describe(path[:, warm_up:], turns[:, warm_up:], tilts[:, warm_up:], weight)
-        return pa.table([*rows.columns, *results], names=[*rows.column_names, *_RESULTS])
-
-    return steps.groupBy(*_SLICE_KEYS).applyInArrow(replay_slice, ", ".join(map(" ".join, columns)))
-
-
-def _follow(turns: np.ndarray, tilts: np.ndarray, weight: float) -> np.ndarray:
-    """The filter itself: the identity and the state after each of n ticks, as a 4 x (n + 1) array."""
-    state = IDENTITY
-    path = list(state)
-    for turn, (pull_w, pull_x, pull_y, pull_z) in zip(zip(*turns.tolist()), zip(*((1 - weight) * tilts).tolist())):
-        w, x, y, z = multiply(state, turn)
-        if math.isnan(pull_w):
-            state = unit(w, x, y, z)
-        else:
-            state = unit(weight * w + pull_w, weight * x + pull_x, weight * y + pull_y, weight * z + pull_z)
-        path += state
-    return np.reshape(path, (-1, 4)).T
-
-
-def _describe(path: np.ndarray, turns: np.ndarray, tilts: np.ndarray, weight: float) -> list[pa.Array]:
-    """The `_RESULTS` columns of one slice, which is empty if the run paused or ended during its warm-up."""
-    correction = np.linalg.norm(multiply(path[:, :-1], turns) - tilts, axis=0)
-    unblended = np.isnan(correction)
-    seams = [None] * len(correction)
-    if seams:
-        seams[-1] = {
-            "start": path[:, 0].tolist(),
-            "end": path[:, -1].tolist(),
-            "turn": segment_products(turns, np.array([0]))[:, 0].tolist(),
-            "memory": weight ** np.count_nonzero(~unblended),
-        }
-    return [*map(pa.array, path[:, 1:]), pa.array(correction, mask=unblended), pa.array(seams, _SEAM)]
-
-
-def _restarts(states: DataFrame, tolerance: float) -> DataFrame:
-    """The slices whose seam is open, each with a better start."""
-    seams = states.where("_seam IS NOT NULL").select(*_SLICE_KEYS, "_seam.*")
-    ordered = seams.repartition("run_id", "gyro_weight").sortWithinPartitions(*_SLICE_KEYS)
-    return ordered.mapInArrow(partial(_walk_seams, tolerance=tolerance), _RESTARTS)
 
+    def replay_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_slices(batches):
+            if (is_own := rows["tick"].to_numpy() >= rows["_slice"].to_numpy() * slice_ticks).any():
+                yield from _replay_slices(rows, np.flatnonzero(is_own), tolerance).to_batches()
 
-def _walk_seams(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """Carry the state along each run's seams, predicting how a corrected start will move a slice's end.
+    ordered = steps.repartition(*_SLICE_KEYS).sortWithinPartitions(*_SLICE_KEYS, "tick")
+    return ordered.mapInArrow(replay_all, ", ".join(map(" ".join, [*steps.dtypes, *_RESULTS.items()])))
 
-    The first open seam of a run gets its true start, so every pass makes progress. The prediction is exact both
-    for slices that never blend and for those that forget everything, so one pass usually closes all the seams.
-    """
-    replay, state = None, IDENTITY
+
+def _slice_firsts(rows: pa.Table) -> np.ndarray:
+    changes = [np.diff(rows[key].to_numpy()) != 0 for key in _SLICE_KEYS]
+    return np.flatnonzero(np.r_[True, np.any(changes, axis=0)])
+
+
+def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, count = [], 0
     for batch in batches:
-        restarts = []
-        for seam in batch.to_pylist():
-            if replay != (seam["run_id"], seam["gyro_weight"]):
-                replay, state = (seam["run_id"], seam["gyro_weight"]), IDENTITY
-            if math.dist(state, seam["start"]) > tolerance:
-                restarts.append({**{key: seam[key] for key in _SLICE_KEYS}, "_start": state})
-                shift = multiply(seam["memory"] * np.subtract(state, seam["start"]), seam["turn"])
-                state = unit(*np.add(seam["end"], shift))
-            else:
-                state = seam["end"]
-        if restarts:
-            yield pa.RecordBatch.from_pylist(restarts)
+        held.append(batch)
+        if (count := count + batch.num_rows) >= BATCH_TICKS:
+            rows = pa.Table.from_batches(held)
+            last = _slice_firsts(rows)[-1]
+            yield rows.slice(0, last)
+            held, count = rows.slice(last).to_batches(), 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _replay_slices(rows: pa.Table, own: np.ndarray, tolerance: float) -> pa.Table:
+    """The rows at the positions `own`, which are those that are no warm-up, with their `_RESULTS`."""
+    level = np.reshape(IDENTITY, (4, 1))
+    turns, tilts = (np.stack([rows[name].to_numpy() for name in names]) for names in (ROTATION, TILT))
+    turns = np.where(np.isnan(turns[0]), level, turns)
+    shares = np.where(np.isnan(tilts[0]), 1, rows["gyro_weight"].to_numpy())
+    firsts = _slice_firsts(rows)
+    after = follow(turns, shares, (1 - shares) * np.nan_to_num(tilts), firsts, tolerance)
+    before = np.roll(after, 1, axis=1)
+    before[:, firsts] = level
+
+    rows, shares = rows.take(own), shares[own]
+    turns, tilts, before, after = (values.take(own, axis=1) for values in (turns, tilts, before, after))
+    correction = np.linalg.norm(multiply(before, turns) - tilts, axis=0)
+    firsts = _slice_firsts(rows)
+    lasts = np.append(firsts[1:], len(own)) - 1
+    unstable = np.logical_or.reduceat(correction > UNSTABLE_CORRECTION, firsts).tolist()
+    seams = zip(before[:, firsts].T.tolist(), after[:, lasts].T.tolist(), *summarise(turns, shares, firsts), unstable)
+    seam_no = np.full(len(own), -1)
+    seam_no[lasts] = np.arange(len(lasts))
+    placed = pa.array(list(seams), _SEAM).take(pa.array(seam_no, mask=seam_no < 0))
+    results = [*after, pa.array(correction, mask=np.isnan(correction)), placed]
+    return pa.table([*rows.columns, *results], names=[*rows.column_names, *_RESULTS])
+
+
+def _seams(states: DataFrame, *others: str) -> DataFrame:
+    return states.where("_seam IS NOT NULL").select(*_SLICE_KEYS, "_seam.*", *others)
+
+
+def _restarts(seams: DataFrame, tolerance: float) -> DataFrame:
+    """The slices whose seam is open, each with a better start. One pass of those usually closes all the seams."""
+    is_first = "row_number() OVER (PARTITION BY run_id, gyro_weight ORDER BY _slice) = 1 AS is_first"
+    ordered = seams.selectExpr("*", is_first).sortWithinPartitions(*_SLICE_KEYS)
+    return ordered.mapInArrow(partial(_walk_seams, tolerance=tolerance), _RESTARTS)
+
+
+def _walk_seams(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    rows, copies = tee(row for batch in batches for row in batch.to_pylist())
+    for row, start in zip(rows, better_starts(Seam._make(map(copy.get, Seam._fields)) for copy in copies)):
+        if math.dist(start, row["start"]) > tolerance:
+            yield pa.RecordBatch.from_pylist([{**{key: row[key] for key in _SLICE_KEYS}, "_start": start}])

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivetrace.functions.clock import MICROSECOND_NS, MINUTE_NS
+from drivetrace.functions.clock import MICROSECOND_NS, MINUTE_NS, SECOND_NS
 from drivetrace.functions.numeric import translate
 from drivetrace.operators.asof import carry_onto
 from drivetrace.operators.joins import join_per_run
@@ -13,6 +13,7 @@ from drivetrace.operators.percentiles import distribution
 from drivetrace.operators.repeats import distinct_rows, latest_by
 from drivetrace.operators.timeline import SLICE, Chains, Timeline, with_previous
 from drivetrace.settings import QUEUE_CAPACITIES, STAGE_QUEUES
+from drivetrace.sources.workspace import checkpoint
 
 # A queue that is at least this full is high.
 HIGH_SHARE = 0.8
@@ -77,6 +78,28 @@ def backpressure_episodes(
     return episodes.episodes(members).drop("timestamp_ns", "follows_high")
 
 
+def headroom(depths: DataFrame, capacities: Mapping[str, int], interval_s: int) -> DataFrame:
+    """Per run, queue and interval since the run's first sample: how full it got, how fast it grew, when it is full."""
+    known = _with_capacity(depths, capacities).withColumn("capacity", F.col("capacity").cast("long"))
+    samples = latest_by(known, [*_QUEUE, "capacity", "timestamp_ns"], "seq", ["depth"])
+    origins = checkpoint(known.groupBy("run_id").agg(F.min("timestamp_ns").alias("start_ns")))
+    uptime_s = f"((timestamp_ns - start_ns) div {interval_s * SECOND_NS} + 1) * {interval_s} AS uptime_s"
+    return (
+        join_per_run(samples, origins)
+        .groupBy(*_QUEUE, F.expr(uptime_s), "capacity")
+        .agg(
+            F.expr("max(depth) / capacity AS peak_fill"),
+            F.expr(f"count_if(depth >= {HIGH_SHARE}D * capacity) AS high_samples"),
+            F.expr("double(min_by(depth, timestamp_ns)) AS earliest"),
+            F.expr("double(max_by(depth, timestamp_ns)) AS latest"),
+            F.expr(f"(max(timestamp_ns) - min(timestamp_ns)) / {SECOND_NS} AS seconds"),
+        )
+        .selectExpr("*", "try_divide(latest - earliest, seconds) AS growth_per_s")
+        .selectExpr("*", "IF(growth_per_s > 0, greatest(capacity - latest, 0) / growth_per_s, NULL) AS seconds_to_full")
+        .drop("earliest", "latest", "seconds")
+    )
+
+
 def drops_by_fill(events: DataFrame, depths: DataFrame, capacities: Mapping[str, int] = QUEUE_CAPACITIES) -> DataFrame:
     """Per stage and tenth of fullness that its queue last showed (-1 if none yet): drops and mean latency."""
     fills = _with_capacity(depths, capacities).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import floor_div
 
-# A pack holds the rows of this many consecutive values of seq, and so never more rows than that.
+# A pack is this many consecutive values of seq.
 PACK_ROWS = 4096
 
 # More stored rows than this for one pack are a flood of copies.
@@ -41,13 +41,6 @@ def is_first_copy(in_order: WindowSpec) -> Column:
     return F.rank().over(in_order) == F.row_number().over(in_order)
 
 
-def distinct_packs(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows as arrays in the column `pack`, beside run_id and the `keys` that a pack's rows share."""
-    fields = [name for name in rows.columns if name not in ("run_id", *keys)]
-    packs = rows.groupBy(floor_div("seq", PACK_ROWS).alias("_pack_no"), "run_id", *keys)
-    return packs.agg(F.expr(f"collect_set(struct({', '.join(fields)})) AS pack")).drop("_pack_no")
-
-
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
     """Per key, the `values` of the row with the greatest `version`, nulls included."""
     return rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in values])

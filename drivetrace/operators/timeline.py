@@ -36,9 +36,14 @@ class Timeline(NamedTuple):
         """The rows with their `SLICE`, unless they have been cut already."""
         return rows if SLICE in rows.columns else rows.withColumn(SLICE, floor_div(self.order[0], self.width))
 
-    def is_overfull(self, rows: DataFrame) -> bool:
-        """Measure, by a narrow scan, whether a stuck clock or a flood of copies has overloaded any slice."""
-        return not self.sliced(rows).groupBy(*self.keys, SLICE).count().where(f"count > {SLICE_ROWS}").isEmpty()
+    def census(self, rows: DataFrame) -> DataFrame:
+        """From a narrow scan, each slice's `count` of stored rows and the `extent` of its first order column."""
+        extent = F.array(F.min(self.order[0]), F.max(self.order[0])).alias("extent")
+        return self.sliced(rows).groupBy(*self.keys, SLICE).agg(F.count("*").alias("count"), extent)
+
+    def is_overfull(self, rows: DataFrame, census: DataFrame | None = None) -> bool:
+        """Measure whether a stuck clock or a flood of copies has overloaded any slice; by the `census`, if at hand."""
+        return not (self.census(rows) if census is None else census).where(f"count > {SLICE_ROWS}").isEmpty()
 
     def cut_evenly(self, rows: DataFrame) -> DataFrame:
         """Cut rows into slices of equal size instead of equal time, at the price of a full sort and a checkpoint."""

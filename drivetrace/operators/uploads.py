@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import file_label, wall_time
-from drivetrace.functions.numeric import is_finite, norm
+from drivetrace.functions.numeric import finite, is_finite, norm
 from drivetrace.functions.quaternion import ORIENTATION
 from drivetrace.operators.joins import join_per_run
 from drivetrace.operators.repeats import latest_uploads
@@ -104,37 +104,50 @@ def current_rows(exports: DataFrame) -> DataFrame:
     return latest_uploads(exports, FUSED_VALUES)
 
 
-def daily_versions(exports: DataFrame) -> DataFrame:
-    """Per fused row and `day` of upload: that day's latest version, and in `uploads` the day's count of uploads."""
-    return (
-        exports.dropDuplicates([*_ROW, "uploaded_at", "day", "file_name"])
-        .groupBy("timestamp_ns", "run_id", "day")
-        .agg(_latest_version(), F.expr("map(day, count(*)) AS uploads"))
-        .select(*_ROW, "latest.*", "uploads", "day")
-    )
+def latest_versions(exports: DataFrame) -> DataFrame:
+    """The whole latest upload of every row, with the number of input rows that it stands for as `upload_count`."""
+    latest = F.expr(f"max_by(struct({', '.join(_VERSIONED)}), (uploaded_at, file_name)) AS latest")
+    merged = exports.groupBy("timestamp_ns", "run_id").agg(latest, F.count("*").alias("upload_count"))
+    return merged.select(*_ROW, "latest.*", "upload_count")
 
 
-def merge_versions(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """Upsert one day's versions into those merged earlier. The latest upload of each row wins as a whole.
+def merge_versions(exports: DataFrame) -> DataFrame:
+    """The `latest_versions` of distinct uploads, and for each earlier upload a stub with only its key and time.
 
-    Uploads stay counted by day, which makes the merge indifferent to the order of loads and to their repetition.
+    The result may be merged again with further rows. The stubs keep the count right whatever those repeat.
     """
-    counts = "coalesce(first(uploads) FILTER (WHERE is_new = {}), map())"
-    uploads = f"map_zip_with({counts.format(False)}, {counts.format(True)}, (day, old, new) -> greatest(old, new))"
-    return (
-        load.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
-        .groupBy("timestamp_ns", "run_id")
-        .agg(_latest_version(), F.expr(f"{uploads} AS uploads"))
-        .select(*_ROW, "latest.*", "uploads")
-    )
+    upload = [*_ROW, "uploaded_at"]
+    versions = exports.dropDuplicates(upload)
+    latest = latest_versions(versions)
+    return latest.unionByName(versions.select(*upload).join(latest, upload, "left_anti"), allowMissingColumns=True)
 
 
-def with_upload_count(versions: DataFrame) -> DataFrame:
-    """Replace the counts by day with their total, `upload_count`."""
-    total = "aggregate(map_values(uploads), 0L, (total, count) -> total + count)"
-    return versions.selectExpr(*_ROW, *_VERSIONED, f"{total} AS upload_count")
+def current_versions(merged: DataFrame) -> DataFrame:
+    """The rows of `merge_versions` without the stubs."""
+    return merged.where("upload_count IS NOT NULL")
 
 
-def _latest_version() -> Column:
-    return F.expr(f"max_by(struct({', '.join(_VERSIONED)}), uploaded_at) AS latest")
+def import_report(files: DataFrame, loaded: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per file of an import: whether it was loaded, what it holds, and how many of its rows the fleet table keeps."""
+    upload = ["run_id", "uploaded_at", "file_name"]
+    contents = (
+        loaded.dropDuplicates([*upload, "timestamp_ns"])
+        .groupBy(*upload)
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(timestamp_ns) AS first_ns"),
+            F.expr("max(timestamp_ns) AS last_ns"),
+            *[F.avg(finite(name)).alias(f"avg_{name}") for name in ("speed_mps", "rpm")],
+        )
+    )
+    return (
+        files.join(contents, upload, "left")
+        .join(fleet.groupBy(*upload).count(), upload, "left")
+        .selectExpr(
+            *upload,
+            "IF(fault IS NULL, 'loaded', 'unreadable') AS status",
+            "IF(fault IS NULL, coalesce(row_count, 0), NULL) AS row_count",
+            "first_ns", "last_ns", "avg_speed_mps", "avg_rpm",
+            "IF(fault IS NULL, coalesce(count, 0), NULL) AS kept_rows",
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drivetrace.operators import can
 from drivetrace.operators.repeats import count_once, distinct_rows
 from drivetrace.session import run_together
-from drivetrace.settings import ON_BOARD, UNTIL_DONE, FusionSettings, StreamSettings
+from drivetrace.settings import LENIENT, ON_BOARD, UNTIL_DONE, DecodeSettings, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import ValidationError
 from drivetrace.sources.sinks import write_table
 from drivetrace.sources.tables import Location, read_table, stream_table
@@ -19,10 +19,12 @@ def _frames(spark: SparkSession, data: Location) -> DataFrame:
     return read_table(spark, data, "can_frames")
 
 
-def obd_decode(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
+def obd_decode(
+    spark: SparkSession, data: Location, output_dir: str | None = None, decode: DecodeSettings = LENIENT
+) -> DataFrame:
     """Decode speed, engine speed and throttle, keep the other frames apart with a reason, and account for all."""
     output_dir, frames = job_dir(spark, output_dir), _frames(spark, data)
-    readings, rejects = can.split_classified(can.classify_frames(frames))
+    readings, rejects = can.split_classified(can.classify_frames(frames, decode.strict_dlc))
     readings, rejects, expected = run_together(
         spark,
         partial(write_table, distinct_rows(readings), output_dir, "readings"),
@@ -36,10 +38,14 @@ def obd_decode(spark: SparkSession, data: Location, output_dir: str | None = Non
 
 
 def obd_decode_stream(
-    spark: SparkSession, data: Location, output_dir: str | None = None, pace: StreamSettings = UNTIL_DONE
+    spark: SparkSession,
+    data: Location,
+    output_dir: str | None = None,
+    pace: StreamSettings = UNTIL_DONE,
+    decode: DecodeSettings = LENIENT,
 ) -> DataFrame:
     """Decode OBD-II readings as CAN frames arrive, each frame once."""
-    return LiveDecoder(spark, output_dir).run(stream_table(spark, data, "can_frames", pace), pace)
+    return LiveDecoder(spark, output_dir, decode.strict_dlc).run(stream_table(spark, data, "can_frames", pace), pace)
 
 
 def obd_carry_forward(spark: SparkSession, data: Location, fusion: FusionSettings = ON_BOARD) -> DataFrame:

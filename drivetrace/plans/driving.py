@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drivetrace.operators import driving, models, track
 from drivetrace.settings import UNTIL_DONE, StreamSettings
 from drivetrace.sources.sinks import write_table
-from drivetrace.sources.tables import Location, read_table, stream_table
+from drivetrace.sources.tables import Location, read_optional, read_table, stream_table
 from drivetrace.sources.workspace import checkpoint, job_dir
 from drivetrace.streaming.uploads import LiveAverages, LiveSuddenDriving, LiveTrips
 
@@ -15,8 +15,11 @@ def _exports(spark: SparkSession, data: Location) -> DataFrame:
 
 
 def speed_rpm_per_second(spark: SparkSession, data: Location) -> DataFrame:
-    """Average speed and engine speed per second, in the order of run and time."""
-    averages = driving.window_averages(_exports(spark, data), read_table(spark, data, "runs"))
+    """Average speed and engine speed per second, in the order of run and time.
+
+    The register of runs may be missing; it only gives each second its time on the wall clock.
+    """
+    averages = driving.window_averages(_exports(spark, data), read_optional(spark, data, "runs"))
     return averages.orderBy("run_id", "window_start_ns")
 
 

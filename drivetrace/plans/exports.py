@@ -3,22 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.operators import uploads
+from drivetrace.operators.repeats import latest_by
+from drivetrace.operators.timeline import Timeline
 from drivetrace.plans.fleet_table import FleetTable
 from drivetrace.settings import ARCHIVE, ROTATED, UNTIL_DONE, ExportSettings, StreamSettings
-from drivetrace.sources.schemas import ValidationError
-from drivetrace.sources.sinks import describe_rotated, write_archive, write_rotated, write_table
+from drivetrace.sources.schemas import FUSED_VALUES, ValidationError
+from drivetrace.sources.sinks import (
+    ROTATION_FOLDERS,
+    by_rotation,
+    describe_rotated,
+    write_archive,
+    write_rotated,
+    write_table,
+)
 from drivetrace.sources.tables import Location, read_checked, read_table, stream_table
 from drivetrace.sources.workspace import job_dir
 from drivetrace.streaming.uploads import LiveExport
 
 
+def _current_by_rotation(exports: DataFrame, export: ExportSettings) -> DataFrame:
+    """Pick each row's latest upload in the task that writes its file, unless copies would flood that task."""
+    if Timeline(("timestamp_ns",), export.rotation_ns).is_overfull(exports):
+        return by_rotation(uploads.current_rows(exports), export)
+    keys = [*ROTATION_FOLDERS, "run_id", "timestamp_ns"]
+    return latest_by(by_rotation(exports, export), keys, "uploaded_at", FUSED_VALUES)
+
+
 def export_rotated_files(
     spark: SparkSession, data: Location, output_dir: str | None = None, export: ExportSettings = ROTATED
 ) -> DataFrame:
     """Write fused rows as one file per run and rotation, and a manifest that labels the files written."""
     output_dir = job_dir(spark, output_dir)
     path = f"{output_dir}/fused"
-    write_rotated(uploads.current_rows(read_table(spark, data, "fused_exports")), path, export)
+    write_rotated(_current_by_rotation(read_table(spark, data, "fused_exports"), export), path, export)
     manifest = uploads.label_files(describe_rotated(spark, path), read_table(spark, data, "runs"))
     return write_table(manifest, output_dir, "manifest").drop("path")
 
@@ -51,7 +68,7 @@ def export_file_report(spark: SparkSession, data: Location) -> DataFrame:
 
 
 def export_upload_merge(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
-    """Merge the uploads of each day that is new, or has grown, into one fleet table in which later uploads win."""
+    """Merge uploads, day by day, into one fleet table in which later uploads win."""
     fleet = FleetTable(spark, f"{job_dir(spark, output_dir)}/fleet")
     fleet.merge(read_table(spark, data, "fused_exports"))
     return fleet.read()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import MINUTE_NS, period_no
-from drivetrace.operators.uploads import daily_versions, merge_versions, with_upload_count
+from drivetrace.operators.uploads import current_versions, merge_versions
+from drivetrace.session import no_rows
 from drivetrace.sources.revisions import RevisedTable
 from drivetrace.sources.schemas import TABLES
-from drivetrace.sources.workspace import checkpoint, job_dir
+from drivetrace.sources.workspace import scratch_dir
 
 
 class FleetTable:
@@ -23,52 +24,34 @@ class FleetTable:
         self.spark = spark
         self.table = RevisedTable(spark, path, ["run_id", "minute"])
 
-    def applied(self) -> dict[date, int]:
-        """The days merged so far, each with the number of stored rows that its load had."""
-        return {date.fromisoformat(note["day"]): note["row_count"] for note in self.table.notes()}
+    def applied(self) -> set[tuple[date, str]]:
+        """The loads merged so far: each one's day, and a fingerprint of its rows that ignores their order."""
+        return {(date.fromisoformat(note["day"]), note["fingerprint"]) for note in self.table.notes()}
 
     def merge(self, exports: DataFrame) -> None:
-        """Upsert, one after the other, the loads that are new or have grown since they were applied."""
-        dated = _by_day(exports)
-        minutes = checkpoint(_by_minute(dated).groupBy("day", *self.table.keys).count())
-        applied = self.applied()
-        sizes = {day: rows for day, rows in minutes.groupBy("day").sum("count").collect() if applied.get(day) != rows}
-        if not sizes:
+        """Upsert, one after the other, the loads of an input, but for those applied before with the very same rows."""
+        dated = exports.withColumn("day", F.col("uploaded_at").cast("date"))
+        row_hash = F.xxhash64("run_id", "timestamp_ns", "uploaded_at").cast("decimal(28)")
+        fingerprints = dated.groupBy("day").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash)))
+        # There is one of these per calendar day.
+        loads = dict(sorted(set(map(tuple, fingerprints.collect())) - self.applied()))
+        if not loads:
             return
-        first, days = self.table.next_revision(), sorted(sizes)
-        plan = self._plan(minutes, days, first)
-        overlaps = plan.select("revision", "holder").dropna().distinct().collect()
-
-        # Sorting the input into loads once spares every load a scan of all the others.
-        loads, versions = job_dir(self.spark, None), daily_versions(dated.where(F.col("day").isin(days)))
-        versions.write.parquet(loads, partitionBy="day")
-        schema = versions.drop("day").schema
-        for revision, day in enumerate(days, first):
-            rows = self.spark.read.schema(schema).parquet(f"{loads}/day={day}")
-            touched = plan.where(f"revision = {revision}")
-            if holders := [overlap.holder for overlap in overlaps if overlap.revision == revision]:
-                stored = self.table.fetch(touched.withColumn("revision", F.col("holder")), holders)
-                rows = merge_versions(rows, stored.drop("minute"))
-            self.table.publish(revision, _by_minute(rows), touched, day=day.isoformat(), row_count=sizes[day])
+        with scratch_dir(self.spark) as staged:
+            # Sorting the input into loads once spares every load a scan of all the others.
+            dated.where(F.col("day").isin(*loads)).write.parquet(staged, partitionBy="day")
+            for day, fingerprint in loads.items():
+                rows = self.spark.read.schema(exports.schema).parquet(f"{staged}/day={day}")
+                if revision := self.table.next_revision():
+                    stored = self.table.read(_by_minute(rows).select(*self.table.keys).distinct())
+                    rows = rows.union(stored.select(*rows.columns))
+                self.table.publish(revision, _by_minute(merge_versions(rows)), day=str(day), fingerprint=fingerprint)
 
     def read(self) -> DataFrame:
         """The current rows, each with the number of uploads that held it."""
         if self.table.next_revision():
-            return with_upload_count(self.table.read())
-        return with_upload_count(daily_versions(_by_day(self.spark.createDataFrame([], TABLES["fused_exports"]))))
-
-    def _plan(self, minutes: DataFrame, days: list[date], first: int) -> DataFrame:
-        """Each minute that a load will touch, with the load's revision and the `holder` of the minute until then."""
-        touched = minutes.where(F.col("day").isin(days)).select(
-            *self.table.keys, (F.array_position(F.lit(days), F.col("day")) - 1 + first).alias("revision")
-        )
-        history = touched.unionByName(self.table.index()) if first else touched
-        holder = "lag(revision) OVER (PARTITION BY run_id, minute ORDER BY revision) AS holder"
-        return checkpoint(history.selectExpr("*", holder).where(f"revision >= {first}"))
-
-
-def _by_day(exports: DataFrame) -> DataFrame:
-    return exports.withColumn("day", F.col("uploaded_at").cast("date"))
+            return current_versions(self.table.read().drop("minute"))
+        return current_versions(merge_versions(no_rows(self.spark, TABLES["fused_exports"])))
 
 
 def _by_minute(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.operators import frames
+from drivetrace.operators.repeats import without_floods
 from drivetrace.settings import FRAME_LOG, UNTIL_DONE, ExportSettings, StreamSettings
 from drivetrace.sources.schemas import ValidationError
-from drivetrace.sources.sinks import read_rotated, write_rotated, write_table
+from drivetrace.sources.sinks import ROTATION_FOLDERS, by_rotation, read_rotated, write_rotated, write_table
 from drivetrace.sources.tables import Location, read_sensors, read_table, stream_sensors
 from drivetrace.sources.workspace import job_dir
 from drivetrace.streaming.sensors import LiveFrames
@@ -51,16 +52,16 @@ def frame_log_flatten(
     """Flatten logged frames into columns and write them in files that rotate by time and by number of frames."""
     path = f"{job_dir(spark, output_dir)}/flat_frames"
     logged = read_table(spark, data, "logged_frames")
-    flat = frames.flatten_frames(logged)
+    flat = frames.flatten_frames(by_rotation(without_floods(logged), export), keep=ROTATION_FOLDERS)
     write_rotated(flat, path, export)
-    stored = read_rotated(spark, path, flat.schema)
+    stored = read_rotated(spark, path, flat.drop(*ROTATION_FOLDERS).schema)
 
     key = ["run_id", "seq"]
     copies = logged.select(*key).distinct().join(stored.groupBy(*key).count(), key, "left")
     expected, written_once = copies.selectExpr("count(*)", "count_if(count = 1)").first()
     if written_once != expected:
         raise ValidationError(f"only {written_once} of {expected} frames were written exactly once")
-    return stored.select(*flat.columns)
+    return stored.drop(*ROTATION_FOLDERS)
 
 
 def frame_points_unnest(spark: SparkSession, data: Location) -> DataFrame:

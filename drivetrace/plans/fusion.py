@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.operators import coverage
+from drivetrace.operators.audit import audit_fusion
 from drivetrace.operators.fusion import frame_poses, fuse, occupancy_grid, reckon
 from drivetrace.operators.joins import broadcast_if_small
 from drivetrace.settings import CORRECTED, ON_BOARD, ROTATED, UNTIL_DONE, ExportSettings, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import FUSED
-from drivetrace.sources.sinks import read_rotated, verify_export, write_rotated
+from drivetrace.sources.sinks import read_rotated, verify_export, write_rotated, write_table
 from drivetrace.sources.tables import Location, read_sensors, read_table, stream_sensors
-from drivetrace.sources.workspace import checkpoint, job_dir
+from drivetrace.sources.workspace import checkpoint, job_dir, scratch_dir
 from drivetrace.streaming.fusion import LiveFusion
 
 
@@ -57,9 +58,11 @@ def fusion_late_backfill(
     store = LiveFusion(spark, output_dir, fusion, export, tallies={"late_rows": "is_late"})
     key = ["run_id", "sensor", "seq"]
     late = checkpoint(coverage.lateness(sensors).where("lateness_ns > 0").selectExpr(*key, "true AS is_late"))
-    rows = store.prepare(sensors.tagged()).join(broadcast_if_small(late), key, "left")
-    store.deliver(rows.where("is_late IS NULL"))
-    store.deliver(rows.where("is_late"))
+    rows = store.prepare(sensors.tagged()).join(broadcast_if_small(late), key, "left").fillna({"is_late": False})
+    with scratch_dir(spark) as parted:
+        rows.write.parquet(parted, partitionBy="is_late")
+        for part in ("NOT is_late", "is_late"):
+            store.deliver(spark.read.schema(rows.schema).parquet(parted).where(part))
     return store.result()
 
 
@@ -76,3 +79,12 @@ def lidar_frame_poses(spark: SparkSession, data: Location, fusion: FusionSetting
 def world_occupancy_grid(spark: SparkSession, data: Location, fusion: FusionSettings = ON_BOARD) -> DataFrame:
     """Map each run's surroundings by placing its LiDAR points along the reckoned path."""
     return occupancy_grid(read_sensors(spark, data), fusion)
+
+
+def onboard_fusion_audit(
+    spark: SparkSession, data: Location, output_dir: str | None = None, fusion: FusionSettings = ON_BOARD
+) -> DataFrame:
+    """Compare what each unit fused on board with an offline fusion, to find units that drop or delay samples."""
+    onboard, runs = read_table(spark, data, "onboard_exports"), read_table(spark, data, "runs")
+    audit = audit_fusion(onboard, fuse(read_sensors(spark, data), fusion), runs, fusion.tick_ns)
+    return write_table(audit, job_dir(spark, output_dir), "fusion_audit")

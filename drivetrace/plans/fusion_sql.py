@@ -1,7 +1,7 @@
 """What the fusion jobs return, in DuckDB SQL."""
 
 from drivetrace.plans.imu_sql import filtered
-from drivetrace.plans.shared_sql import ANCHORS, LATENESS, RANKED_POINTS, READINGS, STAMPS, every_tick
+from drivetrace.plans.shared_sql import ANCHORS, LATENESS, RANKED_POINTS, READINGS, STAMPS, every_tick, period
 
 
 def _tracked(corrected: bool = False, sensors: str = "'imu', 'can', 'lidar'") -> str:
@@ -72,3 +72,44 @@ SELECT run_id, floor(round(pos_x + x * cos(yaw_rad) - y * sin(yaw_rad), 6))::BIG
 FROM points JOIN tracked USING (run_id, tick)
 WHERE is_echo AND z > -1 AND z < 2 AND abs(x) < 1000 AND abs(y) < 1000 GROUP BY ALL
 """
+
+
+def _error(*names: str) -> str:
+    """From the on-board row `b` to the offline row `o`, or to zeros if there is none; null if it is not finite."""
+    distance = f"sqrt({' + '.join(f'(b.{name}::DOUBLE - coalesce(o.{name}, 0)) ** 2' for name in names)})"
+    return f"CASE WHEN isfinite({distance}) THEN {distance} END"
+
+
+ONBOARD_FUSION_AUDIT = f"""
+WITH offline AS MATERIALIZED ({FUSE_AND_EXPORT}), onboard AS (
+    SELECT *, {period(10**7, "(timestamp_ns + 5000000)")} * 10000000 AS nearest_ns FROM onboard_exports
+    QUALIFY row_number() OVER (PARTITION BY run_id, timestamp_ns ORDER BY uploaded_at DESC) = 1
+), covered AS (
+    SELECT o.run_id, count(*) AS offline_rows,
+        count(*) FILTER (b.timestamp_ns IS NULL OR b.timestamp_ns < o.timestamp_ns - 10000000) AS missing_rows
+    FROM offline o ASOF LEFT JOIN onboard b ON o.run_id = b.run_id AND o.timestamp_ns + 10000000 >= b.timestamp_ns
+    GROUP BY ALL
+), paired AS (
+    SELECT b.run_id, count(*) AS paired_rows,
+        count(*) FILTER (b.omega_x = 0 AND b.omega_y = 0 AND b.omega_z = 0
+            AND (o.omega_x != 0 OR o.omega_y != 0 OR o.omega_z != 0)) AS starved_rows,
+        round(max({_error("qw", "qx", "qy", "qz")}), 6) AS max_q_error,
+        round(max({_error("pos_x", "pos_y", "pos_z")}), 6) AS max_pos_error_m,
+        round(max({_error("speed_mps")}), 6) AS max_speed_error_mps
+    FROM onboard b JOIN offline o ON o.run_id = b.run_id AND o.timestamp_ns = nearest_ns GROUP BY ALL
+), means AS (
+    SELECT b.run_id, k::INTEGER AS k, round(avg({_error("lin_accel_x", "lin_accel_y", "lin_accel_z")}), 6) AS imu,
+        round(avg({_error("rpm")}), 6) AS obd, round(avg({_error("lidar_density_fwd")}), 6) AS lidar
+    FROM (SELECT *, unnest(range(51)) AS k FROM onboard SEMI JOIN offline USING (run_id)) b
+    LEFT JOIN offline o ON o.run_id = b.run_id AND o.timestamp_ns = nearest_ns - k * 10000000 GROUP BY ALL
+), lags AS (
+    SELECT run_id, first(k ORDER BY imu, k) FILTER (imu IS NOT NULL) AS imu_lag_ticks,
+        first(k ORDER BY obd, k) FILTER (obd IS NOT NULL) AS obd_lag_ticks,
+        first(k ORDER BY lidar, k) FILTER (lidar IS NOT NULL) AS lidar_lag_ticks
+    FROM means GROUP BY ALL
+)
+SELECT run_id, vehicle_id, coalesce(COLUMNS('^(.*_rows)$'), 0) AS "\\1", COLUMNS('^max_'), COLUMNS('_lag_ticks$')
+FROM (SELECT run_id, count(*) AS onboard_rows FROM onboard GROUP BY ALL)
+LEFT JOIN runs USING (run_id) LEFT JOIN covered USING (run_id) LEFT JOIN paired USING (run_id)
+LEFT JOIN lags USING (run_id)
+"""

@@ -1,10 +1,23 @@
 """Jobs on the trace of the on-board program: throughput, drops, latency and queues."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drivetrace.operators import latency, metrics, queues
 from drivetrace.operators.joins import union_all
-from drivetrace.settings import UNTIL_DONE, StreamSettings
+from drivetrace.session import run_together
+from drivetrace.settings import (
+    RESIZED_QUEUES,
+    SLOWER_REPORTS,
+    STOCK_QUEUES,
+    STOCK_REPORTS,
+    UNTIL_DONE,
+    QueueSettings,
+    ReportSettings,
+    StreamSettings,
+)
 from drivetrace.sources.sinks import write_table
 from drivetrace.sources.tables import Location, read_table, stream_table
 from drivetrace.sources.workspace import job_dir
@@ -19,18 +32,24 @@ def _depths(spark: SparkSession, data: Location) -> DataFrame:
     return read_table(spark, data, "queue_depths")
 
 
-def metrics_report(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
+def metrics_report(
+    spark: SparkSession, data: Location, output_dir: str | None = None, reports: ReportSettings = STOCK_REPORTS
+) -> DataFrame:
     """Store each run's five-second health reports: throughput since start, drops, fusion latency, queue depths."""
-    reports = metrics.health_reports(_events(spark, data), _depths(spark, data))
-    return write_table(reports, job_dir(spark, output_dir), "health_reports")
+    rows = metrics.health_reports(_events(spark, data), _depths(spark, data), reports.report_interval_s)
+    return write_table(rows, job_dir(spark, output_dir), "health_reports")
 
 
 def metrics_report_stream(
-    spark: SparkSession, data: Location, output_dir: str | None = None, pace: StreamSettings = UNTIL_DONE
+    spark: SparkSession,
+    data: Location,
+    output_dir: str | None = None,
+    pace: StreamSettings = UNTIL_DONE,
+    reports: ReportSettings = STOCK_REPORTS,
 ) -> DataFrame:
     """Keep the five-second health reports up to date as events and queue depths arrive."""
     trace = union_all(stream_table(spark, data, name, pace) for name in ("stage_events", "queue_depths"))
-    return LiveReports(spark, output_dir).run(trace, pace)
+    return LiveReports(spark, output_dir, reports.report_interval_s).run(trace, pace)
 
 
 def run_summary(spark: SparkSession, data: Location, output_dir: str | None = None) -> DataFrame:
@@ -81,16 +100,39 @@ def latest_queue_depth_stream(
     return LiveQueueGauges(spark, output_dir).run(stream_table(spark, data, "queue_depths", pace), pace)
 
 
-def queue_backpressure_episodes(spark: SparkSession, data: Location) -> DataFrame:
+def queue_backpressure_episodes(spark: SparkSession, data: Location, sizes: QueueSettings = STOCK_QUEUES) -> DataFrame:
     """Find the periods in which a queue stayed at least 80% full, and whether it recovered."""
-    return queues.backpressure_episodes(_depths(spark, data))
+    return queues.backpressure_episodes(_depths(spark, data), sizes.capacities)
 
 
-def drops_by_queue_fill(spark: SparkSession, data: Location) -> DataFrame:
+def drops_by_queue_fill(spark: SparkSession, data: Location, sizes: QueueSettings = STOCK_QUEUES) -> DataFrame:
     """Relate drops and latency to how full the receiving queue was, for sizing the queues."""
-    return queues.drops_by_fill(_events(spark, data), _depths(spark, data))
+    return queues.drops_by_fill(_events(spark, data), _depths(spark, data), sizes.capacities)
 
 
-def queue_capacity_advice(spark: SparkSession, data: Location) -> DataFrame:
+def queue_capacity_advice(spark: SparkSession, data: Location, sizes: QueueSettings = STOCK_QUEUES) -> DataFrame:
     """Suggest a capacity for each queue on each hardware board from the depths that the fleet has seen."""
-    return queues.sizing(_depths(spark, data), read_table(spark, data, "runs"))
+    return queues.sizing(_depths(spark, data), read_table(spark, data, "runs"), sizes.capacities)
+
+
+def queue_headroom_report(
+    spark: SparkSession,
+    data: Location,
+    output_dir: str | None = None,
+    sizes: QueueSettings = RESIZED_QUEUES,
+    reports: ReportSettings = SLOWER_REPORTS,
+) -> DataFrame:
+    """Show how close each queue is to overflowing, under the stock settings and under a fleet's own.
+
+    The two are called 'default' and 'resized'. Each gets a folder with its backpressure episodes and health reports.
+    """
+    output_dir = job_dir(spark, output_dir)
+
+    def check(name: str, sizes: QueueSettings, reports: ReportSettings) -> DataFrame:
+        metrics_report(spark, data, f"{output_dir}/{name}", reports)
+        write_table(queue_backpressure_episodes(spark, data, sizes), f"{output_dir}/{name}", "backpressure_episodes")
+        rows = queues.headroom(_depths(spark, data), sizes.capacities, reports.report_interval_s)
+        return rows.select(F.lit(name).alias("setting"), "*")
+
+    checks = partial(check, "default", STOCK_QUEUES, STOCK_REPORTS), partial(check, "resized", sizes, reports)
+    return write_table(union_all(run_together(spark, *checks)), output_dir, "queue_headroom")

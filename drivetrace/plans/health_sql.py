@@ -147,3 +147,24 @@ SELECT *, (SELECT min(1::BIGINT << n) FROM range(1, 63) t(n) WHERE n = 62 OR p99
     AS suggested_capacity
 FROM described
 """
+
+QUEUE_HEADROOM_REPORT = """
+WITH settings AS (
+    SELECT setting, interval_s, unnest(['lidar', 'imu', 'can_raw', 'obd', 'fused']) AS queue_name,
+        unnest(capacities)::BIGINT AS capacity
+    FROM (VALUES ('default', 5::BIGINT, [65536, 8192, 4096, 4096, 4096]),
+                 ('resized', 10, [131072, 4096, 4096, 4096, 4096])) AS given(setting, interval_s, capacities)
+), counted AS (
+    SELECT setting, interval_s, run_id, queue_name, capacity, timestamp_ns, arg_max(depth, seq) AS depth,
+        min(timestamp_ns) OVER (PARTITION BY run_id) AS start_ns
+    FROM queue_depths JOIN settings USING (queue_name) WHERE depth IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+)
+SELECT setting, run_id, queue_name,
+    ((timestamp_ns - start_ns) // (interval_s * 1000000000) + 1) * interval_s AS uptime_s, capacity,
+    max(depth) / capacity AS peak_fill, count(*) FILTER (depth >= 0.8 * capacity) AS high_samples,
+    (arg_max(depth, timestamp_ns)::DOUBLE - arg_min(depth, timestamp_ns))
+        / nullif((max(timestamp_ns) - min(timestamp_ns)) / 1e9, 0) AS growth_per_s,
+    CASE WHEN growth_per_s > 0 THEN greatest(capacity - arg_max(depth, timestamp_ns), 0) / growth_per_s END
+        AS seconds_to_full
+FROM counted GROUP BY 1, 2, 3, 4, 5
+"""

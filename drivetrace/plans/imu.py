@@ -36,7 +36,7 @@ def orientation_filter(spark: SparkSession, data: Location, fusion: FusionSettin
 
 
 def orientation_filter_approx(spark: SparkSession, data: Location, fusion: FusionSettings = ON_BOARD) -> DataFrame:
-    """Estimate orientation with seams of up to 1e-7 between slices, for shorter warm-ups and fewer replays."""
+    """Estimate orientation to within 1e-4, which takes shorter warm-ups and fewer replays."""
     filtered = orientation.filter_orientation(_samples(spark, data), fusion, orientation.APPROXIMATE)
     return filtered.drop("yaw_rad", "blended")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivetrace.operators import clouds, lidar
-from drivetrace.settings import ON_BOARD, FusionSettings
+from drivetrace.operators import backlog, clouds, lidar
+from drivetrace.settings import CANDIDATE_QUEUES, ON_BOARD, BacklogSettings, FusionSettings
+from drivetrace.sources.sinks import write_table
 from drivetrace.sources.tables import Location, read_table
+from drivetrace.sources.workspace import job_dir
 
 
 def _points(spark: SparkSession, data: Location) -> DataFrame:
@@ -26,6 +28,18 @@ def lidar_cap_loss(spark: SparkSession, data: Location, fusion: FusionSettings =
     return lidar.cap_loss(_points(spark, data), fusion)
 
 
+def lidar_backlog_report(
+    spark: SparkSession,
+    data: Location,
+    output_dir: str | None = None,
+    queue: BacklogSettings = CANDIDATE_QUEUES,
+    fusion: FusionSettings = ON_BOARD,
+) -> DataFrame:
+    """Work out the backlog and drops that each capacity of the LiDAR queue would bring, at 500 points per tick."""
+    reports = backlog.backlog_reports(_points(spark, data), queue, fusion)
+    return write_table(reports, job_dir(spark, output_dir), "backlog_reports")
+
+
 def frame_density(spark: SparkSession, data: Location) -> DataFrame:
     """Give each turn of the sensor its point counts, forward density and range."""
     return lidar.frame_statistics(_points(spark, data))

@@ -78,3 +78,30 @@ SELECT run_id, frame_no, cell_x, cell_y, count(DISTINCT (i, j)) AS cell_count, c
     count(*) FILTER (is_forward) AS forward_points, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y
 FROM located JOIN named USING (run_id, frame_no, i, j) GROUP BY ALL
 """
+
+LIDAR_BACKLOG_REPORT = f"""
+WITH RECURSIVE {RANKED_POINTS}, busy AS (
+    SELECT run_id, tick, count(*) AS arrivals, row_number() OVER (PARTITION BY run_id ORDER BY tick) AS n
+    FROM points GROUP BY run_id, tick
+), capacities AS (SELECT unnest([1024, 2048, 4096, 65536])::BIGINT AS capacity), queue AS (
+    SELECT run_id, capacity, n, tick, least(arrivals, capacity) AS published, published AS depth
+    FROM busy, capacities WHERE n = 1
+    UNION ALL
+    SELECT run_id, capacity, n, tick, least(arrivals, capacity - waiting), least(waiting + arrivals, capacity)
+    FROM (SELECT b.*, capacity, greatest(depth - 500 * (b.tick - q.tick), 0) AS waiting
+          FROM queue q JOIN busy b ON b.run_id = q.run_id AND b.n = q.n + 1)
+), fates AS (
+    SELECT run_id, capacity, tick, published, count(*) - published AS dropped,
+        count(*) FILTER (is_forward AND point_rank > published) AS dropped_forward
+    FROM queue JOIN ranked_points USING (run_id, tick) GROUP BY run_id, capacity, tick, published
+), depths AS (
+    SELECT t.*, greatest(depth - 500 * (t.tick - q.tick), 0) AS depth,
+        5 * ((t.tick - min(t.tick) OVER (PARTITION BY t.run_id)) // 500 + 1) AS uptime_s
+    FROM (SELECT * FROM {every_tick("busy")}, capacities) t
+    ASOF JOIN queue q ON t.run_id = q.run_id AND t.capacity = q.capacity AND t.tick >= q.tick
+)
+SELECT run_id, capacity, uptime_s, coalesce(sum(published), 0)::BIGINT AS published,
+    coalesce(sum(dropped), 0)::BIGINT AS dropped, coalesce(sum(dropped_forward), 0)::BIGINT AS dropped_forward,
+    max(depth) AS peak_depth, greatest(arg_max(depth, tick) - 500, 0) AS end_depth
+FROM depths LEFT JOIN fates USING (run_id, capacity, tick) GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Settings of the fusion, export and streaming jobs. The defaults are those of the on-board units."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from drivetrace.functions.clock import SECOND_NS
@@ -132,3 +133,70 @@ class StreamSettings:
 
 
 UNTIL_DONE = StreamSettings()
+
+
+@dataclass(frozen=True)
+class DecodeSettings:
+    """With `strict_dlc`, an answer is rejected if its value lies beyond the frame's declared length."""
+
+    strict_dlc: bool = False
+
+
+LENIENT = DecodeSettings()
+
+
+def _require_powers_of_two(capacities: Iterable[int]) -> None:
+    for capacity in capacities:
+        if capacity < 1 or capacity & (capacity - 1):
+            raise ValueError(f"a queue's capacity must be a power of two, not {capacity}")
+
+
+@dataclass(frozen=True)
+class QueueSettings:
+    """The slots in each on-board queue."""
+
+    lidar_capacity: int = QUEUE_CAPACITIES["lidar"]
+    imu_capacity: int = QUEUE_CAPACITIES["imu"]
+    can_raw_capacity: int = QUEUE_CAPACITIES["can_raw"]
+    obd_capacity: int = QUEUE_CAPACITIES["obd"]
+    fused_capacity: int = QUEUE_CAPACITIES["fused"]
+
+    def __post_init__(self) -> None:
+        _require_powers_of_two(self.capacities.values())
+
+    @property
+    def capacities(self) -> dict[str, int]:
+        return {queue: getattr(self, f"{queue}_capacity") for queue in QUEUE_CAPACITIES}
+
+
+STOCK_QUEUES = QueueSettings()
+RESIZED_QUEUES = QueueSettings(lidar_capacity=131072, imu_capacity=4096)
+
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """The seconds between two health reports."""
+
+    report_interval_s: int = REPORT_INTERVAL_S
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "report_interval_s")
+
+
+STOCK_REPORTS = ReportSettings()
+SLOWER_REPORTS = ReportSettings(report_interval_s=10)
+
+
+@dataclass(frozen=True)
+class BacklogSettings:
+    """The capacities of the LiDAR queue to compare, and the seconds that each report covers."""
+
+    capacities: tuple[int, ...] = (1024, 2048, 4096, 65536)
+    report_interval_s: int = REPORT_INTERVAL_S
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "report_interval_s")
+        _require_powers_of_two(self.capacities or [0])
+
+
+CANDIDATE_QUEUES = BacklogSettings()

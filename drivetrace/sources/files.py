@@ -1,6 +1,8 @@
-"""Small marker files on whichever file system the session can reach."""
+"""Marker files and scratch folders on whichever file system the session can reach."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +20,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toASCIIString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path under `parent` that is new, and that is removed with all it holds when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, resolved = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(resolved, True)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, resolved = _resolve(spark, pattern)
     return len(file_system.globStatus(resolved) or ())

@@ -2,34 +2,35 @@
 
 A table is divided into slices, such as one minute of one run. Each change is a numbered revision in new folders:
 
-    rows/revision=N/    the rows that it wrote
-    slices/N/           the slices that it covers; revision 0 replaces nothing and needs no such list
+    rows/N/             the rows that it wrote, sorted by slice, in files of bounded size
+    folded/N/           now and then, the rows of the revisions before it that still count, gathered in one place
+    slices/N/           the slices that it and the folded revisions cover, and the files that hold their rows
     published/N.json    written last: it makes the revision visible, and may say what the change was
 
-Nothing published is ever rewritten. So readers never see half a change, a job that stops anywhere can repeat the
-revision, and the lists of slices let a job open only the revisions that hold the slices it needs.
+Nothing published is ever rewritten. So readers never see half a change, and a job that stops anywhere can repeat the
+revision. Reading some slices opens only the files that hold them, however much else the table has gathered.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivetrace.session import no_rows
 from drivetrace.sources import files
 
-# The first revision in each series of this many lists all earlier slices too, so that older lists need no reading.
-SERIES = 32
+# Every 8th revision folds the 7 before it, every 64th the 63 before it, and so on. A million revisions are then read
+# from some fifty folders. Revision 0, usually a large backlog, is never rewritten.
+FOLD = 8
 
-# Up to this many wanted runs are named in the scan, which then skips the row groups of all others.
-FEW_RUNS = 1000
+FILE_ROWS = 2_000_000
 
-_REVISION = T.StructField("revision", T.LongType())
 
-
-def _series(revision: int) -> int:
-    return (revision + SERIES - 1) // SERIES
+def _span(revision: int) -> int:
+    """How many revisions one stands for: itself and those that it folds."""
+    return FOLD * _span(revision // FOLD) if revision and revision % FOLD == 0 else 1
 
 
 class Journal:
@@ -58,53 +59,44 @@ class Journal:
         return [json.loads(files.read_text(self.spark, self._marker(n))) for n in range(self.next_revision())]
 
     def publish(self, revision: int, rows: DataFrame, slices: DataFrame | None = None, **note: object) -> None:
-        """Write a revision, unless it is published already. It covers `slices`, by default those of its rows."""
+        """Write a revision, unless it is published already. It covers the slices of its rows, and `slices`."""
         expected = self.next_revision()
         if revision < expected:
             return
         if revision > expected:
             raise ValueError(f"{self.path} lacks revision {expected}, which has to come before {revision}")
         self._schema = rows.schema
-        rows.write.parquet(f"{self.path}/rows/revision={revision}", mode="overwrite")
+        self._write(rows.withColumn("revision", F.lit(revision).cast("long")), f"rows/{revision}")
+        if revision == 1:
+            # A table that never gets a second revision needs no lists.
+            self._list(0).write.parquet(f"{self.path}/slices/0", mode="overwrite")
         if revision:
             listed = self._list(revision, slices)
-            if _series(revision) != _series(revision - 1):
-                listed = listed.unionByName(self.index(before=revision))
+            if _span(revision) > 1:
+                listed = listed.unionByName(self._fold(revision))
             listed.write.parquet(f"{self.path}/slices/{revision}", mode="overwrite")
         files.publish_text(self.spark, self._marker(revision), json.dumps(note))
 
     def written(self, revision: int) -> DataFrame:
         """The rows that one revision wrote."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows/revision={revision}")
+        return self._scan([f"rows/{revision}"]).drop("revision")
 
     def touched(self, revision: int) -> DataFrame:
         """The slices that one revision covered."""
-        return self._lists([revision]).where(f"revision = {revision}").drop("revision")
+        if revision == 0:
+            return self.written(0).select(*self.keys).distinct()
+        return self._lists([revision]).where(f"revision = {revision} AND file IS NULL").select(*self.keys)
 
     def index(self, before: int | None = None) -> DataFrame:
-        """Each slice with the revisions that hold its rows, now or before a revision."""
-        last = (self.next_revision() if before is None else before) - 1
-        return self._lists(n for n in range(max(last - SERIES, 0), last + 1) if _series(n) == _series(last))
+        """Each slice with the revisions that count for it, now or before a revision."""
+        return self._entries(before).where("file IS NULL").select(*self.keys, "revision")
 
     def read(self, within: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows, now or before a revision, of all slices or of those that match `within` in its columns."""
         before = self.next_revision() if before is None else before
-        if within is None and before == 1:
-            return self.written(0)
-        index = self.index(before)
         if within is not None:
-            index = index.join(within, within.columns, "left_semi")
-            wanted = index.select("revision", "run_id").distinct().take(FEW_RUNS + 1)
-            if len(wanted) <= FEW_RUNS:
-                runs = ", ".join({str(row.run_id) for row in wanted}) or "NULL"
-                return self.fetch(index, {row.revision for row in wanted}).where(f"run_id IN ({runs})")
-        return self.fetch(index, [row.revision for row in index.select("revision").distinct().collect()])
-
-    def fetch(self, entries: DataFrame, revisions: Iterable[int]) -> DataFrame:
-        """The rows behind some entries of the index, all of which lie in the given revisions."""
-        reader = self.spark.read.schema(T.StructType([*self.schema, _REVISION])).option("basePath", f"{self.path}/rows")
-        rows = reader.parquet(*[f"{self.path}/rows/revision={revision}" for revision in revisions])
-        return rows.join(entries, [*self.keys, "revision"], "left_semi").select(*self.schema.names)
+            return self._fetch(self._entries(before, within), "concat(folder, '/', file)").drop("revision")
+        return self.written(0) if before == 1 else self._fetch(self._entries(before), "folder").drop("revision")
 
     def read_touched(self, revision: int, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows, old and new, of the slices that a revision touched, or of all that share `keys` with one."""
@@ -112,36 +104,84 @@ class Journal:
             return self.written(0)
         return self.read(self.touched(revision).select(*(keys or self.keys)), before=revision + 1)
 
-    def unseen(self, rows: DataFrame, revision: int) -> DataFrame:
-        """The rows whose seq no earlier revision holds in their slice."""
+    def unseen(self, rows: DataFrame, revision: int, identity: Sequence[str] = ("seq",)) -> DataFrame:
+        """The rows whose `identity` no earlier revision holds in their slice."""
         if revision == 0:
             return rows
         seen = self.read(rows.select(*self.keys).distinct(), before=revision)
-        return rows.join(seen, [*self.keys, "seq"], "left_anti").select(*rows.columns)
+        return rows.join(seen, [*self.keys, *identity], "left_anti").select(*rows.columns)
 
     @property
     def schema(self) -> T.StructType:
         if self._schema is None:
             if not self.next_revision():
                 raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-            self._schema = self.spark.read.parquet(f"{self.path}/rows/revision={self.next_revision() - 1}").schema
+            latest = self.spark.read.parquet(f"{self.path}/rows/{self.next_revision() - 1}")
+            self._schema = latest.drop("revision").schema
         return self._schema
 
     def _marker(self, revision: int) -> str:
         return f"{self.path}/published/{revision}.json"
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.sortWithinPartitions(*reversed(self.keys)).write.option("maxRecordsPerFile", FILE_ROWS)
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType([*self.schema]).add("revision", "long"))
+        return reader.parquet(*[f"{self.path}/{path}" for path in paths])
+
+    def _holders(self, folder: str) -> DataFrame:
+        located = self._scan([folder]).withColumns({"folder": F.lit(folder), "file": F.col("_metadata.file_name")})
+        return located.select(*self.keys, "revision", "folder", "file").distinct()
+
     def _list(self, revision: int, slices: DataFrame | None = None) -> DataFrame:
-        covered = self.written(revision).select(*self.keys).distinct() if slices is None else slices
-        return covered.selectExpr(*self.keys, f"{revision}L AS revision")
+        """An entry without a file for each slice that a revision covers, and one for each file that has rows of it."""
+        holders = self._holders(f"rows/{revision}")
+        covered = holders.select(*self.keys)
+        if slices is not None:
+            covered = covered.union(slices.select(*self.keys))
+        covers = covered.distinct().selectExpr("*", f"{revision}L AS revision")
+        return holders.unionByName(covers, allowMissingColumns=True)
 
     def _lists(self, revisions: Iterable[int]) -> DataFrame:
-        paths = [f"{self.path}/slices/{revision}" for revision in revisions if revision]
-        schema = T.StructType([*(self.schema[key] for key in self.keys), _REVISION])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._list(0)
+        keys = T.StructType([self.schema[key] for key in self.keys])
+        reader = self.spark.read.schema(keys.add("revision", "long").add("folder", "string").add("file", "string"))
+        return reader.parquet(*[f"{self.path}/slices/{revision}" for revision in revisions])
+
+    def _entries(self, before: int | None, within: DataFrame | None = None) -> DataFrame:
+        revisions = [(self.next_revision() if before is None else before) - 1]
+        while revisions[-1] > 0:
+            revisions.append(revisions[-1] - _span(revisions[-1]))
+        entries = self._lists(revisions) if self.next_revision() > 1 else self._list(0)
+        return entries if within is None else entries.join(within, within.columns, "left_semi")
+
+    def _fetch(self, entries: DataFrame, path: str) -> DataFrame:
+        """The rows behind some entries, from the files or folders that the SQL expression `path` gives for them.
+
+        The range of the wanted keys lets Parquet skip pages. The file is part of the join key, so that no key has
+        more than `FILE_ROWS`.
+        """
+        held = entries.where("file IS NOT NULL")
+        ranges = [F.array(F.min(key), F.max(key)) for key in self.keys]
+        paths, *bounds = held.agg(F.collect_set(F.expr(path)), *ranges).first()
+        if not paths:
+            return no_rows(self.spark, T.StructType([*self.schema]).add("revision", "long"))
+        rows = self._scan(paths).withColumn("file", F.col("_metadata.file_name"))
+        for key, (low, high) in zip(self.keys, bounds):
+            rows = rows.where(F.col(key).between(low, high))
+        return rows.join(held, [*self.keys, "revision", "file"], "left_semi").select(*self.schema.names, "revision")
+
+    def _fold(self, revision: int) -> DataFrame:
+        """Gather the rows that still count of the revisions that this one stands for, and return their new entries."""
+        entries = self._entries(revision).where(f"revision > {revision - _span(revision)}")
+        self._write(self._fetch(entries, "folder").hint("rebalance", *self.keys), f"folded/{revision}")
+        return entries.where("file IS NULL").unionByName(self._holders(f"folded/{revision}"))
 
 
 class RevisedTable(Journal):
     """A table in which each revision replaces the slices that it covers; a slice given no rows becomes empty."""
 
-    def index(self, before: int | None = None) -> DataFrame:
-        return super().index(before).groupBy(*self.keys).agg(F.max("revision").alias("revision"))
+    def _entries(self, before: int | None, within: DataFrame | None = None) -> DataFrame:
+        latest = F.max("revision").over(Window.partitionBy(*self.keys))
+        return super()._entries(before, within).withColumn("latest", latest).where("revision = latest").drop("latest")

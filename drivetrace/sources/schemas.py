@@ -1,6 +1,6 @@
 """The fixed schemas of the fleet tables, and checks of stored files against them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ TABLES = {
     "can_frames": _struct(_RECORD, *_CAN_FRAME),
     "can_whitelist": _struct((["can_id"], T.LongType()), (["remark"], T.StringType())),
     "fused_exports": T.StructType([*_UPLOAD, *FUSED_FIELDS]),
+    "onboard_exports": T.StructType([*_UPLOAD, *FUSED_FIELDS]),
     "logged_frames": _struct(
         _RECORD,
         (["num_points"], T.IntegerType()),
@@ -70,17 +71,18 @@ class ValidationError(ValueError):
     """Stored data is not what a job needs, or what it has just written."""
 
 
-def check_schema(stored: T.StructType, expected: T.StructType, subject: str, ordered: bool = False) -> None:
-    """Raise, naming every difference, unless `stored` has the expected columns. Further columns are allowed."""
-    types = {field.name: field.dataType.simpleString() for field in stored}
+def schema_differences(stored: Mapping[str, str], expected: T.StructType, ordered: T.StructType | None = None) -> str:
+    """In words, how stored columns and their type names fall short of the expected ones. Further ones are allowed.
+
+    The columns of `ordered` must also come in that order.
+    """
     differences = []
     for field in expected:
-        if field.name not in types:
+        if field.name not in stored:
             differences.append(f"{field.name} is missing")
-        elif types[field.name] != field.dataType.simpleString():
-            differences.append(f"{field.name} is {types[field.name]}, not {field.dataType.simpleString()}")
-    order = [name for name in stored.names if name in expected.names]
-    if ordered and order != [name for name in expected.names if name in types]:
+        elif stored[field.name] != field.dataType.simpleString():
+            differences.append(f"{field.name} is {stored[field.name]}, not {field.dataType.simpleString()}")
+    wanted = [name for name in (ordered.names if ordered else []) if name in stored]
+    if wanted != (order := [name for name in stored if name in wanted]):
         differences.append(f"the columns are in the order {', '.join(order)}")
-    if differences:
-        raise ValidationError(f"{subject} has the wrong schema: {'; '.join(differences)}")
+    return "; ".join(differences)

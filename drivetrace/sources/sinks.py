@@ -2,27 +2,30 @@
 
 import logging
 import secrets
-from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivetrace.functions.clock import MINUTE_NS, period_no
+from drivetrace.functions.clock import MINUTE_NS, floor_div, period_no
 from drivetrace.session import spread
 from drivetrace.settings import ARCHIVE, ROTATED, ExportSettings
-from drivetrace.sources.files import count_matches, exists
-from drivetrace.sources.schemas import FUSED, ValidationError, check_schema
+from drivetrace.sources.files import count_matches, exists, publish_text, read_text
+from drivetrace.sources.footers import describe_files
+from drivetrace.sources.schemas import FUSED, ValidationError, schema_differences
 
 log = logging.getLogger(__name__)
 
 # The folders are run=ID/rotation=N. They do not use the name run_id, so that this column stays in the files.
 ROTATION_FOLDERS = ("run", "rotation")
 
+# Runs with neighbouring ids start, and so are loaded, at about the same time. The groups' numbers wrap around.
+RUNS_PER_GROUP = 256
+RUN_GROUPS = 1 << 16
+
 
 class ExportReport(NamedTuple):
     rows: int
@@ -40,13 +43,19 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def append_new(rows: DataFrame, path: str, folder: str) -> None:
-    """Append the rows whose run_id and seq the table lacks, in one folder per value of the column `folder`."""
+    """Append the rows whose run_id and seq the table lacks, in one folder per value of the column `folder`.
+
+    Below that, rows lie in a folder per group of runs, and only the groups of the new rows are looked through.
+    """
     spark = rows.sparkSession
+    rows = rows.withColumn("run_group", F.pmod(floor_div("run_id", RUNS_PER_GROUP), RUN_GROUPS))
     if exists(spark, path):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(path), ["run_id", "seq"], "left_anti")
+        groups = ", ".join(str(group) for (group,) in rows.select("run_group").distinct().collect()) or "NULL"
+        stored = spark.read.schema(rows.schema).parquet(path).where(f"run_group IN ({groups})")
+        rows = rows.join(stored, ["run_id", "seq"], "left_anti")
     # Under the usual attempt number, the commit would also move in the finished tasks of a write that crashed.
     writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-    writer.parquet(path, mode="append", partitionBy=folder)
+    writer.parquet(path, mode="append", partitionBy=[folder, "run_group"])
 
 
 def parquet_options(settings: ExportSettings) -> dict[str, str]:
@@ -58,16 +67,34 @@ def parquet_options(settings: ExportSettings) -> dict[str, str]:
     return {name: str(value) for name, value in options.items() if value is not None}
 
 
+def with_rotation(rows: DataFrame, settings: ExportSettings) -> DataFrame:
+    """Add the `ROTATION_FOLDERS`."""
+    return rows.withColumns({"run": F.col("run_id"), "rotation": period_no(settings.rotation_ns)})
+
+
 def by_rotation(rows: DataFrame, settings: ExportSettings) -> DataFrame:
-    """Add the `ROTATION_FOLDERS` and bring each rotation into one task."""
-    placed = rows.withColumns({"run": F.col("run_id"), "rotation": period_no(settings.rotation_ns)})
-    return spread(placed, *ROTATION_FOLDERS)
+    """Add the `ROTATION_FOLDERS` and bring each rotation into one task. Grouping by them needs no further shuffle."""
+    return spread(with_rotation(rows, settings), *ROTATION_FOLDERS)
+
+
+def claim_rotation(spark: SparkSession, path: str, settings: ExportSettings) -> None:
+    """Note an export's rotation beside it, and refuse another: its files would overlap those that are there."""
+    note = f"{path}.rotation"
+    if not exists(spark, note):
+        publish_text(spark, note, str(settings.rotation_s))
+    elif (seconds := int(read_text(spark, note))) != settings.rotation_s:
+        raise ValueError(f"{note} says that this export rotates every {seconds} s; keep that or use a new folder")
 
 
 def write_rotated(rows: DataFrame, path: str, settings: ExportSettings = ROTATED) -> None:
-    """Write each run and rotation as a file in time order. Rotations written before are replaced or left alone."""
+    """Write each run and rotation as a file in time order. Rotations written before are replaced or left alone.
+
+    Rows that come from `by_rotation` are not shuffled again.
+    """
+    claim_rotation(rows.sparkSession, path, settings)
+    placed = rows if set(ROTATION_FOLDERS) <= set(rows.columns) else by_rotation(rows, settings)
     order = [name for name in ("timestamp_ns", "seq") if name in rows.columns]
-    _replace_folders(by_rotation(rows, settings), path, ROTATION_FOLDERS, order, settings)
+    _replace_folders(placed, path, ROTATION_FOLDERS, order, settings)
 
 
 def read_rotated(spark: SparkSession, path: str, schema: T.StructType = FUSED) -> DataFrame:
@@ -90,17 +117,16 @@ def verify_export(stored: DataFrame, schema: T.StructType = FUSED) -> ExportRepo
     report = count_written(stored)
     if not report.rows:
         raise ValidationError("the export has no rows")
-    written = stored.sparkSession.read.parquet(unquote(report.some_file)).schema
-    check_schema(written, schema, "the export", ordered=True)
+    written = stored.sparkSession.read.parquet(unquote(report.some_file))
+    if differences := schema_differences(dict(written.dtypes), schema, schema):
+        raise ValidationError(f"the export has the wrong schema: {differences}")
     return report
 
 
 def describe_rotated(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a rotated export, from its footer: run, rotation, rows, row groups and time covered."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    described = files.select("path", "content").mapInArrow(
-        _read_footers, "path string, run_id long, row_count long, row_groups long, first_ns long, last_ns long"
-    )
+    columns = "run_id long, row_count long, row_groups long, first_ns long, last_ns long"
+    described = describe_files(spark, path, columns, _describe_rotation).drop("modified", "fault")
     return described.withColumn("rotation", F.regexp_extract("path", r"rotation=(-?\d+)/[^/]*$", 1).cast("long"))
 
 
@@ -129,19 +155,13 @@ def _replace_folders(
     writer.parquet(path, partitionBy=list(folders))
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def describe(path: pa.StringScalar, content: pa.BinaryScalar) -> dict[str, str | int]:
-        footer = pq.read_metadata(pa.BufferReader(content.as_buffer()))
-        first, last = footer.row_group(0), footer.row_group(footer.num_row_groups - 1)
-        run, time = (footer.schema.names.index(name) for name in ("run_id", "timestamp_ns"))
-        return {
-            "path": path.as_py(),
-            "run_id": first.column(run).statistics.min,
-            "row_count": footer.num_rows,
-            "row_groups": footer.num_row_groups,
-            "first_ns": first.column(time).statistics.min,
-            "last_ns": last.column(time).statistics.max,
-        }
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(*file) for file in zip(batch["path"], batch["content"])])
+def _describe_rotation(path: str, footer: pq.FileMetaData) -> dict[str, int]:
+    first, last = footer.row_group(0), footer.row_group(footer.num_row_groups - 1)
+    run, time = (footer.schema.names.index(name) for name in ("run_id", "timestamp_ns"))
+    return {
+        "run_id": first.column(run).statistics.min,
+        "row_count": footer.num_rows,
+        "row_groups": footer.num_row_groups,
+        "first_ns": first.column(time).statistics.min,
+        "last_ns": last.column(time).statistics.max,
+    }

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from drivetrace.session import no_rows
 from drivetrace.settings import UNTIL_DONE, StreamSettings
-from drivetrace.sources.schemas import FUSED_FIELDS, SENSOR_TABLES, TABLES, check_schema
+from drivetrace.sources.files import count_matches
+from drivetrace.sources.footers import check_files
+from drivetrace.sources.schemas import FUSED_FIELDS, SENSOR_TABLES, TABLES
 
 # A folder that holds NAME.parquet (a file or a folder of files) for each table, or each table's path by name.
 Location = str | Mapping[str, str]
@@ -45,20 +48,18 @@ def read_sensors(spark: SparkSession, data: Location) -> Sensors:
     return Sensors(**{sensor: read_table(spark, data, name) for sensor, name in SENSOR_TABLES.items()})
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema in the files' footers. Spark fails here if two files disagree about a column's type."""
-    return spark.read.option("mergeSchema", True).parquet(path).schema
-
-
 def read_checked(spark: SparkSession, data: Location, name: str) -> DataFrame:
-    """Read a table after checking its files: a fixed schema alone would turn a missing column into nulls."""
-    stored = stored_schema(spark, table_path(data, name))
-    check_schema(stored, TABLES[name], name)
-    if name == "fused_exports":
-        check_schema(stored, FUSED_FIELDS, name, ordered=True)
+    """Read a table after checking each of its files: a fixed schema alone would turn a missing column into nulls."""
+    check_files(spark, table_path(data, name), TABLES[name], FUSED_FIELDS if name.endswith("_exports") else None)
     return read_table(spark, data, name)
 
 
+def read_optional(spark: SparkSession, data: Location, name: str) -> DataFrame:
+    """A table that a job can do without; it has no rows if it does not exist."""
+    is_there = count_matches(spark, table_path(data, name))
+    return read_table(spark, data, name) if is_there else no_rows(spark, TABLES[name])
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, pace: StreamSettings = UNTIL_DONE) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream."""
     reader = spark.readStream.schema(schema)

@@ -1,44 +1,94 @@
-"""What the units themselves write, turned into fleet tables. Each run's files lie in a folder run_id=ID."""
+"""What the units themselves write, turned into fleet tables.
 
-from pyspark.sql import DataFrame, SparkSession
+Each run's files lie somewhere under a folder run_id=ID. A Parquet file counts as uploaded when it was last written,
+unless a folder such as uploaded_at=20250309T073100 on its path gives that UTC time. Likewise a folder file_name=NAME
+gives the name that the unit used, if the file was stored under another. Values in folder names are percent-encoded.
+"""
+
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivetrace.sources.schemas import FUSED, FUSED_FIELDS, check_schema
-from drivetrace.sources.tables import stored_schema
-from drivetrace.sources.workspace import checkpoint
-
-
-def read_unit_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The units' Parquet files as rows of fused_exports. A file counts as uploaded when it was last written."""
-    check_schema(stored_schema(spark, folder), FUSED_FIELDS, folder, ordered=True)
-    written_us = "unix_micros(_metadata.file_modification_time)"
-    return (
-        spark.read.schema(FUSED)
-        .parquet(folder)
-        .selectExpr(
-            "run_id",
-            "_metadata.file_name",
-            f"timestampadd(MICROSECOND, {written_us}, TIMESTAMP_NTZ '1970-01-01') AS uploaded_at",
-            *FUSED_FIELDS.names,
+from drivetrace.sources.footers import find_faults, list_files
+from drivetrace.sources.schemas import FUSED_FIELDS
+from drivetrace.sources.workspace import checkpoint, materialize
+
+UPLOAD = ["run_id", "file_name", "uploaded_at"]
+
+
+class UnitExports(NamedTuple):
+    """Every file with its `UPLOAD`, `path` and `fault`, and the rows of those without a fault as fused_exports."""
+
+    files: DataFrame
+    rows: DataFrame
+
+
+def read_unit_exports(spark: SparkSession, folder: str) -> UnitExports:
+    """Read the units' Parquet files. One that is cut off, damaged or of another schema gives no rows at all."""
+    # Spark lists an empty file but hands it to no task, so the names are taken from its listing.
+    paths = [uri.replace(":///", ":/", 1) for uri in list_files(spark, folder).inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    file_name = F.coalesce(_folder_value("path", "file_name"), _decoded(F.substring_index("path", "/", -1)))
+    uploaded_at = F.coalesce(
+        F.to_timestamp_ntz(_folder_value("path", "uploaded_at"), F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]")),
+        F.expr("timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ '1970-01-01')"),
+    )
+    described = checkpoint(
+        listed.join(find_faults(spark, folder, FUSED_FIELDS, FUSED_FIELDS), "path", "left").select(
+            _run_id("path"),
+            file_name.alias("file_name"),
+            uploaded_at.alias("uploaded_at"),
+            "path",
+            "stored_rows",
+            F.expr("IF(modified IS NULL, 'it is empty', fault) AS fault"),
         )
     )
+    unfit = [f"{key}L" for (key,) in described.where("fault IS NOT NULL").select(F.xxhash64("path")).collect()]
+    reader = spark.read.schema(FUSED_FIELDS).options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    rows = reader.parquet(folder).withColumn("path", F.col("_metadata.file_path"))
+    rows = materialize(rows.where(f"xxhash64(path) NOT IN ({', '.join(unfit)})") if unfit else rows)
+
+    fault = "coalesce(fault, IF(coalesce(count, 0) < stored_rows, 'some of its rows cannot be read', NULL)) AS fault"
+    files = checkpoint(described.join(rows.groupBy("path").count(), "path", "left").selectExpr(*UPLOAD, "path", fault))
+    return UnitExports(files, rows.join(files.where("fault IS NULL"), "path").select(*UPLOAD, *FUSED_FIELDS.names))
 
 
 def read_unit_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The units' text logs as rows of console_lines. A run's files continue each other in the order of their names.
+    """The units' text logs as rows of console_lines. A run's files continue each other in the order of their paths.
 
     Large files are read in blocks by many tasks. Lines are numbered within a block, and then shifted by the number
     of lines in the blocks before it.
     """
-    block = ["run_id", "file_name", "file_block_start"]
-    text = spark.read.schema("message string, run_id bigint").text(folder, lineSep="\n")
-    lines = checkpoint(
-        text.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
+    block = ["run_id", "file_path", "file_block_start"]
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("message"),
+        _run_id("_metadata.file_path"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("id"),
     )
-    lines_so_far = "sum(lines) OVER (PARTITION BY run_id ORDER BY file_name, file_block_start)"
+    lines = materialize(text)
+    lines_so_far = "sum(lines) OVER (PARTITION BY run_id ORDER BY file_path, file_block_start)"
     shifts = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .selectExpr(*block, f"{lines_so_far} - last_id AS shift")
     )
     return lines.join(shifts, block).selectExpr("run_id", "id + shift AS line_no", "message")
+
+
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_value(uri: str, name: str) -> Column:
+    """The value of the innermost folder NAME=VALUE in a URI, or null. The URI adds its own layer of encoding."""
+    pattern = f"^.*/{name}=([^/]*)/"
+    return F.when(F.col(uri).rlike(pattern), _decoded(_decoded(F.regexp_extract(uri, pattern, 1))))
+
+
+def _run_id(uri: str) -> Column:
+    stray = F.raise_error(F.concat(F.col(uri), F.lit(" lies in no folder run_id=ID")))
+    return F.coalesce(F.regexp_extract(uri, r"^.*/run_id=(-?\d+)/", 1).try_cast("long"), stray).alias("run_id")

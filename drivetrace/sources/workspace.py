@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drivetrace.session import configured
+from drivetrace.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -31,6 +33,11 @@ def job_dir(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}"
 
 
+def scratch_dir(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new place in the shared folder for data that is needed only within a block."""
+    return temporary_folder(spark, shared_dir(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for results that are read more than once."""
     shared_dir(rows.sparkSession)

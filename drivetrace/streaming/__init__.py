@@ -3,5 +3,5 @@
 Units upload hours or days late, and every run has its own clock, so no watermark can tell when a result is final.
 These jobs therefore drop nothing. Each batch is added to a journal in slices of a run, and only the results that
 those slices can change are computed again and replaced. State is kept in Parquet beside the output. Of all that has
-accumulated, a batch reads only the list of slices and the slices that it needs.
+accumulated, a batch reads only the list of slices and the files that hold the slices it needs.
 """

@@ -10,12 +10,13 @@ from drivetrace.functions.clock import floor_div, period_no
 from drivetrace.operators.fusion import STATE, TickInputs, as_fused_rows, tick_inputs, track
 from drivetrace.operators.lidar import mark_forward
 from drivetrace.operators.repeats import count_once
+from drivetrace.session import no_rows
 from drivetrace.settings import ON_BOARD, ROTATED, ExportSettings, FusionSettings
 from drivetrace.sources import files
 from drivetrace.sources.schemas import FUSED, MOTION
-from drivetrace.sources.sinks import read_rotated, write_rotated
+from drivetrace.sources.sinks import claim_rotation, read_rotated, write_rotated
 from drivetrace.sources.tables import Sensors
-from drivetrace.sources.workspace import checkpoint
+from drivetrace.sources.workspace import checkpoint, materialize
 from drivetrace.streaming.job import RevisingJob
 
 _SLICE = ("run_id", "rotation")
@@ -56,23 +57,36 @@ class LiveFusion(RevisingJob):
         ).tagged()
 
     def deliver(self, prepared: DataFrame) -> None:
-        """Merge prepared rows in without a stream. A delivery that was interrupted is finished first."""
+        """Merge prepared rows in without a stream. A delivery that was interrupted is finished first.
+
+        Rows that were delivered before are left out, so repeating a delivery changes no file.
+        """
         if files.exists(self.spark, self.progress_dir):
             raise FileExistsError(f"{self.output_dir} belongs to a stream; give the rows to that stream instead")
+        claim_rotation(self.spark, self.path, self.export)
         revision = self.rows.next_revision()
         if self.states.next_revision() < revision:
             self._refresh(revision - 1)
-        self.apply(prepared, revision)
+        if revision:
+            prepared = materialize(self.rows.unseen(self._sliced(prepared), revision, ["sensor", "seq"]))
+        if not prepared.isEmpty():
+            self.apply(prepared, revision)
 
     def apply(self, batch: DataFrame, revision: int) -> None:
-        ticked = batch.withColumn("tick", period_no(self.fusion.tick_ns))
-        self.rows.publish(revision, ticked.withColumn("rotation", self._rotation()).drop("tick"))
+        claim_rotation(self.spark, self.path, self.export)
+        self.rows.publish(revision, self._sliced(batch))
         self._refresh(revision)
 
     def result(self) -> DataFrame:
         schema = T.StructType([*FUSED, *(T.StructField(name, T.LongType()) for name in self.tallies)])
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
         return read_rotated(self.spark, self.path, schema).select(*schema.names)
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        ticked = rows.withColumn("tick", period_no(self.fusion.tick_ns))
+        return ticked.withColumn("rotation", self._rotation()).drop("tick")
+
     def _rotation(self) -> Column:
         """The rotation of a tick's fused row, which is stamped with the tick's end."""
         return floor_div("tick + 1", self.export.rotation_s * self.fusion.output_hz)

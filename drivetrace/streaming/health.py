@@ -18,6 +18,10 @@ class LiveReports(RevisingJob):
     exception is an event older than all of its run's others: it moves every interval, and that run is counted anew.
     """
 
+    COLUMNS = """run_id bigint, uptime_s bigint, lidar_per_s double, imu_per_s double, can_per_s double,
+        fused_per_s double, drops bigint, latency_avg_us double, latency_max_us double,
+        depth_lidar bigint, depth_imu bigint, depth_can_raw bigint, depth_obd bigint, depth_fused bigint"""
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None, interval_s: int = REPORT_INTERVAL_S) -> None:
         super().__init__(spark, output_dir)
         self.interval_s = interval_s
@@ -43,7 +47,7 @@ class LiveReports(RevisingJob):
         self.reports.publish(revision, reports, spans)
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        return self.current(self.reports, self.COLUMNS)
 
     def _widened_spans(self, revision: int) -> DataFrame:
         """The first and last event so far of each touched run, and whether this revision `moved` the first."""
@@ -70,6 +74,9 @@ class LiveReports(RevisingJob):
 class LiveQueueGauges(RevisingJob):
     """Maintain the current and the greatest depth of every queue, by merging samples not seen before into them."""
 
+    COLUMNS = """run_id bigint, queue_name string, latest_ns bigint, latest_depth bigint, max_depth bigint,
+        sample_count bigint"""
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.samples = self.journal("samples", "run_id", "minute")
@@ -86,12 +93,14 @@ class LiveQueueGauges(RevisingJob):
         self.gauges.publish(revision, queues.merge_gauges(gauges))
 
     def result(self) -> DataFrame:
-        return self.gauges.read().drop("latest_seq")
+        return self.current(self.gauges, self.COLUMNS)
 
 
 class LiveAlerts(RevisingJob):
     """Maintain alerts on drops and latency from console lines. A late report corrects the alert after it."""
 
+    COLUMNS = "run_id bigint, line_no bigint, alert string, uptime_s double, amount double"
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.reports = self.journal("reports", "run_id", "page")
@@ -108,4 +117,4 @@ class LiveAlerts(RevisingJob):
         self.alerts.publish(revision, alerts.join(stale, stale.columns, "left_semi"), stale)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("page")
+        return self.current(self.alerts, self.COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from drivetrace.session import no_rows
 from drivetrace.settings import UNTIL_DONE, StreamSettings
 from drivetrace.sources import files
 from drivetrace.sources.revisions import Journal, RevisedTable
@@ -26,7 +27,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The output as it stands."""
+        """The output as it stands; without rows before the first batch."""
 
     def start(self, stream: DataFrame, pace: StreamSettings = UNTIL_DONE) -> StreamingQuery:
         trigger = {"processingTime": f"{pace.trigger_s} seconds"} if pace.trigger_s else {"availableNow": True}
@@ -67,6 +68,11 @@ class RevisingJob(StreamJob):
     def table(self, name: str, *keys: str) -> RevisedTable:
         return RevisedTable(self.spark, f"{self.output_dir}/{name}", keys)
 
+    def current(self, table: Journal, columns: str) -> DataFrame:
+        """Some columns of a table, given with their types so that they are known before its first revision."""
+        nothing = no_rows(self.spark, columns)
+        return table.read().select(*nothing.columns) if table.next_revision() else nothing
+
 
 def with_predecessors(journal: Journal, revision: int) -> tuple[DataFrame, DataFrame]:
     """For results that compare a row with the one before it: the slices to redo, and the rows needed for that.

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 class LiveDecoder(RevisingJob):
     """Append each CAN frame that has not been seen before, with its reading or the reason why it has none."""
 
+    COLUMNS = """run_id bigint, seq bigint, timestamp_ns bigint, can_id bigint, dlc int, data binary,
+        speed_mps double, rpm double, throttle_pct double, reason string"""
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None, strict_dlc: bool = False) -> None:
         super().__init__(spark, output_dir)
         self.strict_dlc = strict_dlc
@@ -36,15 +39,21 @@ class LiveDecoder(RevisingJob):
         log.info("batch %d: %d frames decoded, %d rejected", revision, *counts)
 
     def result(self) -> DataFrame:
-        return split_classified(self.frames.read())[0]
+        return split_classified(self.current(self.frames, self.COLUMNS))[0]
 
     def rejects(self) -> DataFrame:
-        return split_classified(self.frames.read())[1]
+        return split_classified(self.current(self.frames, self.COLUMNS))[1]
 
 
 class LiveFrames(RevisingJob):
     """Maintain nested frames from tagged sensor rows. A frame is written at once and replaced as more rows come."""
 
+    COLUMNS = """run_id bigint, frame_no bigint, anchor_ns bigint, num_points bigint,
+        points array<struct<x double, y double, z double, intensity float>>,
+        imu struct<timestamp_ns bigint, accel_x float, accel_y float, accel_z float,
+            gyro_x float, gyro_y float, gyro_z float, mag_x float, mag_y float, mag_z float>,
+        imu_stale boolean, can_messages array<struct<timestamp_ns bigint, can_id bigint, dlc int, data binary>>"""
+
     SLICE_NS = 10 * SECOND_NS
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -63,7 +72,7 @@ class LiveFrames(RevisingJob):
         self.frames.publish(revision, frames.withColumn("slice", floor_div("anchor_ns", self.SLICE_NS)))
 
     def result(self) -> DataFrame:
-        return self.frames.read().drop("slice")
+        return self.current(self.frames, self.COLUMNS)
 
     def _needed(self, revision: int) -> DataFrame:
         """The journal's slices from which the frames that this revision can change are built.
@@ -92,6 +101,8 @@ class LiveFrames(RevisingJob):
 class LiveDropouts(RevisingJob):
     """Maintain the sensors' dropouts from tagged sensor rows. Rows that come late shorten or withdraw them."""
 
+    COLUMNS = "run_id bigint, sensor string, start_ns bigint, end_ns bigint, duration_ns bigint"
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.bursts = self.journal("bursts", "run_id", "sensor", "minute")
@@ -108,4 +119,4 @@ class LiveDropouts(RevisingJob):
         self.dropouts.publish(revision, ending.join(stale, stale.columns, "left_semi"), stale)
 
     def result(self) -> DataFrame:
-        return self.dropouts.read().drop("minute")
+        return self.current(self.dropouts, self.COLUMNS)

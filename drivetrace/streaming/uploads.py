@@ -9,21 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from drivetrace.functions.clock import MINUTE_NS, floor_div, period_no
 from drivetrace.operators import driving
 from drivetrace.operators.timeline import Chains
+from drivetrace.session import no_rows
 from drivetrace.settings import ROTATED, ExportSettings
+from drivetrace.sources import files
 from drivetrace.sources.schemas import FUSED_FIELDS, TABLES
 from drivetrace.sources.sinks import (
     ROTATION_FOLDERS,
     ExportReport,
-    by_rotation,
+    claim_rotation,
     count_written,
     parquet_options,
     read_rotated,
+    with_rotation,
 )
 from drivetrace.streaming.job import RevisingJob, StreamJob
 
 
 class LiveExport(StreamJob):
-    """Append every row to rotated files in `fused/`. Spark's file sink shows readers only whole batches, once."""
+    """Append every row to rotated files in `fused/`. Spark's file sink shows readers only whole batches, once.
+
+    Each task writes the rows that it read, without a shuffle, so a rotation may get several files from one batch.
+    """
 
     SCHEMA = T.StructType([field for field in TABLES["fused_exports"] if field.name != "file_name"])
 
@@ -33,11 +39,15 @@ class LiveExport(StreamJob):
         self.path = f"{self.output_dir}/fused"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = by_rotation(stream.select(*self.SCHEMA.names), self.export).writeStream.format("parquet")
+        claim_rotation(self.spark, self.path, self.export)
+        writer = with_rotation(stream.select(*self.SCHEMA.names), self.export).writeStream.format("parquet")
         return writer.partitionBy(*ROTATION_FOLDERS).options(path=self.path, **parquet_options(self.export))
 
     def result(self) -> DataFrame:
-        return self._stored().select("run_id", "rotation", "uploaded_at", *FUSED_FIELDS.names)
+        columns = ["run_id", "rotation", "uploaded_at", *FUSED_FIELDS.names]
+        if not files.exists(self.spark, self.path):
+            return with_rotation(no_rows(self.spark, self.SCHEMA), self.export).select(*columns)
+        return self._stored().select(*columns)
 
     def report(self) -> ExportReport:
         return count_written(self._stored())
@@ -62,6 +72,9 @@ class _UploadJob(RevisingJob):
 class LiveAverages(_UploadJob):
     """Maintain per-second averages of speed and engine speed."""
 
+    COLUMNS = """run_id bigint, window_start_ns bigint, window_start_time timestamp_ntz, row_count bigint,
+        avg_speed_mps double, avg_rpm double"""
+
     def __init__(self, spark: SparkSession, runs: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir, ["speed_mps", "rpm"])
         self.runs = runs
@@ -74,7 +87,7 @@ class LiveAverages(_UploadJob):
         self.windows.publish(revision, sliced, self.uploads.touched(revision))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("minute")
+        return self.current(self.windows, self.COLUMNS)
 
 
 class _LiveEpisodes(_UploadJob):
@@ -84,6 +97,8 @@ class _LiveEpisodes(_UploadJob):
     typically one per minute, and never from its rows.
     """
 
+    COLUMNS: str
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,12 +122,14 @@ class _LiveEpisodes(_UploadJob):
         self.episodes.publish(revision, episodes, touched.select("run_id").distinct())
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.current(self.episodes, self.COLUMNS)
 
 
 class LiveTrips(_LiveEpisodes):
     """Maintain each run's unbroken trips; a late file that fills a gap joins two of them."""
 
+    COLUMNS = "run_id bigint, start_ns bigint, end_ns bigint, row_count bigint, distance_m double, max_speed_mps float"
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir, ["speed_mps"], driving.trip_pieces, driving.trip_rule())
 
@@ -120,5 +137,8 @@ class LiveTrips(_LiveEpisodes):
 class LiveSuddenDriving(_LiveEpisodes):
     """Maintain the episodes of sudden acceleration and hard braking."""
 
+    COLUMNS = """run_id bigint, kind string, start_ns bigint, end_ns bigint, row_count bigint, peak_mps2 float,
+        start_speed_mps float, end_speed_mps float"""
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir, ["lin_accel_x", "speed_mps"], driving.sudden_pieces, driving.sudden_rule())

@@ -183,6 +183,7 @@ def write_awkward_fleet(folder: Path, seed: int = 1) -> str:
         "stage_events": (build.events, (1, 2, 3, -4, 6)),
         "queue_depths": (build.depths, (1, 2, 3, -4, 5)),
         "console_lines": (build.lines, (1, 2, 3, 7, 8)),
+        "onboard_exports": (build.exports, (1, 2, -4, 6)),
     }
     tables = {name: build.stored([row for run in runs for row in make(run)]) for name, (make, runs) in makers.items()}
     whitelist = [{"can_id": can_id} for can_id in (0x7E8, 0x7E8, 0x80000123, 0x555)]

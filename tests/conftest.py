@@ -24,17 +24,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def fleets(tmp_path_factory) -> dict[str, str]:
-    """Folders of tables: ordinary recordings, and rows built to sit on every edge."""
-    return {
-        "recorded": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "awkward": write_awkward_fleet(tmp_path_factory.mktemp("awkward")),
-    }
+def recorded() -> str:
+    """A folder with the tables of a small fleet's ordinary recordings."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def awkward(fleets) -> str:
-    return fleets["awkward"]
+def awkward(tmp_path_factory) -> str:
+    """A folder of made-up tables whose rows sit on every edge."""
+    return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from drivetrace.cli import JOBS
+from drivetrace.session import configured
 from drivetrace.sources.schemas import TABLES
 
 MS = 1_000_000
@@ -58,9 +61,30 @@ def point(timestamp_ns: int, x=5.0, y=0.0, z=0.0, **others) -> dict:
     return {"timestamp_ns": timestamp_ns, "x": x, "y": y, "z": z, "ring_id": 0, **others}
 
 
+def report_line(drops: int, latency_us: float) -> str:
+    rates = "lidar=1/s  imu=2/s  can=3/s  fused=4/s"
+    return f"[metrics] uptime=5.0s  {rates}  drops={drops}  fusion_lat avg={latency_us:.1f}us max=99999.9us"
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the physical plan of each query that ran within it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest_query()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield plans
+    plans += [store.execution(n).get().physicalPlanDescription() for n in range(before + 1, latest_query() + 1)]
+
+
 def specification(name: str) -> str | None:
     """The SQL beside a job; a streaming job shares that of its batch form."""
-    statements = vars(import_module(f"{JOBS[name].__module__}_sql"))
+    module = f"{JOBS[name].__module__}_sql"
+    statements = vars(import_module(module)) if find_spec(module) else {}
     return statements.get(name.upper()) or statements.get(name.removesuffix("_stream").upper())
 
 
@@ -101,14 +125,14 @@ def _agrees(left: pa.ChunkedArray, right: pa.ChunkedArray, tolerance: float) ->
         return close & (left.is_null().to_numpy() == right.is_null().to_numpy())
     if left.equals(right):
         return np.ones(len(left), bool)
-    return np.array([_is_close(*pair, tolerance) for pair in zip(left.to_pylist(), right.to_pylist())], bool)
+    return np.array([is_close(*pair, tolerance) for pair in zip(left.to_pylist(), right.to_pylist())], bool)
 
 
-def _is_close(left, right, tolerance: float) -> bool:
+def is_close(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     if isinstance(left, dict) and isinstance(right, dict):
-        return _is_close(list(left.values()), list(right.values()), tolerance)
+        return is_close(list(left.values()), list(right.values()), tolerance)
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_is_close(*pair, tolerance) for pair in zip(left, right))
+        return len(left) == len(right) and all(is_close(*pair, tolerance) for pair in zip(left, right))
     return left == right

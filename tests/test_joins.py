@@ -74,6 +74,7 @@ def test_crowded_ticks_count_their_first_points_whatever_is_broadcast(spark, mon
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "MIN_PORTION_ROWS", 1)
     monkeypatch.setattr(lidar, "FEW_TICKS", -1)
     monkeypatch.setattr(lidar, "FLOOD_ROWS", 0)
     monkeypatch.setattr(repeats, "FLOOD_ROWS", 0)
@@ -94,6 +95,9 @@ def nothing_is_small(spark, monkeypatch):
         "hardest_braking_clips", "lidar_cap_loss", "metrics_report", "sensor_throughput", "vehicle_daily_summary",
         "imu_stuck_readings", "orientation_filter", "point_imu_interpolation", "imu_plot_envelope", "imu_latest_obd",
         "imu_sampling_jitter", "console_queue_depths", "queue_backpressure_episodes", "forward_clearance",
+        "fuse_and_export", "imu_tick_mean", "accel_tilt", "frame_density", "point_cloud_voxels", "lidar_tick_head",
+        "drops_by_queue_fill", "export_rotated_files", "frame_log_flatten", "frame_assembly", "world_occupancy_grid",
+        "lidar_backlog_report", "queue_headroom_report", "fusion_late_backfill",
     ],
 )
 def test_the_ways_for_large_and_flooded_input_give_the_same_result(spark, awkward, side_by_side, name):

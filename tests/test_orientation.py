@@ -5,11 +5,16 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from drivetrace.operators.imu import tick_steps
+from drivetrace.functions.quaternion import ROTATION
+from drivetrace.operators import lanes, orientation
+from drivetrace.operators.imu import TILT, tick_steps
+from drivetrace.operators.lanes import better_starts
 from drivetrace.operators.orientation import APPROXIMATE, EXACT, integrate_gyro, orient
 from drivetrace.plans import imu_sql
 from drivetrace.plans.imu import orientation_filter_approx
+from drivetrace.sources.workspace import checkpoint
 from tests.support import MS, G, run_sql, sample, table, tuples
 
 FALLING = (0.0, 0.0, -G)
@@ -75,7 +80,9 @@ def samples(spark):
         (0.98, 30_000, EXACT, 1e-10),
         (0.98, 2000, EXACT, 1e-10),
         (0.98, 300, EXACT, 1e-10),
-        (0.98, 1100, APPROXIMATE, 1e-6),
+        (0.98, 1100, 1e-7, 1e-6),
+        (0.98, 1100, APPROXIMATE, 1e-4),
+        (0.98, 30_000, APPROXIMATE, 1e-4),
         (0.995, 1000, EXACT, 1e-10),
         (1.0, 700, EXACT, 1e-10),
         (0.0, 700, EXACT, 1e-10),
@@ -89,10 +96,45 @@ def test_slices_join_up(samples, side_by_side, weight, slice_ticks, tolerance, e
     side_by_side(check)
 
 
+def test_a_task_may_take_its_slices_in_several_batches(samples, monkeypatch):
+    monkeypatch.setattr(orientation, "BATCH_TICKS", 600)
+    filtered = orientations(orient(tick_steps(samples), [0.9], slice_ticks=1000))
+    np.testing.assert_allclose(filtered, one_pass(0.9), rtol=0, atol=1e-10)
+
+
+def test_one_dropout_stores_only_its_own_slice_again(spark, monkeypatch):
+    stored = []
+
+    def counting(rows):
+        rows = checkpoint(rows)
+        if "qw" in rows.columns:
+            stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(orientation, "checkpoint", counting)
+    level = dict(zip([*ROTATION, *TILT], map(F.lit, (1.0, 0.0, 0.0, 0.0, 0.8, 0.6, 0.0, 0.0))))
+    ticks = spark.range(20 * 3000).selectExpr("id div 3000 AS run_id", "id % 3000 AS tick").withColumns(level)
+    filtered = orient(ticks.where("run_id != 7 OR tick NOT BETWEEN 400 AND 999"), [0.9], slice_ticks=1000)
+    assert stored == [20 * 3000 - 600, 1000]
+    assert filtered.where("tick >= 1000 AND abs(qx - 0.6) < 1e-10").count() == 20 * 2000
+
+
+def test_a_wider_tolerance_takes_fewer_sweeps(monkeypatch):
+    def sweeps(tolerance: float) -> int:
+        walks = []
+        monkeypatch.setattr(lanes, "better_starts", lambda seams: walks.append(1) or better_starts(seams))
+        noise = np.random.default_rng(0).normal(size=(2, 4, 20_000)) * [[[0.003]], [[0.1]]] + [[1], [0], [0], [0]]
+        turns, tilts = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+        lanes.follow(turns, np.full(20_000, 0.98), 0.02 * tilts, np.array([0]), tolerance)
+        return len(walks)
+
+    assert sweeps(APPROXIMATE) < sweeps(EXACT)
+
+
 def test_gyro_alone_composes_across_slices(samples):
     np.testing.assert_allclose(orientations(integrate_gyro(samples, slice_ticks=64)), one_pass(1.0), rtol=0, atol=1e-11)
 
 
 def test_approximate_filter_stays_within_its_error(spark, awkward):
     exact = orientations(run_sql(imu_sql.ORIENTATION_FILTER, awkward))
-    np.testing.assert_allclose(orientations(orientation_filter_approx(spark, awkward)), exact, rtol=0, atol=1e-6)
+    np.testing.assert_allclose(orientations(orientation_filter_approx(spark, awkward)), exact, rtol=0, atol=1e-4)

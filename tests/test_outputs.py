@@ -14,10 +14,10 @@ from drivetrace import ExportSettings, cli
 from drivetrace.plans import can, console, coverage, exports, exports_sql, frames, fusion
 from drivetrace.plans.fleet_table import FleetTable
 from drivetrace.sources import files
-from drivetrace.sources.schemas import FUSED, SENSOR_TABLES, ValidationError
+from drivetrace.sources.schemas import FUSED, SENSOR_TABLES, TABLES, ValidationError
 from drivetrace.sources.sinks import count_written, read_rotated
-from drivetrace.sources.tables import read_table
-from tests.support import MS, SECOND, arrow_rows, assert_same, run_sql, sample, tuples, write_tables
+from drivetrace.sources.tables import read_checked, read_table
+from tests.support import MS, SECOND, answer, arrow_rows, assert_same, point, run_sql, sample, tuples, write_tables
 
 
 def footers(folder: Path) -> dict[str, list[pq.FileMetaData]]:
@@ -144,6 +144,75 @@ def test_upload_merge_survives_a_stop_any_order_and_grown_loads(spark, awkward,
     assert [note["day"][-2:] for note in fleet.table.notes()] == ["09", "12", "09", "10"]
 
 
+def test_upload_merge_tells_equally_large_loads_of_one_day_apart(spark, tmp_path):
+    def merge(name: str, run_id: int, hour: int):
+        rows = [{"run_id": run_id, "timestamp_ns": n, "uploaded_at": datetime(2025, 1, 1, hour)} for n in range(2)]
+        data = write_tables(tmp_path / name, fused_exports=[{**row, "file_name": name} for row in rows])
+        return exports.export_upload_merge(spark, data, str(tmp_path))
+
+    for load in [("first", 1, 5), ("other_run", 2, 5), ("earlier_upload", 1, 3)] * 2:
+        merged = merge(*load)
+    expected = [(1, "first", 2)] * 2 + [(2, "other_run", 1)] * 2
+    assert tuples(merged.select("run_id", "file_name", "upload_count")) == expected
+    assert len(FleetTable(spark, str(tmp_path / "fleet")).table.notes()) == 3
+
+
+@pytest.mark.parametrize("job", [fusion.fuse_and_export, fusion.fusion_late_backfill, exports.export_rotated_files])
+def test_a_rerun_with_another_rotation_is_refused(spark, tmp_path, side_by_side, job):
+    def check(job):
+        folder, upload = tmp_path / job.__name__, {"timestamp_ns": 35 * SECOND, "uploaded_at": datetime(2025, 1, 1)}
+        data = write_tables(folder / "in", imu_samples=[sample(35 * SECOND)], fused_exports=[upload])
+        job(spark, data, str(folder))
+        with pytest.raises(ValueError, match="rotates every 60 s"):
+            job(spark, data, str(folder), export=ExportSettings(rotation_s=30))
+        assert list(footers(folder / "fused")) == ["run=1/rotation=0"]
+
+    side_by_side(check)
+
+
+def test_a_second_backfill_adds_and_replaces_no_file(spark, tmp_path):
+    # The late sample shares its run, minute and seq with a punctual point.
+    samples = [sample(20 * MS), sample(0), sample(0, run_id=2)]
+    data = write_tables(tmp_path / "in", imu_samples=samples, lidar_points=[point(0), point(MS)])
+    fusion.fusion_late_backfill(spark, data, str(tmp_path / "out"))
+    before = set((tmp_path / "out").rglob("*"))
+    again = fusion.fusion_late_backfill(spark, data, str(tmp_path / "out"))
+    assert set((tmp_path / "out").rglob("*")) == before
+    assert [row[2] for row in tuples(again.select("run_id", "timestamp_ns", "late_rows"))] == [1, 0, 0, 0]
+
+
+@pytest.mark.usefixtures("spark")
+def test_command_line_passes_a_fleets_own_settings(tmp_path, monkeypatch):
+    monkeypatch.setattr("drivetrace.session.DEFAULTS", {})
+    data = write_tables(
+        tmp_path / "in",
+        queue_depths=[{"timestamp_ns": 0, "queue_name": "imu", "depth": 1000}],
+        stage_events=[{"timestamp_ns": 0, "stage": "imu"}],
+        can_frames=[answer(0, "03410D24", dlc=3)],
+    )
+
+    def run(table: str, *arguments: str) -> pa.Table:
+        cli.main([*arguments, "--data", data, "--output", str(tmp_path)])
+        return pq.read_table(tmp_path / table)
+
+    episodes = "queue_backpressure_episodes"
+    assert (len(run(episodes, episodes)), len(run(episodes, episodes, "--imu-capacity", "1024"))) == (0, 1)
+    assert (len(run("readings", "obd_decode")), len(run("readings", "obd_decode", "--strict-dlc"))) == (1, 0)
+    run("queue_headroom", "queue_headroom_report", "--imu-capacity", "1024", "--report-interval-s", "7")
+    for setting, high, uptime_s in (("default", 0, 5), ("resized", 1, 7)):
+        assert len(pq.read_table(tmp_path / setting / "backpressure_episodes")) == high
+        assert pq.read_table(tmp_path / setting / "health_reports")["uptime_s"].to_pylist() == [uptime_s]
+
+
+@pytest.mark.parametrize(
+    "arguments", [["queue_headroom_report", "--obd-capacity", "3000"], ["lidar_backlog_report", "--capacities", "4,6"]]
+)
+def test_a_capacity_has_to_be_a_power_of_two(capsys, arguments):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([*arguments, "--output", "unused"])
+    assert "power of two" in capsys.readouterr().err
+
+
 def test_ingest_stores_what_it_accounts_for_and_only_once(spark, awkward, tmp_path):
     for _ in range(2):
         account = coverage.sensor_ingest(spark, awkward, str(tmp_path)).collect()
@@ -196,3 +265,34 @@ def test_unfit_input_fails_with_the_reason(spark, tmp_path, job, name, spoil, co
     pq.write_table(spoil(arrow_rows(name, [])), tmp_path / f"{name}.parquet")
     with pytest.raises(ValidationError, match=complaint):
         job(spark, data)
+
+
+SPOILERS = {
+    "{} is missing": lambda rows, column: rows.drop_columns(column),
+    "{} is double, not float": retyped,
+    "order .*{}": lambda rows, column: rows.select(rows.column_names[::-1]),
+}
+
+
+@pytest.mark.parametrize("bad_file", ["a.parquet", "z.parquet"])
+@pytest.mark.parametrize(
+    ("job", "name", "column", "complaint"),
+    [
+        *[(exports.export_validation, "fused_exports", "rpm", complaint) for complaint in SPOILERS],
+        *[(console.acceptance_check, "fused_exports", "rpm", complaint) for complaint in SPOILERS],
+        *[(coverage.sensor_ingest, "lidar_points", "intensity", complaint) for complaint in list(SPOILERS)[:2]],
+    ],
+)
+def test_one_sound_file_does_not_hide_an_unfit_one(spark, tmp_path, job, name, column, complaint, bad_file):
+    data, folder = write_tables(tmp_path), tmp_path / "two files"
+    folder.mkdir()
+    rows = arrow_rows(name, [{"timestamp_ns": 0}])
+    pq.write_table(rows, folder / "m.parquet")
+    pq.write_table(SPOILERS[complaint](rows, column), folder / bad_file)
+    with pytest.raises(ValidationError, match=f"two files/{bad_file} .*{complaint.format(column)}"):
+        job(spark, {table: f"{data}/{table}.parquet" for table in TABLES} | {name: str(folder)})
+
+
+def test_a_column_may_come_from_the_folders(spark, tmp_path):
+    pq.write_to_dataset(arrow_rows("lidar_points", [point(0, run_id=8)]), tmp_path, ["run_id"])
+    assert read_checked(spark, {"lidar_points": str(tmp_path)}, "lidar_points").first().run_id == 8

@@ -1,12 +1,21 @@
 """Properties of the query plans that decide how the jobs behave at scale."""
 
+import math
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
 from drivetrace.operators.timeline import SAMPLES, SUM, TICKS, fill_steps, running, with_previous
+from tests.support import point, recorded_plans, sample, write_tables
+
+
+@pytest.fixture
+def few_rows(tmp_path) -> str:
+    upload = {"timestamp_ns": 0, "uploaded_at": datetime(2025, 1, 1)}
+    return write_tables(tmp_path, imu_samples=[sample(0)], lidar_points=[point(0)], fused_exports=[upload])
 
 
 def plan_of(rows, capsys) -> str:
@@ -29,6 +38,32 @@ def test_scans_read_only_the_needed_columns(spark, awkward, capsys, name, column
     assert set(re.findall(r"(\w+):", ",".join(scans))) == columns
 
 
+@pytest.mark.parametrize("name", ["fuse_and_export", "world_occupancy_grid", "fusion_late_backfill"])
+def test_fusion_scans_each_large_table_at_most_twice(spark, few_rows, name):
+    with recorded_plans(spark) as plans:
+        JOBS[name](spark, few_rows).collect()
+    for table in ("lidar_points", "imu_samples"):
+        assert 1 <= len(re.findall(rf"Location: .*/{table}", "".join(plans))) <= 2
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("frame_assembly", "lidar_points"), ("frame_log_flatten", "logged_frames"), ("export_rotated_files", "fused_exports")],
+)
+def test_the_payload_crosses_one_exchange_on_its_way_to_the_files(spark, few_rows, name, table):
+    with recorded_plans(spark) as plans:
+        JOBS[name](spark, few_rows)
+    writing = next(plan for plan in plans if "WriteFiles" in plan and f"/{table}" in plan)
+    scan_no = re.search(rf"\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*/{table}", writing)[1]
+    above = writing[: writing.index(f" ({scan_no})\n")].splitlines()[1:]
+    ancestors, depth = [], math.inf
+    for line in reversed(above):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            ancestors, depth = [*ancestors, line], indent
+    assert sum("Exchange" in line for line in ancestors) == 1
+    assert not any("content:binary" in plan for plan in plans)
+
+
 def test_filters_reach_the_scan(spark, awkward, capsys):
     assert "GreaterThanOrEqual(latency_ns,0)" in plan_of(JOBS["latency_histogram"](spark, awkward), capsys)
 

@@ -5,13 +5,19 @@ import pytest
 from drivetrace.cli import JOBS
 from tests.support import assert_same, run_sql, specification
 
+SPECIFIED = [name for name in JOBS if specification(name)]
 
-@pytest.mark.parametrize("fleet", ["recorded", "awkward"])
-@pytest.mark.parametrize("name", [name for name in JOBS if specification(name)])
-def test_job_matches_its_sql(spark, fleets, side_by_side, name, fleet):
-    def check(name, fleet):
-        expected = run_sql(specification(name), fleets[fleet])
-        assert expected.num_rows or fleet == "recorded"
-        assert_same(JOBS[name](spark, fleets[fleet]), expected)
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_sql_on_recordings(spark, recorded, side_by_side, name):
+    side_by_side(lambda name: assert_same(JOBS[name](spark, recorded), run_sql(specification(name), recorded)))
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_sql_on_edge_cases(spark, awkward, side_by_side, name):
+    def check(name):
+        expected = run_sql(specification(name), awkward)
+        assert expected.num_rows
+        assert_same(JOBS[name](spark, awkward), expected)
 
     side_by_side(check)

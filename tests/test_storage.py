@@ -1,7 +1,6 @@
-"""Revised tables, the units' own files, and the shared folder."""
+"""Revised tables, appended tables, and the shared folder."""
 
-import os
-from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,15 +8,13 @@ import pytest
 
 from drivetrace.sources import revisions
 from drivetrace.sources.revisions import Journal, RevisedTable
-from drivetrace.sources.schemas import FUSED_FIELDS
 from drivetrace.sources.sinks import append_new, write_table
-from drivetrace.sources.units import read_unit_exports, read_unit_logs
-from drivetrace.sources.workspace import shared_dir
-from tests.support import arrow_rows, assert_same, frame, tuples
+from drivetrace.sources.workspace import scratch_dir, shared_dir
+from tests.support import frame, tuples
 
 
-def test_revisions_replace_and_empty_slices_across_series(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(revisions, "SERIES", 2)
+def test_revisions_replace_and_empty_slices_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FOLD", 2)
     table = RevisedTable(spark, str(tmp_path), ["run_id"])
     changes = [
         ([(1, 10), (2, 20), (3, 30)], [1, 2, 3]),
@@ -32,15 +29,15 @@ def test_revisions_replace_and_empty_slices_across_series(spark, tmp_path, monke
     reopened = RevisedTable(spark, str(tmp_path), ["run_id"])
     assert tuples(reopened.read()) == [(1, 11), (1, 12), (3, 30), (4, 41)]
     assert tuples(reopened.read(frame(spark, [(2,), (4,)], "run_id"), before=3)) == [(4, 40)]
-    opened = [path for path in reopened.read(frame(spark, [(1,)], "run_id")).inputFiles() if "/rows/" in path]
-    assert opened and all("revision=1/" in path for path in opened)
+    opened = [path for path in reopened.read(frame(spark, [(1,)], "run_id")).inputFiles() if "/slices/" not in path]
+    assert opened and all("/folded/2/" in path for path in opened)
     with pytest.raises(ValueError, match="lacks revision 4"):
         reopened.publish(5, frame(spark, [(5, 50)], "run_id value"))
 
 
-@pytest.mark.parametrize("few_runs", [0, 1000])
-def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path, monkeypatch, few_runs):
-    monkeypatch.setattr(revisions, "FEW_RUNS", few_runs)
+@pytest.mark.parametrize("fold", [2, 8])
+def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path, monkeypatch, fold):
+    monkeypatch.setattr(revisions, "FOLD", fold)
     journal = Journal(spark, str(tmp_path), ["run_id"])
     for revision, rows in enumerate([[(1, 1)], [(1, 1), (1, 2)], [(1, 1), (1, 2), (2, 1)], [(3, 1)]]):
         journal.publish(revision, journal.unseen(frame(spark, rows, "run_id seq"), revision))
@@ -48,6 +45,48 @@ def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path, monkey
     assert tuples(journal.read_touched(1)) == [(1, 1), (1, 2)]
 
 
+def data_files(rows) -> list[Path]:
+    return [Path(path.removeprefix("file:")) for path in rows.inputFiles() if "/slices/" not in path]
+
+
+@pytest.mark.parametrize("minutes", [20, 100])
+def test_one_late_minute_of_many_runs_reads_no_more_with_a_longer_history(spark, tmp_path, monkeypatch, minutes):
+    monkeypatch.setattr(revisions, "FILE_ROWS", 3000)
+    history = spark.range(1500 * minutes, numPartitions=2).selectExpr(f"id div {minutes} run_id", f"id % {minutes} minute")
+    journal = Journal(spark, str(tmp_path), ["run_id", "minute"])
+    journal.publish(0, history)
+    journal.publish(1, history.where("minute = 7 AND run_id < 1100"))
+    late = journal.read_touched(1)
+    assert late.count() == 2 * 1100
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(late)) == 2 * 3000 + 1100
+
+
+def test_many_revisions_are_read_from_few_folders_without_superseded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FOLD", 3)
+    table = RevisedTable(spark, str(tmp_path), ["run_id"])
+    for revision in range(11):
+        table.publish(revision, frame(spark, [(revision, revision), (-1, revision)], "run_id value"))
+    assert tuples(table.read()) == [(-1, 10), *((revision, revision) for revision in range(11))]
+    opened = data_files(table.read())
+    assert {path.parts[-3:-1] for path in opened} == {("rows", "0"), ("folded", "9"), ("rows", "9"), ("rows", "10")}
+    assert sum(pq.read_metadata(path).num_rows for path in opened if "folded" in path.parts) == 8 + 1
+
+
+def test_an_append_opens_only_the_files_of_nearby_runs(spark, tmp_path):
+    append_new(frame(spark, [(1, 1, 0), (5000, 1, 0)], "run_id seq status"), f"{tmp_path}/table", folder="status")
+    next(tmp_path.glob("table/status=0/run_group=0/*.parquet")).write_bytes(b"deliberately unreadable")
+    append_new(frame(spark, [(5000, 1, 0), (5000, 2, 0)], "run_id seq status"), f"{tmp_path}/table", folder="status")
+    assert tuples(pq.read_table(tmp_path / "table/status=0/run_group=19")) == [(5000, 1), (5000, 2)]
+
+
+def test_a_scratch_folder_goes_with_its_block(spark):
+    with pytest.raises(InterruptedError), scratch_dir(spark) as folder:
+        spark.range(1).write.parquet(folder)
+        assert Path(folder.removeprefix("file:")).exists()
+        raise InterruptedError
+    assert not Path(folder.removeprefix("file:")).exists()
+
+
 def test_a_table_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
     for value in (1, 2):
         assert tuples(write_table(frame(spark, [(value,)], "value"), str(tmp_path), "report")) == [(value,)]
@@ -62,29 +101,7 @@ def test_an_append_ignores_what_a_crashed_one_left_behind(spark, tmp_path):
     abandoned.mkdir(parents=True)
     pq.write_table(rows.drop("status").toArrow(), abandoned / "part-00000.parquet")
     append_new(rows, str(tmp_path), folder="status")
-    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(rows)
-
-
-def test_unit_files_become_fused_exports(spark, tmp_path):
-    name, written = "telemetry_20250309_023000_0000.parquet", datetime(2025, 3, 9, 7, 31)
-    rows = arrow_rows("fused_exports", [{"file_name": name, "uploaded_at": written, "timestamp_ns": 5, "rpm": 800.0}])
-    (tmp_path / "run_id=1").mkdir()
-    pq.write_table(rows.select(FUSED_FIELDS.names), tmp_path / "run_id=1" / name)
-    os.utime(tmp_path / "run_id=1" / name, (0, written.replace(tzinfo=UTC).timestamp()))
-    assert_same(read_unit_exports(spark, str(tmp_path)), rows)
-
-
-def test_unit_logs_keep_their_line_numbers_across_blocks_and_files(spark, tmp_path):
-    lines = [f"made-up line {number}\r" if number % 7 else "" for number in range(1, 301)]
-    for run_id, name, part in ((1, "a.log", lines[:200]), (1, "b.log", lines[200:]), (2, "a.log", lines[:3])):
-        (tmp_path / f"run_id={run_id}").mkdir(exist_ok=True)
-        (tmp_path / f"run_id={run_id}" / name).write_text("\n".join(part) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    try:
-        read = tuples(read_unit_logs(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert read == [(run_id, *line) for run_id, size in ((1, 300), (2, 3)) for line in enumerate(lines[:size], 1)]
+    assert tuples(spark.read.parquet(str(tmp_path)).drop("run_group")) == tuples(rows)
 
 
 class FakeContext:

@@ -69,7 +69,10 @@ def test_deliveries_restarts_and_a_crash(spark, awkward, tmp_path, monkeypatch,
             return JOBS[name](spark, str(inbox), str(output), pace=StreamSettings(max_files_per_batch=1))
 
         deliver(awkward, inbox, 0)
-        assert_same(run(), run_sql(specification(name), str(inbox)))
+        expected = run_sql(specification(name), str(inbox))
+        (nothing := tmp_path / name / "nothing").mkdir()
+        assert_same(JOBS[name](spark, dict.fromkeys(TABLES, str(nothing))), expected.slice(0, 0))
+        assert_same(run(), expected)
         # The fourth delivery is empty.
         for delivery in (1, 2, 3):
             deliver(awkward, inbox, delivery)

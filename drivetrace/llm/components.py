@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import salted_join
 from drivetrace.sources.workspace import materialize
 
 

@@ -13,11 +13,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from drivetrace.llm.columns import or_empty
-from drivetrace.llm.skew import salted_join
-from drivetrace.operators.joins import broadcast_if_small, union_all
-from drivetrace.session import configured
+from drivetrace.operators.joins import broadcast_if_small, salted_join, union_all
+from drivetrace.session import configured, no_rows
 from drivetrace.settings import StreamSettings
 from drivetrace.sources import files
 from drivetrace.sources.tables import stream_files
@@ -64,7 +64,7 @@ class ExactDeduplicator:
     depend on how files fall into deliveries. After a crash, a new instance with the same `state_dir` carries on.
 
     Of equal texts the row with the smallest doc_id stays, and a null doc_id counts as the largest. Every row counts,
-    and of a repeated row only one stays. Files without rows give no rows.
+    and of a repeated row only one stays. No rows give no rows; a folder without any file needs its `schema` given.
     """
 
     def __init__(
@@ -73,10 +73,11 @@ class ExactDeduplicator:
         source: str,
         state_dir: str | None = None,
         digest: Callable[[Column], Column] = sha256,
+        schema: StructType | str | None = None,
     ) -> None:
         self._spark, self._source, self._digest = spark, source, digest
         self._dir = job_dir(spark, state_dir)
-        self._schema = spark.read.parquet(source).schema
+        self._schema = schema or spark.read.parquet(source).schema
 
     def advance(self, max_files_per_batch: int | None = None) -> "ExactDeduplicator":
         """Digest the new files, fold them into the state, and check each of their hits against its witness."""
@@ -104,7 +105,7 @@ class ExactDeduplicator:
     def state(self) -> DataFrame:
         """The keyed state: for each digest its `witness`, its `keeper` and the `count` of its rows."""
         if not files.count_matches(self._spark, f"{self._dir}/state/commits/[0-9]*"):
-            return self._empty(f"digest binary, {_STATE}")
+            return no_rows(self._spark, f"digest binary, {_STATE}")
         stored = self._spark.read.format("statestore").load(f"{self._dir}/state")
         return stored.select("key.digest", F.col("value").cast(f"struct<{_STATE}>")).select("digest", "value.*")
 
@@ -161,7 +162,7 @@ class ExactDeduplicator:
         bitmap = materialize(locators.withColumns(word).groupBy(*word).agg(F.expr(f"bit_or({bit}) AS bits")))
         docs = self._documents()
         located = docs.select(*_locator(docs), "text").withColumns(word)
-        found = [self._empty(_TEXTS)]
+        found = [no_rows(self._spark, _TEXTS)]
         for buckets in _passes(bitmap.groupBy(F.expr(bucket)).count().collect()):
             inside = f"{bucket} IN ({', '.join(map(str, buckets))})"
             marked = located.where(inside).join(broadcast_if_small(bitmap.where(inside)), list(word))
@@ -186,11 +187,9 @@ class ExactDeduplicator:
         return self._read(f"groups/{delivery}", f"digest binary, {_STATE}")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        path = f"{self._dir}/{name}"
-        return self._spark.read.schema(schema).parquet(path) if files.exists(self._spark, path) else self._empty(schema)
-
-    def _empty(self, schema: str) -> DataFrame:
-        return self._spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+        if not files.exists(self._spark, path := f"{self._dir}/{name}"):
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(path)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,7 +197,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = job_dir(spark, None)
     docs.write.parquet(f"{folder}/documents", compression="zstd")
-    return ExactDeduplicator(spark, f"{folder}/documents", folder).advance().kept()
+    return ExactDeduplicator(spark, f"{folder}/documents", folder, schema=docs.schema).advance().kept()
 
 
 def _locator(docs: DataFrame) -> list[Column]:

@@ -17,7 +17,7 @@ from drivetrace.llm.near_dedup import near_duplicate_classes
 from drivetrace.llm.packing import Vocabulary, bucket_sequences, decompose
 from drivetrace.llm.sharding import assign_shards
 from drivetrace.llm.substring_dedup import remove_repeated_passages
-from drivetrace.llm.tables import read_corpus
+from drivetrace.llm.tables import SCHEMAS, read_corpus
 from drivetrace.llm.web import host_of, visible_text
 from drivetrace.sources.tables import Location, table_path
 
@@ -100,7 +100,7 @@ def secret_spans(spark: SparkSession, data: Location) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data: Location) -> DataFrame:
     """Name for every document the one that stays of those with the same text, white space aside."""
-    verdicts = ExactDeduplicator(spark, table_path(data, "documents")).advance().verdicts()
+    verdicts = ExactDeduplicator(spark, table_path(data, "documents"), schema=SCHEMAS["documents"]).advance().verdicts()
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.llm.columns import ROW_KEY, or_empty, row_key
-from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import salted_join
 from drivetrace.sources.workspace import materialize
 
 

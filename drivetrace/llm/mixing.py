@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivetrace.llm.columns import ROW_KEY, group_key, or_empty, row_key, uniform
-from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import salted_join
 from drivetrace.session import spread
 from drivetrace.sources.workspace import materialize
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from drivetrace.llm.bagminhash import band_keys, shingle_bags, signatures
 from drivetrace.llm.batches import chunks, offsets_of
 from drivetrace.llm.components import connected_components
-from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import salted_join
 from drivetrace.sources.workspace import materialize
 
 # Keeps rounding from filtering out a pair that lies exactly on the threshold.

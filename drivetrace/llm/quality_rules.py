@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from drivetrace.llm.batches import Words, byte_lengths, chunks, joined_bytes, owners_of, segment_sums, split_words
 from drivetrace.llm.columns import group_key
-from drivetrace.llm.skew import salted_join
+from drivetrace.operators.joins import salted_join
 from drivetrace.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from drivetrace.llm.batches import GOLDEN, byte_lengths, joined_bytes, offsets_of, owners_of, places_of, scramble
 from drivetrace.llm.columns import ROW_KEY, or_empty, row_key
-from drivetrace.llm.skew import salted_join
 from drivetrace.llm.suffix_array import permuted_lcp, suffix_array
+from drivetrace.operators.joins import salted_join
 from drivetrace.session import spread
 from drivetrace.sources.workspace import materialize
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from drivetrace.llm.batches import chunks, hash_strings, split_words
 from drivetrace.llm.components import connected_components
-from drivetrace.llm.skew import salted_join, with_rank
+from drivetrace.llm.sharding import with_rank
+from drivetrace.operators.joins import salted_join
 from drivetrace.session import configured
 from tests.llm.corpus import words_of
 

@@ -83,5 +83,6 @@ def test_odd_rows_and_a_large_group(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([-6, 2, 3, 5, 2**62, None, 100])
 
 
-def test_no_rows_give_no_rows(spark):
+def test_no_rows_give_no_rows(spark, tmp_path):
+    assert outcome(ExactDeduplicator(spark, str(tmp_path), schema="doc_id long, text string").advance()) == {}
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()

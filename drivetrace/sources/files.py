@@ -27,14 +27,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A path under `parent` that is new, and that is removed with all it holds when the block ends."""
+def temporary_folder(spark: SparkSession, parent: str, until_exit: bool = False) -> Iterator[str]:
+    """A new path under `parent`. What the block writes there is removed when it ends, or when the application does."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, resolved = _resolve(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(resolved, True)
+        if until_exit:
+            file_system.deleteOnExit(resolved)
+        else:
+            file_system.delete(resolved, True)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

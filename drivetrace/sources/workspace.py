@@ -33,9 +33,9 @@ def job_dir(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}"
 
 
-def scratch_dir(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new place in the shared folder for data that is needed only within a block."""
-    return temporary_folder(spark, shared_dir(spark))
+def scratch_dir(spark: SparkSession, until_exit: bool = False) -> AbstractContextManager[str]:
+    """A new place in the shared folder for data that is needed only within a block, or until the application ends."""
+    return temporary_folder(spark, shared_dir(spark), until_exit)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a compressed Parquet table, for large results whose readers need only some columns.
 
-    The shuffle files that led to the table are released as soon as it is written.
+    The shuffle files that led to the table are released as soon as it is written, and the table itself when the
+    application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
-    with configured(spark, _RELEASE_SHUFFLES):
+    with scratch_dir(spark, until_exit=True) as path, configured(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -48,7 +48,11 @@ def test_fusion_scans_each_large_table_at_most_twice(spark, few_rows, name):
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("frame_assembly", "lidar_points"), ("frame_log_flatten", "logged_frames"), ("export_rotated_files", "fused_exports")],
+    [
+        ("frame_assembly", "lidar_points"),
+        ("frame_log_flatten", "logged_frames"),
+        ("export_rotated_files", "fused_exports"),
+    ],
 )
 def test_the_payload_crosses_one_exchange_on_its_way_to_the_files(spark, few_rows, name, table):
     with recorded_plans(spark) as plans:

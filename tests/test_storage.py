@@ -52,7 +52,8 @@ def data_files(rows) -> list[Path]:
 @pytest.mark.parametrize("minutes", [20, 100])
 def test_one_late_minute_of_many_runs_reads_no_more_with_a_longer_history(spark, tmp_path, monkeypatch, minutes):
     monkeypatch.setattr(revisions, "FILE_ROWS", 3000)
-    history = spark.range(1500 * minutes, numPartitions=2).selectExpr(f"id div {minutes} run_id", f"id % {minutes} minute")
+    numbers = spark.range(1500 * minutes, numPartitions=2)
+    history = numbers.selectExpr(f"id div {minutes} AS run_id", f"id % {minutes} AS minute")
     journal = Journal(spark, str(tmp_path), ["run_id", "minute"])
     journal.publish(0, history)
     journal.publish(1, history.where("minute = 7 AND run_id < 1100"))

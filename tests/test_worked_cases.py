@@ -56,8 +56,9 @@ HALF = math.sqrt(0.5)
 
 AVERAGES = {
     "fused_exports": [
-        upload(0, speed_mps=99.0, rpm=99.0), upload(0, LATER, speed_mps=0.0), upload(SECOND - 1, speed_mps=3.0, rpm=8.0),
-        upload(SECOND, speed_mps=math.inf), upload(0, run_id=2, speed_mps=5.0), upload(-1, run_id=3, rpm=1.0),
+        upload(0, speed_mps=99.0, rpm=99.0), upload(0, LATER, speed_mps=0.0),
+        upload(SECOND - 1, speed_mps=3.0, rpm=8.0), upload(SECOND, speed_mps=math.inf),
+        upload(0, run_id=2, speed_mps=5.0), upload(-1, run_id=3, rpm=1.0),
     ],
     "runs": [{"boot_time": NOON}, {"run_id": 2, "boot_time": NOON.replace(second=1)}],
 }
@@ -159,7 +160,7 @@ CASES = {
         {
             "runs": [{"run_id": run_id, "vehicle_id": vehicle} for run_id, vehicle in enumerate([7, 7, 7, 7, 8], 1)],
             "fused_exports": [
-                *[upload(0, run_id=run, lin_accel_x=x) for run, x in enumerate([-4.0, -4.0, -4.0, -9.0, -3.0, -20.0], 1)],
+                *[upload(0, run_id=run, lin_accel_x=x) for run, x in enumerate([-4, -4, -4, -9, -3, -20], 1)],
                 upload(SECOND, lin_accel_x=-4.0), upload(SECOND + 1), upload(-SECOND, lin_accel_x=-math.inf),
             ],
         },
@@ -170,7 +171,8 @@ CASES = {
         {
             "stage_events": [
                 event("lidar", item_count=5), event("lidar", item_count=5, seq=0), event("LIDAR", item_count=9),
-                event("imu", latency_ns=9000, dropped=True), event("fused", item_count=3, latency_ns=2500, dropped=True),
+                event("imu", latency_ns=9000, dropped=True),
+                event("fused", item_count=3, latency_ns=2500, dropped=True),
             ],
             "fused_exports": [upload(0, run_id=2), upload(0, LATER, run_id=2, file_name="A"), upload(1, run_id=2)],
         },
@@ -245,7 +247,8 @@ CASES = {
             "runs": [{"vehicle_id": 7}],
             "can_frames": [answer(0, "03410D24"), answer(0, "03410D00")],
             "imu_samples": [
-                sample(0, gyro=(1.0, 0.0, 2.0), temperature_c=24.0), sample(1, gyro=(3.0, 3.0, 2.0), temperature_c=25.0),
+                sample(0, gyro=(1.0, 0.0, 2.0), temperature_c=24.0),
+                sample(1, gyro=(3.0, 3.0, 2.0), temperature_c=25.0),
                 sample(100 * MS, gyro=(5.0, 0.0, 2.0), temperature_c=26.0),
                 *[sample(time, gyro=(9.0, 9.0, 9.0), temperature_c=9.0) for time in (-1, 100 * MS + 1)],
             ],
@@ -289,7 +292,7 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, side_by_side, na
 
 def test_backlog_carries_across_slices_and_drops_a_ticks_last_points(spark, tmp_path):
     # One point leaves per tick. Tick 5,999 brings six points, of which only the third and sixth lie ahead.
-    burst = [point(59_990 * MS + late, x) for late, x in ((5, 1.0), (0, -1.0), (0, -1.0), (0, 1.0), (3, -1.0), (4, -1.0))]
+    burst = [point(59_990 * MS + late, x) for late, x in ((5, 1), (0, -1), (0, -1), (0, 1), (3, -1), (4, -1))]
     points = [point(59 * SECOND), *burst, *[point(60_010 * MS)] * 3, point(60_010 * MS, seq=9)]
     result = JOBS["lidar_backlog_report"](
         spark,

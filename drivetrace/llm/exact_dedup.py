@@ -21,7 +21,7 @@ from drivetrace.session import configured, no_rows
 from drivetrace.settings import StreamSettings
 from drivetrace.sources import files
 from drivetrace.sources.tables import stream_files
-from drivetrace.sources.workspace import job_dir, materialize
+from drivetrace.sources.workspace import job_dir, materialize, scratch_dir
 
 LOCATOR = ["file", "row_no"]
 
@@ -195,8 +195,8 @@ class ExactDeduplicator:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts. The rows are first written to the shared folder, to be streamed."""
     spark = docs.sparkSession
-    folder = job_dir(spark, None)
-    docs.write.parquet(f"{folder}/documents", compression="zstd")
+    with scratch_dir(spark, until_exit=True) as folder:
+        docs.write.parquet(f"{folder}/documents", compression="zstd")
     return ExactDeduplicator(spark, f"{folder}/documents", folder, schema=docs.schema).advance().kept()
 
 

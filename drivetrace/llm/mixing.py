@@ -51,7 +51,7 @@ def source_targets(sources: DataFrame, weights: Weights, share: float = 1.0, max
 
     No target exceeds `max_copies` times its source, and what that holds back is split by weight among the others.
     The common level is found in closed form: it is the highest of the levels that result from taking the first k
-    sources to fill up as full.
+    sources to fill up as full. This sorts one row per source in one task.
     """
     everything = Window.partitionBy()
     filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")

@@ -41,7 +41,7 @@ def classes_of(spark, texts, chosen=NearSettings()):
 
 @pytest.mark.parametrize(
     "weights",
-    [((1,), (2,)), ((3,), (4,)), ((5, 0), (7, 1)), ((100, 1, 9), (37, 20, 9)), ((1,) * 50, (1,) * 40), ((700,), (999,))],
+    [((1,), (2,)), ((3,), (4,)), ((5, 0), (7, 1)), ((100, 1, 9), (37, 20, 9)), ([1] * 50, [1] * 40), ((700,), (999,))],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(weights):
     texts = [" ".join(f"w{trial}x{i} " * n for i, n in enumerate(own)) for trial in range(150) for own in weights]

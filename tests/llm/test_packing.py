@@ -99,5 +99,6 @@ def test_sequences_come_bucket_by_bucket_whatever_the_partitioning(spark, vocabu
 
 def test_the_job_covers_every_token_once(spark, corpus, ids_of):
     pieces = [piece for doc in read_corpus(spark, corpus).collect() for piece in direct(doc.doc_id, ids_of(doc.text))]
-    packed = jobs.packed_sequences(spark, corpus).select("doc_id", "start", "length", "doc_tokens", "ids_crc32", "offset")
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids_crc32", "offset"]
+    packed = jobs.packed_sequences(spark, corpus).select(columns)
     assert sorted(map(tuple, packed.collect())) == sorted((*piece[:4], zlib.crc32(piece[4]), 0) for piece in pieces)

@@ -39,7 +39,7 @@ def spans_of(spark, texts):
 
 
 def test_known_patterns_equal_a_direct_search(spark):
-    parts = ["token", "API_key", "paſſword", ": ", "=", '"', " ", "abcde", "😀é", "\n", "AKIA", "QWERTY12", "0123456789ab"]
+    parts = ["token", "API_key", "paſſword", ": ", "=", '"', " ", "abcde", "😀é", "\n", "AKIA", "QWERTY12", "01ab" * 3]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, [3, 2, 1, 3, 3, 1, 1, 2, 1, 1, 2, 4, 4], k=40)) for _ in range(300)]
     texts += ["token: token: abcdefg", "a" * 24, "a" * 23, "AKIA" + "Z" * 15, "😀 secret='" + "0f" * 12 + "'"]

@@ -61,7 +61,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write rows with `shard` and `slot` to a new folder, as `shard=S/part=P` with one file each, in slot order."""
-    parts = sharded.withColumn("part", F.expr(f"slot div {rows_per_file}"))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    """Write rows with `shard` and `slot` to a new folder, one file per `shard=S/shard_part=P`, in slot order."""
+    folders = ["shard", "shard_part"]
+    parts = sharded.withColumn("shard_part", F.expr(f"slot div {rows_per_file}"))
+    parts.repartition(*folders).sortWithinPartitions(*folders, "slot").write.partitionBy(*folders).parquet(path)

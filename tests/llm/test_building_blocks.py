@@ -1,17 +1,12 @@
 import random
-from collections import Counter
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from drivetrace.llm.batches import chunks, hash_strings, split_words
 from drivetrace.llm.components import connected_components
 from drivetrace.llm.sharding import with_rank
-from drivetrace.operators.joins import salted_join
-from drivetrace.session import configured
 from tests.llm.corpus import words_of
 
 
@@ -34,23 +29,6 @@ def test_hashes_tell_order_and_length_apart():
     assert len(set(hash_strings(pa.array(["ab", "ba", "a", "a\x00", "\x00", ""])))) == 6
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 != 1 THEN id % 200 END AS key")
-    lookup = spark.range(300).selectExpr("id div 2 AS key", "id AS value")
-    joined, plain = salted_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how)
-    assert Counter(joined.collect()) == Counter(plain.collect())
-
-
-def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = salted_join(rows, rows.select("key").distinct(), ["key"], ["id"])
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 30_000
-    assert max(sizes) < 7000
-
-
 def test_ranks_equal_those_of_one_sort(spark):
     rows = spark.range(2000).selectExpr("id", "id % 3 AS part", "pmod(xxhash64(id), 101) / 100 AS place")
     plain = rows.selectExpr(

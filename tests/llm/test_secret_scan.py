@@ -63,6 +63,11 @@ def test_random_keys_are_added_and_structured_tokens_are_not(spark):
     assert found[len(keys) :] == [[]] * len(plain)
 
 
+def test_a_placeholder_matches_its_pattern_but_is_not_random(spark):
+    found = spans_of(spark, [key(1, "hex", 40), "deadbeef00" * 4])
+    assert found == [[("hex", 0, 40), ("random", 0, 40)], [("hex", 0, 40)]]
+
+
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 32), ("base62", 22), ("base64url", 300)])
 def test_random_tokens_fail_each_test_about_as_often_as_its_level(spark, encoding, length):
     tokens = spark.createDataFrame([(key(seed, encoding, length),) for seed in range(2000)], "token string")

@@ -56,7 +56,7 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     sharded = assign_shards(documents(spark, [f"text {number}" for number in range(50)]), 2)
     write_shards(sharded, f"{tmp_path}/shards", rows_per_file=10)
     for shard, rows in by_shard(sharded.collect()).items():
-        files = sorted(tmp_path.glob(f"shards/shard={shard}/part=*/*.parquet"))
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/shard_part=*/*.parquet"))
         assert len(files) == 3
         written = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
         assert written == [row.text for row in rows]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from drivetrace.llm.bagminhash import band_keys, shingle_bags, signatures
 from drivetrace.llm.batches import chunks, offsets_of
 from drivetrace.llm.components import connected_components
-from drivetrace.operators.joins import salted_join
+from drivetrace.operators.joins import broadcast_if_small, salted_join
 from drivetrace.sources.workspace import materialize
 
 # Keeps rounding from filtering out a pair that lies exactly on the threshold.
@@ -57,7 +57,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
     summary = F.min("doc_id").alias("node"), F.count("*").alias("count"), F.first("buckets").alias("buckets")
     nodes = materialize(sketches.groupBy("bag").agg(*summary))
     members = _bucket_members(nodes)
-    texts = materialize(docs.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "semi"))
+    candidates = broadcast_if_small(members.select("node").distinct())
+    texts = materialize(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi"))
 
     spokes = members.where("node != centre")
     roots = connected_components(_linked(spokes.selectExpr("node", "centre AS other"), texts, settings))

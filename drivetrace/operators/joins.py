@@ -65,28 +65,27 @@ def salted_join(
     """Join `rows`, which may be many per key, with `lookup`, which has few (`how` is inner, left, semi or anti).
 
     The rows of a key that holds more than one portion are dealt into portions by a hash of `spread_by`, and its
-    lookup rows are copied to each. Fewer keys than there are portions can be that large, which bounds the list that
-    is broadcast. `counts` (the keys, once each, and `count`) spares a pass over `rows` where the caller has it.
+    lookup rows are copied to each. `counts` (the keys, once each, and `count`) spares a pass over `rows` where the
+    caller has it.
     """
-    key_hash = F.xxhash64(*keys)
-    if counts is None:
-        sizes = rows.groupBy(key_hash.alias("_hot")).count()
-    else:
-        sizes = counts.select(key_hash.alias("_hot"), "count")
-    portions = PORTIONS * shuffle_partitions(rows.sparkSession)
-    portion = sizes.select(F.greatest(F.sum("count") / portions, F.lit(MIN_PORTION_ROWS))).scalar()
-    hot = sizes.select("_hot", F.ceil(F.col("count") / portion).alias("_salts")).where("_salts > 1")
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = _portions_per_key(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _portions_per_key(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Measure into how many portions each key falls. Fewer keys than there are portions can need more than one."""
+    total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    portion = max(total // (PORTIONS * shuffle_partitions(counts.sparkSession)), MIN_PORTION_ROWS)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    large = counts.where(f"count > {portion}").selectExpr(key_hash, f"ceil(count / {portion})")
+    # The neutral first entry keeps the lists from being empty.
+    portions = {0: 1} | dict(large.collect() if largest > portion else ())
+    hashes, numbers = (", ".join(f"{value}L" for value in values) for values in (portions, portions.values()))
+    return F.expr(f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({numbers}))[{key_hash}], 1L)")
+
+
 def interval_join(windows: DataFrame, rows: DataFrame, start: str, end: str, bucket_ns: int) -> DataFrame:
     """Pair each window with the rows of its run that have start <= timestamp_ns < end.
 

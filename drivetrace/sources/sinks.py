@@ -77,13 +77,17 @@ def by_rotation(rows: DataFrame, settings: ExportSettings) -> DataFrame:
     return spread(with_rotation(rows, settings), *ROTATION_FOLDERS)
 
 
-def claim_rotation(spark: SparkSession, path: str, settings: ExportSettings) -> None:
-    """Note an export's rotation beside it, and refuse another: its files would overlap those that are there."""
-    note = f"{path}.rotation"
+def claim_setting(spark: SparkSession, note: str, setting: str) -> None:
+    """Record in the file `note` how an output is made, and refuse to go on with one that was made in another way."""
     if not exists(spark, note):
-        publish_text(spark, note, str(settings.rotation_s))
-    elif (seconds := int(read_text(spark, note))) != settings.rotation_s:
-        raise ValueError(f"{note} says that this export rotates every {seconds} s; keep that or use a new folder")
+        publish_text(spark, note, setting)
+    elif (recorded := read_text(spark, note)) != setting:
+        raise ValueError(f"{note} says that this output {recorded}; keep that or use a new folder")
+
+
+def claim_rotation(spark: SparkSession, path: str, settings: ExportSettings) -> None:
+    """Tie an export to its rotation: the files of another would overlap those that are there."""
+    claim_setting(spark, f"{path}.rotation", f"rotates every {settings.rotation_s} s")
 
 
 def write_rotated(rows: DataFrame, path: str, settings: ExportSettings = ROTATED) -> None:

@@ -7,6 +7,7 @@ from drivetrace.functions.clock import MINUTE_NS, floor_div, period_no
 from drivetrace.operators import console, metrics, queues
 from drivetrace.operators.repeats import distinct_rows
 from drivetrace.settings import REPORT_INTERVAL_S
+from drivetrace.sources.sinks import claim_setting
 from drivetrace.sources.workspace import checkpoint
 from drivetrace.streaming.job import RevisingJob, with_predecessors
 
@@ -34,6 +35,7 @@ class LiveReports(RevisingJob):
         return stream.drop("frame_no").withColumn("minute", period_no(MINUTE_NS))
 
     def apply(self, batch: DataFrame, revision: int) -> None:
+        claim_setting(self.spark, f"{self.reports.path}.interval", f"reports every {self.interval_s} s")
         self.trace.publish(revision, batch)
         self.spans.publish(revision, self._widened_spans(revision))
         spans, stale = self.spans.written(revision), self._stale_minutes(revision)

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from drivetrace import StreamSettings
 from drivetrace.cli import JOBS
 from drivetrace.operators.fusion import fuse
+from drivetrace.operators.joins import union_all
 from drivetrace.sources import files
 from drivetrace.sources.schemas import TABLES
 from drivetrace.sources.tables import Sensors, stream_sensors, stream_table
 from drivetrace.streaming.fusion import LiveFusion
-from drivetrace.streaming.health import LiveQueueGauges
+from drivetrace.streaming.health import LiveQueueGauges, LiveReports
 from tests.awkward_fleet import ORIGINS
 from tests.support import SECOND, answer, arrow_rows, assert_same, frame, run_sql, sample, specification, table, tuples
 
@@ -124,6 +125,15 @@ def test_a_job_with_a_trigger_runs_until_it_is_stopped(spark, tmp_path):
     assert tuples(job.result()) == [(1, "imu", 5, 3, 8, 2)]
 
 
+def test_reports_cannot_be_continued_at_another_interval(spark, tmp_path):
+    trace = [table(spark, "stage_events", [{"timestamp_ns": 0, "stage": "imu"}]), table(spark, "queue_depths", [])]
+    job = LiveReports(spark, str(tmp_path), interval_s=7)
+    job.apply(job.prepare(union_all(trace)), 0)
+    assert job.result().first().uptime_s == 7
+    with pytest.raises(ValueError, match="reports every 7 s"):
+        LiveReports(spark, str(tmp_path)).apply(job.prepare(union_all(trace)), 1)
+
+
 def test_streams_and_single_deliveries_do_not_share_a_folder(spark, awkward, tmp_path):
     job = LiveFusion(spark, str(tmp_path))
     job.rows.publish(0, frame(spark, [(1, 0)], "run_id rotation"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import period_no
-from drivetrace.operators.joins import join_per_run
+from drivetrace.operators.joins import join_per_run, salted_join
 from drivetrace.operators.lidar import mark_forward
 from drivetrace.operators.repeats import count_once, distinct_rows
 from drivetrace.operators.timeline import SLICE, SUM, TICKS, Timeline, fill_steps, running
@@ -91,9 +91,10 @@ def _before_each(steps: DataFrame, group: list[str], order: str) -> DataFrame:
 
 def _dropped_forward(ticked: DataFrame, queue: DataFrame, fusion: FusionSettings) -> DataFrame:
     """Count the forward points among a tick's last arrivals. Only ticks that drop anything are put in order."""
-    overflows = queue.where("published < arrivals").select(*_TICK, "capacity", "published")
-    contenders = checkpoint(distinct_rows(ticked.join(overflows.select(*_TICK).distinct(), _TICK)))
+    overflows = queue.where("published < arrivals")
+    sizes = checkpoint(overflows.selectExpr(*_TICK, "arrivals AS count").distinct())
+    contenders = checkpoint(distinct_rows(salted_join(ticked, sizes, _TICK, ["seq"], "semi", counts=sizes)))
     in_tick = Timeline(("timestamp_ns", "seq"), fusion.tick_ns, tuple(_TICK))
     ranked = running(in_tick.balanced(contenders.withColumn("rank", F.lit(1))), in_tick, {"rank": SUM})
-    dropped = ranked.where("is_forward").join(overflows, _TICK).where("rank > published")
+    dropped = salted_join(ranked.where("is_forward"), overflows, _TICK, ["seq"], counts=sizes).where("rank > published")
     return dropped.groupBy(*_TICK, "capacity").agg(F.count("*").alias("dropped_forward"))

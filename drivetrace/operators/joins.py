@@ -68,6 +68,8 @@ def salted_join(
     lookup rows are copied to each. `counts` (the keys, once each, and `count`) spares a pass over `rows` where the
     caller has it.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must be of the same types on both sides, or they would hash differently")
     salts = _portions_per_key(rows.groupBy(*keys).count() if counts is None else counts, keys)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -14,6 +14,9 @@ from drivetrace.functions.quaternion import IDENTITY, MIN_LENGTH, multiply, segm
 
 LANE_TICKS = 512
 
+# Even the shortest sequence takes the memory of a whole lane, so only this many are stepped together.
+MAX_SEQUENCES = 512
+
 _LEVEL = np.reshape(IDENTITY, (4, 1))
 
 
@@ -60,6 +63,16 @@ def follow(
 
     A tick takes the state q to unit(share * q * turn + pull).
     """
+    groups = np.split(firsts, range(MAX_SEQUENCES, len(firsts), MAX_SEQUENCES))
+    spans = map(slice, firsts[::MAX_SEQUENCES], [*firsts[MAX_SEQUENCES::MAX_SEQUENCES], None])
+    return np.hstack(
+        [_sweep(turns[:, at], shares[at], pulls[:, at], own - at.start, tolerance) for own, at in zip(groups, spans)]
+    )
+
+
+def _sweep(
+    turns: np.ndarray, shares: np.ndarray, pulls: np.ndarray, firsts: np.ndarray, tolerance: float
+) -> np.ndarray:
     steps = (np.arange(len(shares)) - np.repeat(firsts, np.diff(firsts, append=len(shares)))) % LANE_TICKS
     lanes, lane_firsts = np.cumsum(steps == 0) - 1, np.flatnonzero(steps == 0)
     # Past the end of a short lane, a step changes nothing.

@@ -130,7 +130,8 @@ def verify_export(stored: DataFrame, schema: T.StructType = FUSED) -> ExportRepo
 def describe_rotated(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a rotated export, from its footer: run, rotation, rows, row groups and time covered."""
     columns = "run_id long, row_count long, row_groups long, first_ns long, last_ns long"
-    described = describe_files(spark, path, columns, _describe_rotation).drop("modified", "fault")
+    is_readable = "assert_true(fault IS NULL, concat(path, ': ', fault)) IS NULL"
+    described = describe_files(spark, path, columns, _describe_rotation).where(is_readable).drop("modified", "fault")
     return described.withColumn("rotation", F.regexp_extract("path", r"rotation=(-?\d+)/[^/]*$", 1).cast("long"))
 
 

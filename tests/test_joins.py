@@ -64,6 +64,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert Counter(joined.collect()) == Counter(plain.collect())
 
 
+def test_a_salted_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], ["id"])
+
+
 def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -119,6 +119,12 @@ def test_one_dropout_stores_only_its_own_slice_again(spark, monkeypatch):
     assert filtered.where("tick >= 1000 AND abs(qx - 0.6) < 1e-10").count() == 20 * 2000
 
 
+def test_many_short_sequences_each_start_level():
+    firsts, quarter_turn = np.arange(0, 3000, 2), np.tile([[0.5**0.5], [0], [0], [0.5**0.5]], 3000)
+    states = lanes.follow(quarter_turn, np.ones(3000), np.zeros((4, 3000)), firsts, EXACT)
+    np.testing.assert_allclose(states[3], [0.5**0.5, 1] * 1500)
+
+
 def test_a_wider_tolerance_takes_fewer_sweeps(monkeypatch):
     def sweeps(tolerance: float) -> int:
         walks = []

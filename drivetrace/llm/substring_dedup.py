@@ -72,8 +72,14 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     )
     repeats = _repeats(materialize(_fetch(_mark_crowded(distinct, settings), texts)), settings, settings.window)
 
-    placed = salted_join(candidates, materialize(repeats), ["piece"], [*ROW_KEY, "start"], counts=distinct)
-    covered = placed.groupBy(*ROW_KEY).agg(F.expr("collect_list(array(start + low, start + high)) AS covered"))
+    placed = salted_join(candidates, repeats, ["piece"], [*ROW_KEY, "start"], counts=distinct)
+    # Ranges that begin less than a window apart overlap. Merging them first bounds a text's list, however periodic.
+    covered = (
+        placed.groupBy(*ROW_KEY, F.expr(f"(start + low) div {settings.window}"))
+        .agg(F.expr("min(start + low) AS low"), F.expr("max(start + high) AS high"))
+        .groupBy(*ROW_KEY)
+        .agg(F.expr("collect_list(array(low, high)) AS covered"))
+    )
     affected = F.when(F.isnotnull("covered"), F.col("data"))
     return (
         texts.join(covered, ROW_KEY, "left")
@@ -156,7 +162,8 @@ def _repeats(pieces: DataFrame, settings: PassageSettings, reach: int) -> DataFr
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, settings.window)
 
-    found = spread(dealt, "shard").groupBy("shard").applyInArrow(search, "piece binary, low bigint, high bigint")
+    by_shard = spread(dealt, "shard").groupBy("shard")
+    found = materialize(by_shard.applyInArrow(search, "piece binary, low bigint, high bigint"))
     if True not in sizes:
         return found
     reach = -(-reach // _SPLIT_WAYS)

@@ -33,10 +33,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
 
 
 @pytest.mark.parametrize("condition", ["true", "false"])
-def test_odd_rows_and_no_rows_pass_through_all_stages(spark, corpus, condition):
-    ordinary = read_corpus(spark, corpus).where("doc_id BETWEEN 10 AND 19")
-    docs = odd_documents(spark).unionByName(ordinary, allowMissingColumns=True).where(condition)
-    for name, stage in STAGES:
-        result = materialize(stage(spark, materialize(docs), corpus))
+@pytest.mark.parametrize("name", dict(STAGES))
+def test_odd_rows_and_no_rows_pass_through_every_stage(spark, corpus, side_by_side, name, condition):
+    def check(name, condition):
+        ordinary = read_corpus(spark, corpus).where("doc_id BETWEEN 10 AND 19")
+        docs = odd_documents(spark).unionByName(ordinary, allowMissingColumns=True).where(condition)
+        result = materialize(dict(STAGES)[name](spark, materialize(docs), corpus))
         assert name == "packing" or result.columns == docs.columns
         assert result.isEmpty() == (condition == "false")
+
+    side_by_side(check)

@@ -65,12 +65,15 @@ def test_a_passage_must_have_the_full_length_and_lie_within_one_text(spark):
 
 
 @pytest.mark.parametrize("window", [1, 9, 30])
-def test_repetitive_texts_equal_a_direct_search_in_tiny_shards(spark, window):
-    chance = random.Random(window)
-    parts = ["a", "b", "ab" * 9, "é", "😀", *(prose(seed, 4) for seed in range(6))]
-    texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(150)]
-    chosen = PassageSettings(window, shard_bytes=3000, max_anchor_pieces=3)
-    assert removed(documents(spark, texts), chosen) == list(direct(texts, window))
+def test_repetitive_texts_equal_a_direct_search_in_tiny_shards(spark, side_by_side, window):
+    def check(window):
+        chance = random.Random(window)
+        parts = ["a", "b", "ab" * 9, "é", "😀", *(prose(seed, 4) for seed in range(6))]
+        texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(150)]
+        chosen = PassageSettings(window, shard_bytes=3000, max_anchor_pieces=3)
+        assert removed(documents(spark, texts), chosen) == list(direct(texts, window))
+
+    side_by_side(check)
 
 
 def test_a_passage_in_a_third_of_the_texts_does_not_fill_one_shard(spark, monkeypatch):

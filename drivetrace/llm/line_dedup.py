@@ -17,14 +17,14 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.5, min_pages: int =
 
     Blank lines stay. A null or empty text has no lines and comes back as it is, but counts as a page. Pages without
     a host belong to no site and keep everything. A repeated row counts as one page and comes back each time, and a
-    null page_id is no obstacle. No rows give no rows. `pages` is read twice, and texts cross one shuffle.
+    null page_id is no obstacle. No rows give no rows. `pages` is read once, and texts cross one shuffle.
     """
     if not 0 <= max_ratio <= 1:
         raise ValueError(f"max_ratio must lie between 0 and 1, not {max_ratio}")
     lines = F.when(or_empty() != "", F.split("text", "\n")).otherwise(F.array())
     keyed = pages.select(*row_key("page_id", "host", "text"), "page_id", "host", "text")
-    hashed = materialize(keyed.select(*ROW_KEY, "host", F.transform(lines, _line_hash).alias("lines")).distinct())
-    hashed = hashed.where("host IS NOT NULL")
+    keyed = materialize(keyed.withColumn("lines", F.transform(lines, _line_hash)))
+    hashed = materialize(keyed.where("host IS NOT NULL").select(*ROW_KEY, "host", "lines").distinct())
 
     totals = hashed.groupBy("host").agg(F.count("*").alias("host_pages"))
     once_per_page = hashed.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()

@@ -7,7 +7,7 @@ are drawn. Every piece is a sequence of its own, so no sequence crosses document
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -22,7 +22,10 @@ from drivetrace.llm.batches import byte_lengths, chunks, joined_bytes, offsets_o
 from drivetrace.llm.columns import or_empty
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-CACHED_WORDS = 1 << 19
+
+# A worker forgets its words when it knows this many, which take about 200 MB.
+CACHED_WORDS = 1_300_000
+_WORDS_PER_CALL = 100
 _CHUNK_BYTES = 1 << 21
 
 # A sequence id holds, from the top: the exponent of its length, a shuffled cell, and its number within that cell.
@@ -50,29 +53,39 @@ class TextEncoder:
     def __init__(self, definition: str, by_word: bool) -> None:
         # A task owns one core, so the library must not start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(text: str) -> bytes:
-            return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._by_word = by_word
-        self._encode = lru_cache(CACHED_WORDS)(encode) if by_word else encode
-
-    def _encode_all(self, strings: pa.Array) -> pa.Array:
-        return pa.array(list(map(self._encode, strings.to_numpy(zero_copy_only=False))), pa.large_binary())
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        if self._by_word:
-            words = split_words(texts)
-            entries = self._encode_all(words.vocabulary)
-            encoded, sizes = entries.take(words.ids), words.totals(byte_lengths(entries))
-        else:
-            encoded = self._encode_all(texts)
-            sizes = byte_lengths(encoded)
-        return joined_bytes(encoded).view(np.uint32), sizes // 4
+        if not self._by_word:
+            ids = [own.ids for own in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        words = split_words(texts)
+        entries = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))
+        return joined_bytes(entries.take(words.ids)).view(np.uint32), words.totals(byte_lengths(entries)) // 4
+
+    def _look_up(self, words: np.ndarray) -> pa.Array:
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        found = np.fromiter(map(self._known.get, words), object)
+        new = np.flatnonzero(np.equal(found, None))
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            places = new[first : first + _WORDS_PER_CALL]
+            found[places] = self._encode_words(words[places].tolist())
+        self._known.update(zip(words[new], found[new]))
+        return pa.array(found, pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, which costs far less than a call for each, and part the ids by their offsets."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = list(accumulate(len(word) + 1 for word in words))
+        cuts = 4 * np.searchsorted([start for start, _ in encoding.offsets], ends)
+        ids = array("I", encoding.ids).tobytes()
+        return [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]
 
 
 def decompose(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int = 2048) -> DataFrame:

@@ -49,8 +49,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
     """Return for each document (doc_id, text) its `class_id`, the smallest doc_id of its class, and whether `kept`.
 
     Words are compared as they are written. A text too short for one shingle is near only to texts with the same
-    words, so null and empty texts form one class. Rows that share a doc_id are one document, and rows without one
-    cannot be referred to and are left out. No rows give no rows. `docs` is read twice.
+    words, so null and empty texts form one class. Rows that share a doc_id are one document, which has the links of
+    all its texts. Rows without one cannot be referred to and are left out. No rows give no rows. `docs` is read twice.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketches = materialize(docs.select("doc_id", _sketch(settings).alias("sketch")).select("doc_id", "sketch.*"))
@@ -61,7 +61,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
     texts = materialize(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi"))
 
     spokes = members.where("node != centre")
-    roots = connected_components(_linked(spokes.selectExpr("node", "centre AS other"), texts, settings))
+    links = _linked(spokes.selectExpr("node", "centre AS other"), texts, settings)
+    roots = connected_components(_with_shared_ids(links, sketches, nodes))
     unsettled = materialize(_unsettled(spokes, roots))
     if not unsettled.isEmpty():
         further = materialize(_linked(_possible_links(texts.join(unsettled, "node"), settings), texts, settings))
@@ -75,10 +76,14 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
-    """One row of each class, that with the smallest doc_id, with all its columns. Rows without a doc_id all stay."""
+    """One row of each class, that with the smallest doc_id and then text, with all its columns.
+
+    Rows without a doc_id all stay.
+    """
     kept = near_duplicate_classes(docs, settings).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
-    return rows.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    firsts = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketch(settings: NearSettings) -> Column:
@@ -132,6 +137,15 @@ def _linked(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> DataF
     return with_both.where(similarity("text", "other_text") >= settings.threshold).select("node", "other")
 
 
+def _with_shared_ids(links: DataFrame, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add links from each doc_id that several rows have to the nodes of all its bags."""
+    shared = materialize(sketches.groupBy("doc_id").count().where("count > 1"))
+    if shared.isEmpty():
+        return links
+    bags = sketches.select("doc_id", "bag").distinct().join(shared, "doc_id", "semi")
+    return links.union(salted_join(bags, nodes, ["bag"], ["doc_id"], counts=nodes).select("doc_id", "node"))
+
+
 def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     """Each `node` that shares a bucket with a node of another class without having been compared, and its `root`."""
     classed = spokes.join(roots, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS root")

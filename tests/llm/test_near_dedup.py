@@ -109,6 +109,15 @@ def test_odd_rows_and_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_join_their_classes(spark):
+    seeds = [(3, 1), (5, 1), (5, 2), (7, 2), (10, 3), (11, 4), (12, 3), (12, 4), (20, 5), (20, 6)]
+    docs = spark.createDataFrame([(doc_id, prose(seed, 60)) for doc_id, seed in seeds], "doc_id bigint, text string")
+    classes = dict(near_duplicate_classes(docs).select("doc_id", "class_id").collect())
+    assert classes == {3: 3, 5: 3, 7: 3, 10: 10, 11: 10, 12: 10, 20: 20}
+    kept = [(3, prose(1, 60)), (10, prose(3, 60)), (20, min(prose(5, 60), prose(6, 60)))]
+    assert sorted(drop_near_duplicates(docs).collect()) == kept
+
+
 def test_the_job_equals_all_pairs(spark, corpus):
     docs = read_corpus(spark, corpus).orderBy("doc_id").collect()
     expected = {doc.doc_id: docs[first].doc_id for doc, first in zip(docs, direct([doc.text for doc in docs]))}

@@ -12,7 +12,7 @@ from drivetrace import StreamSettings
 from drivetrace.cli import JOBS
 from drivetrace.operators.fusion import fuse
 from drivetrace.operators.joins import union_all
-from drivetrace.sources import files
+from drivetrace.sources import files, revisions
 from drivetrace.sources.schemas import TABLES
 from drivetrace.sources.tables import Sensors, stream_sensors, stream_table
 from drivetrace.streaming.fusion import LiveFusion
@@ -86,6 +86,25 @@ def test_deliveries_restarts_and_a_crash(spark, awkward, tmp_path, monkeypatch,
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", ["speed_rpm_per_second_stream", "drive_segments_stream", "obd_decode_stream"])
+def test_folding_revisions_leaves_the_result_as_it_is(spark, awkward, tmp_path, monkeypatch, side_by_side, name):
+    # The third batch then folds one revision, and the fifth folds that fold again.
+    monkeypatch.setattr(revisions, "FOLD", 2)
+
+    def check(name):
+        inbox, output = tmp_path / name / "in", tmp_path / name / "out"
+        for table_name in TABLES:
+            rows = pq.read_table(f"{awkward}/{table_name}.parquet")
+            (folder := inbox / f"{table_name}.parquet").mkdir(parents=True)
+            for delivery in range(6):
+                pq.write_table(rows[delivery::6], folder / f"{delivery}.parquet")
+        result = JOBS[name](spark, str(inbox), str(output), pace=StreamSettings(max_files_per_batch=1))
+        assert any(output.glob("*/folded/4"))
+        assert_same(result, run_sql(specification(name), awkward))
+
+    side_by_side(check)
+
+
 def test_late_rows_rewrite_only_what_they_change(spark, tmp_path):
     def sensors(samples: list[dict]) -> Sensors:
         speeds = [answer(0, "03410D24", run_id=run_id) for run_id in (1, 2)] if len(samples) > 1 else []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivetrace.llm.batches import GOLDEN, byte_lengths, joined_bytes, offsets_of, owners_of, places_of, scramble
+from drivetrace.llm.batches import GOLDEN, byte_lengths, joined_bytes, offsets_of, scramble
 from drivetrace.llm.columns import ROW_KEY, or_empty, row_key
 from drivetrace.llm.suffix_array import permuted_lcp, suffix_array
 from drivetrace.operators.joins import salted_join
@@ -205,15 +205,19 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     lengths = byte_lengths(pieces)
     data = np.insert(joined_bytes(pieces), np.cumsum(lengths), 0xFF)
     order = suffix_array(data)
-    groups = np.cumsum(permuted_lcp(data, order)[order] < window)
+    groups = np.cumsum((permuted_lcp(data, order) < window).take(order))
 
-    owners, places = owners_of(lengths + 1), places_of(lengths + 1)
-    occurrences = np.where(places + window <= lengths[owners], shard["count"].to_numpy()[owners], 0)[order]
+    # The last positions of a piece, and the separator after it, start no whole window.
+    counts = np.column_stack((np.minimum(shard["count"].to_numpy(), 2), np.zeros(len(lengths)))).astype(np.uint8)
+    spans = np.column_stack((lengths - window + 1, np.full(len(lengths), window)))
+    occurrences = np.repeat(counts, spans.ravel()).take(order)
     repeated = np.empty(len(data), bool)
-    repeated[order] = (occurrences > 0) & (np.bincount(groups, occurrences)[groups] > 1)
+    repeated[order] = (occurrences > 0) & (np.bincount(groups, occurrences) > 1).take(groups)
     firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    found = {"piece": shard["piece"].take(owners[firsts]), "low": places[firsts], "high": places[stops - 1] + window}
-    return pa.table(found)
+    offsets = offsets_of(lengths + 1)
+    owners = offsets.searchsorted(firsts, "right") - 1
+    low, high = firsts - offsets[owners], stops - 1 + window - offsets[owners]
+    return pa.table({"piece": shard["piece"].take(owners), "low": low, "high": high})
 
 
 def _cut_out(data: Column, covered: Column) -> Column:

@@ -1,18 +1,37 @@
 """The suffix array of one shard by induced sorting (Nong, Zhang and Chan, 2009), and its permuted common prefixes."""
 
-import numpy as np
+from typing import NamedTuple
 
-from drivetrace.llm.batches import places_of, segment_sums
+import numpy as np
 
 _PENDING = -1
 
 
+class _Buckets(NamedTuple):
+    """The layout of a suffix array: one bucket per first symbol, its larger suffixes before its smaller ones.
+
+    Attributes:
+        starts, ends: The slots that each bucket covers.
+        holds_smaller: Whether each slot is for a smaller suffix.
+        upwards, downwards: For each suffix, the bucket of its predecessor if that sweep induces it, and else 0.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    holds_smaller: np.ndarray
+    upwards: np.ndarray
+    downwards: np.ndarray
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of an array of bytes, in their sorted order."""
-    symbols = np.zeros(len(data) + 1, np.uint16)
-    symbols[:-1] = data
-    symbols[:-1] += 1
-    return _sort_suffixes(symbols)[1:]
+    ranks = _narrowed(np.cumsum(np.bincount(data, minlength=256) > 0))
+    return _sort_suffixes(np.pad(ranks.take(data), (0, 1)))[1:]
+
+
+def _narrowed(symbols: np.ndarray) -> np.ndarray:
+    """The symbols in the smallest type that holds them; NumPy sorts those of up to 16 bits by radix."""
+    return symbols.astype(np.min_scalar_type(symbols.max()))
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -21,13 +40,15 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int32)
     smaller = _classify(symbols)
     leftmost = np.concatenate(([False], smaller[1:] & ~smaller[:-1]))
-    seeds = np.flatnonzero(leftmost).astype(np.int32)
-    order = _induce(symbols, smaller, seeds)
-    ranked = (np.cumsum(leftmost, dtype=np.int32) - 1)[order[leftmost[order]]]
+    seeds, buckets = np.flatnonzero(leftmost), _lay_out(symbols, smaller)
+    seed_no = np.empty(len(symbols), np.int32)
+    seed_no[seeds] = np.arange(len(seeds))
+    order = _induce(symbols, buckets, seeds)
+    ranked = seed_no.take(order.compress(leftmost.take(order)))
     names = _name_substrings(symbols, seeds, ranked)
     if names.max() + 1 < len(names):
-        ranked = _sort_suffixes(names.astype(np.uint16) if names.max() < 1 << 16 else names)
-    return _induce(symbols, smaller, seeds[ranked])
+        ranked = _sort_suffixes(_narrowed(names))
+    return _induce(symbols, buckets, seeds.take(ranked))
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -36,40 +57,41 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(symbols[ends] < symbols[ends + 1], np.diff(ends, prepend=-1)), True)
 
 
+def _lay_out(symbols: np.ndarray, smaller: np.ndarray) -> _Buckets:
+    parts = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * int(symbols.max()) + 2)
+    ends, before = np.cumsum(parts)[1::2], np.roll(symbols, 1)
+    holds_smaller = np.repeat(np.tile([False, True], len(ends)), parts)
+    downwards = before * np.roll(smaller, 1)
+    return _Buckets(np.append(0, ends[:-1]), ends, holds_smaller, before - downwards, downwards)
+
+
 def _name_substrings(symbols: np.ndarray, seeds: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     """Number the substrings from one seed to the next by their order, which is `ranked`; equal ones get one number."""
-    starts, lengths = seeds[ranked], (np.diff(seeds, append=seeds[-1]) + 1)[ranked]
-    alike = np.flatnonzero(lengths[1:] == lengths[:-1])
-    spans = lengths[alike]
-    steps = places_of(spans)
-    differ = symbols[np.repeat(starts[alike], spans) + steps] != symbols[np.repeat(starts[alike + 1], spans) + steps]
+    starts = seeds.take(ranked) * symbols.itemsize
+    sizes = (np.diff(seeds, append=seeds[-1]) + 1).take(ranked) * symbols.itemsize
+    alike = np.flatnonzero(sizes[1:] == sizes[:-1])
+    sizes = sizes.take(alike)
     new = np.ones(len(seeds), bool)
-    new[alike + 1] = segment_sums(differ, spans) > 0
+    new[alike + 1] = _common_bytes(symbols.view(np.uint8), starts.take(alike), starts.take(alike + 1), sizes) < sizes
     names = np.empty(len(seeds), np.int32)
-    names[ranked] = np.cumsum(new) - 1
+    names[ranked] = np.cumsum(new, dtype=np.int32) - 1
     return names
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _induce(symbols: np.ndarray, buckets: _Buckets, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their buckets, induce the larger suffixes upwards and the smaller downwards."""
-    sizes = np.bincount(symbols)
-    larger_sizes = np.bincount(symbols[~smaller], minlength=len(sizes))
-    ends = np.cumsum(sizes)
-    parts = np.column_stack((larger_sizes, sizes - larger_sizes)).ravel()
-    holds_larger = np.repeat(np.tile([True, False], len(sizes)), parts)
-
     # Slots that stay unused in the first sweep hold suffix 0, which has no predecessor to induce.
-    order = np.where(holds_larger, np.int32(_PENDING), np.int32(0))
-    _append(order[::-1], len(order) - ends, symbols, seeds[::-1])
-    _sweep(order, ends - sizes, symbols, np.concatenate(([False], ~smaller[:-1])))
-    order[~holds_larger] = _PENDING
+    order = np.where(buckets.holds_smaller, np.int32(0), np.int32(_PENDING))
+    _append(order[::-1], len(order) - buckets.ends, symbols.take(seeds)[::-1], seeds[::-1])
+    _sweep(order, buckets.starts.copy(), buckets.upwards)
+    order[buckets.holds_smaller] = _PENDING
     order[0] = len(order) - 1
-    _sweep(order[::-1], len(order) - ends, symbols, np.concatenate(([False], smaller[:-1])))
+    _sweep(order[::-1], len(order) - buckets.ends, buckets.downwards)
     return order
 
 
-def _sweep(order: np.ndarray, cursors: np.ndarray, symbols: np.ndarray, induces: np.ndarray) -> None:
-    """Scan the order and append the predecessor of each suffix that `induces` to its bucket.
+def _sweep(order: np.ndarray, cursors: np.ndarray, targets: np.ndarray) -> None:
+    """Scan the order and append the predecessor of each suffix that has one of the `targets` to that bucket.
 
     All slots up to the next pending one are known, so they are taken in one vector step.
     """
@@ -79,32 +101,50 @@ def _sweep(order: np.ndarray, cursors: np.ndarray, symbols: np.ndarray, induces:
         if known[first := known.argmin()] == _PENDING:
             known = known[:first]
         position, reach = position + len(known), 2 * len(known) + 1024
-        _append(order, cursors, symbols, known[induces.take(known)] - 1)
+        buckets = targets.take(known)
+        if len(inducing := buckets.astype(bool).nonzero()[0]):
+            _append(order, cursors, buckets.take(inducing), known.take(inducing) - 1)
 
 
-def _append(order: np.ndarray, cursors: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
-    """Write suffixes, in the order given, to the next free slots of the buckets of their first symbols."""
-    buckets = symbols.take(suffixes)
-    by_bucket = buckets.argsort(kind="stable")
+def _append(order: np.ndarray, cursors: np.ndarray, buckets: np.ndarray, suffixes: np.ndarray) -> None:
+    """Write suffixes, in the order given, to the next free slots of their buckets."""
+    by_bucket, places = buckets.argsort(kind="stable"), np.arange(len(buckets))
     buckets = buckets.take(by_bucket).astype(np.intp)
-    slots = cursors.take(buckets) + np.arange(len(buckets)) - buckets.searchsorted(buckets)
+    # Of several values assigned to one cursor the last stays: here that of the bucket's first suffix, below its last.
+    cursors[buckets[::-1].copy()] -= places[::-1]
+    slots = cursors.take(buckets) + places
     order[slots] = suffixes.take(by_bucket)
     cursors[buckets] = slots + 1
 
 
+def _common_bytes(data: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For how many bytes the data agree from each pair of positions on, up to its limit. Eight are taken at a time."""
+    words = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def in_next_word(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        difference = words[one] ^ words[other]
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
+    common, compared = in_next_word(ones, others).astype(np.intp), 8
+    going = np.flatnonzero((common == compared) & (limits > compared))
+    while len(going):
+        more = in_next_word(ones.take(going) + compared, others.take(going) + compared)
+        common[going] += more
+        compared += 8
+        going = going.compress((more == 8) & (limits.take(going) > compared))
+    return np.minimum(common, limits)
+
+
 def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, the bytes that its suffix shares with the one sorted before it.
 
     Where the two suffixes also follow the same byte, the value is one less than at the previous position. Only the
     others, the irreducible ones, are found by comparing (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    padded, positions = np.append(data.astype(np.int16), np.int16(-1)), np.arange(len(data))
-    before = np.empty(len(data), np.intp)
-    before[order] = np.concatenate(([len(data)], order))[:-1]
-    starts = np.flatnonzero((padded[positions - 1] != padded[before - 1]) | (before == len(data)))
-    others, reaches, shared = before[starts], np.zeros(len(data), np.intp), 0
-    while len(starts):
-        reaches[starts] = starts + shared
-        equal = padded[starts + shared] == padded[others + shared]
-        starts, others, shared = starts[equal], others[equal], shared + 1
-    return np.maximum.accumulate(reaches) - positions
+    preceding = np.append(np.int16(-1), data.astype(np.int16))
+    before = np.empty(len(data), np.int32)
+    before[order] = np.append(np.int32(len(data)), order)[:-1]
+    starts = np.flatnonzero((preceding[:-1] != preceding.take(before)) | (before == len(data)))
+    others, reaches = before.take(starts), np.zeros(len(data), np.int32)
+    reaches[starts] = starts + _common_bytes(data, starts, others, len(data) - np.maximum(starts, others))
+    return np.maximum.accumulate(reaches) - np.arange(len(data), dtype=np.int32)

@@ -53,6 +53,15 @@ def test_a_fibonacci_word_is_sorted_through_deep_recursion():
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_all_byte_values_and_more_names_than_fit_in_16_bits():
+    noise = random.Random(0).randbytes(220_000)
+    text = noise + noise[:37]
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data)
+    assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start : start + 40])
+    assert permuted_lcp(data, order)[:30].tolist() == list(range(37, 7, -1))
+
+
 def test_a_passage_must_have_the_full_length_and_lie_within_one_text(spark):
     long, short, split = (hashlib.shake_128(bytes([seed])).hexdigest(200) for seed in range(3))
     texts = [f"<{long}>", f"é{long}", f"[{short[1:]}]", f"({short[1:]})", split[:200], split[200:], split, "z" * 401]

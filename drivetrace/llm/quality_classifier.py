@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from drivetrace.llm.batches import (
     GOLDEN,
     Words,
+    byte_lengths,
     chunks,
     hash_strings,
     joined_bytes,
@@ -135,13 +136,28 @@ def bag_of_features(text: pa.Array, settings: ClassifierSettings) -> tuple[np.nd
     return rows.astype(np.int32), (np.bincount(places, counts) / max(counts.sum(), 1)).astype(np.float32)
 
 
+def _bags_in_one_block(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's `bag_of_features`, as views of one block of memory.
+
+    The system gets such a block back after training, while thousands of small arrays would stay with the process.
+    A byte gives at most two features of each kind, and the room that stays unused is never touched.
+    """
+    room = (len(settings.char_ngrams) + 1) * int((byte_lengths(texts) + 2).sum()) * 2
+    all_rows, all_shares, end = np.empty(room, np.int32), np.empty(room, np.float32), 0
+    for number in range(len(texts)):
+        rows, shares = bag_of_features(texts[number : number + 1], settings)
+        own = slice(end, end := end + len(rows))
+        all_rows[own], all_shares[own] = rows, shares
+        yield all_rows[own], all_shares[own]
+
+
 def fit(texts: pa.Array, labels: np.ndarray, settings: ClassifierSettings) -> QualityModel:
     """Minimise the cross-entropy by stochastic gradient descent, one document at a time, at a falling rate."""
     random = np.random.default_rng(settings.seed)
     vectors = np.zeros((1 << settings.hash_bits, settings.dimensions), np.float32)
     weights = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions)).astype(np.float32)
     biases = np.zeros(2, np.float32)
-    bags = [bag_of_features(texts[i : i + 1], settings) for i in range(len(texts))]
+    bags = list(_bags_in_one_block(texts, settings))
     epochs = max(settings.epochs, -(-settings.min_steps // max(len(bags), 1)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for rate, chosen in zip(np.linspace(settings.learning_rate, 0, len(order), dtype=np.float32), order):

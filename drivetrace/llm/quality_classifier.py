@@ -39,7 +39,7 @@ class ClassifierSettings:
     Attributes:
         hash_bits: The table has two to the power of this many vectors.
         char_ngrams: Lengths of the character n-grams, counting the marks for a word's beginning and end.
-        max_documents, max_bytes: Bounds of the training sample, which is held in one process. It takes about ten
+        max_documents, max_bytes: Bounds of the training sample, which is held by one task. It takes about ten
             times its bytes of memory there.
         epochs, min_steps: Passes over the sample; a small one is passed more often, until so many steps are made.
     """
@@ -87,23 +87,34 @@ def _pair_features(words: Words, hashes: np.ndarray, settings: ClassifierSetting
     return _Features(_table_rows(pairs, settings), np.maximum(words.counts - 1, 0))
 
 
-@dataclass(frozen=True)
-class QualityModel:
+class Network(NamedTuple):
     """The learned vectors, and the weights and biases of the softmax layer."""
 
-    settings: ClassifierSettings
     vectors: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
-    def score(self, docs: DataFrame) -> Column:
-        """The probability of label 1 for the whole `text` of each row of `docs`.
+    def folded(self) -> tuple[np.ndarray, float]:
+        """By how much each vector, and the biases, put the logit of label 1 above that of label 0."""
+        return self.vectors @ (self.weights[1] - self.weights[0]), float(self.biases[1] - self.biases[0])
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """What scoring needs of a `Network`.
+
+    The softmax of two classes depends only on the difference of their logits, and that is linear in the vectors.
+    So one number for each vector gives the same scores: 4 MB by default, whatever the corpus.
+    """
 
-        The softmax of two classes depends only on the difference of their logits, and that is linear in the vectors.
-        So executors get one number for each vector: 4 MB by default, whatever the corpus.
-        """
-        settings, bias = self.settings, float(self.biases[1] - self.biases[0])
-        shared = docs.sparkSession.sparkContext.broadcast(self.vectors @ (self.weights[1] - self.weights[0]))
+    settings: ClassifierSettings
+    margins: np.ndarray
+    bias: float
+
+    def score(self, docs: DataFrame) -> Column:
+        """The probability of label 1 for the whole `text` of each row of `docs`."""
+        settings, bias = self.settings, self.bias
+        shared = docs.sparkSession.sparkContext.broadcast(self.margins)
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -151,7 +162,7 @@ def _bags_in_one_block(texts: pa.Array, settings: ClassifierSettings) -> Iterato
         yield all_rows[own], all_shares[own]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, settings: ClassifierSettings) -> QualityModel:
+def fit(texts: pa.Array, labels: np.ndarray, settings: ClassifierSettings) -> Network:
     """Minimise the cross-entropy by stochastic gradient descent, one document at a time, at a falling rate."""
     random = np.random.default_rng(settings.seed)
     vectors = np.zeros((1 << settings.hash_bits, settings.dimensions), np.float32)
@@ -172,15 +183,14 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: ClassifierSettings) -> Qu
             vectors[rows] = own - np.outer(shares / (shares @ shares), rate * errors @ weights)
         weights -= rate * np.outer(errors, mean)
         biases -= rate * errors
-    return QualityModel(settings, vectors, weights, biases)
+    return Network(vectors, weights, biases)
 
 
-def train(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> QualityModel:
-    """Fit a model to a seeded, bounded sample of the documents (doc_id, text) that have labels (doc_id, quality).
+def training_sample(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """A seeded, bounded sample (draw, text, label) of the documents (doc_id, text) that have labels (doc_id, quality).
 
-    The sample holds whole texts; one that does not fit into the remaining bytes is passed over. Labels other than 0
-    and 1, null ids and documents with contradicting labels are ignored, and repeated rows count once. Without any
-    labelled document, the model scores everything 0.5.
+    It holds whole texts; one that does not fit into the remaining bytes is passed over. Labels other than 0 and 1,
+    null ids and documents with contradicting labels are ignored, and repeated rows count once.
     """
     agreed = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     known = agreed.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
@@ -194,9 +204,27 @@ def train(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = Cla
             fitting.append(draw)
             room -= size
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
-    chosen = sample.join(F.broadcast(wanted), "draw", "semi").withColumn("text", F.make_valid_utf8("text"))
-    table = chosen.toArrow().sort_by("draw")
-    return fit(table["text"].combine_chunks(), table["label"].to_numpy().astype(int), settings)
+    chosen = sample.join(F.broadcast(wanted), "draw", "semi")
+    return chosen.select("draw", F.make_valid_utf8("text").alias("text"), F.col("label").cast("int"))
+
+
+def train(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> QualityModel:
+    """Fit a model to the `training_sample`. Without any labelled document, the model scores everything 0.5.
+
+    The descent runs in one task, which gives the same model if it is retried. Neither texts nor vectors leave it.
+    """
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            table = pa.Table.from_batches(arrived).sort_by("draw")
+            margins, bias = fit(table["text"].combine_chunks(), table["label"].to_numpy(), settings).folded()
+            yield pa.record_batch({"margins": [margins.astype("<f4").tobytes()], "bias": [bias]})
+
+    sample = training_sample(docs, labels, settings)
+    fitted = sample.coalesce(1).mapInArrow(fit_sample, "margins binary, bias double").first()
+    if fitted is None:
+        return QualityModel(settings, np.zeros(1 << settings.hash_bits, np.float32), 0.0)
+    return QualityModel(settings, np.frombuffer(fitted.margins, "<f4"), fitted.bias)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE) -> DataFrame:

@@ -5,8 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from drivetrace.llm import jobs, quality_classifier
-from drivetrace.llm.quality_classifier import ClassifierSettings, bag_of_features, keep_accepted, score_documents, train
+from drivetrace.llm import jobs
+from drivetrace.llm.quality_classifier import (
+    ClassifierSettings,
+    bag_of_features,
+    fit,
+    keep_accepted,
+    score_documents,
+    train,
+    training_sample,
+)
 from drivetrace.llm.tables import read_corpus
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
@@ -21,8 +29,13 @@ def labelled(spark, pairs):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return train(documents(spark, TEXTS), labelled(spark, [(i, int(i % 3 > 0)) for i in range(45)]), SMALL)
+def examples(spark):
+    return documents(spark, TEXTS), labelled(spark, [(i, int(i % 3 > 0)) for i in range(45)])
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return train(*examples, SMALL)
 
 
 def test_held_out_documents_are_classified_well(spark, corpus):
@@ -39,7 +52,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
         quality = [int((i % 3 > 0) != (flipped and zlib.crc32(b"%d" % i) % 4 == 2)) for i in range(45)]
         documents(spark, TEXTS).write.parquet(f"{tmp_path}/{name}/documents.parquet")
         labelled(spark, list(enumerate(quality))).write.parquet(f"{tmp_path}/{name}/labels.parquet")
-        return jobs.quality_model(spark, f"{tmp_path}/{name}").vectors
+        return jobs.quality_model(spark, f"{tmp_path}/{name}").margins
 
     assert np.array_equal(trained("plain", False), trained("flipped", True))
 
@@ -51,10 +64,13 @@ def test_a_text_has_its_words_pairs_and_character_ngrams():
     assert sorted(np.round(shares * 12)) == [1, 1, 1, 1, 2, 2, 2, 2]
 
 
-def test_scores_are_the_softmax_of_the_mean_vector_also_for_odd_rows(spark, model):
+def test_scores_are_the_softmax_of_the_mean_vector_also_for_odd_rows(spark, examples, model):
+    sample = training_sample(*examples, SMALL).toArrow().sort_by("draw")
+    network = fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), SMALL)
+
     def direct(text):
         rows, shares = bag_of_features(pa.array([text], pa.string()), SMALL)
-        powers = np.exp(model.weights @ (shares @ model.vectors[rows]) + model.biases)
+        powers = np.exp(network.weights @ (shares @ network.vectors[rows]) + network.biases)
         return powers[1] / powers.sum()
 
     scored = score_documents(odd_documents(spark), model).collect()
@@ -67,11 +83,15 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert [row.doc_id for row in keep_accepted(docs, model).collect()] == [0]
 
 
-def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit", lambda texts, labels, settings: texts.to_pylist())
+def test_the_model_does_not_depend_on_partitions(examples, model):
+    again = train(*(rows.repartition(3) for rows in examples), SMALL)
+    assert np.array_equal(again.margins, model.margins) and again.bias == model.bias
+
+
+def test_the_sample_keeps_to_its_bounds(spark):
     docs, labels = documents(spark, TEXTS), labelled(spark, [(i, 1) for i in range(45)])
-    assert len(train(docs, labels, replace(SMALL, max_documents=7))) == 7
-    sample = train(docs, labels, replace(SMALL, max_bytes=2000))
+    assert training_sample(docs, labels, replace(SMALL, max_documents=7)).count() == 7
+    sample = [row.text for row in training_sample(docs, labels, replace(SMALL, max_bytes=2000)).collect()]
     assert 1500 < sum(len(text.encode()) for text in sample) <= 2000
     assert set(sample) <= set(TEXTS)
 

@@ -27,6 +27,11 @@ SOURCE_WEIGHTS = cyclic_weights((1, 2, 3))
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# Sites rotate their ads, menus and footers, so that each is on as few as 1.5% of their pages. On a small site any
+# line exceeds such a share, and only the least number of pages protects an article that appears twice.
+BOILERPLATE_MAX_RATIO = 0.01
+BOILERPLATE_MIN_PAGES = 3
+
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -50,9 +55,10 @@ def quality_scores(spark: SparkSession, data: Location) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data: Location) -> DataFrame:
-    """Give the visible text of every web page without the lines that most pages of its host have."""
+    """Give the visible text of every web page without the lines that over 1% of its host's pages, 3 or more, have."""
     pages = read_corpus(spark, data, "pages")
-    return drop_boilerplate(pages.select("page_id", host_of("url").alias("host"), visible_text("html").alias("text")))
+    visible = pages.select("page_id", host_of("url").alias("host"), visible_text("html").alias("text"))
+    return drop_boilerplate(visible, BOILERPLATE_MAX_RATIO, BOILERPLATE_MIN_PAGES)
 
 
 def quality_verdicts(spark: SparkSession, data: Location) -> DataFrame:

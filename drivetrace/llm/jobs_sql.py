@@ -1,5 +1,6 @@
 """The results of the jobs that SQL can state, in DuckDB's dialect."""
 
+from drivetrace.llm.jobs import BOILERPLATE_MAX_RATIO, BOILERPLATE_MIN_PAGES
 from drivetrace.llm.web import BLOCK_TAG, ENTITIES, HIDDEN, HOST, OTHER_TAG
 
 EXACT_DUPLICATES = r"""
@@ -27,7 +28,8 @@ WITH visible AS (
     SELECT host, trimmed, true AS dropped
     FROM lines JOIN (SELECT host, count(*) AS host_pages FROM visible GROUP BY host) USING (host)
     WHERE trimmed != '' GROUP BY host, trimmed, host_pages
-    HAVING count(DISTINCT page_id) >= 2 AND count(DISTINCT page_id) / host_pages > 0.5
+    HAVING count(DISTINCT page_id) >= {BOILERPLATE_MIN_PAGES}
+        AND count(DISTINCT page_id) / host_pages > {BOILERPLATE_MAX_RATIO}
 ), cleaned AS (
     SELECT page_id, string_agg(line, chr(10) ORDER BY line_no) FILTER (dropped IS NULL) AS rest,
         count(*) AS n_lines, count(dropped) AS n_dropped

@@ -1,6 +1,7 @@
 import re
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,6 +26,25 @@ def test_job_matches_its_sql(spark, corpus, job, sql):
     assert_same(job(spark, corpus), connection.sql(sql).to_arrow_table())
 
 
+def test_rotating_boilerplate_goes_and_the_pages_own_text_stays(spark, tmp_path):
+    # Made-up sites. Each of the large one's 60 menus, ads and footers is on 5 of its 300 pages, and its quote on 3.
+    pages = []
+    for number in range(300):
+        turn, own = number % 60, f"story {number}" + "\nquote" * (number < 3)
+        html = f'<nav>menu {turn}</nav><div class="ad">ad {turn}</div><p>{own}</p><footer>foot {turn}</footer>'
+        pages.append(("large", html, own))
+    pages += [("small", f"<nav>menu</nav><p>{own}</p>", own) for own in ("reprint", "reprint", "story")]
+    pages.append(("single", "<p>ad 0</p>", "ad 0"))
+    rows = [{"page_id": n, "url": f"//{host}.example/{n}", "html": html} for n, (host, html, _) in enumerate(pages)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "pages.parquet")
+
+    result = jobs.pages_without_boilerplate(spark, str(tmp_path))
+    assert [row.text for row in result.orderBy("page_id").collect()] == [own for *_, own in pages]
+    connection = duckdb.connect()
+    connection.read_parquet(f"{tmp_path}/pages.parquet").create_view("pages")
+    assert_same(result, connection.sql(jobs_sql.PAGES_WITHOUT_BOILERPLATE).to_arrow_table())
+
+
 @pytest.mark.parametrize("job", [jobs.exact_duplicates, jobs.pages_without_boilerplate, jobs.secret_spans])
 def test_job_runs_no_python_on_executors(spark, corpus, job):
     with recorded_plans(spark) as plans:

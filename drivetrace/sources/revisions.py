@@ -4,28 +4,33 @@ A table is divided into slices, such as one minute of one run. Each change is a
 
     rows/N/             the rows that it wrote, sorted by slice, in files of bounded size
     folded/N/           now and then, the rows of the revisions before it that still count, gathered in one place
-    slices/N/           the slices that it and the folded revisions cover, and the files that hold their rows
-    published/N.json    written last: it makes the revision visible, and may say what the change was
+    slices/N/           the slices that it and the folded revisions cover, even those left without rows
+    published/N.json    written last: it makes the revision visible, names its columns, and may say what the change was
 
 Nothing published is ever rewritten. So readers never see half a change, and a job that stops anywhere can repeat the
-revision. Reading some slices opens only the files that hold them, however much else the table has gathered.
+revision. Rows are partitioned by group of runs and bucket of time, so that Spark opens only the partitions of the
+slices that are read, however much else the table has gathered.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivetrace.functions.clock import floor_div
+from drivetrace.operators.joins import is_small, salted_join, union_all
 from drivetrace.session import no_rows
 from drivetrace.sources import files
+from drivetrace.sources.sinks import RUN_GROUPS, RUNS_PER_GROUP
 
 # Every 8th revision folds the 7 before it, every 64th the 63 before it, and so on. A million revisions are then read
 # from some fifty folders. Revision 0, usually a large backlog, is never rewritten.
 FOLD = 8
 
 FILE_ROWS = 2_000_000
+SLICES_PER_BUCKET = 4
 
 
 def _span(revision: int) -> int:
@@ -33,10 +38,19 @@ def _span(revision: int) -> int:
     return FOLD * _span(revision // FOLD) if revision and revision % FOLD == 0 else 1
 
 
+def _unfolded(before: int) -> list[int]:
+    """The revisions that together stand for all before the given one."""
+    revisions = [before - 1]
+    while revisions[-1] > 0:
+        revisions.append(revisions[-1] - _span(revisions[-1]))
+    return revisions
+
+
 class Journal:
     """A table to whose slices each revision adds rows.
 
-    `keys` name a slice and begin with run_id. The table has one writer, which numbers the revisions from 0.
+    `keys` name a slice. They begin with run_id and may end with a whole number, the slice's place in time. The table
+    has one writer, which numbers the revisions from 0.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -49,14 +63,17 @@ class Journal:
     def next_revision(self) -> int:
         """The number of revisions published so far."""
         if not self._known:
-            self._known = files.count_matches(self.spark, f"{self.path}/published/*.json")
+            published = files.count_matches(self.spark, f"{self.path}/published/*.json")
+            if published and "schema" not in self._record(0):
+                raise ValueError(f"{self.path} was written without partitions; build it again in a new folder")
+            self._known = published
         while files.exists(self.spark, self._marker(self._known)):
             self._known += 1
         return self._known
 
     def notes(self) -> list[dict]:
         """What each published revision said about itself, oldest first."""
-        return [json.loads(files.read_text(self.spark, self._marker(n))) for n in range(self.next_revision())]
+        return [self._record(n)["note"] for n in range(self.next_revision())]
 
     def publish(self, revision: int, rows: DataFrame, slices: DataFrame | None = None, **note: object) -> None:
         """Write a revision, unless it is published already. It covers the slices of its rows, and `slices`."""
@@ -75,28 +92,29 @@ class Journal:
             if _span(revision) > 1:
                 listed = listed.unionByName(self._fold(revision))
             listed.write.parquet(f"{self.path}/slices/{revision}", mode="overwrite")
-        files.publish_text(self.spark, self._marker(revision), json.dumps(note))
+        record = {"schema": rows.schema.jsonValue(), "note": note}
+        files.publish_text(self.spark, self._marker(revision), json.dumps(record))
 
     def written(self, revision: int) -> DataFrame:
         """The rows that one revision wrote."""
-        return self._scan([f"rows/{revision}"]).drop("revision")
+        return self._scan(f"rows/{revision}").select(*self.schema.names)
 
     def touched(self, revision: int) -> DataFrame:
         """The slices that one revision covered."""
         if revision == 0:
             return self.written(0).select(*self.keys).distinct()
-        return self._lists([revision]).where(f"revision = {revision} AND file IS NULL").select(*self.keys)
+        return self._lists([revision]).where(f"revision = {revision}").select(*self.keys)
 
     def index(self, before: int | None = None) -> DataFrame:
         """Each slice with the revisions that count for it, now or before a revision."""
-        return self._entries(before).where("file IS NULL").select(*self.keys, "revision")
+        return self._entries(self.next_revision() if before is None else before)
 
     def read(self, within: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows, now or before a revision, of all slices or of those that match `within` in its columns."""
         before = self.next_revision() if before is None else before
-        if within is not None:
-            return self._fetch(self._entries(before, within), "concat(folder, '/', file)").drop("revision")
-        return self.written(0) if before == 1 else self._fetch(self._entries(before), "folder").drop("revision")
+        if within is None and before == 1:
+            return self.written(0)
+        return self._fetch(self._entries(before, within), before).drop("revision")
 
     def read_touched(self, revision: int, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows, old and new, of the slices that a revision touched, or of all that share `keys` with one."""
@@ -116,72 +134,87 @@ class Journal:
         if self._schema is None:
             if not self.next_revision():
                 raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-            latest = self.spark.read.parquet(f"{self.path}/rows/{self.next_revision() - 1}")
-            self._schema = latest.drop("revision").schema
+            self._schema = T.StructType.fromJson(self._record(self.next_revision() - 1)["schema"])
         return self._schema
 
     def _marker(self, revision: int) -> str:
         return f"{self.path}/published/{revision}.json"
 
+    def _record(self, revision: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._marker(revision)))
+
+    def _partitions(self) -> dict[str, Column]:
+        """The partition columns, as they follow from a slice's keys."""
+        partitions = {"run_group": F.pmod(floor_div("run_id", RUNS_PER_GROUP), RUN_GROUPS)}
+        if len(self.keys) > 1 and isinstance(self.schema[self.keys[-1]].dataType, T.IntegralType):
+            partitions["time_bucket"] = floor_div(self.keys[-1], SLICES_PER_BUCKET)
+        return partitions
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.sortWithinPartitions(*reversed(self.keys)).write.option("maxRecordsPerFile", FILE_ROWS)
+        partitions = self._partitions()
+        ordered = rows.withColumns(partitions).sortWithinPartitions(*partitions, *reversed(self.keys))
+        writer = ordered.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*partitions)
         writer.parquet(f"{self.path}/{folder}", mode="overwrite")
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(T.StructType([*self.schema]).add("revision", "long"))
-        return reader.parquet(*[f"{self.path}/{path}" for path in paths])
-
-    def _holders(self, folder: str) -> DataFrame:
-        located = self._scan([folder]).withColumns({"folder": F.lit(folder), "file": F.col("_metadata.file_name")})
-        return located.select(*self.keys, "revision", "folder", "file").distinct()
+    def _scan(self, folder: str) -> DataFrame:
+        added = [T.StructField(name, T.LongType()) for name in ("revision", *self._partitions())]
+        return self.spark.read.schema(T.StructType([*self.schema, *added])).parquet(f"{self.path}/{folder}")
 
     def _list(self, revision: int, slices: DataFrame | None = None) -> DataFrame:
-        """An entry without a file for each slice that a revision covers, and one for each file that has rows of it."""
-        holders = self._holders(f"rows/{revision}")
-        covered = holders.select(*self.keys)
+        """An entry for each slice that a revision covers."""
+        covered = self.written(revision).select(*self.keys)
         if slices is not None:
             covered = covered.union(slices.select(*self.keys))
-        covers = covered.distinct().selectExpr("*", f"{revision}L AS revision")
-        return holders.unionByName(covers, allowMissingColumns=True)
+        return covered.distinct().selectExpr("*", f"{revision}L AS revision")
 
     def _lists(self, revisions: Iterable[int]) -> DataFrame:
-        keys = T.StructType([self.schema[key] for key in self.keys])
-        reader = self.spark.read.schema(keys.add("revision", "long").add("folder", "string").add("file", "string"))
+        reader = self.spark.read.schema(T.StructType([self.schema[key] for key in self.keys]).add("revision", "long"))
         return reader.parquet(*[f"{self.path}/slices/{revision}" for revision in revisions])
 
-    def _entries(self, before: int | None, within: DataFrame | None = None) -> DataFrame:
-        revisions = [(self.next_revision() if before is None else before) - 1]
-        while revisions[-1] > 0:
-            revisions.append(revisions[-1] - _span(revisions[-1]))
-        entries = self._lists(revisions) if self.next_revision() > 1 else self._list(0)
+    def _entries(self, before: int, within: DataFrame | None = None) -> DataFrame:
+        entries = self._lists(_unfolded(before)) if self.next_revision() > 1 else self._list(0)
         return entries if within is None else entries.join(within, within.columns, "left_semi")
 
-    def _fetch(self, entries: DataFrame, path: str) -> DataFrame:
-        """The rows behind some entries, from the files or folders that the SQL expression `path` gives for them.
-
-        The range of the wanted keys lets Parquet skip pages. The file is part of the join key, so that no key has
-        more than `FILE_ROWS`.
-        """
-        held = entries.where("file IS NOT NULL")
+    def _fetch(self, entries: DataFrame, before: int) -> DataFrame:
+        """The rows behind some entries. Their partitions let Spark skip files, and the range of their keys, pages."""
+        folders = {}
+        for last in _unfolded(before):
+            folders[f"rows/{last}"] = F.col("revision") == last
+            if _span(last) > 1:
+                folders[f"folded/{last}"] = F.col("revision").between(last - _span(last) + 1, last - 1)
+        partitions = self._partitions()
+        partition = f"concat_ws('/', {', '.join(f'string({name})' for name in partitions)})"
+        per_folder = [F.collect_set(F.when(holds, F.expr(partition))) for holds in folders.values()]
         ranges = [F.array(F.min(key), F.max(key)) for key in self.keys]
-        paths, *bounds = held.agg(F.collect_set(F.expr(path)), *ranges).first()
-        if not paths:
+        wanted, *bounds = entries.withColumns(partitions).agg(F.array(*per_folder), *ranges).first()
+        if not any(wanted):
             return no_rows(self.spark, T.StructType([*self.schema]).add("revision", "long"))
-        rows = self._scan(paths).withColumn("file", F.col("_metadata.file_name"))
+        rows = union_all(
+            self._scan(folder)
+            .where(f"{partition} IN ({', '.join(map(repr, values))})")
+            .selectExpr("*", "_metadata.row_index AS _row_index")
+            for folder, values in zip(folders, wanted)
+            if values
+        )
         for key, (low, high) in zip(self.keys, bounds):
             rows = rows.where(F.col(key).between(low, high))
-        return rows.join(held, [*self.keys, "revision", "file"], "left_semi").select(*self.schema.names, "revision")
+        if is_small(entries):
+            rows = rows.join(F.broadcast(entries), [*self.keys, "revision"], "semi")
+        else:
+            rows = salted_join(rows, entries, [*self.keys, "revision"], ["_row_index"], "semi")
+        return rows.select(*self.schema.names, "revision")
 
     def _fold(self, revision: int) -> DataFrame:
-        """Gather the rows that still count of the revisions that this one stands for, and return their new entries."""
+        """Rewrite the rows that still count of the revisions that this one stands for, and return their entries."""
         entries = self._entries(revision).where(f"revision > {revision - _span(revision)}")
-        self._write(self._fetch(entries, "folder").hint("rebalance", *self.keys), f"folded/{revision}")
-        return entries.where("file IS NULL").unionByName(self._holders(f"folded/{revision}"))
+        rows = self._fetch(entries, revision).withColumns(self._partitions())
+        self._write(rows.hint("rebalance", *self._partitions()), f"folded/{revision}")
+        return entries
 
 
 class RevisedTable(Journal):
     """A table in which each revision replaces the slices that it covers; a slice given no rows becomes empty."""
 
-    def _entries(self, before: int | None, within: DataFrame | None = None) -> DataFrame:
+    def _entries(self, before: int, within: DataFrame | None = None) -> DataFrame:
         latest = F.max("revision").over(Window.partitionBy(*self.keys))
         return super()._entries(before, within).withColumn("latest", latest).where("revision = latest").drop("latest")

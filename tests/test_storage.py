@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from drivetrace.operators import joins
 from drivetrace.sources import revisions
 from drivetrace.sources.revisions import Journal, RevisedTable
 from drivetrace.sources.sinks import append_new, write_table
@@ -46,7 +47,12 @@ def test_a_journal_keeps_all_rows_and_knows_the_new_ones(spark, tmp_path, monkey
 
 
 def data_files(rows) -> list[Path]:
-    return [Path(path.removeprefix("file:")) for path in rows.inputFiles() if "/slices/" not in path]
+    """The files that a query's scans open. Unlike `inputFiles`, this heeds partition pruning."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if leaves.apply(n).nodeName().startswith("Scan parquet")]
+    tasks = [task for scan in scans for task in scan.inputRDD().partitions()]
+    paths = {file.toPath().toString() for task in tasks for file in task.files()}
+    return [Path(path.removeprefix("file:")) for path in paths if "/slices/" not in path]
 
 
 @pytest.mark.parametrize("minutes", [20, 100])
@@ -59,7 +65,8 @@ def test_one_late_minute_of_many_runs_reads_no_more_with_a_longer_history(spark,
     journal.publish(1, history.where("minute = 7 AND run_id < 1100"))
     late = journal.read_touched(1)
     assert late.count() == 2 * 1100
-    assert sum(pq.read_metadata(path).num_rows for path in data_files(late)) == 2 * 3000 + 1100
+    # Five groups of 256 runs in one bucket of four minutes, and the late rows.
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(late)) == 5 * 256 * 4 + 1100
 
 
 def test_many_revisions_are_read_from_few_folders_without_superseded_rows(spark, tmp_path, monkeypatch):
@@ -69,8 +76,48 @@ def test_many_revisions_are_read_from_few_folders_without_superseded_rows(spark,
         table.publish(revision, frame(spark, [(revision, revision), (-1, revision)], "run_id value"))
     assert tuples(table.read()) == [(-1, 10), *((revision, revision) for revision in range(11))]
     opened = data_files(table.read())
-    assert {path.parts[-3:-1] for path in opened} == {("rows", "0"), ("folded", "9"), ("rows", "9"), ("rows", "10")}
-    assert sum(pq.read_metadata(path).num_rows for path in opened if "folded" in path.parts) == 8 + 1
+    assert {path.parts[-4:-2] for path in opened} == {("rows", "0"), ("folded", "9"), ("rows", "9"), ("rows", "10")}
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("folded/9/*/*.parquet")) == 8 + 1
+    # The folded row of run -1 has since been superseded, so its partition stays closed.
+    assert sum(pq.read_metadata(path).num_rows for path in opened if "folded" in path.parts) == 8
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_rows_are_found_by_their_partition_and_not_by_file_name(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    table = RevisedTable(spark, str(tmp_path), ["run_id", "minute"])
+    backlog = [(1, -1, 1), (1, -2, 2), (1, 9, 3), (600, -1, 4), (600, 9, 5)]
+    table.publish(0, frame(spark, backlog, "run_id minute value"))
+    table.publish(1, frame(spark, [(1, -2, 6)], "run_id minute value"))
+    for path in list(tmp_path.glob("rows/**/*.parquet")):
+        path.rename(path.with_name(f"other-{path.name}"))
+
+    rows = table.read(frame(spark, [(1, -1), (1, -2), (600, 9)], "run_id minute"))
+    assert tuples(rows) == [(1, -2, 6), (1, -1, 1), (600, 9, 5)]
+    assert {str(path.parent.relative_to(tmp_path)) for path in data_files(rows)} == {
+        "rows/0/run_group=0/time_bucket=-1",
+        "rows/0/run_group=2/time_bucket=2",
+        "rows/1/run_group=0/time_bucket=-1",
+    }
+
+
+def test_a_table_can_be_reopened_after_revisions_without_rows(spark, tmp_path):
+    def reopened() -> RevisedTable:
+        return RevisedTable(spark, str(tmp_path), ["run_id"])
+
+    rows = frame(spark, [(1, 10), (2, 20)], "run_id value")
+    reopened().publish(0, rows.limit(0))
+    assert reopened().read().dtypes == rows.dtypes
+    reopened().publish(1, rows)
+    reopened().publish(2, rows.limit(0), frame(spark, [(1,)], "run_id"))
+    assert tuples(reopened().read()) == [(2, 20)]
+
+
+def test_a_table_without_partitions_is_refused(spark, tmp_path):
+    (tmp_path / "published").mkdir()
+    (tmp_path / "published" / "0.json").write_text("{}")
+    with pytest.raises(ValueError, match="without partitions"):
+        Journal(spark, str(tmp_path), ["run_id"]).publish(1, frame(spark, [(1,)], "run_id"))
 
 
 def test_an_append_opens_only_the_files_of_nearby_runs(spark, tmp_path):

@@ -22,7 +22,7 @@ RULES = [
 
 def direct(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,7 +45,11 @@ def test_known_patterns_equal_a_direct_search(spark):
     texts += ["token: token: abcdefg", "a" * 24, "a" * 23, "AKIA" + "Z" * 15, "😀 secret='" + "0f" * 12 + "'"]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts)]
     assert found == list(map(direct, texts))
-    assert found[-1] == [("assign", 10, 34), ("hex", 10, 34)]
+    assert found[-1] == [("assign", 2, 34), ("hex", 10, 34)]
+
+
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark):
+    assert spans_of(spark, ['é "Api_Key" : "abc123"', "password = abc12"]) == [[("assign", 3, 21)], []]
 
 
 def test_random_keys_are_added_and_structured_tokens_are_not(spark):

@@ -9,7 +9,7 @@ A table is divided into slices, such as one minute of one run. Each change is a
 
 Nothing published is ever rewritten. So readers never see half a change, and a job that stops anywhere can repeat the
 revision. Rows are partitioned by group of runs and bucket of time, so that Spark opens only the partitions of the
-slices that are read, however much else the table has gathered.
+slices that are read. Both wrap around, which bounds a revision's folders whatever its runs and their clocks.
 """
 
 import json
@@ -31,6 +31,7 @@ FOLD = 8
 
 FILE_ROWS = 2_000_000
 SLICES_PER_BUCKET = 4
+TIME_BUCKETS = 32
 
 
 def _span(revision: int) -> int:
@@ -46,17 +47,26 @@ def _unfolded(before: int) -> list[int]:
     return revisions
 
 
+def _wrapped(name: str, number: Column) -> Column:
+    """The value of a partition column for the number of a group or bucket. Wrapping it again changes nothing."""
+    return F.pmod(number, RUN_GROUPS) if name == "run_group" else number % TIME_BUCKETS
+
+
 class Journal:
     """A table to whose slices each revision adds rows.
 
     `keys` name a slice. They begin with run_id and may end with a whole number, the slice's place in time. The table
     has one writer, which numbers the revisions from 0.
+
+    A partition's rows are gathered before they are written, or every task would add a small file to every folder.
+    `gather=False` spares that shuffle for bulky rows, of which each task has enough to fill files of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], gather: bool = True) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.gather = gather
         self._schema: T.StructType | None = None
         self._known = 0
 
@@ -83,7 +93,7 @@ class Journal:
         if revision > expected:
             raise ValueError(f"{self.path} lacks revision {expected}, which has to come before {revision}")
         self._schema = rows.schema
-        self._write(rows.withColumn("revision", F.lit(revision).cast("long")), f"rows/{revision}")
+        self._write(rows.withColumn("revision", F.lit(revision).cast("long")), f"rows/{revision}", self.gather)
         if revision == 1:
             # A table that never gets a second revision needs no lists.
             self._list(0).write.parquet(f"{self.path}/slices/0", mode="overwrite")
@@ -145,14 +155,17 @@ class Journal:
 
     def _partitions(self) -> dict[str, Column]:
         """The partition columns, as they follow from a slice's keys."""
-        partitions = {"run_group": F.pmod(floor_div("run_id", RUNS_PER_GROUP), RUN_GROUPS)}
+        partitions = {"run_group": floor_div("run_id", RUNS_PER_GROUP)}
         if len(self.keys) > 1 and isinstance(self.schema[self.keys[-1]].dataType, T.IntegralType):
             partitions["time_bucket"] = floor_div(self.keys[-1], SLICES_PER_BUCKET)
-        return partitions
+        return {name: _wrapped(name, number) for name, number in partitions.items()}
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, gather: bool = True) -> None:
         partitions = self._partitions()
-        ordered = rows.withColumns(partitions).sortWithinPartitions(*partitions, *reversed(self.keys))
+        rows = rows.withColumns(partitions)
+        if gather:
+            rows = rows.hint("rebalance", *partitions)
+        ordered = rows.sortWithinPartitions(*partitions, *reversed(self.keys))
         writer = ordered.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy(*partitions)
         writer.parquet(f"{self.path}/{folder}", mode="overwrite")
 
@@ -183,15 +196,17 @@ class Journal:
             if _span(last) > 1:
                 folders[f"folded/{last}"] = F.col("revision").between(last - _span(last) + 1, last - 1)
         partitions = self._partitions()
-        partition = f"concat_ws('/', {', '.join(f'string({name})' for name in partitions)})"
-        per_folder = [F.collect_set(F.when(holds, F.expr(partition))) for holds in folders.values()]
+        # Older revisions may have folders with greater numbers, which are found by wrapping those too.
+        partition = F.concat_ws("/", *[_wrapped(name, F.col(name)).cast("string") for name in partitions])
+        per_folder = [F.collect_set(F.when(holds, partition)) for holds in folders.values()]
         ranges = [F.array(F.min(key), F.max(key)) for key in self.keys]
         wanted, *bounds = entries.withColumns(partitions).agg(F.array(*per_folder), *ranges).first()
         if not any(wanted):
             return no_rows(self.spark, T.StructType([*self.schema]).add("revision", "long"))
         rows = union_all(
             self._scan(folder)
-            .where(f"{partition} IN ({', '.join(map(repr, values))})")
+            .withColumn("_partition", partition)
+            .where(f"_partition IN ({', '.join(map(repr, values))})")
             .selectExpr("*", "_metadata.row_index AS _row_index")
             for folder, values in zip(folders, wanted)
             if values
@@ -207,8 +222,7 @@ class Journal:
     def _fold(self, revision: int) -> DataFrame:
         """Rewrite the rows that still count of the revisions that this one stands for, and return their entries."""
         entries = self._entries(revision).where(f"revision > {revision - _span(revision)}")
-        rows = self._fetch(entries, revision).withColumns(self._partitions())
-        self._write(rows.hint("rebalance", *self._partitions()), f"folded/{revision}")
+        self._write(self._fetch(entries, revision), f"folded/{revision}")
         return entries
 
 

@@ -22,9 +22,10 @@ log = logging.getLogger(__name__)
 # The folders are run=ID/rotation=N. They do not use the name run_id, so that this column stays in the files.
 ROTATION_FOLDERS = ("run", "rotation")
 
-# Runs with neighbouring ids start, and so are loaded, at about the same time. The groups' numbers wrap around.
+# Runs with neighbouring ids start, and so are loaded, at about the same time. The groups' numbers wrap around, so that
+# runs whose ids lie far apart share a few folders instead of getting one each.
 RUNS_PER_GROUP = 256
-RUN_GROUPS = 1 << 16
+RUN_GROUPS = 32
 
 
 class ExportReport(NamedTuple):
@@ -51,7 +52,8 @@ def append_new(rows: DataFrame, path: str, folder: str) -> None:
     rows = rows.withColumn("run_group", F.pmod(floor_div("run_id", RUNS_PER_GROUP), RUN_GROUPS))
     if exists(spark, path):
         groups = ", ".join(str(group) for (group,) in rows.select("run_group").distinct().collect()) or "NULL"
-        stored = spark.read.schema(rows.schema).parquet(path).where(f"run_group IN ({groups})")
+        # Older tables have folders for a multiple of these groups, which wrap onto them.
+        stored = spark.read.schema(rows.schema).parquet(path).where(f"pmod(run_group, {RUN_GROUPS}) IN ({groups})")
         rows = rows.join(stored, ["run_id", "seq"], "left_anti")
     # Under the usual attempt number, the commit would also move in the finished tasks of a write that crashed.
     writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))

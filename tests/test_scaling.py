@@ -4,7 +4,7 @@ from pathlib import Path
 
 from drivetrace.cli import JOBS
 from drivetrace.sources import revisions, sinks
-from tests.support import assert_same, frame, run_sql, specification, tuples, write_tables
+from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
 
 # Runs whose ids lie far apart, as they do when many fleets draw them from one counter.
 RUNS = [number * 16 * 256 for number in range(40)]
@@ -45,3 +45,9 @@ def test_tables_with_unwrapped_folders_can_be_continued(spark, tmp_path, monkeyp
     assert tuples(journal.read(rows.drop("seq"))) == tuples(rows)
     sinks.append_new(rows, f"{tmp_path}/table", folder="minute")
     assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+
+
+def test_alerts_of_scattered_runs_share_files(spark, tmp_path):
+    lines = [{"run_id": run_id, "line_no": 1, "message": report_line(4, 1)} for run_id in RUNS]
+    output = run_checked(spark, tmp_path, "console_alerts_stream", console_lines=lines)
+    assert [file_count(output / name) for name in ("reports", "alerts")] == [2, 2]

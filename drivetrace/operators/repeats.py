@@ -17,6 +17,9 @@ PACK_ROWS = 4096
 # More stored rows than this for one pack are a flood of copies.
 FLOOD_ROWS = 16 * PACK_ROWS
 
+# A task that holds its rows in a hash table, to tell copies, gets about this many.
+TASK_ROWS = 250_000
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per run_id and seq. Rows that share both are exact copies, left by a retried write."""

@@ -4,6 +4,7 @@ A window partitioned by run would give an endurance run to a single task. These
 slices of its clock, work on the slices in parallel, and connect them through one or two rows per slice.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import SECOND_NS, floor_div
-from drivetrace.operators.repeats import distinct_rows, is_first_copy
-from drivetrace.session import spread
+from drivetrace.operators.repeats import TASK_ROWS, distinct_rows, is_first_copy
+from drivetrace.session import shuffle_partitions, spread
 from drivetrace.sources.workspace import checkpoint
 
 SLICE = "_slice"
@@ -76,9 +77,16 @@ def distinct_per_period(rows: DataFrame, period: str, like: DataFrame) -> DataFr
     """Distinct rows for an aggregation by run and `period`, a second or less, at the cost of one shuffle for both.
 
     `like` is the table that the rows come from. If any of its seconds is overloaded, the shuffle is not shared.
+    Otherwise a larger table gets more tasks instead of larger ones.
     """
-    is_overfull = SAMPLES._replace(width=SECOND_NS).is_overfull(like)
-    return distinct_rows(rows if is_overfull else rows.repartition("run_id", period))
+    census = SAMPLES._replace(width=SECOND_NS).census(like)
+    total, largest = census.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    if largest > SLICE_ROWS:
+        return distinct_rows(rows)
+    if total <= TASK_ROWS:
+        return distinct_rows(rows.repartition("run_id", period))
+    tasks = max(math.ceil(total / TASK_ROWS), shuffle_partitions(rows.sparkSession))
+    return distinct_rows(rows.repartition(tasks, "run_id", period))
 
 
 class Fold(NamedTuple):

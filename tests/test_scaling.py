@@ -2,7 +2,11 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from drivetrace.cli import JOBS
+from drivetrace.operators import clouds
+from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
 
@@ -51,3 +55,23 @@ def test_alerts_of_scattered_runs_share_files(spark, tmp_path):
     lines = [{"run_id": run_id, "line_no": 1, "message": report_line(4, 1)} for run_id in RUNS]
     output = run_checked(spark, tmp_path, "console_alerts_stream", console_lines=lines)
     assert [file_count(output / name) for name in ("reports", "alerts")] == [2, 2]
+
+
+def million_rows(spark, *values: str):
+    return spark.range(1_000_000).selectExpr(
+        "id % 2 AS run_id", "id AS seq", "id * 100000 AS timestamp_ns", *[f"float(1) AS {name}" for name in values]
+    )
+
+
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+
+
+def points_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.sum("point_count")).collect()]
+
+
+def test_more_points_give_voxels_more_tasks(spark):
+    with configured(spark, FEW_PARTITIONS):
+        sizes = points_per_task(clouds.voxelise(million_rows(spark, "x", "y", "z", "intensity")))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 300_000

@@ -75,3 +75,9 @@ def test_more_points_give_voxels_more_tasks(spark):
         sizes = points_per_task(clouds.voxelise(million_rows(spark, "x", "y", "z", "intensity")))
     assert sum(sizes) == 1_000_000
     assert max(sizes) < 300_000
+
+
+def test_reports_of_scattered_runs_share_files(spark, tmp_path):
+    events = [{"run_id": run_id, "timestamp_ns": 0, "stage": "imu", "item_count": 5} for run_id in RUNS]
+    output = run_checked(spark, tmp_path, "metrics_report_stream", stage_events=events)
+    assert [file_count(output / name) for name in ("trace", "spans", "totals", "reports")] == [2, 2, 2, 2]

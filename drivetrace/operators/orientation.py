@@ -31,8 +31,9 @@ from drivetrace.sources.workspace import checkpoint
 
 SLICE_TICKS = 30_000
 
-# A task filters whole slices together until they have this many ticks.
+# A task filters whole slices together until they have this many ticks, or, with the columns passed through, bytes.
 BATCH_TICKS = 250_000
+BATCH_BYTES = 8 * 1024 * 1024
 
 # The widest seam left open: at the level of rounding errors, or such that the result is still within 1e-4.
 EXACT = 1e-12
@@ -184,14 +185,15 @@ def _slice_firsts(rows: pa.Table) -> np.ndarray:
 
 
 def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, count = [], 0
+    held, count, size = [], 0, 0
     for batch in batches:
         held.append(batch)
-        if (count := count + batch.num_rows) >= BATCH_TICKS:
+        count, size = count + batch.num_rows, size + batch.nbytes
+        if count >= BATCH_TICKS or size >= BATCH_BYTES:
             rows = pa.Table.from_batches(held)
             last = _slice_firsts(rows)[-1]
             yield rows.slice(0, last)
-            held, count = rows.slice(last).to_batches(), 0
+            held, count, size = rows.slice(last).to_batches(), 0, 0
     if held:
         yield pa.Table.from_batches(held)
 

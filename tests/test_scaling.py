@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds
+from drivetrace.operators import clouds, orientation
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
@@ -81,3 +83,13 @@ def test_reports_of_scattered_runs_share_files(spark, tmp_path):
     events = [{"run_id": run_id, "timestamp_ns": 0, "stage": "imu", "item_count": 5} for run_id in RUNS]
     output = run_checked(spark, tmp_path, "metrics_report_stream", stage_events=events)
     assert [file_count(output / name) for name in ("trace", "spans", "totals", "reports")] == [2, 2, 2, 2]
+
+
+def test_the_filter_holds_few_bytes_of_wide_ticks_at_once():
+    ticks = np.arange(300_000)
+    keys = {"run_id": 0 * ticks, "gyro_weight": 0.0 * ticks, "_slice": ticks // 7000}
+    steps = pa.table(keys | {f"value_{number}": ticks for number in range(20)})
+    held = list(orientation._whole_slices(iter(steps.to_batches(1000))))
+    assert pa.concat_tables(held).equals(steps)
+    assert all(rows.num_rows % 7000 == 0 for rows in held[:-1])
+    assert max(rows.nbytes for rows in held) < 12_000_000

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, orientation
+from drivetrace.operators import clouds, lidar, orientation
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
@@ -93,3 +93,10 @@ def test_the_filter_holds_few_bytes_of_wide_ticks_at_once():
     assert pa.concat_tables(held).equals(steps)
     assert all(rows.num_rows % 7000 == 0 for rows in held[:-1])
     assert max(rows.nbytes for rows in held) < 12_000_000
+
+
+def test_more_points_give_frame_statistics_more_tasks(spark):
+    with configured(spark, FEW_PARTITIONS):
+        sizes = points_per_task(lidar.frame_statistics(million_rows(spark, "x", "y", "z")))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 300_000

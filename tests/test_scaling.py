@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, lidar, orientation
+from drivetrace.operators import clouds, imu, lidar, orientation
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
@@ -100,3 +100,17 @@ def test_more_points_give_frame_statistics_more_tasks(spark):
         sizes = points_per_task(lidar.frame_statistics(million_rows(spark, "x", "y", "z")))
     assert sum(sizes) == 1_000_000
     assert max(sizes) < 300_000
+
+
+def test_more_samples_give_tick_means_more_tasks(spark, monkeypatch):
+    kept, checkpoint = [], imu.checkpoint
+
+    def keep(rows):
+        kept.append(checkpoint(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(imu, "checkpoint", keep)
+    with configured(spark, FEW_PARTITIONS):
+        means = imu.tick_means(million_rows(spark, *imu.MOTION))
+        assert tuples(means.groupBy("sample_count").count()) == [(50, 20_000)]
+    assert kept[0].rdd.getNumPartitions() == 4

@@ -30,6 +30,19 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_in_stretches(rows: DataFrame) -> DataFrame:
+    """Like `distinct_rows`, but a task gets a few long stretches of runs instead of some rows of every run.
+
+    A larger table gets more tasks instead of larger ones, and each task writes to few of a table's folders.
+    """
+    packs = rows.groupBy("run_id", floor_div("seq", PACK_ROWS)).count()
+    total, largest = packs.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    if largest > FLOOD_ROWS:
+        return distinct_rows(rows)
+    stretches = rows.withColumn("_stretch", floor_div("seq", TASK_ROWS))
+    return distinct_rows(stretches.repartition(total // TASK_ROWS + 1, "run_id", "_stretch")).drop("_stretch")
+
+
 def without_floods(rows: DataFrame) -> DataFrame:
     """The rows, with their copies collapsed only if a narrow scan finds so many that they would overload a task.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivetrace.operators import coverage, ingest
-from drivetrace.operators.repeats import distinct_rows
+from drivetrace.operators.repeats import distinct_in_stretches
 from drivetrace.session import run_together
 from drivetrace.settings import ON_BOARD, UNTIL_DONE, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import SENSOR_TABLES
@@ -24,11 +24,11 @@ def sensor_ingest(spark: SparkSession, data: Location, output_dir: str | None =
     output_dir = job_dir(spark, output_dir)
     judged = ingest.with_reasons(Sensors(*(read_checked(spark, data, name) for name in SENSOR_TABLES.values())))
     status = F.expr("IF(reason IS NULL, 'accepted', 'quarantined')")
-    loads = [
-        partial(append_new, distinct_rows(rows).withColumn("status", status), f"{output_dir}/{name}", folder="status")
-        for rows, name in zip(judged, SENSOR_TABLES.values())
-    ]
-    run_together(spark, *loads)
+
+    def load(rows: DataFrame, name: str) -> None:
+        append_new(distinct_in_stretches(rows).withColumn("status", status), f"{output_dir}/{name}", folder="status")
+
+    run_together(spark, *[partial(load, rows, name) for rows, name in zip(judged, SENSOR_TABLES.values())])
     return ingest.account(judged)
 
 

@@ -10,7 +10,7 @@ from drivetrace.cli import JOBS
 from drivetrace.operators import clouds, imu, lidar, orientation
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
-from tests.support import assert_same, frame, report_line, run_sql, specification, tuples, write_tables
+from tests.support import assert_same, frame, report_line, run_sql, sample, specification, tuples, write_tables
 
 # Runs whose ids lie far apart, as they do when many fleets draw them from one counter.
 RUNS = [number * 16 * 256 for number in range(40)]
@@ -114,3 +114,10 @@ def test_more_samples_give_tick_means_more_tasks(spark, monkeypatch):
         means = imu.tick_means(million_rows(spark, *imu.MOTION))
         assert tuples(means.groupBy("sample_count").count()) == [(50, 20_000)]
     assert kept[0].rdd.getNumPartitions() == 4
+
+
+def test_ingest_does_not_scatter_a_run_over_the_files_of_all_tasks(spark, tmp_path):
+    samples = [sample(seq, seq=seq) for seq in range(200)] * 2
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        output = run_checked(spark, tmp_path, "sensor_ingest", imu_samples=samples)
+    assert file_count(output / "imu_samples") == 1

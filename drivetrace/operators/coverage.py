@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import FRAME_NS, MILLISECOND_NS, MINUTE_NS, SECOND_NS, floor_div, period_no
 from drivetrace.functions.numeric import translate
-from drivetrace.operators.joins import join_per_run
-from drivetrace.operators.repeats import count_once
+from drivetrace.operators.joins import broadcast_if_small, join_per_run
+from drivetrace.operators.repeats import PACK_ROWS, count_once
 from drivetrace.operators.runs import vehicles
 from drivetrace.operators.timeline import MAX, SUM, TICKS, Timeline, fill_steps, running, with_previous
 from drivetrace.settings import ON_BOARD, REPORT_INTERVAL_S, FusionSettings
@@ -146,6 +146,18 @@ def lateness(sensors: Sensors) -> DataFrame:
     )
 
 
+def mark_late(rows: DataFrame, sensors: Sensors) -> DataFrame:
+    """Add `is_late` to tagged rows of the sensors.
+
+    Late rows are listed per pack, in two bytes each, so that millions of them can be broadcast and `rows` stay put.
+    """
+    pack, place = floor_div("seq", PACK_ROWS).alias("_pack"), f"smallint(pmod(seq, {PACK_ROWS}))"
+    late = lateness(sensors).where("lateness_ns > 0").groupBy("run_id", "sensor", pack)
+    lists = broadcast_if_small(checkpoint(late.agg(F.expr(f"collect_list({place}) AS _late"))))
+    listed = rows.select("*", pack).join(lists, ["run_id", "sensor", "_pack"], "left")
+    return listed.selectExpr(*rows.columns, f"array_contains(_late, {place}) IS TRUE AS is_late")
+
+
 def lateness_summary(sensors: Sensors) -> DataFrame:
     """Per run and sensor, how many rows came late at all, by more than a tick, and by more than a second."""
     return (

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from drivetrace.operators import coverage
 from drivetrace.operators.audit import audit_fusion
 from drivetrace.operators.fusion import frame_poses, fuse, occupancy_grid, reckon
-from drivetrace.operators.joins import broadcast_if_small
 from drivetrace.settings import CORRECTED, ON_BOARD, ROTATED, UNTIL_DONE, ExportSettings, FusionSettings, StreamSettings
 from drivetrace.sources.schemas import FUSED
 from drivetrace.sources.sinks import read_rotated, verify_export, write_rotated, write_table
 from drivetrace.sources.tables import Location, read_sensors, read_table, stream_sensors
-from drivetrace.sources.workspace import checkpoint, job_dir, scratch_dir
+from drivetrace.sources.workspace import job_dir, scratch_dir
 from drivetrace.streaming.fusion import LiveFusion
 
 
@@ -56,9 +55,7 @@ def fusion_late_backfill(
     """Store the fusion of the punctual rows, then repair it with the late ones and count those per tick."""
     sensors = read_sensors(spark, data)
     store = LiveFusion(spark, output_dir, fusion, export, tallies={"late_rows": "is_late"})
-    key = ["run_id", "sensor", "seq"]
-    late = checkpoint(coverage.lateness(sensors).where("lateness_ns > 0").selectExpr(*key, "true AS is_late"))
-    rows = store.prepare(sensors.tagged()).join(broadcast_if_small(late), key, "left").fillna({"is_late": False})
+    rows = coverage.mark_late(store.prepare(sensors.tagged()), sensors)
     with scratch_dir(spark) as parted:
         rows.write.parquet(parted, partitionBy="is_late")
         for part in ("NOT is_late", "is_late"):

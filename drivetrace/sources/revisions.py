@@ -133,11 +133,18 @@ class Journal:
         return self.read(self.touched(revision).select(*(keys or self.keys)), before=revision + 1)
 
     def unseen(self, rows: DataFrame, revision: int, identity: Sequence[str] = ("seq",)) -> DataFrame:
-        """The rows whose `identity` no earlier revision holds in their slice."""
+        """The rows whose `identity` no earlier revision holds in their slice. Its last column is a whole number.
+
+        The stored numbers become bits of 64-bit words before they are shuffled, as they may far outnumber `rows`.
+        """
         if revision == 0:
             return rows
         seen = self.read(rows.select(*self.keys).distinct(), before=revision)
-        return rows.join(seen, [*self.keys, *identity], "left_anti").select(*rows.columns)
+        *keys, number = *self.keys, *identity
+        word, bit = F.shiftright(number, 6).alias("_word"), f"shiftleft(1L, int({number} & 63))"
+        words = seen.groupBy(*keys, word).agg(F.expr(f"bit_or({bit}) AS _seen"))
+        marked = rows.select("*", word).join(words, [*keys, "_word"], "left")
+        return marked.where(f"(coalesce(_seen, 0) & {bit}) = 0").select(*rows.columns)
 
     @property
     def schema(self) -> T.StructType:

@@ -68,7 +68,8 @@ class LiveFusion(RevisingJob):
         if self.states.next_revision() < revision:
             self._refresh(revision - 1)
         if revision:
-            prepared = materialize(self.rows.unseen(self._sliced(prepared), revision, ["sensor", "seq"]))
+            unseen = self.rows.unseen(self._sliced(prepared), revision, ["sensor", "seq"])
+            prepared = materialize(unseen.hint("rebalance", *_SLICE))
         if not prepared.isEmpty():
             self.apply(prepared, revision)
 

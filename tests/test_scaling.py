@@ -7,10 +7,22 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, imu, lidar, orientation
+from drivetrace.operators import clouds, coverage, imu, joins, lidar, orientation
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
-from tests.support import assert_same, frame, report_line, run_sql, sample, specification, tuples, write_tables
+from drivetrace.sources.tables import Sensors
+from tests.support import (
+    assert_same,
+    frame,
+    recorded_plans,
+    report_line,
+    run_sql,
+    sample,
+    specification,
+    table,
+    tuples,
+    write_tables,
+)
 
 # Runs whose ids lie far apart, as they do when many fleets draw them from one counter.
 RUNS = [number * 16 * 256 for number in range(40)]
@@ -121,3 +133,23 @@ def test_ingest_does_not_scatter_a_run_over_the_files_of_all_tasks(spark, tmp_pa
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         output = run_checked(spark, tmp_path, "sensor_ingest", imu_samples=samples)
     assert file_count(output / "imu_samples") == 1
+
+
+def test_many_late_rows_are_marked_without_shuffling_the_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
+    samples = [sample(seq - 5 * (seq % 10 == 9), seq=seq) for seq in range(-5000, 5000)]
+    others = [table(spark, name, []) for name in ("can_frames", "lidar_points")]
+    sensors = Sensors(table(spark, "imu_samples", samples), *others)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = coverage.mark_late(sensors.tagged(), sensors)
+        with recorded_plans(spark) as plans:
+            assert tuples(marked.select("seq", "is_late")) == [(seq, seq % 10 == 9) for seq in range(-5000, 5000)]
+    assert "BroadcastHashJoin" in plans[-1]
+
+
+def test_unseen_rows_are_told_apart_within_a_word(spark, tmp_path):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 2**63 - 1]
+    journal = revisions.Journal(spark, str(tmp_path), ["run_id"])
+    journal.publish(0, frame(spark, [(1, seq) for seq in numbers[1::2]], "run_id seq"))
+    unseen = journal.unseen(frame(spark, [(1, seq) for seq in numbers], "run_id seq"), 1)
+    assert tuples(unseen) == [(1, seq) for seq in numbers[::2]]

@@ -62,8 +62,8 @@ class RevisingJob(StreamJob):
             raise FileExistsError(f"{self.output_dir} holds tables, but not the progress of a stream that wrote them")
         return self.prepare(stream).writeStream.foreachBatch(self.apply)
 
-    def journal(self, name: str, *keys: str) -> Journal:
-        return Journal(self.spark, f"{self.output_dir}/{name}", keys)
+    def journal(self, name: str, *keys: str, gather: bool = True) -> Journal:
+        return Journal(self.spark, f"{self.output_dir}/{name}", keys, gather)
 
     def table(self, name: str, *keys: str) -> RevisedTable:
         return RevisedTable(self.spark, f"{self.output_dir}/{name}", keys)

@@ -58,7 +58,7 @@ class LiveFrames(RevisingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.rows = self.journal("sensor_rows", "run_id", "sensor", "slice")
+        self.rows = self.journal("sensor_rows", "run_id", "sensor", "slice", gather=False)
         self.frames = self.table("frames", "run_id", "slice")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

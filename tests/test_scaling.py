@@ -14,6 +14,7 @@ from drivetrace.sources.tables import Sensors
 from tests.support import (
     assert_same,
     frame,
+    point,
     recorded_plans,
     report_line,
     run_sql,
@@ -153,3 +154,9 @@ def test_unseen_rows_are_told_apart_within_a_word(spark, tmp_path):
     journal.publish(0, frame(spark, [(1, seq) for seq in numbers[1::2]], "run_id seq"))
     unseen = journal.unseen(frame(spark, [(1, seq) for seq in numbers], "run_id seq"), 1)
     assert tuples(unseen) == [(1, seq) for seq in numbers[::2]]
+
+
+def test_frames_of_scattered_runs_share_files(spark, tmp_path):
+    points = [point(0, run_id=run_id) for run_id in RUNS]
+    output = run_checked(spark, tmp_path, "frame_assembly_stream", lidar_points=points)
+    assert [file_count(output / name) for name in ("sensor_rows", "frames")] == [2, 2]

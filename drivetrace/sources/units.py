@@ -11,12 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivetrace.session import configured, shuffle_partitions
 from drivetrace.sources.footers import find_faults, list_files
 from drivetrace.sources.schemas import FUSED_FIELDS
 from drivetrace.sources.workspace import checkpoint, materialize
 
 UPLOAD = ["run_id", "file_name", "uploaded_at"]
 
+# Most logs have a few kilobytes. Spark reckons 4 MB for opening a file, and so would start a task for every few logs.
+LOG_OPEN_COST_BYTES = 16 * 1024
+
 
 class UnitExports(NamedTuple):
     """Every file with its `UPLOAD`, `path` and `fault`, and the rows of those without a fault as fused_exports."""
@@ -59,17 +63,22 @@ def read_unit_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The units' text logs as rows of console_lines. A run's files continue each other in the order of their paths.
 
     Large files are read in blocks by many tasks. Lines are numbered within a block, and then shifted by the number
-    of lines in the blocks before it.
+    of lines in the blocks before it. Small files are listed and read by the thousand in one task.
     """
     block = ["run_id", "file_path", "file_block_start"]
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("value").alias("message"),
-        _run_id("_metadata.file_path"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("id"),
-    )
-    lines = materialize(text)
+    many_small_files = {
+        "spark.sql.files.openCostInBytes": str(LOG_OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    with configured(spark, many_small_files):
+        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("value").alias("message"),
+            _run_id("_metadata.file_path"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("id"),
+        )
+        lines = materialize(text)
     lines_so_far = "sum(lines) OVER (PARTITION BY run_id ORDER BY file_path, file_block_start)"
     shifts = (
         lines.groupBy(*block)

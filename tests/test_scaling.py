@@ -11,6 +11,7 @@ from drivetrace.operators import clouds, coverage, imu, joins, lidar, orientatio
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from drivetrace.sources.tables import Sensors
+from drivetrace.sources.units import read_unit_logs
 from tests.support import (
     assert_same,
     frame,
@@ -160,3 +161,12 @@ def test_frames_of_scattered_runs_share_files(spark, tmp_path):
     points = [point(0, run_id=run_id) for run_id in RUNS]
     output = run_checked(spark, tmp_path, "frame_assembly_stream", lidar_points=points)
     assert [file_count(output / name) for name in ("sensor_rows", "frames")] == [2, 2]
+
+
+def test_small_logs_share_a_task(spark, tmp_path):
+    for run_id in range(600):
+        (tmp_path / f"run_id={run_id}").mkdir()
+        (tmp_path / f"run_id={run_id}" / "console.log").write_text("one\ntwo\n")
+    lines = read_unit_logs(spark, str(tmp_path))
+    assert tuples(lines) == [(run_id, *line) for run_id in range(600) for line in ((1, "one"), (2, "two"))]
+    assert len(lines.inputFiles()) <= 8

@@ -43,7 +43,7 @@ class LiveFusion(RevisingJob):
         super().__init__(spark, output_dir)
         self.fusion, self.export, self.tallies = fusion, export, dict(tallies or {})
         self.path = f"{self.output_dir}/fused"
-        self.rows = self.journal("sensor_rows", *_SLICE)
+        self.rows = self.journal("sensor_rows", *_SLICE, gather=False)
         self.ticks = self.table("ticks", *_SLICE)
         self.states = self.table("states", *_SLICE)
 

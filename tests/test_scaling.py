@@ -170,3 +170,9 @@ def test_small_logs_share_a_task(spark, tmp_path):
     lines = read_unit_logs(spark, str(tmp_path))
     assert tuples(lines) == [(run_id, *line) for run_id in range(600) for line in ((1, "one"), (2, "two"))]
     assert len(lines.inputFiles()) <= 8
+
+
+def test_fusion_state_of_scattered_runs_shares_files(spark, tmp_path):
+    samples = [sample(0, run_id=run_id) for run_id in RUNS]
+    output = run_checked(spark, tmp_path, "fuse_and_export_stream", imu_samples=samples)
+    assert [file_count(output / name) for name in ("sensor_rows", "ticks", "states", "fused")] == [2, 2, 2, len(RUNS)]

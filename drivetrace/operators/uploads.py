@@ -1,6 +1,6 @@
 """Bookkeeping of the fused files that units upload: validity, completeness, delay, and merging of repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import file_label, wall_time
@@ -116,10 +116,13 @@ def merge_versions(exports: DataFrame) -> DataFrame:
 
     The result may be merged again with further rows. The stubs keep the count right whatever those repeat.
     """
-    upload = [*_ROW, "uploaded_at"]
-    versions = exports.dropDuplicates(upload)
-    latest = latest_versions(versions)
-    return latest.unionByName(versions.select(*upload).join(latest, upload, "left_anti"), allowMissingColumns=True)
+    latest_first = Window.partitionBy("timestamp_ns", "run_id").orderBy(F.desc("uploaded_at"))
+    uploads = F.count("*").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    versions = exports.dropDuplicates([*_ROW, "uploaded_at"]).withColumn(
+        "upload_count", F.when(F.row_number().over(latest_first) == 1, uploads)
+    )
+    kept = [name if name == "uploaded_at" else f"IF(upload_count > 0, {name}, NULL) AS {name}" for name in _VERSIONED]
+    return versions.selectExpr(*_ROW, *kept, "upload_count")
 
 
 def current_versions(merged: DataFrame) -> DataFrame:

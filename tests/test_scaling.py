@@ -1,5 +1,6 @@
 """Files, tasks and memory stay bounded as a fleet grows. All rows and log lines here are made up."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, coverage, imu, joins, lidar, orientation
+from drivetrace.operators import clouds, coverage, imu, joins, lidar, orientation, uploads
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from drivetrace.sources.tables import Sensors
@@ -176,3 +177,12 @@ def test_fusion_state_of_scattered_runs_shares_files(spark, tmp_path):
     samples = [sample(0, run_id=run_id) for run_id in RUNS]
     output = run_checked(spark, tmp_path, "fuse_and_export_stream", imu_samples=samples)
     assert [file_count(output / name) for name in ("sensor_rows", "ticks", "states", "fused")] == [2, 2, 2, len(RUNS)]
+
+
+def test_uploads_are_merged_in_one_pass(spark):
+    first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    rows = [{"timestamp_ns": 0, "uploaded_at": at, "rpm": rpm} for at, rpm in ((first, 800.0), (second, 900.0))]
+    with recorded_plans(spark) as plans:
+        merged = uploads.merge_versions(table(spark, "fused_exports", rows * 2))
+        assert tuples(merged.select("uploaded_at", "rpm", "upload_count")) == [(first, None, None), (second, 900.0, 2)]
+    assert "Union" not in plans[-1]

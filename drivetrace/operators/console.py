@@ -65,13 +65,10 @@ def shutdown_totals(lines: DataFrame) -> DataFrame:
 
 def alerts(reports: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
     """A 'drops' alert where a run's drop counter rose, and a 'latency' alert where the mean reached the limit."""
-    amounts = (
-        "'drops', IF(new_drops > 0, double(new_drops), NULL),"
-        f" 'latency', IF(latency_avg_us >= {limit_ms * 1000}, latency_avg_us, NULL)"
-    )
+    new_drops, is_slow = "drops - coalesce(previous.drops, 0)", f"latency_avg_us >= {limit_ms * 1000}"
+    amounts = f"'drops', IF({new_drops} > 0, double({new_drops}), NULL), 'latency', IF({is_slow}, latency_avg_us, NULL)"
     return (
-        with_previous(reports, LOG_ORDER, ["drops"])
-        .selectExpr("*", "drops - coalesce(previous.drops, 0) AS new_drops")
+        with_previous(reports, LOG_ORDER, ["drops"], keep=f"{new_drops} > 0 OR {is_slow}")
         .selectExpr("*", f"stack(2, {amounts}) AS (alert, amount)")
         .where("amount IS NOT NULL")
         .select("run_id", "line_no", "alert", "uptime_s", "amount")

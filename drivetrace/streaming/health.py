@@ -115,8 +115,9 @@ class LiveAlerts(RevisingJob):
         page = floor_div("line_no", console.LOG_ORDER.width)
         self.reports.publish(revision, console.parse_reports(batch).withColumn("page", page))
         stale, reports = with_predecessors(self.reports, revision)
-        alerts = console.alerts(reports.distinct()).withColumn("page", page)
-        self.alerts.publish(revision, alerts.join(stale, stale.columns, "left_semi"), stale)
+        # The first batch, usually a large backlog, was stored without copies, and all of its pages are new.
+        alerts = console.alerts(reports.distinct() if revision else reports).withColumn("page", page)
+        self.alerts.publish(revision, alerts.join(stale, stale.columns, "left_semi") if revision else alerts, stale)
 
     def result(self) -> DataFrame:
         return self.current(self.alerts, self.COLUMNS)

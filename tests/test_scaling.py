@@ -1,5 +1,6 @@
 """Files, tasks and memory stay bounded as a fleet grows. All rows and log lines here are made up."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -186,3 +187,16 @@ def test_uploads_are_merged_in_one_pass(spark):
         merged = uploads.merge_versions(table(spark, "fused_exports", rows * 2))
         assert tuples(merged.select("uploaded_at", "rpm", "upload_count")) == [(first, None, None), (second, 900.0, 2)]
     assert "Union" not in plans[-1]
+
+
+def plan_that_writes(plans: list[str], folder: Path) -> str:
+    return next(plan for plan in plans if f"Arguments: file:{folder}," in plan)
+
+
+def test_a_backlog_of_reports_is_read_once_for_its_alerts(spark, tmp_path):
+    lines = [{"line_no": 2000 * number, "message": report_line(number // 3, 1)} for number in range(1, 20)]
+    with recorded_plans(spark) as plans:
+        output = run_checked(spark, tmp_path, "console_alerts_stream", console_lines=lines * 2)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_that_writes(plans, output / "alerts/rows/0"))
+    assert len(scans) == 1
+    assert set(re.findall(r"(\w+):", scans[0])) == {"run_id", "line_no", "uptime_s", "drops", "latency_avg_us"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import MICROSECOND_NS, SECOND_NS
 from drivetrace.operators.joins import join_per_run, union_all
-from drivetrace.operators.repeats import distinct_rows
+from drivetrace.operators.repeats import distinct_in_stretches, distinct_rows
 from drivetrace.operators.timeline import MAX, SUM, Timeline, fill_steps
 from drivetrace.operators.uploads import exported_per_run
 from drivetrace.settings import QUEUE_CAPACITIES, REPORT_INTERVAL_S, STAGE_QUEUES
@@ -65,16 +65,15 @@ def interval_totals(
     def per_interval(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
         # Depths from before the first event belong to the first report.
         interval = F.expr(f"greatest(0, timestamp_ns - start_ns) div {interval_s * SECOND_NS} AS interval_no")
-        groups = rows.groupBy(interval, "run_id", *split_by)
+        groups = join_per_run(rows, spans.select("run_id", "start_ns")).groupBy(interval, "run_id", *split_by)
         return groups.agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()])
 
-    trace = union_all([events.drop("frame_no"), depths.where("depth IS NOT NULL")])
-    trace = join_per_run(trace, spans.select("run_id", "start_ns"))
-    stages = distinct_rows(trace.where("stage IS NOT NULL").drop("queue_name", "depth"))
+    # Stretches keep an interval's events in one task, which sums them before they are shuffled again.
+    stages = distinct_in_stretches(events.where("stage IS NOT NULL").drop("frame_no", "queue_name", "depth"))
     return union_all(
         [
             per_interval(stages, {**_TOTALS, "latency_max_ns": f"max({_FUSION_LATENCY})"}),
-            per_interval(trace.where("queue_name IS NOT NULL"), _NEWEST_DEPTHS),
+            per_interval(depths.where("queue_name IS NOT NULL AND depth IS NOT NULL"), _NEWEST_DEPTHS),
         ]
     )
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, coverage, imu, joins, lidar, orientation, uploads
+from drivetrace.operators import clouds, coverage, imu, joins, lidar, metrics, orientation, uploads
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from drivetrace.sources.tables import Sensors
@@ -200,3 +200,24 @@ def test_a_backlog_of_reports_is_read_once_for_its_alerts(spark, tmp_path):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_that_writes(plans, output / "alerts/rows/0"))
     assert len(scans) == 1
     assert set(re.findall(r"(\w+):", scans[0])) == {"run_id", "line_no", "uptime_s", "drops", "latency_avg_us"}
+
+
+def test_more_events_give_report_totals_more_tasks(spark, monkeypatch):
+    joined = []
+
+    def keep(rows, per_run):
+        joined.append(rows)
+        return joins.join_per_run(rows, per_run)
+
+    monkeypatch.setattr(metrics, "join_per_run", keep)
+    events = spark.range(1_000_000, numPartitions=2).selectExpr(
+        "id div 10000 AS run_id", "id % 10000 AS seq", "seq * 1000000 AS timestamp_ns", "'imu' AS stage",
+        "1L AS item_count", "0L AS latency_ns", "false AS dropped",
+    )
+    stored, depths = events.union(events.where("seq % 100 = 0")), table(spark, "queue_depths", [])
+    with configured(spark, FEW_PARTITIONS):
+        totals = metrics.interval_totals(stored, depths, metrics.event_spans(events), 5)
+        assert tuples(totals.groupBy("imu_items").count()) == [(5000, 200)]
+        tasks = joined[0].groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("run_id")).collect()
+    assert max(size for _, size, _ in tasks) < 300_000
+    assert sum(runs for _, _, runs in tasks) == 100

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import floor_div
+from drivetrace.operators.joins import broadcast_if_small
+from drivetrace.sources.workspace import checkpoint
 
 # A pack is this many consecutive values of seq.
 PACK_ROWS = 4096
@@ -33,12 +35,17 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 def distinct_in_stretches(rows: DataFrame) -> DataFrame:
     """Like `distinct_rows`, but a task gets a few long stretches of runs instead of some rows of every run.
 
-    A larger table gets more tasks instead of larger ones, and each task writes to few of a table's folders.
+    A larger table gets more tasks instead of larger ones, and each task writes to few of a table's folders. Floods
+    of copies are collapsed first, by the tasks that read them.
     """
-    packs = rows.groupBy("run_id", floor_div("seq", PACK_ROWS)).count()
-    total, largest = packs.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    packed, pack = rows.withColumn("_pack", floor_div("seq", PACK_ROWS)), ["run_id", "_pack"]
+    packs = packed.groupBy(*pack).count()
+    left = f"IF(count > {FLOOD_ROWS}, {PACK_ROWS}, count)"
+    total, largest = packs.selectExpr(f"coalesce(sum({left}), 0)", "coalesce(max(count), 0)").first()
     if largest > FLOOD_ROWS:
-        return distinct_rows(rows)
+        flooded = broadcast_if_small(checkpoint(packs.where(f"count > {FLOOD_ROWS}").select(*pack)))
+        collapsed = distinct_rows(packed.join(flooded, pack, "semi"))
+        rows = packed.join(flooded, pack, "anti").unionByName(collapsed).select(*rows.columns)
     stretches = rows.withColumn("_stretch", floor_div("seq", TASK_ROWS))
     return distinct_rows(stretches.repartition(total // TASK_ROWS + 1, "run_id", "_stretch")).drop("_stretch")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivetrace.functions.clock import SECOND_NS, floor_div
-from drivetrace.operators.repeats import TASK_ROWS, distinct_rows, is_first_copy
+from drivetrace.operators.repeats import TASK_ROWS, distinct_in_stretches, distinct_rows, is_first_copy
 from drivetrace.session import shuffle_partitions, spread
 from drivetrace.sources.workspace import checkpoint
 
@@ -77,12 +77,12 @@ def distinct_per_period(rows: DataFrame, period: str, like: DataFrame) -> DataFr
     """Distinct rows for an aggregation by run and `period`, a second or less, at the cost of one shuffle for both.
 
     `like` is the table that the rows come from. If any of its seconds is overloaded, the shuffle is not shared.
-    Otherwise a larger table gets more tasks instead of larger ones.
+    Either way, a larger table gets more tasks instead of larger ones.
     """
     census = SAMPLES._replace(width=SECOND_NS).census(like)
     total, largest = census.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     if largest > SLICE_ROWS:
-        return distinct_rows(rows)
+        return distinct_in_stretches(rows)
     if total <= TASK_ROWS:
         return distinct_rows(rows.repartition("run_id", period))
     tasks = max(math.ceil(total / TASK_ROWS), shuffle_partitions(rows.sparkSession))

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from drivetrace.cli import JOBS
-from drivetrace.operators import clouds, coverage, imu, joins, lidar, metrics, orientation, uploads
+from drivetrace.operators import clouds, coverage, imu, joins, lidar, metrics, orientation, timeline, uploads
 from drivetrace.session import configured
 from drivetrace.sources import revisions, sinks
 from drivetrace.sources.tables import Sensors
@@ -221,3 +222,17 @@ def test_more_events_give_report_totals_more_tasks(spark, monkeypatch):
         tasks = joined[0].groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("run_id")).collect()
     assert max(size for _, size, _ in tasks) < 300_000
     assert sum(runs for _, _, runs in tasks) == 100
+
+
+@pytest.mark.parametrize("distinct", [70_000, 3], ids=["stuck_clock", "flood_of_copies"])
+def test_one_overloaded_second_does_not_enlarge_all_tasks(spark, monkeypatch, distinct):
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 50_000)
+    sound = spark.range(900_000).selectExpr("id div 10000 AS run_id", "id AS seq", "id * 1000000 AS timestamp_ns")
+    points = sound.union(spark.range(70_000).selectExpr("0L", f"10000 + id % {distinct}", "0L"))
+    framed = points.selectExpr("seq", "run_id", "timestamp_ns div 100000000 AS frame_no")
+    with configured(spark, FEW_PARTITIONS):
+        once = timeline.distinct_per_period(framed, "frame_no", like=points)
+        sizes = points_per_task(once.withColumn("point_count", F.lit(1)))
+    assert once.columns == framed.columns
+    assert sum(sizes) == 900_000 + distinct
+    assert max(sizes) < 400_000

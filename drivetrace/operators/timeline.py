@@ -85,8 +85,12 @@ def distinct_per_period(rows: DataFrame, period: str, like: DataFrame) -> DataFr
         return distinct_in_stretches(rows)
     if total <= TASK_ROWS:
         return distinct_rows(rows.repartition("run_id", period))
-    tasks = max(math.ceil(total / TASK_ROWS), shuffle_partitions(rows.sparkSession))
-    return distinct_rows(rows.repartition(tasks, "run_id", period))
+    return distinct_rows(_spread_counted(rows, total, "run_id", period))
+
+
+def _spread_counted(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Like `spread`, but into more tasks where each would otherwise get over `TASK_ROWS` of the `total`."""
+    return rows.repartition(max(math.ceil(total / TASK_ROWS), shuffle_partitions(rows.sparkSession)), *keys)
 
 
 class Fold(NamedTuple):
@@ -163,7 +167,8 @@ def fill_steps(
     become running values as in `running`; the others are null in added rows. Added rows are made by the task that
     owns their slice, so a long pause is spread out and never shuffled.
 
-    The rows are read twice, unless there is an `outline` with the same first and last steps and totals per slice.
+    The rows are read twice, and counted so that more of them get more tasks. With an `outline` that has the same
+    first and last steps and totals per slice, they are read only once, into the session's number of tasks.
     """
     (step,) = line.order
     folds = folds or {}
@@ -171,7 +176,9 @@ def fill_steps(
     within = Window.partitionBy(SLICE, *line.keys).orderBy(step, F.desc("_stop"))
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
     opened = line.sliced(rows).unionByName(openers, allowMissingColumns=True)
-    spans = spread(opened, SLICE, *line.keys).withColumns(
+    owner = (SLICE, *line.keys)
+    dealt = _spread_counted(opened, rows.count(), *owner) if outline is None else spread(opened, *owner)
+    spans = dealt.withColumns(
         {
             "_next": F.coalesce(F.lead(step).over(within), F.max("_stop").over(so_far)),
             **{name: fold.over_window(name).over(so_far) for name, fold in folds.items()},

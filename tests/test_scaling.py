@@ -236,3 +236,11 @@ def test_one_overloaded_second_does_not_enlarge_all_tasks(spark, monkeypatch, di
     assert once.columns == framed.columns
     assert sum(sizes) == 900_000 + distinct
     assert max(sizes) < 400_000
+
+
+def test_more_ticks_give_the_filling_of_gaps_more_tasks(spark):
+    samples = million_rows(spark, *imu.MOTION).withColumn("timestamp_ns", F.expr("seq * 10000000"))
+    with configured(spark, FEW_PARTITIONS):
+        sizes = points_per_task(imu.tick_means(samples).withColumnRenamed("sample_count", "point_count"))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 330_000
